@@ -1,0 +1,106 @@
+"""The facts and the ledger as a series of runs leaves them, without applying the runs one by one.
+
+The final stage does not tell: facts and ledger rows are never deleted, so a delivery that was
+staged for one run only, or a courier-month that later lost its orders, leaves a trace. The
+functions here follow each order and each courier-month through the series. Runs are numbered from
+1 as *steps*; every list and window is bounded by the number of steps, not by the data.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tiffin.operators.joins import lookup
+from tiffin.operators.latest import latest
+from tiffin.operators.rules import check, passing
+from tiffin.plans.couriers import latest_names
+from tiffin.plans.facts import PRECEDENCE
+from tiffin.plans.ledger import LEDGER_INPUTS, LEDGER_RULES, courier_months_over_time
+from tiffin.sources.documents import VALID_DELIVERY
+from tiffin.tables import COURIER_MONTH, LEDGER
+
+
+def order_histories(
+    versions: DataFrame, known: DataFrame, dimension: DataFrame, runs: Sequence[datetime]
+) -> DataFrame:
+    """Each order's ``history``: the steps at which its winning delivery may change, and the winner.
+
+    ``versions`` comes from ``staging.staged_versions``; ``dimension`` must hold all known couriers.
+    """
+    couriers = known.join(dimension.selectExpr("courier_ext_id", "id AS courier_id"), "courier_ext_id")
+    candidates = (
+        lookup(versions.where(VALID_DELIVERY), couriers, ["courier_ext_id"], "inner")
+        .select(
+            "order_id",
+            _first_step_from("greatest(run_ts, known_from)", runs).alias("since"),
+            _first_step_from("staged_until", runs).alias("until"),
+            F.struct(*PRECEDENCE, *LEDGER_INPUTS, "address", "_received").alias("fact"),
+        )
+        .where("since < until")
+    )
+    # Of the candidates that live through the same steps, only the best can ever win.
+    contenders = (
+        candidates.groupBy("order_id", "since", "until")
+        .agg(F.max("fact").alias("fact"))
+        .groupBy("order_id")
+        .agg(F.expr("collect_list(struct(fact, since, until)) AS spans"))
+    )
+    winner = "array_max(filter(spans, span -> span.since <= step AND step < span.until).fact)"
+    turns = f"""transform(sort_array(array_union(spans.since, spans.until)),
+                          step -> named_struct('step', step, 'fact', {winner}))"""
+    return contenders.selectExpr(
+        "order_id", f"filter({turns}, turn -> turn.fact IS NOT NULL) AS history"
+    )
+
+
+def final_facts(histories: DataFrame) -> DataFrame:
+    """The fact that was last written for each order."""
+    last = histories.selectExpr("order_id", "element_at(history, -1).fact AS fact")
+    return last.select("order_id", "fact.*")
+
+
+def ledger_states(stored_facts: DataFrame, histories: DataFrame) -> DataFrame:
+    """Every state of every courier-month during the runs, with the constraints that it breaks."""
+    replaced = histories.selectExpr("order_id", "history[0].step AS until")
+    stored = stored_facts.join(replaced, "order_id", "left").selectExpr(
+        *LEDGER_INPUTS, "1 AS since", "until"
+    )
+    written = histories.selectExpr(
+        """inline(transform(history, (turn, index) -> named_struct(
+               'fact', turn.fact, 'since', turn.step, 'until', get(history, index + 1).step)))"""
+    ).select(*(f"fact.{name}" for name in LEDGER_INPUTS), "since", "until")
+    return check(courier_months_over_time(stored.union(written)), LEDGER_RULES)
+
+
+def courier_names_by_step(
+    documents: DataFrame, stored: DataFrame, dimension: DataFrame, runs: Sequence[datetime]
+) -> DataFrame:
+    """Each courier's ``names``: the one ``stored`` before the runs, then the one after each step."""
+    stepped = documents.withColumn("step", _first_step_from("run_ts", runs))
+    listed = latest_names(stepped, "step").select("courier_ext_id", "step", "courier_name")
+    names = listed.union(stored.selectExpr("courier_ext_id", "0 AS step", "courier_name"))
+    return (
+        names.groupBy("courier_ext_id")
+        .agg(F.expr("collect_list(struct(step, courier_name)) AS names"))
+        .join(dimension.selectExpr("courier_ext_id", "id AS courier_id"), "courier_ext_id")
+    )
+
+
+def final_ledger(states: DataFrame, names: DataFrame) -> DataFrame:
+    """Each courier-month as it was last written: its last sound state, under the name of then."""
+    measures = [name for name in LEDGER.business_names if name != "courier_name"]
+    last_sound = latest(passing(states).select(*measures, "since", "until"), COURIER_MONTH, ["since"])
+    name_then = "array_max(filter(names, name -> until IS NULL OR name.step < until)).courier_name"
+    named = last_sound.join(names, "courier_id").withColumn("courier_name", F.expr(name_then))
+    return named.select(*LEDGER.business_names)
+
+
+def _first_step_from(timestamp: str, runs: Sequence[datetime]) -> Column:
+    """The first step at or after a time; one past the last if there is none or the time is null."""
+    cases = " ".join(
+        f"WHEN {timestamp} <= TIMESTAMP_NTZ '{run_ts}' THEN {step}"
+        for step, run_ts in enumerate(runs, start=1)
+    )
+    return F.expr(f"CASE {cases} ELSE {len(runs) + 1} END")

@@ -1,0 +1,63 @@
+"""What the ready-made queries share: a warehouse to try a job in, and tables read as streams."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tiffin.plans.couriers import known_couriers
+from tiffin.plans.settlement import SALES_TABLES, Sales
+from tiffin.sources.documents import courier_documents
+from tiffin.sources.inputs import read_table, read_tables, table_location
+from tiffin.sources.landing import land, read_landed, stream_landed
+from tiffin.storage.scratch import scratch_path
+from tiffin.storage.warehouse import Warehouse
+from tiffin.tables import COURIER_FEED, COURIERS, Table
+
+STREAM_BATCHES = 3
+
+
+def trial_warehouse(spark: SparkSession, data_dir: str, *stored: Table) -> Warehouse:
+    """A new warehouse in scratch space that starts from some input tables, without copying them."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    with warehouse.transaction():
+        for table in stored:
+            warehouse.adopt(table, table_location(data_dir, table))
+    return warehouse
+
+
+def read_sales(spark: SparkSession, data_dir: str) -> Sales:
+    """The sales facts and their dimensions."""
+    return Sales(*read_tables(spark, data_dir, *SALES_TABLES))
+
+
+def read_known_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when each courier of the dimension or the feed is known."""
+    dimension, feed = read_tables(spark, data_dir, COURIERS, COURIER_FEED)
+    return known_couriers(dimension, courier_documents(feed))
+
+
+def through_landing(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A feed table landed as JSON files and read back from them."""
+    folder = scratch_path(spark, "landing")
+    land(read_table(spark, data_dir, table), folder)
+    return read_landed(spark, folder, table)
+
+
+def as_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A whole table as a stream of ``STREAM_BATCHES`` batches, among which its rows are dealt out."""
+    folder = scratch_path(spark, "landing")
+    share = F.monotonically_increasing_id() % STREAM_BATCHES
+    rows = read_table(spark, data_dir, table).withColumn("share", share)
+    rows.write.partitionBy("share").parquet(folder)
+    files = len(read_landed(spark, folder, table, "parquet").inputFiles())
+    return stream_landed(spark, folder, table, "parquet", max(math.ceil(files / STREAM_BATCHES), 1))
+
+
+def with_load_action(after: DataFrame, before: DataFrame, name: str) -> DataFrame:
+    """Add ``stored_id`` and ``action`` to a dimension by comparing its ``name`` column with before."""
+    stored = before.selectExpr("id", "id AS stored_id", f"{name} AS stored_name")
+    action = f"""CASE WHEN stored_id IS NULL THEN 'inserted'
+                      WHEN {name} <=> stored_name THEN 'kept'
+                      ELSE 'updated' END"""
+    return after.join(stored, "id", "left").withColumn("action", F.expr(action))
