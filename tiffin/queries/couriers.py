@@ -16,7 +16,7 @@ def stage_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all landed courier lists; returns the latest raw document of every courier."""
     warehouse = trial_warehouse(spark, data_dir)
     jobs.stage_couriers(warehouse, courier_documents(through_landing(spark, data_dir, COURIER_FEED)))
-    return payload_couriers(warehouse.read(STAGED_COURIERS)).selectExpr(
+    return payload_couriers(warehouse.read(STAGED_COURIERS).drop("courier_ext_id")).selectExpr(
         "courier_ext_id", "id", "payload", "courier_name", "_received.run_ts AS last_run_ts"
     )
 
