@@ -45,6 +45,16 @@ def total(amount: str) -> Column:
     return money(f"coalesce(sum({amount}), 0)")
 
 
+def cents(amount: str) -> Column:
+    """An amount in whole cents. Spark adds these far faster than decimals, and as exactly."""
+    return F.expr(f"bigint({amount} * 100)")
+
+
+def from_cents(whole_cents: str) -> Column:
+    """Whole cents as money."""
+    return money(f"({whole_cents}) * 0.01")
+
+
 def fee(orders_total: str) -> Column:
     """The platform's fee on an order total."""
     return F.expr(f"round({orders_total} * {FEE_SHARE}, 2)")

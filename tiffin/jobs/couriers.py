@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tiffin.operators.rules import check
 from tiffin.plans import couriers
 from tiffin.session import concurrently
-from tiffin.storage.quarantine import EACH_RUN, quarantine
+from tiffin.sources.documents import payload_couriers
+from tiffin.storage.quarantine import Filing, quarantine
 from tiffin.storage.upsert import RECEIVED_LATER, UpsertCounts, upsert
 from tiffin.storage.warehouse import Warehouse
 from tiffin.tables import COURIER_NAMES, COURIERS, STAGED_COURIERS
@@ -19,12 +20,22 @@ def stage_couriers(warehouse: Warehouse, documents: DataFrame) -> UpsertCounts:
         counts, _ = concurrently(
             warehouse.spark,
             lambda: upsert(warehouse, STAGED_COURIERS, rows, replaces=RECEIVED_LATER),
-            lambda: quarantine(warehouse, "stage_couriers", checked, "feed_id", EACH_RUN),
+            lambda: quarantine(warehouse, "stage_couriers", checked, "feed_id", Filing.BY_RUN),
         )
     return counts
 
 
-def load_dimension(warehouse: Warehouse, documents: DataFrame, load: str = EACH_RUN) -> UpsertCounts:
+def staged_courier_documents(warehouse: Warehouse) -> DataFrame:
+    """The staged couriers as typed documents, each with its stage ``id``."""
+    staged = warehouse.read(STAGED_COURIERS).selectExpr(
+        "id", "_received.arrival AS feed_id", "_received.run_ts", "payload", "_received"
+    )
+    return payload_couriers(staged)
+
+
+def load_dimension(
+    warehouse: Warehouse, documents: DataFrame, filing: Filing = Filing.BY_RUN
+) -> UpsertCounts:
     """Overwrite names and add new couriers, keeping ids; quarantine invalid documents."""
     rows = couriers.latest_names(documents)
     checked = check(documents, couriers.DIMENSION_RULES)
@@ -32,7 +43,7 @@ def load_dimension(warehouse: Warehouse, documents: DataFrame, load: str = EACH_
         counts, _ = concurrently(
             warehouse.spark,
             lambda: upsert(warehouse, COURIERS, rows, replaces=RECEIVED_LATER),
-            lambda: quarantine(warehouse, "courier_dimension", checked, "feed_id", load),
+            lambda: quarantine(warehouse, "courier_dimension", checked, "feed_id", filing),
         )
     return counts
 

@@ -43,7 +43,7 @@ def describe_tables(
     """Each table's stored columns, without the bookkeeping, and its number of rows."""
 
     def describe(table: Table) -> DataFrame:
-        names = (column.split()[0] for column in warehouse.stored_columns(table))
+        names = warehouse.as_created(table).names
         shown = ",".join(name for name in names if not name.startswith("_"))
         return warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"),

@@ -8,43 +8,49 @@ from pyspark.sql import DataFrame
 from tiffin.plans import estimates, settlement
 from tiffin.plans.settlement import Sales
 from tiffin.storage.scratch import materialize
-from tiffin.storage.upsert import UpsertCounts, apply_changes, plan_changes, upsert
+from tiffin.storage.upsert import UpsertCounts, apply_changes, partitions_for, plan_changes, upsert
 from tiffin.storage.warehouse import Warehouse
-from tiffin.tables import DAILY_SKETCHES, SETTLEMENT_REPORT, SETTLEMENT_REPORT_BY_DAY, Table
+from tiffin.tables import DAILY_SKETCHES, SETTLEMENT_REPORT
 
 log = logging.getLogger(__name__)
 
 
-def settle(warehouse: Warehouse, sales: Sales, table: Table = SETTLEMENT_REPORT) -> UpsertCounts:
+def settle(warehouse: Warehouse, sales: Sales) -> UpsertCounts:
     """Rebuild the report from all closed orders and merge it into the stored one."""
-    return merge_report(warehouse, settlement.daily_report(sales), table)
+    return merge_report(warehouse, settlement.daily_report(sales))
 
 
-def merge_report(
-    warehouse: Warehouse, report: DataFrame, table: Table = SETTLEMENT_REPORT
-) -> UpsertCounts:
+def merge_report(warehouse: Warehouse, report: DataFrame) -> UpsertCounts:
     """Upsert report rows on restaurant and date. Days that lost all their orders stay."""
     with warehouse.transaction():
-        stored = warehouse.read(table).count() if warehouse.folders(table) else 0
-        counts = upsert(warehouse, table, report)
+        has_rows = bool(warehouse.partitions(SETTLEMENT_REPORT))
+        stored = warehouse.read(SETTLEMENT_REPORT).count() if has_rows else 0
+        counts = upsert(warehouse, SETTLEMENT_REPORT, report)
     left = stored - counts.updated - counts.unchanged
-    log.info("%s: %d stored rows left without a new version", table.name, left)
+    log.info("%s: %d stored rows left without a new version", SETTLEMENT_REPORT.name, left)
     return counts
 
 
-def settle_recent(
-    warehouse: Warehouse, sales: Sales, since: datetime, table: Table = SETTLEMENT_REPORT_BY_DAY
-) -> DataFrame:
+def settle_recent(warehouse: Warehouse, sales: Sales, since: datetime) -> DataFrame:
     """Recompute only the restaurant-days with orders from ``since`` on.
 
-    Returns them with their ``action``. Folders of other dates are neither read nor written.
+    Returns them with their ``action``. Other partitions of the report are neither read nor
+    written; to make that hold for every single date, create it as ``SETTLEMENT_REPORT_BY_DAY``.
     """
-    rows = materialize(settlement.report_of_touched_days(sales, since), "touched-days")
     with warehouse.transaction():
-        folders = warehouse.folders_for(table, rows)
-        changes = plan_changes(warehouse, table, rows, replaces="true", folders=folders)
-        apply_changes(warehouse, table, changes)
-    return changes.drop("_folder")
+        # Once written, these orders have a known size. If they are few, Spark filters the sale
+        # lines by them instead of shuffling the lines.
+        orders = warehouse.hold(settlement.orders_on_recent_dates(sales, since), "recent-orders")
+        planned = plan_changes(
+            warehouse,
+            SETTLEMENT_REPORT,
+            settlement.report_of_touched_days(orders, sales, since),
+            replaces="true",
+            partitions=partitions_for(warehouse, SETTLEMENT_REPORT, orders),
+        )
+        changes = materialize(planned, "touched-days")
+        apply_changes(warehouse, SETTLEMENT_REPORT, changes)
+    return changes.select(*SETTLEMENT_REPORT.names, "action")
 
 
 def summarize_days(warehouse: Warehouse, sales: Sales) -> UpsertCounts:

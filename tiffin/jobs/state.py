@@ -18,11 +18,11 @@ LAST_RUN = "last_run_ts"
 
 def read_settings(warehouse: Warehouse, workflow: str) -> dict[str, Any]:
     """A workflow's saved settings; empty before its first run."""
-    folders = warehouse.folders(WORKFLOW_SETTINGS, workflow=[workflow])
-    if not folders:
+    partitions = warehouse.partitions(WORKFLOW_SETTINGS, workflow=[workflow])
+    if not partitions:
         return {}
-    saved = warehouse.read(WORKFLOW_SETTINGS, folders).where(F.col("workflow_key") == workflow)
-    row = saved.first()
+    saved = warehouse.read(WORKFLOW_SETTINGS, partitions)
+    row = saved.where(F.col("workflow_key") == workflow).first()
     return json.loads(row.workflow_settings) if row else {}
 
 

@@ -24,10 +24,11 @@ def valid_couriers(documents: DataFrame) -> DataFrame:
 
 
 def latest_documents(documents: DataFrame) -> DataFrame:
-    """The last received raw document of every courier, with or without a name."""
+    """The last received raw document of every courier, named or not, with its text unescaped."""
     identified = passing(check(documents, STAGING_RULES))
     raw = identified.select("courier_ext_id", "payload", "_received")
-    return latest(raw, ["courier_ext_id"], ["_received"])
+    unescaped = F.expr(r"IF(contains(payload, r'\u'), to_json(parse_json(payload)), payload)")
+    return latest(raw, ["courier_ext_id"], ["_received"]).withColumn("payload", unescaped)
 
 
 def latest_names(documents: DataFrame, *per: str) -> DataFrame:

@@ -66,8 +66,11 @@ def cost_allocation(facts: DataFrame, orders: DataFrame) -> DataFrame:
     numbered = number_rows(
         with_restaurant(deliveries, orders), [*COURIER_MONTH, "order_ts", "order_id"], "number"
     )
-    months = courier_months(numbered, F.min("number").alias("first_number")).selectExpr(
-        *COURIER_MONTH, "first_number", "orders_count", "bigint(courier_reward_sum * 100) AS cents"
+    months = courier_months(numbered, F.min("number").alias("first_number")).select(
+        *COURIER_MONTH,
+        "first_number",
+        "orders_count",
+        pay.cents("courier_reward_sum").alias("cents"),
     )
     share = "cents DIV orders_count + IF(number - first_number < cents % orders_count, 1, 0)"
     return (
@@ -75,6 +78,6 @@ def cost_allocation(facts: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("restaurant_id", *MONTH)
         .agg(
             F.count("*").alias("deliveries"),
-            pay.money(f"sum({share}) * 0.01").alias("courier_cost"),
+            pay.from_cents(f"sum({share})").alias("courier_cost"),
         )
     )

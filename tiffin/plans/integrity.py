@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.pay import money
+from tiffin.functions.pay import from_cents, money
 from tiffin.functions.times import moment
 from tiffin.operators.components import connected_components
 from tiffin.operators.joins import lookup
@@ -93,7 +93,7 @@ def order_mismatches(facts: DataFrame, orders: DataFrame, lines: DataFrame) -> D
     by_key = priced.groupBy(F.col("order_key").alias("order_id")).agg(
         F.count("*").alias("orders"),
         F.expr(f"count_if({IS_CLOSED}) AS closed"),
-        money("IF(count(*) = 1, max(total_sum), NULL)").alias("lines_sum"),
+        from_cents("IF(count(*) = 1, max(total_sum_cents), NULL)").alias("lines_sum"),
     )
     issue = """CASE WHEN orders IS NULL THEN 'no_order'
                     WHEN orders > 1 THEN 'several_orders'

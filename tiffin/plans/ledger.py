@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import pay
 from tiffin.functions.times import month_of
-from tiffin.operators.joins import lookup
 from tiffin.operators.rules import check
-from tiffin.storage.upsert import DELETE
-from tiffin.tables import COURIER_MONTH, LEDGER, MONTH
+from tiffin.tables import COURIER_MONTH, DELETE, LEDGER, MONTH
 
 # What a delivery adds to its courier-month. Facts are keyed by order, so rows count orders.
 _CONTRIBUTIONS = {
@@ -71,11 +69,10 @@ def courier_months_over_time(facts: DataFrame, courier: str = "courier_id") -> D
     return _with_pay(states.where("orders_count > 0"))
 
 
-def checked_ledger(facts: DataFrame, couriers: DataFrame) -> DataFrame:
-    """The ledger rows of all couriers in the dimension, with the constraints that they break."""
+def checked_ledger(months: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Courier-months of the dimension's couriers as ledger rows, with the rules that they break."""
     names = couriers.selectExpr("id AS courier_id", "courier_name")
-    rows = courier_months(facts).join(names, "courier_id").select(*LEDGER.business_names)
-    return check(rows, LEDGER_RULES)
+    return check(months.join(names, "courier_id").select(*LEDGER.business_names), LEDGER_RULES)
 
 
 def touched_months(changes: DataFrame) -> DataFrame:
@@ -85,29 +82,24 @@ def touched_months(changes: DataFrame) -> DataFrame:
     """
     differs = " OR ".join(f"NOT {name} <=> stored_{name}" for name in LEDGER_INPUTS)
     places = changes.where(f"action <> 'unchanged' AND ({differs})").selectExpr(
-        "stack(2, courier_id, order_ts, stored_courier_id, stored_order_ts) AS (courier_id, order_ts)"
+        """stack(2, courier_id, order_ts,
+                    stored_courier_id, stored_order_ts) AS (courier_id, order_ts)"""
     )
     known_places = places.where("courier_id IS NOT NULL")
     return known_places.select("courier_id", *month_of("order_ts")).distinct()
 
 
-def facts_of(facts: DataFrame, months: DataFrame) -> DataFrame:
-    """The facts that belong to the given courier-months."""
-    dated = facts.select(*LEDGER_INPUTS, *month_of("order_ts"))
-    return lookup(dated, months, COURIER_MONTH, "left_semi").drop(*MONTH)
-
-
 def with_vanished(rows: DataFrame, expected: DataFrame) -> DataFrame:
     """Ledger rows to upsert, plus a deletion for each ``expected`` courier-month without one."""
     both = rows.join(expected.select(*COURIER_MONTH), list(COURIER_MONTH), "full")
     return both.withColumn(DELETE, F.col("orders_count").isNull())
 
 
-def corrections(facts_before: DataFrame, facts_after: DataFrame) -> DataFrame:
+def corrections(months_before: DataFrame, months_after: DataFrame) -> DataFrame:
     """The courier-months whose reward or tips differ between two states of the facts."""
 
-    def payouts(facts: DataFrame, side: str) -> DataFrame:
-        return courier_months(facts).select(
+    def payouts(months: DataFrame, side: str) -> DataFrame:
+        return months.select(
             *COURIER_MONTH,
             pay.money("courier_reward_sum").alias(f"reward_{side}"),
             F.col("courier_tips_sum").alias(f"tips_{side}"),
@@ -121,8 +113,8 @@ def corrections(facts_before: DataFrame, facts_after: DataFrame) -> DataFrame:
                           WHEN reward_after IS NULL THEN 'removed'
                           ELSE 'changed' END AS change_type"""
     return (
-        payouts(facts_before, "before")
-        .join(payouts(facts_after, "after"), list(COURIER_MONTH), "full")
+        payouts(months_before, "before")
+        .join(payouts(months_after, "after"), list(COURIER_MONTH), "full")
         .where("NOT (reward_before <=> reward_after AND tips_before <=> tips_after)")
         .select(
             *COURIER_MONTH,
@@ -141,9 +133,10 @@ def constraint_violations(facts: DataFrame) -> DataFrame:
         f"'{name}', CAST({column} AS DECIMAL(18,2)), {LEDGER_RULES[name]}"
         for name, (column, _, _) in LEDGER_LIMITS.items()
     )
+    per_rule = f"stack({len(LEDGER_LIMITS)}, {verdicts}) AS (rule_name, bad_value, broken)"
     return (
         courier_months(facts)
-        .selectExpr("*", f"stack({len(LEDGER_LIMITS)}, {verdicts}) AS (rule_name, bad_value, broken)")
+        .selectExpr("*", per_rule)
         .where("broken")
         .select(*COURIER_MONTH, "rule_name", "bad_value", "orders_count")
     )

@@ -44,7 +44,7 @@ def account_ranks(
     spending = (
         closed.join(order_totals(lines), "order_id")
         .groupBy("order_user_id")
-        .agg(F.sum("total_sum").alias("spent"))
+        .agg(F.sum("total_sum_cents").alias("cents"))
     )
     # The leading fields rank the rungs: highest threshold, then highest percentage, then least id.
     rung = "struct(min_payment_threshold, bonus_percent, ~rank_id AS seniority, rank_id, rank_name)"
@@ -54,7 +54,7 @@ def account_ranks(
     reached = "array_max(filter(ladder, rung -> rung.min_payment_threshold <= spent))"
     return (
         lookup(accounts, spending, ["order_user_id"])
-        .withColumns({"spent": pay.money("coalesce(spent, 0)"), "ladder": ladder.scalar()})
+        .withColumns({"spent": pay.from_cents("coalesce(cents, 0)"), "ladder": ladder.scalar()})
         .selectExpr("user_id", "order_user_id", "spent", f"inline_outer(array({reached}))")
         .select("user_id", "order_user_id", "spent", "rank_id", "rank_name", "bonus_percent")
     )
@@ -70,17 +70,17 @@ def bonus_balances(lines: DataFrame, orders: DataFrame, timestamps: DataFrame) -
             "order_user_id",
             "ts",
             "order_id",
-            "bonus_grant",
-            "bonus_payment",
-            "coalesce(bonus_grant, 0) - coalesce(bonus_payment, 0) AS change",
+            "coalesce(bonus_grant_cents, 0) AS granted",
+            "coalesce(bonus_payment_cents, 0) AS paid",
         )
+        .withColumn("change", F.expr("granted - paid"))
     )
     balances = running_total(steps, ["order_user_id"], ["ts", "order_id"], "change", "after_order")
     return balances.groupBy("order_user_id").agg(
         F.count("*").alias("orders_count"),
-        pay.total("bonus_grant").alias("granted"),
-        pay.total("bonus_payment").alias("paid"),
-        pay.total("change").alias("balance"),
-        pay.money("min(after_order)").alias("lowest_balance"),
+        pay.from_cents("sum(granted)").alias("granted"),
+        pay.from_cents("sum(paid)").alias("paid"),
+        pay.from_cents("sum(change)").alias("balance"),
+        pay.from_cents("min(after_order)").alias("lowest_balance"),
         F.expr("min(ts) FILTER (WHERE after_order < 0) AS first_overdraft_ts"),
     )

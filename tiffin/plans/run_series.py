@@ -17,7 +17,12 @@ from tiffin.operators.latest import latest
 from tiffin.operators.rules import check, passing
 from tiffin.plans.couriers import latest_names
 from tiffin.plans.facts import PRECEDENCE
-from tiffin.plans.ledger import LEDGER_INPUTS, LEDGER_RULES, courier_months_over_time
+from tiffin.plans.ledger import (
+    LEDGER_INPUTS,
+    LEDGER_RULES,
+    checked_ledger,
+    courier_months_over_time,
+)
 from tiffin.sources.documents import VALID_DELIVERY
 from tiffin.tables import COURIER_MONTH, LEDGER
 
@@ -29,7 +34,8 @@ def order_histories(
 
     ``versions`` comes from ``staging.staged_versions``; ``dimension`` must hold all known couriers.
     """
-    couriers = known.join(dimension.selectExpr("courier_ext_id", "id AS courier_id"), "courier_ext_id")
+    ids = dimension.selectExpr("courier_ext_id", "id AS courier_id")
+    couriers = known.join(ids, "courier_ext_id")
     candidates = (
         lookup(versions.where(VALID_DELIVERY), couriers, ["courier_ext_id"], "inner")
         .select(
@@ -91,12 +97,18 @@ def courier_names_by_step(
 def final_ledger(states: DataFrame, names: DataFrame) -> DataFrame:
     """Each courier-month as it was last written: its last sound state, under the name of then."""
     measures = [name for name in LEDGER.business_names if name != "courier_name"]
-    last_sound = latest(passing(states).select(*measures, "since", "until"), COURIER_MONTH, ["since"])
+    sound = passing(states).select(*measures, "since", "until")
+    last_sound = latest(sound, COURIER_MONTH, ["since"])
     name_then = "array_max(filter(names, name -> until IS NULL OR name.step < until)).courier_name"
     named = last_sound.join(names, "courier_id").withColumn("courier_name", F.expr(name_then))
     return named.select(*LEDGER.business_names)
 
 
+def last_checked_ledger(states: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The ledger that the last run built, with the constraints that its rows break."""
+    return checked_ledger(states.where("until IS NULL"), dimension)
+
+
 def _first_step_from(timestamp: str, runs: Sequence[datetime]) -> Column:
     """The first step at or after a time; one past the last if there is none or the time is null."""
     cases = " ".join(

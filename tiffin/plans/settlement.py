@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tiffin.functions import pay
 from tiffin.functions.times import moment, month_of
 from tiffin.operators.joins import lookup
-from tiffin.storage.scratch import materialize
 from tiffin.tables import (
     MONTH,
     ORDERS,
@@ -52,8 +51,8 @@ SALES_TABLES = (SALE_LINES, ORDERS, RESTAURANTS, TIMESTAMPS)
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
-    """Each order's ``line_count`` and sums. A sum is null if all its values are."""
-    sums = (F.sum(name).alias(name) for name in REPORT_SUMS.values())
+    """Each order's ``line_count`` and sums as ``<column>_cents``, null if all values are."""
+    sums = (F.sum(pay.cents(name)).alias(f"{name}_cents") for name in REPORT_SUMS.values())
     return lines.groupBy("order_id").agg(F.count("*").alias("line_count"), *sums)
 
 
@@ -74,12 +73,13 @@ def dated_orders(sales: Sales, statuses: Sequence[str] = (CLOSED,)) -> DataFrame
 
 def of_known_restaurants(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The rows whose restaurant is in the dimension, with its name. Cheapest after aggregating."""
-    return rows.join(restaurants.selectExpr("id AS restaurant_id", "restaurant_name"), "restaurant_id")
+    names = restaurants.selectExpr("id AS restaurant_id", "restaurant_name")
+    return rows.join(names, "restaurant_id")
 
 
 def day_totals(orders: DataFrame, orders_count: Column, *also: Column) -> DataFrame:
     """Sum orders that carry their line totals by restaurant and date."""
-    sums = (pay.money(F.sum(source)).alias(name) for name, source in REPORT_SUMS.items())
+    sums = (pay.from_cents(f"sum({line}_cents)").alias(name) for name, line in REPORT_SUMS.items())
     count = orders_count.cast("int").alias("orders_count")
     return orders.groupBy(*RESTAURANT_DAY).agg(count, *sums, *also)
 
@@ -107,17 +107,20 @@ def sales_before(sales: Sales, cut_off: datetime) -> Sales:
     return sales._replace(timestamps=sales.timestamps.where(earlier))
 
 
-def report_of_touched_days(sales: Sales, since: datetime) -> DataFrame:
+def orders_on_recent_dates(sales: Sales, since: datetime) -> DataFrame:
+    """The closed orders of all dates that have an order time from ``since`` on."""
+    dates = sales.timestamps.where(F.col("ts") >= moment(since)).select("ts_date").distinct()
+    on_dates = lookup(sales.timestamps, dates, ["ts_date"], "left_semi")
+    orders = dated_orders(sales._replace(timestamps=on_dates))
+    return orders.select("order_id", *RESTAURANT_DAY, "ts")
+
+
+def report_of_touched_days(orders: DataFrame, sales: Sales, since: datetime) -> DataFrame:
     """The whole report rows of those restaurant-days that have a settled line from ``since`` on.
 
-    The orders of these days are written out first. If they are few, Spark can then filter the
-    sale lines by them instead of shuffling the lines.
+    ``orders`` comes from ``orders_on_recent_dates``.
     """
     recent = F.col("ts") >= moment(since)
-    dates = sales.timestamps.where(recent).select("ts_date").distinct()
-    on_dates = lookup(sales.timestamps, dates, ["ts_date"], "left_semi")
-    orders = dated_orders(sales._replace(timestamps=on_dates))
-    orders = materialize(orders.select("order_id", *RESTAURANT_DAY, "ts"), "recent-orders")
     touched = orders.where(recent).select(*RESTAURANT_DAY).distinct()
     orders = lookup(orders, touched, RESTAURANT_DAY, "left_semi")
     totals = order_totals(sales.lines.join(orders, "order_id", "left_semi"))
@@ -125,6 +128,32 @@ def report_of_touched_days(sales: Sales, since: datetime) -> DataFrame:
     return report_rows(days.where("new"), sales.restaurants)
 
 
+def orders_with_totals(sales: Sales) -> DataFrame:
+    """The closed, dated orders of a few sale lines, with the totals of these lines.
+
+    Starting from the lines lets Spark filter both large dimensions instead of shuffling them.
+    """
+    totals = order_totals(sales.lines).withColumnRenamed("order_id", "id")
+    orders = dated_orders(sales._replace(orders=sales.orders.join(totals, "id")))
+    return orders.select("order_id", *RESTAURANT_DAY, *totals.columns[2:])
+
+
+def report_with_added(
+    report: DataFrame, orders: DataFrame, counted: DataFrame, restaurants: DataFrame
+) -> DataFrame:
+    """``report`` after adding ``orders_with_totals``, of which those ``counted`` are in it already.
+
+    The report's sums are exact and fee and payout are derived anew, so no rounding error builds up.
+    """
+    seen = counted.selectExpr("order_id", "0 AS orders_count")
+    additions = orders.join(seen, "order_id", "left").fillna({"orders_count": 1})
+    sums = (pay.cents(name).alias(f"{line}_cents") for name, line in REPORT_SUMS.items())
+    together = report.select(*RESTAURANT_DAY, "orders_count", *sums).unionByName(
+        additions.drop("order_id")
+    )
+    return report_rows(day_totals(together, F.sum("orders_count")), restaurants)
+
+
 def monthly_statements(report: DataFrame) -> DataFrame:
     """Add up the rounded daily values, so that a statement matches the report to the cent."""
     return (
@@ -182,8 +211,8 @@ def exclusions(sales: Sales) -> DataFrame:
         .agg(
             F.sum("line_count").alias("line_count"),
             F.count("order_id").alias("orders_count"),
-            pay.total("total_sum").alias("total_sum"),
-            pay.total("bonus_payment").alias("bonus_payment"),
+            pay.from_cents("coalesce(sum(total_sum_cents), 0)").alias("total_sum"),
+            pay.from_cents("coalesce(sum(bonus_payment_cents), 0)").alias("bonus_payment"),
         )
     )
 
@@ -196,10 +225,10 @@ def top_products(sales: Sales, places: int = 3) -> DataFrame:
     ordered = (
         lines.join(orders, "order_id")
         .groupBy("order_id", "product_id", *month)
-        .agg(F.sum("total_sum").alias("revenue"))
+        .agg(F.sum(pay.cents("total_sum")).alias("cents"))
     )
     totals = ordered.groupingSets([[*month, "product_id"], month], *month, "product_id").agg(
-        pay.money("sum(revenue)").alias("revenue"), F.count("*").alias("orders_count")
+        pay.from_cents("sum(cents)").alias("revenue"), F.count("*").alias("orders_count")
     )
     # The month's total ranks first, so it survives the cut that each task makes before the shuffle.
     ranking = Window.partitionBy(*month).orderBy(

@@ -5,25 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.jobs import couriers as jobs
 from tiffin.plans import courier_work
 from tiffin.plans.couriers import roster_changes
-from tiffin.queries.trial import through_landing, trial_warehouse, with_load_action
-from tiffin.sources.documents import courier_documents, payload_couriers
+from tiffin.queries.dry_run import scratch_warehouse, through_landing, with_load_action
+from tiffin.sources.documents import courier_documents
 from tiffin.sources.inputs import read_table, read_tables
 from tiffin.sources.runs import runs_of
-from tiffin.tables import COURIER_FEED, COURIER_NAMES, COURIERS, DELIVERIES, STAGED_COURIERS
+from tiffin.tables import COURIER_FEED, COURIER_NAMES, COURIERS, DELIVERIES
 
 
 def stage_couriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all landed courier lists; returns the latest raw document of every courier."""
-    warehouse = trial_warehouse(spark, data_dir)
-    jobs.stage_couriers(warehouse, courier_documents(through_landing(spark, data_dir, COURIER_FEED)))
-    return payload_couriers(warehouse.read(STAGED_COURIERS).drop("courier_ext_id")).selectExpr(
-        "courier_ext_id", "id", "payload", "courier_name", "_received.run_ts AS last_run_ts"
+    warehouse = scratch_warehouse(spark, data_dir)
+    feed = through_landing(spark, data_dir, COURIER_FEED)
+    jobs.stage_couriers(warehouse, courier_documents(feed))
+    return jobs.staged_courier_documents(warehouse).selectExpr(
+        "courier_ext_id", "id", "payload", "courier_name", "run_ts AS last_run_ts"
     )
 
 
 def load_courier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into the courier dimension; returns it with what happened to each courier."""
-    warehouse = trial_warehouse(spark, data_dir, COURIERS)
+    warehouse = scratch_warehouse(spark, data_dir, COURIERS)
     before = warehouse.read(COURIERS)
     jobs.load_dimension(warehouse, courier_documents(read_table(spark, data_dir, COURIER_FEED)))
     return with_load_action(warehouse.read(COURIERS), before, "courier_name").select(
@@ -33,7 +34,7 @@ def load_courier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def courier_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that a courier has had and when, so that old statements can show it."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     feed = read_table(spark, data_dir, COURIER_FEED)
     jobs.extend_name_history(warehouse, courier_documents(feed))
     return warehouse.read(COURIER_NAMES)

@@ -8,7 +8,7 @@ from tiffin.jobs.settlement import summarize_days
 from tiffin.models import deliveries, forecast
 from tiffin.models.adjusted_ratings import adjusted_ratings
 from tiffin.plans import estimates
-from tiffin.queries.trial import read_sales, trial_warehouse
+from tiffin.queries.dry_run import read_sales, scratch_warehouse
 from tiffin.sources.inputs import read_table, read_tables
 from tiffin.storage.scratch import scratch_path
 from tiffin.tables import DAILY_SKETCHES, DELIVERIES, ORDERS, RESTAURANTS, SALE_LINES, TIMESTAMPS
@@ -19,7 +19,7 @@ FIRST_FORECAST_DAY = date(2024, 3, 18)
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct settled orders and buyers per day, month and overall, from stored daily sketches."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     summarize_days(warehouse, read_sales(spark, data_dir))
     return estimates.distinct_counts(warehouse.read(DAILY_SKETCHES))
 

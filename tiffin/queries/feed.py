@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs import staging
 from tiffin.plans import delivery_history, feed_audits
-from tiffin.queries.trial import read_known_couriers, through_landing, trial_warehouse
+from tiffin.queries.dry_run import read_known_couriers, scratch_warehouse, through_landing
 from tiffin.sources.documents import ALL_FIELDS, VALID_DELIVERY, page_documents
 from tiffin.sources.inputs import read_table, read_tables
 from tiffin.sources.paging import paging_audit
@@ -15,7 +15,7 @@ from tiffin.tables import DELIVERY_PAGES, ORDERS, ORPHANS, TIMESTAMPS
 def delivery_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in the landed pages as a typed row; broken pages are quarantined."""
     pages = through_landing(spark, data_dir, DELIVERY_PAGES)
-    staging.quarantine_broken_pages(trial_warehouse(spark, data_dir), pages)
+    staging.quarantine_broken_pages(scratch_warehouse(spark, data_dir), pages)
     return page_documents(pages).selectExpr(
         "page_id", "doc_index", "run_ts", *ALL_FIELDS, f"{VALID_DELIVERY} AS is_valid"
     )
@@ -25,7 +25,7 @@ def delivery_paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of each paging loop that reached its end, in the order in which it read them."""
     pages = read_table(spark, data_dir, DELIVERY_PAGES)
     fields = ["delivery_id", "order_id", "delivery_ts"]
-    return staging.read_whole_fetches(trial_warehouse(spark, data_dir), pages, fields)
+    return staging.read_whole_fetches(scratch_warehouse(spark, data_dir), pages, fields)
 
 
 def delivery_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the deliveries skipped for an unknown courier; returns what became of them."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     pages = read_table(spark, data_dir, DELIVERY_PAGES)
     staging.quarantine_orphans(warehouse, pages, read_known_couriers(spark, data_dir))
     return warehouse.read(ORPHANS).drop("payload")

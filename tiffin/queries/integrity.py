@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs import exports
 from tiffin.plans import integrity
-from tiffin.queries.trial import trial_warehouse
+from tiffin.queries.dry_run import scratch_warehouse
 from tiffin.sources.inputs import read_table, read_tables
 from tiffin.tables import (
     COURIERS,
@@ -58,7 +58,7 @@ def delivery_key_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the facts as feed documents, from which a stage can be rebuilt; reads them back."""
-    warehouse = trial_warehouse(spark, data_dir, DELIVERIES, COURIERS)
+    warehouse = scratch_warehouse(spark, data_dir, DELIVERIES, COURIERS)
     exports.export_deliveries(warehouse)
     return exports.read_exported_deliveries(warehouse)
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.jobs import restaurants
 from tiffin.jobs.loyalty import stage_accounts, stage_ranks
 from tiffin.plans import loyalty
-from tiffin.queries.trial import trial_warehouse, with_load_action
+from tiffin.queries.dry_run import run_with_restart, scratch_warehouse, with_load_action
 from tiffin.sources.inputs import read_table, read_tables
+from tiffin.storage.warehouse import Warehouse
 from tiffin.tables import (
     BONUS_RANK_FEED,
     BONUS_USER_FEED,
@@ -24,8 +25,7 @@ from tiffin.tables import (
 
 def stage_restaurants_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the restaurant feed behind a high-water mark; returns the stage."""
-    warehouse = trial_warehouse(spark, data_dir)
-    restaurants.stage_restaurants(warehouse, read_table(spark, data_dir, RESTAURANT_FEED))
+    warehouse = _with_staged_restaurants(spark, data_dir)
     return warehouse.read(STAGED_RESTAURANTS).selectExpr(
         *STAGED_RESTAURANTS.business_names, "_received.run_ts AS loaded_run_ts"
     )
@@ -33,14 +33,13 @@ def stage_restaurants_incremental(spark: SparkSession, data_dir: str) -> DataFra
 
 def workflow_load_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the restaurant feed; returns how each run moved the mark and what it left behind."""
-    warehouse = trial_warehouse(spark, data_dir)
-    restaurants.stage_restaurants(warehouse, read_table(spark, data_dir, RESTAURANT_FEED))
+    warehouse = _with_staged_restaurants(spark, data_dir)
     return warehouse.read(WORKFLOW_RUNS)
 
 
 def restaurant_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the restaurant dimension from the feed; returns it with what happened to each row."""
-    warehouse = trial_warehouse(spark, data_dir, RESTAURANTS)
+    warehouse = scratch_warehouse(spark, data_dir, RESTAURANTS)
     before = warehouse.read(RESTAURANTS)
     restaurants.refresh_dimension(warehouse, read_table(spark, data_dir, RESTAURANT_FEED))
     return with_load_action(warehouse.read(RESTAURANTS), before, "restaurant_name").select(
@@ -50,14 +49,14 @@ def restaurant_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 def stage_bonus_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the loyalty ranks with their defaults and checks; returns the stage."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     stage_ranks(warehouse, read_table(spark, data_dir, BONUS_RANK_FEED))
     return warehouse.read(STAGED_RANKS).withColumnsRenamed({"id": "rank_id", "name": "rank_name"})
 
 
 def stage_bonus_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the loyalty accounts and their buyers; returns the stage."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     stage_accounts(warehouse, read_table(spark, data_dir, BONUS_USER_FEED))
     return warehouse.read(STAGED_ACCOUNTS).withColumnsRenamed(
         {"id": "user_id", "_times_received": "times_received"}
@@ -76,3 +75,13 @@ def user_bonus_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_bonus_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's bonus balance, and when it first fell below zero."""
     return loyalty.bonus_balances(*read_tables(spark, data_dir, SALE_LINES, ORDERS, TIMESTAMPS))
+
+
+def _with_staged_restaurants(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The load is stopped half way, so its second half starts from the saved mark."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    feed = read_table(spark, data_dir, RESTAURANT_FEED)
+    run_with_restart(
+        warehouse, feed, lambda target, until: restaurants.stage_restaurants(target, feed, until)
+    )
+    return warehouse

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.jobs import exports
 from tiffin.plans import courier_pay, finance
 from tiffin.plans.settlement import daily_report
-from tiffin.queries.trial import read_sales, trial_warehouse
+from tiffin.queries.dry_run import read_sales, scratch_warehouse
 from tiffin.sources.documents import valid_page_documents
 from tiffin.sources.inputs import read_table, read_tables
 from tiffin.sources.runs import runs_of
@@ -34,7 +34,7 @@ def rating_range_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def courier_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export pay statements with yearly running totals as CSV; returns them as read back."""
-    warehouse = trial_warehouse(spark, data_dir, DELIVERIES, COURIERS)
+    warehouse = scratch_warehouse(spark, data_dir, DELIVERIES, COURIERS)
     exports.export_courier_statements(warehouse)
     return exports.read_courier_statements(warehouse)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.jobs import settlement as jobs
 from tiffin.jobs.exports import export_restaurant_statements
 from tiffin.plans import settlement
-from tiffin.queries.trial import read_sales, trial_warehouse
+from tiffin.queries.dry_run import read_sales, scratch_warehouse
 from tiffin.session import concurrently
 from tiffin.storage.scratch import materialize
 from tiffin.tables import (
@@ -20,14 +20,14 @@ from tiffin.tables import (
 
 def settlement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the settlement job; returns each restaurant's daily totals, fee and payout."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     jobs.settle(warehouse, read_sales(spark, data_dir))
     return warehouse.read(SETTLEMENT_REPORT)
 
 
 def settlement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge today's report into the one from before any order was cancelled; marks stale rows."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     sales = read_sales(spark, data_dir)
     before_cancellations = settlement.daily_report(sales, [settlement.CLOSED, "CANCELLED"])
     _, current = concurrently(
@@ -45,15 +45,16 @@ def settlement_incremental_refresh(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 3, 30, 17)
 ) -> DataFrame:
     """Add the orders from ``since`` on to a report of the earlier ones; returns the touched rows."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     sales = read_sales(spark, data_dir)
-    jobs.settle(warehouse, settlement.sales_before(sales, since), SETTLEMENT_REPORT_BY_DAY)
+    warehouse.create(SETTLEMENT_REPORT_BY_DAY)
+    jobs.settle(warehouse, settlement.sales_before(sales, since))
     return jobs.settle_recent(warehouse, sales, since)
 
 
 def restaurant_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export monthly restaurant statements that match the daily report; returns them."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir)
     export_restaurant_statements(warehouse, settlement.daily_report(read_sales(spark, data_dir)))
     return warehouse.read(RESTAURANT_STATEMENTS)
 

@@ -1,26 +1,26 @@
 """Queries that play the input tables through a streaming job and return its final output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.plans.staging import typed_stage
-from tiffin.queries.trial import (
-    as_stream,
+from tiffin.queries.dry_run import (
     read_known_couriers,
     read_sales,
-    trial_warehouse,
+    replay,
+    scratch_warehouse,
     with_load_action,
 )
-from tiffin.sources.documents import courier_documents
 from tiffin.sources.inputs import read_table
 from tiffin.streaming import facts, feeds
-from tiffin.streaming.orphans import start_orphan_release
+from tiffin.streaming.orphans import read_orphans, start_orphan_release
 from tiffin.tables import (
     COURIER_FEED,
     COURIERS,
     DELIVERIES,
     DELIVERY_PAGES,
     DELIVERY_VERSIONS,
-    HELD_DELIVERIES,
     HOURLY_DELIVERIES,
     LEDGER,
     ORDERS,
@@ -33,10 +33,9 @@ from tiffin.tables import (
 
 def stream_courier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courier dimension as kept current from the stream of courier lists."""
-    warehouse = trial_warehouse(spark, data_dir, COURIERS)
+    warehouse = scratch_warehouse(spark, data_dir, COURIERS)
     before = warehouse.read(COURIERS)
-    documents = courier_documents(as_stream(spark, data_dir, COURIER_FEED))
-    feeds.start_courier_dimension(warehouse, documents).awaitTermination()
+    replay(spark, data_dir, [COURIER_FEED], partial(feeds.start_courier_dimension, warehouse))
     return with_load_action(warehouse.read(COURIERS), before, "courier_name").selectExpr(
         "courier_ext_id", "id", "stored_id", "courier_name", "_received.run_ts AS last_run_ts"
     )
@@ -44,62 +43,58 @@ def stream_courier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery stage as kept current from the stream of pages."""
-    warehouse = trial_warehouse(spark, data_dir, STAGED_DELIVERIES)
-    pages, known = as_stream(spark, data_dir, DELIVERY_PAGES), read_known_couriers(spark, data_dir)
-    feeds.start_delivery_stage(warehouse, pages, known).awaitTermination()
+    warehouse = scratch_warehouse(spark, data_dir, STAGED_DELIVERIES)
+    job = partial(feeds.start_delivery_stage, warehouse, known=read_known_couriers(spark, data_dir))
+    replay(spark, data_dir, [DELIVERY_PAGES], job)
     return typed_stage(warehouse.read(STAGED_DELIVERIES))
 
 
 def stream_courier_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as kept current from the stream of pages, following orders that move."""
-    warehouse = trial_warehouse(spark, data_dir, DELIVERIES, COURIERS)
-    pages = as_stream(spark, data_dir, DELIVERY_PAGES)
-    feeds.start_courier_ledger(warehouse, pages).awaitTermination()
+    warehouse = scratch_warehouse(spark, data_dir, DELIVERIES, COURIERS)
+    replay(spark, data_dir, [DELIVERY_PAGES], partial(feeds.start_courier_ledger, warehouse))
     return warehouse.read(LEDGER).drop("id", "courier_name")
 
 
 def stream_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct version of a delivery, emitted once from the heavily repeating pages."""
-    warehouse = trial_warehouse(spark, data_dir)
-    pages = as_stream(spark, data_dir, DELIVERY_PAGES)
-    feeds.start_new_versions(warehouse, pages).awaitTermination()
+    warehouse = scratch_warehouse(spark, data_dir)
+    replay(spark, data_dir, [DELIVERY_PAGES], partial(feeds.start_new_versions, warehouse))
     return warehouse.read(DELIVERY_VERSIONS)
 
 
 def stream_release_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that came before their courier was listed: released, or still waiting."""
-    warehouse = trial_warehouse(spark, data_dir)
-    start_orphan_release(
-        warehouse,
-        as_stream(spark, data_dir, DELIVERY_PAGES),
-        as_stream(spark, data_dir, COURIER_FEED),
-        read_table(spark, data_dir, COURIERS),
-    ).awaitTermination()
-    return warehouse.read(HELD_DELIVERIES).where("status <> 'on_time'").drop("payload", "_received")
+    warehouse = scratch_warehouse(spark, data_dir)
+    job = partial(start_orphan_release, warehouse, dimension=read_table(spark, data_dir, COURIERS))
+    replay(spark, data_dir, [DELIVERY_PAGES, COURIER_FEED], job)
+    return read_orphans(warehouse)
 
 
 def stream_settlement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlement report as kept current from the stream of sale lines."""
-    warehouse = trial_warehouse(spark, data_dir)
-    sales = read_sales(spark, data_dir)._replace(lines=as_stream(spark, data_dir, SALE_LINES))
-    facts.start_settlement(warehouse, sales).awaitTermination()
+    warehouse = scratch_warehouse(spark, data_dir)
+    sales = read_sales(spark, data_dir)
+    replay(
+        spark,
+        data_dir,
+        [SALE_LINES],
+        lambda lines: facts.start_settlement(warehouse, sales._replace(lines=lines)),
+    )
     return warehouse.read(SETTLEMENT_REPORT)
 
 
 def stream_hourly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, takings and poor ratings in sliding one-hour windows."""
-    warehouse = trial_warehouse(spark, data_dir)
-    facts.start_hourly_monitor(warehouse, as_stream(spark, data_dir, DELIVERIES)).awaitTermination()
+    warehouse = scratch_warehouse(spark, data_dir)
+    replay(spark, data_dir, [DELIVERIES], partial(facts.start_hourly_monitor, warehouse))
     return warehouse.read(HOURLY_DELIVERIES)
 
 
 def stream_order_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed orders matched with their deliveries, whichever of the two came first."""
-    warehouse = trial_warehouse(spark, data_dir)
-    facts.start_order_matching(
-        warehouse,
-        as_stream(spark, data_dir, ORDERS),
-        as_stream(spark, data_dir, DELIVERIES),
-        read_table(spark, data_dir, TIMESTAMPS),
-    ).awaitTermination()
+    warehouse = scratch_warehouse(spark, data_dir)
+    timestamps = read_table(spark, data_dir, TIMESTAMPS)
+    job = partial(facts.start_order_matching, warehouse, timestamps=timestamps)
+    replay(spark, data_dir, [ORDERS, DELIVERIES], job)
     return facts.read_order_matches(warehouse)

@@ -8,22 +8,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-REQUIRED_SETTINGS = {
-    # Join partitions that hold a hot key are split at run time, even at the price of a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+DEFAULT_SETTINGS = {
+    # A join partition that holds a hot key is split at run time, even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The same holds for joins whose result is cached.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # A JSON object that repeats a field is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply ``REQUIRED_SETTINGS`` to the session. Readers and warehouses call this themselves."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply those of ``DEFAULT_SETTINGS`` that the session has not set itself.
+
+    Readers and warehouses call this, so any session can be passed to the library.
+    """
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -55,6 +55,9 @@ DELIVERY_RULES = {
     "rate_out_of_range": f"NOT {RATE_IN_RANGE}",
 }
 
+# Names a page element as ``page_id:doc_index``, and a page without elements as ``page_id``.
+ELEMENT_ID = "concat_ws(':', page_id, doc_index)"
+
 _END_MARK = "end of the JSON text"
 
 

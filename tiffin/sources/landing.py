@@ -1,8 +1,9 @@
 """Landing folders, where fetchers drop what the source systems answered.
 
 A feed lands as JSON lines, one line per response or list element, with the raw text as a string
-next to its run time and arrival number. Such files are splittable and hold many responses each,
-and a cut-off response cannot damage its neighbours.
+next to its arrival number. Such files are splittable and hold many responses each, and a cut-off
+response cannot damage its neighbours. Each run has a subfolder ``run_ts=...``, so a job that loads
+one run opens no file of any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.session import prepare
 from tiffin.tables import Table
 
+FILES_PER_BATCH = 10_000
+
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 # A line that does not fit the schema is the fetcher's fault, not the source's, and stops the read.
-_READING = {**_TIMES, "mode": "FAILFAST", "recursiveFileLookup": "true"}
+_READING = {**_TIMES, "mode": "FAILFAST"}
 
 
 def land(rows: DataFrame, folder: str, file_format: str = "json") -> None:
     """Add rows to a landing folder as new files."""
-    rows.write.mode("append").format(file_format).options(**_TIMES).save(folder)
+    levels = [name for name in rows.columns if name == "run_ts"]
+    writer = rows.write.mode("append").format(file_format).options(**_TIMES)
+    writer.partitionBy(*levels).save(folder)
 
 
 def read_landed(
     spark: SparkSession, folder: str, table: Table, file_format: str = "json"
 ) -> DataFrame:
-    """All rows in a landing folder and its subfolders."""
-    reader = prepare(spark).read.format(file_format).schema(table.schema)
-    return reader.options(**_READING).load(folder)
+    """All rows in a landing folder."""
+    reader = prepare(spark).read.format(file_format).schema(_landed_schema(table))
+    return reader.options(**_READING).load(folder).selectExpr(*table.names)
 
 
 def stream_landed(
@@ -33,8 +38,14 @@ def stream_landed(
     folder: str,
     table: Table,
     file_format: str = "json",
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of a landing folder as a stream that takes each file once."""
-    reader = prepare(spark).readStream.format(file_format).schema(table.schema)
-    return reader.options(**_READING, maxFilesPerTrigger=files_per_batch).load(folder)
+    reader = prepare(spark).readStream.format(file_format).schema(_landed_schema(table))
+    stream = reader.options(**_READING, maxFilesPerTrigger=files_per_batch).load(folder)
+    return stream.selectExpr(*table.names)
+
+
+def _landed_schema(table: Table) -> str:
+    """Spark puts a folder level last, and a stream that starts on an empty folder must expect it."""
+    return ", ".join(sorted(table.columns, key=lambda column: column.startswith("run_ts ")))

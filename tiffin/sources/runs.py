@@ -42,6 +42,11 @@ def runs_frame(spark: SparkSession, runs: Sequence[datetime]) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.explode(F.array(*map(moment, runs))).alias("run_ts"))
 
 
+def of_runs(feed: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """The rows of the given runs."""
+    return feed.where(F.col("run_ts").isin([moment(run_ts) for run_ts in runs]))
+
+
 def between_runs(feed: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
     """The rows of runs later than ``after`` and up to ``until``; either bound may be open."""
     if after is not None:
@@ -67,13 +72,11 @@ def run_batches(
         after = runs[-1]
 
 
-def first_successful_run(pages: DataFrame) -> datetime | None:
-    """The earliest run with an unbroken page. Pages of later runs are not parsed."""
-    for (run_ts,) in run_batches(pages, size=1):
-        parsed = parse_pages(pages.where(F.col("run_ts") == moment(run_ts)))
-        if not parsed.where("elements IS NOT NULL").isEmpty():
-            return run_ts
-    return None
+def successful_runs(pages: DataFrame) -> Iterator[datetime]:
+    """The runs with an unbroken page, oldest first. A run is parsed only when it is asked for."""
+    for runs in run_batches(pages, size=1):
+        if not parse_pages(of_runs(pages, runs)).where("elements IS NOT NULL").isEmpty():
+            yield from runs
 
 
 def with_covering_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:

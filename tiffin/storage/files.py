@@ -1,10 +1,17 @@
 """Small-file and folder operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def unique_token() -> str:
+    """A random text that makes a file or folder name new."""
+    return uuid.uuid4().hex[:16]
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
 
@@ -13,26 +20,20 @@ class Folder:
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_class(str(location))
         self._fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.location: str = self._fs.makeQualified(path).toString()
-
-    def _path(self, name: str):
-        return self._path_class(f"{self.location}/{name}")
+        self.location: str = self._fs.makeQualified(path).toString().rstrip("/")
 
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder of that name, or else this folder itself, exists."""
         return self._fs.exists(self._path(name))
 
-    def subfolders(self, name: str, depth: int = 1) -> list[str]:
-        """The folders exactly ``depth`` levels below ``name``, sorted."""
-        level = [name]
-        for _ in range(depth):
-            level = [
-                f"{parent}/{status.getPath().getName()}"
-                for parent in level
-                for status in self._fs.listStatus(self._path(parent))
-                if status.isDirectory()
-            ]
-        return sorted(level)
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, sorted."""
+        return [self._name(status) for status in self._fs.globStatus(self._path(pattern)) or ()]
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The last of ``matching``, without fetching the others from the JVM."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        return self._name(statuses[-1]) if statuses else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -44,22 +45,43 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear with its whole content. Returns false if the name is taken."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{unique_token()}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.exists(name) and self._fs.rename(draft, self._path(name)):
-            return True
-        self._fs.delete(draft, False)
-        if not self.exists(name):
-            raise OSError(f"could not publish {self.location}/{name}")
-        return False
-
-    def make_temporary(self, prefix: str) -> str:
+        try:
+            self.move(draft, name)
+        except FileExistsError:
+            self._fs.delete(self._path(draft), False)
+            return False
+        return True
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not in use yet."""
+        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            error = FileExistsError if self.exists(new_name) else OSError
+            raise error(f"could not move {name} to {new_name} in {self.location}")
+
+    def make_until_exit(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application exits."""
-        path = self._path(f"{prefix}-{uuid.uuid4().hex}")
+        path = self._path(f"{prefix}-{unique_token()}")
         self._fs.mkdirs(path)
         self._fs.deleteOnExit(path)
         return path.toString()
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The location for a new, uniquely named subfolder, which is removed after the block."""
+        path = self._path(f"{prefix}-{unique_token()}")
+        try:
+            yield path.toString()
+        finally:
+            self._fs.delete(path, True)
+
+    def _path(self, name: str):
+        return self._path_class(f"{self.location}/{name}")
+
+    def _name(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.location}/")

@@ -1,28 +1,36 @@
 """The quarantine table: input that a load refused or flagged, with the reasons and raw record."""
 
-from pyspark.sql import Column, DataFrame
+from enum import Enum
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.storage.warehouse import Warehouse
 from tiffin.tables import QUARANTINE
 
-# Load names with a meaning of their own.
-LATEST_CHECK = "latest"
-EACH_RUN = "each_run"
+
+class Filing(Enum):
+    """What becomes of the records that a step has quarantined before."""
+
+    # The step has checked everything anew, so the new records replace them.
+    LATEST = "latest"
+    # Records are filed under their ``run_ts`` and replace only those of the same run.
+    BY_RUN = "by_run"
+    # The step has checked only what is new since its last commit, so they stay.
+    ADDED = "added"
 
 
 def quarantine(
     warehouse: Warehouse,
     step: str,
     checked: DataFrame,
-    record_id: Column | str,
-    load: str = LATEST_CHECK,
+    record_id: str,
+    filing: Filing = Filing.LATEST,
 ) -> None:
     """Record the rows of ``checked`` whose ``reasons`` is not null.
 
-    They replace what ``step`` recorded under the same ``load`` name, so a repeated load adds
-    nothing. With ``EACH_RUN`` every row is filed under its own ``run_ts``. A row's ``payload`` is
-    kept if it has one, else the whole row as JSON; ``rejected`` is true unless given.
+    ``record_id`` is the SQL expression that identifies a row. A row's ``payload`` is kept if it has
+    one, else the whole row as JSON; ``rejected`` is true unless given.
     """
     columns = checked.columns
     if "payload" in columns:
@@ -30,23 +38,29 @@ def quarantine(
     else:
         record = F.struct(*(name for name in columns if name != "reasons"))
         payload = F.to_json(record, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    run_name = F.expr("translate(CAST(run_ts AS STRING), ' :-', 'T')")
+    if filing is Filing.BY_RUN:
+        load_name = F.expr("translate(string(run_ts), ' :-', 'T')")
+    else:
+        load_name = F.lit(filing.value)
     records = checked.where("reasons IS NOT NULL").select(
         F.lit(step).alias("step_name"),
-        (run_name if load == EACH_RUN else F.lit(load)).alias("load_name"),
-        (F.col(record_id) if isinstance(record_id, str) else record_id).alias("record_id"),
+        load_name.alias("load_name"),
+        F.expr(f"{record_id} AS record_id"),
         "reasons",
         "rejected" if "rejected" in columns else F.lit(True).alias("rejected"),
         payload.alias("payload"),
     )
     with warehouse.transaction():
-        if load == EACH_RUN:
-            warehouse.replace_partitions(QUARANTINE, records)
-        else:
-            earlier = warehouse.folders(QUARANTINE, step=[step], load=[load])
-            warehouse.write(QUARANTINE, records, replacing=earlier)
+        match filing:
+            case Filing.LATEST:
+                earlier = warehouse.partitions(QUARANTINE, step=[step])
+                warehouse.write(QUARANTINE, records, replacing=earlier)
+            case Filing.BY_RUN:
+                warehouse.replace_partitions(QUARANTINE, records)
+            case Filing.ADDED:
+                warehouse.write(QUARANTINE, records)
 
 
 def quarantined(warehouse: Warehouse, step: str) -> DataFrame:
     """All that one step has recorded."""
-    return warehouse.read(QUARANTINE, warehouse.folders(QUARANTINE, step=[step]))
+    return warehouse.read(QUARANTINE, warehouse.partitions(QUARANTINE, step=[step]))

@@ -1,15 +1,20 @@
-"""Intermediate results that survive the loss of an executor."""
+"""Intermediate results as files in shared storage, where they survive the loss of an executor.
+
+Writing a result out also cuts its lineage, fixes values that depend on partitioning, and tells the
+planner its true size, so that Spark broadcasts it only if it really is small.
+"""
 
 import tempfile
-import uuid
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.storage.files import Folder
+from tiffin.storage.files import Folder, unique_token
 
-_roots: dict[str, str] = {}
+_folder_by_application: dict[str, Folder] = {}
+_folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,28 +32,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's own subfolder of the shared folder."""
-    application = spark.sparkContext.applicationId
-    if application not in _roots:
-        _roots[application] = Folder(spark, shared_folder(spark)).make_temporary("tiffin")
-    return f"{_roots[application]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in this application's scratch folder, which goes when the application ends."""
+    return f"{_own_folder(spark).location}/{purpose}-{unique_token()}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
-
-    This cuts lineage, fixes values that depend on partitioning and tells the planner the size.
-    """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write ``rows`` to scratch space and read them back. They last as long as the application."""
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache deterministic rows for the actions in the block. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the files last only for the block."""
+    with _own_folder(rows.sparkSession).temporary(purpose) as path:
+        yield _written(rows, path)
+
+
+def _own_folder(spark: SparkSession) -> Folder:
+    application = spark.sparkContext.applicationId
+    with _folder_lock:
+        if application not in _folder_by_application:
+            location = Folder(spark, shared_folder(spark)).make_until_exit("tiffin")
+            _folder_by_application[application] = Folder(spark, location)
+        return _folder_by_application[application]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Keyed upserts that rewrite only the folders holding a row that really changes."""
+"""Keyed upserts that rewrite only the partitions holding a row that really changes."""
 
 import logging
 from collections import Counter
@@ -6,19 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from tiffin.operators.keys import with_new_ids
-from tiffin.storage.scratch import cached
 from tiffin.storage.warehouse import Warehouse
-from tiffin.tables import Table
+from tiffin.tables import DELETE, Table
 
 log = logging.getLogger(__name__)
 
-# Optional boolean column of the incoming rows: remove the stored row with this key.
-DELETE = "_delete"
-
 # Conditions under which a new row replaces the stored one.
 RECEIVED_LATER = "stored._received IS NULL OR new._received > stored._received"
 RECEIVED_ANEW = "NOT new._received <=> stored._received"
@@ -43,22 +38,18 @@ def upsert(
     rows: DataFrame,
     *,
     replaces: str | None = None,
-    folders: Sequence[str] | None = None,
-    small_batch: bool = False,
+    partitions: Sequence[str] | None = None,
 ) -> UpsertCounts:
     """Replace the stored row with each row's key, or else add the row; other rows stay.
 
-    ``rows`` holds at most one row per key, and no null key. Stored rows keep their surrogate id.
-    See ``plan_changes`` for the options.
+    ``rows`` holds at most one row per key, and no null key. A true ``DELETE`` column removes the
+    stored row instead. Stored rows keep their surrogate id. See ``plan_changes`` for the options.
     """
     with warehouse.transaction():
-        if not warehouse.folders(table):
+        if not warehouse.partitions(table):
             return _first_load(warehouse, table, rows)
-        changes = plan_changes(
-            warehouse, table, rows, replaces=replaces, folders=folders, small_batch=small_batch
-        )
-        with cached(changes):
-            return apply_changes(warehouse, table, changes)
+        changes = plan_changes(warehouse, table, rows, replaces=replaces, partitions=partitions)
+        return apply_changes(warehouse, table, warehouse.hold(changes, "changes"))
 
 
 def plan_changes(
@@ -67,57 +58,60 @@ def plan_changes(
     rows: DataFrame,
     *,
     replaces: str | None = None,
-    folders: Sequence[str] | None = None,
-    small_batch: bool = False,
+    partitions: Sequence[str] | None = None,
     remember: Sequence[str] = (),
 ) -> DataFrame:
     """``rows`` with the ``action`` that an upsert takes for each. Nothing is written.
 
+    An unchanged row is only there to be counted, so all its other columns are null.
+
     :param replaces: SQL condition over ``new.*`` and ``stored.*`` under which a matched row is
-        updated; by default, that a business column differs.
-    :param folders: the only folders in which the keys can be stored, if the caller knows.
-    :param small_batch: filter the table by the batch's keys first. That evaluates ``rows`` twice,
-        but spares the table a shuffle whenever Spark finds the keys small enough to broadcast.
+        updated; by default, that one of the columns differs.
+    :param partitions: the only partitions in which the keys can be stored, from
+        ``partitions_for`` or ``partitions_holding``; by default all.
     :param remember: stored columns to return as ``stored_<name>``.
     """
-    key = list(table.key)
-    stored = warehouse.read_with_folder(table, folders)
-    if small_batch:
-        stored = stored.join(rows.select(*key), key, "left_semi")
     if replaces is None:
-        replaces = " OR ".join(f"NOT new.{name} <=> stored.{name}" for name in table.business_names)
+        compared = (name for name in table.names if name in rows.columns and name != "_received")
+        replaces = " OR ".join(f"NOT new.{name} <=> stored.{name}" for name in compared)
     delete = f"new.{DELETE}" if DELETE in rows.columns else "false"
     action = f"""
-        CASE WHEN stored._folder IS NULL THEN IF({delete}, 'unchanged', 'inserted')
+        CASE WHEN stored.{table.key[0]} IS NULL THEN IF({delete}, 'unchanged', 'inserted')
              WHEN {delete} THEN 'deleted'
              WHEN {replaces} THEN 'updated'
              ELSE 'unchanged' END AS action"""
-    remembered = ["id", *remember] if table.has_surrogate_id else remember
-    return (
+    ids = ["id"] if table.has_surrogate_id else []
+    remembered = [*ids, *remember, *warehouse.as_created(table).partition_by]
+    stored = warehouse.read_with_levels(table, partitions)
+    compared_rows = (
         rows.alias("new")
-        .join(stored.alias("stored"), key, "left")
+        .join(stored.alias("stored"), list(table.key), "left")
         .selectExpr(
             *(f"new.{name}" for name in rows.columns),
+            *(f"stored.`{name}` AS stored_{name.lstrip('_')}" for name in remembered),
             action,
-            "stored._folder",
-            *(f"stored.{name} AS stored_{name}" for name in remembered),
         )
     )
+    values = compared_rows.columns[:-1]
+    return compared_rows.selectExpr(
+        *(f"IF(action = 'unchanged', NULL, {name}) AS {name}" for name in values), "action"
+    )
 
 
 def apply_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> UpsertCounts:
-    """Carry out the result of ``plan_changes``, in the same transaction. Cache it first."""
-    # At most four rows per folder of the table.
-    tally = changes.groupBy("action", "_folder").count().collect()
+    """Carry out the held result of ``plan_changes``, in the transaction that planned it."""
+    levels = [f"stored_{level}" for level in warehouse.as_created(table).partition_by]
+    # At most four rows per partition of the table.
+    tally = changes.groupBy(*levels, "action").count().collect()
     counts: Counter[str] = Counter()
-    for action, _, count in tally:
-        counts[action] += count
-    superseding = ("updated", "deleted")
-    outdated = sorted({folder for action, folder, _ in tally if action in superseding})
+    for row in tally:
+        counts[row["action"]] += row["count"]
+    superseding = [row for row in tally if row["action"] in ("updated", "deleted")]
+    outdated = _partitions_at(warehouse, table, superseding)
 
     parts = []
     if outdated:
-        superseded = changes.where(F.col("action").isin(*superseding))
+        superseded = changes.where("action IN ('updated', 'deleted')")
         parts.append(warehouse.read(table, outdated).join(superseded, list(table.key), "left_anti"))
     if counts["updated"]:
         parts.append(changes.where("action = 'updated'").withColumnRenamed("stored_id", "id"))
@@ -129,6 +123,42 @@ def apply_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> Ups
     return _logged(table, UpsertCounts(**counts))
 
 
+def partitions_for(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[str]:
+    """The stored partitions into which ``rows`` would be written.
+
+    In a table whose key fixes the partition, these are the only ones that can hold their keys.
+    """
+    stored = warehouse.partitions(table)
+    layout = warehouse.as_created(table).partition_by
+    if not stored or not layout:
+        return stored
+    places = rows.selectExpr(*(f"string({value})" for value in layout.values()))
+    return _partitions_at(warehouse, table, places.distinct().collect())
+
+
+def partitions_holding(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[str]:
+    """The partitions that hold a key of ``rows``, in a table whose rows can move between them.
+
+    Only the table's key is scanned, and it is not shuffled if Spark can broadcast the batch's keys.
+    """
+    stored = warehouse.partitions(table)
+    layout = warehouse.as_created(table).partition_by
+    if len(stored) <= 1 or not layout:
+        return stored
+    keys = rows.select(*table.key).distinct()
+    matched = warehouse.read_with_levels(table).join(keys, list(table.key), "left_semi")
+    return _partitions_at(warehouse, table, matched.select(*layout).distinct().collect())
+
+
+def _partitions_at(warehouse: Warehouse, table: Table, places: list[Row]) -> list[str]:
+    """The partitions named by rows that start with one value for each folder level."""
+    if not places:
+        return []
+    levels = warehouse.as_created(table).partition_by
+    wanted = {level: [place[index] for place in places] for index, level in enumerate(levels)}
+    return warehouse.partitions(table, **wanted)
+
+
 def _first_load(warehouse: Warehouse, table: Table, rows: DataFrame) -> UpsertCounts:
     if DELETE in rows.columns:
         rows = rows.where(f"NOT {DELETE}")
@@ -139,7 +169,7 @@ def _first_load(warehouse: Warehouse, table: Table, rows: DataFrame) -> UpsertCo
 def _identified(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     if not table.has_surrogate_id:
         return rows
-    stored = warehouse.read(table) if warehouse.folders(table) else None
+    stored = warehouse.read(table) if warehouse.partitions(table) else None
     return with_new_ids(rows, table.key, stored)
 
 

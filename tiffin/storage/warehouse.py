@@ -1,98 +1,86 @@
-"""A set of file-backed tables whose changes become visible together.
+"""Tables of plain files whose changes become visible together.
 
-Overwriting a folder in place exposes half-written data and destroys the input of a retry. So
-every write goes to a new folder, and a small commit file names the folders that make up each
-table::
+Overwriting a folder in place shows readers half-written data and destroys the input of a retry. So
+every write goes to a new folder, and the manifest is switched to it when the job has finished::
 
-    <root>/_commits/0000000007.json
-    <root>/dm_deliveries/write-3f2a9c0d41be/month=2024-02-01/part-....parquet
+    <root>/_manifests/0000000007.json
+    <root>/dm_deliveries/write=3f2a9c0d41be7a10/month=2024-02-01/part-....parquet
 
 Spark does all reading and writing. No data file is ever changed or deleted, so a DataFrame keeps
 reading the state in which it was made.
 """
 
-import copy
-import json
-import threading
-import uuid
 from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
+from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiffin.session import prepare
-from tiffin.storage.files import Folder
+from tiffin.storage.files import Folder, unique_token
+from tiffin.storage.manifest import Manifest
+from tiffin.storage.scratch import materialized
 from tiffin.tables import Table
 
-_OWN_FOLDER = r"([^/]+/write-[0-9a-f]+(?:/[^/]+=[^/]*)*)/[^/]+$"
-_ADOPTED = "adopted"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job committed to the same partition first. Nothing was changed; run again."""
+# The partition of files that were there before the warehouse. It may hold any row.
+ADOPTED = "adopted"
+# Spark's folder name for a null partition value.
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
     """Tables under one root folder.
 
     Jobs may run side by side, each with its own ``Warehouse`` object, if they write different
-    tables or different partitions of the shared ones.
+    tables. The quarantine and the load state have separate partitions for every job.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
-        self._root = Folder(spark, root)
-        self._lock = threading.RLock()
-        self._in_transaction = False
-        self._version = 0
-        self._state: dict[str, Any] = {"tables": {}, "batches": {}}
-
-    @property
-    def root(self) -> str:
-        """The root folder as a full URI."""
-        return self._root.location
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        self._current()
-        return self._version
+        self._folder = Folder(spark, root)
+        self.root = self._folder.location
+        self.manifest = Manifest(self._folder)
+        self._held: ExitStack | None = None
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit all writes of the block at its end, or none. Inner blocks join the outer one."""
-        if self._in_transaction:
+        if self._held is not None:
             yield
             return
-        base, base_version = self._current(), self._version
-        self._state = copy.deepcopy(base)
-        self._in_transaction = True
         try:
-            yield
-            self._commit(base)
-        except BaseException:
-            self._state, self._version = base, base_version
-            raise
+            with ExitStack() as self._held, self.manifest.editing():
+                yield
         finally:
-            self._in_transaction = False
+            self._held = None
+
+    def hold(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute ``rows`` once for several steps. They last until the transaction ends."""
+        if self._held is None:
+            raise RuntimeError("rows can only be held inside a transaction")
+        return self._held.enter_context(materialized(rows, purpose))
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created, adopted or written."""
-        return table.name in self._current()["tables"]
+        return table.name in self.manifest.entries()
 
-    def stored_columns(self, table: Table) -> list[str]:
-        """The column definitions with which the table was created."""
-        return list(self._current()["tables"][table.name]["columns"])
+    def as_created(self, table: Table) -> Table:
+        """The table with the columns and folder layout that it was created with, if it was."""
+        saved = self.manifest.entries().get(table.name)
+        if saved is None:
+            return table
+        return replace(table, columns=tuple(saved["columns"]), partition_by=saved["partition_by"])
 
     def create(self, table: Table) -> bool:
         """Create the table, empty, unless it exists. Returns whether it was created."""
-        with self.transaction(), self._lock:
+        with self.transaction():
             if self.exists(table):
                 return False
-            self._state["tables"][table.name] = {"columns": list(table.columns), "partitions": {}}
+            definition = {"columns": list(table.columns), "partition_by": dict(table.partition_by)}
+            self.manifest.update({table.name: definition})
             return True
 
     def adopt(self, table: Table, location: str) -> bool:
@@ -100,15 +88,27 @@ class Warehouse:
         files = Folder(self.spark, location)
         if not files.exists():
             raise FileNotFoundError(location)
-        with self.transaction(), self._lock:
+        with self.transaction():
             created = self.create(table)
             if created:
-                self._partitions(table)[_ADOPTED] = [files.location]
+                self.manifest.update({f"{table.name}/{ADOPTED}": [files.location]})
             return created
 
-    def folders(self, table: Table, **wanted: Collection[Any]) -> list[str]:
-        """The table's current folders, or those that may hold the wanted partition values."""
-        allowed = {level: {str(value) for value in values} for level, values in wanted.items()}
+    def folders(self, table: Table) -> dict[str, list[str]]:
+        """The table's current folders by partition. Those that it wrote are relative to the root."""
+        prefix = f"{table.name}/"
+        return {
+            name.removeprefix(prefix): folders
+            for name, folders in self.manifest.entries().items()
+            if name.startswith(prefix)
+        }
+
+    def partitions(self, table: Table, **wanted: Collection[Any]) -> list[str]:
+        """The table's partitions, or those that may hold the wanted values of some levels."""
+        allowed = {
+            level: {_NULL_VALUE if value is None else str(value) for value in values}
+            for level, values in wanted.items()
+        }
 
         def may_hold(partition: str) -> bool:
             levels = (level.partition("=") for level in partition.split("/"))
@@ -116,175 +116,71 @@ class Warehouse:
                 unquote(value) in allowed[level] for level, _, value in levels if level in allowed
             )
 
-        with self._lock:
-            partitions = self._partitions(table).items()
-            return sorted(
-                folder for name, folders in partitions if may_hold(name) for folder in folders
-            )
-
-    def folders_for(self, table: Table, rows: DataFrame) -> list[str]:
-        """The folders of the partitions into which ``rows`` would be written."""
-        if not table.partition_by or not self.folders(table):
-            return self.folders(table)
-        levels = (f"string({value}) AS `{level}`" for level, value in table.partition_by.items())
-        partitions = rows.selectExpr(*levels).distinct().collect()
-        return self.folders(
-            table, **{level: [row[level] for row in partitions] for level in table.partition_by}
-        )
-
-    def locate(self, folder: str) -> str:
-        """The full URI of one of a table's folders."""
-        return folder if ":/" in folder else f"{self.root}/{folder}"
-
-    def read(self, table: Table, folders: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or those in some of its folders. A missing table reads as empty."""
-        folders = self.folders(table) if folders is None else folders
-        reader = self.spark.read.format(table.format).schema(table.schema).options(**table.options)
-        locations = [self.locate(folder) for folder in folders]
-        return reader.load(locations) if locations else self._empty(table)
-
-    def read_with_folder(self, table: Table, folders: Iterable[str] | None = None) -> DataFrame:
-        """Like ``read``, with each row's folder in ``_folder``."""
-        folders = self.folders(table) if folders is None else list(folders)
-        adopted = [folder for folder in folders if self.locate(folder) == folder]
-        own = [folder for folder in folders if folder not in adopted]
-        encoded = F.regexp_extract("_metadata.file_path", _OWN_FOLDER, 1)
-        own_folder = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        rows = self.read(table, own).withColumn("_folder", own_folder if own else F.lit(""))
-        for folder in adopted:
-            rows = rows.union(self.read(table, [folder]).withColumn("_folder", F.lit(folder)))
-        return rows
+        return sorted(filter(may_hold, self.folders(table)))
+
+    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its partitions. A missing table reads as empty."""
+        return self.read_with_levels(table, partitions).selectExpr(*table.names)
+
+    def read_with_levels(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Like ``read``, with a text column for each folder level. It is null in adopted rows."""
+        folders = self.folders(table)
+        if partitions is not None:
+            folders = {partition: folders[partition] for partition in partitions}
+        levels = {level: "string" for level in ["write", *self.as_created(table).partition_by]}
+        types = {**table.types, **levels}
+
+        def load(locations: list[str], **options: str) -> DataFrame:
+            schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+            reader = self.spark.read.format(table.format).schema(schema)
+            return reader.options(**table.options, **options).load(locations)
+
+        parts = []
+        if adopted := folders.pop(ADOPTED, None):
+            no_levels = (f"string(NULL) AS `{level}`" for level in levels)
+            parts.append(load(adopted).selectExpr(*table.names, *no_levels))
+        if own := [f"{self.root}/{folder}" for each in folders.values() for folder in each]:
+            parts.append(load(own, basePath=f"{self.root}/{table.name}"))
+        if not parts:
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+            return self.spark.range(1).selectExpr(*nulls).where("false")
+        return reduce(DataFrame.unionByName, parts)
 
     def write(self, table: Table, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
-        """Add ``rows`` to the table, in exchange for the folders in ``replacing``."""
+        """Add ``rows`` to the table, in exchange for what the partitions in ``replacing`` hold."""
         with self.transaction():
-            self._exchange(table, set(replacing), self._write_files(table, rows))
+            self._switch(table, replacing, self._write_files(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         with self.transaction():
-            self.write(table, rows, replacing=self.folders(table))
+            self.write(table, rows, replacing=self.partitions(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and leave all others alone."""
         with self.transaction():
             written = self._write_files(table, rows)
-            stored = self._partitions(table)
-            outdated = {folder for partition in written for folder in stored.get(partition, ())}
-            self._exchange(table, outdated, written)
-
-    def last_batch(self, stream: str) -> int:
-        """The last micro-batch of a stream whose writes were committed, or -1."""
-        return self._current()["batches"].get(stream, -1)
-
-    def record_batch(self, stream: str, batch_id: int) -> None:
-        """Note a micro-batch as done. Call it in the transaction that holds the batch's writes."""
-        with self.transaction():
-            self._state["batches"][stream] = batch_id
-
-    def expired_locations(self, keep_versions: int) -> list[str]:
-        """Folders that only commits before the last ``keep_versions`` use, for a clean-up task.
-
-        A folder that has left a table never returns to it. Adopted files are never listed.
-        """
-        if keep_versions < 1:
-            raise ValueError("the current version must be kept")
-
-        def used_by(version: int) -> set[str]:
-            return {
-                folder
-                for table in self._load(version)["tables"].values()
-                for name, folders in table["partitions"].items()
-                for folder in folders
-                if name != _ADOPTED
-            }
-
-        oldest_kept = self.version - keep_versions + 1
-        if oldest_kept <= 1:
-            return []
-        expired = set().union(*map(used_by, range(1, oldest_kept))) - used_by(oldest_kept)
-        return sorted(self.locate(folder) for folder in expired if self._root.exists(folder))
-
-    def _empty(self, table: Table) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
-        return self.spark.range(1).selectExpr(*nulls).where("false")
+            self._switch(table, written, written)
 
     def _write_files(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write a new folder tree and return its leaf folders by partition."""
-        base = f"{table.name}/write-{uuid.uuid4().hex[:12]}"
-        levels = list(table.partition_by)
-        rows = rows.selectExpr(
-            *table.casts(table.names),
-            *(f"{value} AS `{level}`" for level, value in table.partition_by.items()),
-        )
-        if levels:
+        layout = self.as_created(table).partition_by
+        levels = (f"{value} AS `{level}`" for level, value in layout.items())
+        rows = rows.selectExpr(*table.casts(table.names), *levels)
+        if layout:
             # Few files for a small partition, many writing tasks for a large one.
-            rows = rows.hint("rebalance", *levels)
+            rows = rows.hint("rebalance", *layout)
+        base = f"{table.name}/write={unique_token()}"
         writer = rows.write.format(table.format).options(**table.options)
-        writer.partitionBy(*levels).save(self.locate(base))
-        leaves = self._root.subfolders(base, len(levels))
+        writer.partitionBy(*layout).save(f"{self.root}/{base}")
+        leaves = self._folder.matching(base + "/*=*" * len(layout))
         return {leaf.removeprefix(base).lstrip("/"): leaf for leaf in leaves}
 
-    def _exchange(self, table: Table, outdated: set[str], written: dict[str, str]) -> None:
-        with self._lock:
-            self.create(table)
-            partitions = {
-                name: kept
-                for name, folders in self._partitions(table).items()
-                if (kept := [folder for folder in folders if folder not in outdated])
-            }
-            for name, folder in written.items():
-                partitions.setdefault(name, []).append(folder)
-            self._state["tables"][table.name]["partitions"] = partitions
-
-    def _partitions(self, table: Table) -> dict[str, list[str]]:
-        return self._current()["tables"].get(table.name, {}).get("partitions", {})
-
-    def _current(self) -> dict[str, Any]:
-        if not self._in_transaction:
-            self._catch_up()
-        return self._state
-
-    def _catch_up(self) -> None:
-        """Move to the newest commit, probing with growing strides instead of listing them all."""
-        version, stride = self._version, 1
-        while stride:
-            if self._root.exists(_commit_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != self._version:
-            self._state, self._version = self._load(version), version
-
-    def _load(self, version: int) -> dict[str, Any]:
-        return json.loads(self._root.read_text(_commit_file(version)))
-
-    def _commit(self, base: dict[str, Any]) -> None:
-        mine = self._state
-        if mine == base:
-            return
-        while not self._root.publish_text(
-            _commit_file(self._version + 1), json.dumps(self._state, indent=1, sort_keys=True)
-        ):
-            self._catch_up()
-            self._state = _combine(base, mine, self._state, "")
-        self._version += 1
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:010d}.json"
-
-
-def _combine(base: Any, mine: Any, theirs: Any, place: str) -> Any:
-    """Combine two states that were both derived from ``base``, unless they changed one entry."""
-    if mine == base or mine == theirs:
-        return theirs
-    if theirs == base:
-        return mine
-    if not (isinstance(mine, dict) and isinstance(theirs, dict)):
-        raise ConcurrentWriteError(f"another job has changed {place}")
-    combined = {
-        key: _combine((base or {}).get(key), mine.get(key), theirs.get(key), f"{place}/{key}")
-        for key in mine.keys() | theirs.keys()
-    }
-    return {key: value for key, value in combined.items() if value is not None}
+    def _switch(self, table: Table, outdated: Iterable[str], written: dict[str, str]) -> None:
+        self.create(table)
+        stored = self.folders(table)
+        changes: dict[str, list[str] | None] = dict.fromkeys(outdated)
+        for partition, folder in written.items():
+            kept = [] if partition in changes else stored.get(partition, [])
+            changes[partition] = [*kept, folder]
+        self.manifest.update({f"{table.name}/{name}": value for name, value in changes.items()})

@@ -6,20 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions import pay
 from tiffin.plans import settlement
-from tiffin.plans.settlement import REPORT_SUMS, Sales
+from tiffin.plans.settlement import Sales
 from tiffin.session import concurrently, settings
 from tiffin.sources.inputs import read_parquet
-from tiffin.storage.scratch import cached
-from tiffin.storage.upsert import upsert
+from tiffin.storage.upsert import partitions_for, upsert
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import start, stream_writer
-from tiffin.tables import (
-    COUNTED_ORDERS,
-    HOURLY_DELIVERIES,
-    ORDER_MATCHES,
-    RESTAURANT_DAY,
-    SETTLEMENT_REPORT,
-)
+from tiffin.tables import COUNTED_ORDERS, HOURLY_DELIVERIES, ORDER_MATCHES, SETTLEMENT_REPORT
 
 SLOW_AFTER = "INTERVAL 60 MINUTES"
 MATCH_WITHIN = "INTERVAL 3 HOURS"
@@ -29,36 +22,31 @@ _ON_DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def start_settlement(warehouse: Warehouse, sales: Sales, every: str | None = None) -> StreamingQuery:
-    """Add streaming ``sales.lines`` to the report, of which the stream must be the only writer.
+def start_settlement(
+    warehouse: Warehouse, sales: Sales, every: str | None = None
+) -> StreamingQuery:
+    """Upsert streaming ``sales.lines`` into the report, whose only writer the stream must be.
 
-    The report's sums are exact, so a batch is simply added to them, and fee and payout are derived
-    anew. ``COUNTED_ORDERS`` keeps an order whose lines span batches from being counted twice.
+    Each batch is added to the report's partitions that it touches. ``COUNTED_ORDERS`` keeps an
+    order whose lines span batches from being counted twice.
     """
 
-    def add(target: Warehouse, lines: DataFrame, _load: str) -> None:
-        orders = settlement.dated_orders(sales).join(settlement.order_totals(lines), "order_id")
-        with cached(orders):
-            counted_folders, report_folders = (
-                target.folders_for(table, orders) for table in (COUNTED_ORDERS, SETTLEMENT_REPORT)
-            )
-            counted = target.read(COUNTED_ORDERS, counted_folders).selectExpr("order_id", "0 AS new")
-            additions = orders.join(counted, "order_id", "left").fillna({"new": 1})
-            so_far = (
-                target.read(SETTLEMENT_REPORT, report_folders)
-                .join(orders.select(*RESTAURANT_DAY).distinct(), list(RESTAURANT_DAY), "left_semi")
-                .withColumnsRenamed({**REPORT_SUMS, "orders_count": "new"})
-            )
-            together = additions.unionByName(so_far, allowMissingColumns=True)
-            rows = settlement.report_rows(settlement.day_totals(together, F.sum("new")), sales.restaurants)
-            concurrently(
-                target.spark,
-                lambda: upsert(target, SETTLEMENT_REPORT, rows, folders=report_folders),
-                lambda: target.write(COUNTED_ORDERS, additions.where("new = 1")),
-            )
+    def add(target: Warehouse, lines: DataFrame) -> None:
+        orders = target.hold(settlement.orders_with_totals(sales._replace(lines=lines)), "orders")
+        counted = target.read(COUNTED_ORDERS, partitions_for(target, COUNTED_ORDERS, orders))
+        touched = partitions_for(target, SETTLEMENT_REPORT, orders)
+        rows = settlement.report_with_added(
+            target.read(SETTLEMENT_REPORT, touched), orders, counted, sales.restaurants
+        )
+        concurrently(
+            target.spark,
+            lambda: target.write(SETTLEMENT_REPORT, rows, replacing=touched),
+            lambda: target.write(COUNTED_ORDERS, orders.join(counted, "order_id", "left_anti")),
+        )
 
     return start(warehouse, "settlement_report", sales.lines, add, every)
 
@@ -85,7 +73,7 @@ def start_hourly_monitor(
             warehouse,
             "hourly_deliveries",
             windows,
-            lambda target, changed, _load: upsert(target, HOURLY_DELIVERIES, changed),
+            lambda target, changed: upsert(target, HOURLY_DELIVERIES, changed),
             every,
             output_mode="update",
         )
@@ -126,7 +114,8 @@ def start_order_matching(
         .select(*ORDER_MATCHES.names)
     )
     partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
-    with settings(warehouse.spark, {**_ON_DISK_STATE, "spark.sql.shuffle.partitions": str(partitions)}):
+    state = {**_ON_DISK_STATE, "spark.sql.shuffle.partitions": str(partitions)}
+    with settings(warehouse.spark, state):
         writer = stream_writer(warehouse, "order_matches", matches, every)
         return writer.format("parquet").start(_matches_folder(warehouse))
 

@@ -15,13 +15,13 @@ from tiffin.operators.latest import latest
 from tiffin.plans.couriers import first_listings
 from tiffin.session import concurrently
 from tiffin.sources.documents import VALID_DELIVERY, courier_documents, page_documents
-from tiffin.storage.scratch import cached
-from tiffin.storage.upsert import DELETE, upsert
+from tiffin.storage.upsert import upsert
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import start
 from tiffin.tables import (
     COURIER_FEED,
     COURIER_LISTINGS,
+    DELETE,
     DELIVERY_PAGES,
     HELD_DELIVERIES,
     RELEASED_DELIVERIES,
@@ -43,7 +43,7 @@ def start_orphan_release(
     """Follow both feeds as one stream. Couriers in the static ``dimension`` hold nothing back."""
     stored = dimension.select("courier_ext_id")
 
-    def release(target: Warehouse, batch: DataFrame, _load: str) -> None:
+    def release(target: Warehouse, batch: DataFrame) -> None:
         lists = courier_documents(batch.where("feed_id IS NOT NULL").select(*COURIER_FEED.names))
         listings = first_listings(lists).join(stored, "courier_ext_id", "left_anti")
         documents = page_documents(
@@ -55,14 +55,29 @@ def start_orphan_release(
             .withColumnRenamed("run_ts", "first_run_ts")
             .select(*_SIGHTING)
         )
-        with cached(listings), cached(sightings):
-            upsert(target, COURIER_LISTINGS, listings, replaces="new.known_from < stored.known_from")
-            _update_held(target, sightings, listings)
+        held = concurrently(
+            target.spark,
+            lambda: target.hold(sightings, "sightings"),
+            lambda: _update_listings(target, listings),
+        )
+        _update_held(target, *held)
 
     both = pages.unionByName(courier_feed, allowMissingColumns=True)
     return start(warehouse, "orphan_release", both, release, every)
 
 
+def read_orphans(warehouse: Warehouse) -> DataFrame:
+    """The deliveries that came before their courier was listed: released, or still waiting."""
+    return warehouse.read(HELD_DELIVERIES).where("status <> 'on_time'").drop("payload", "_received")
+
+
+def _update_listings(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
+    """Keep each courier's earliest listing. Returns the batch's listings, held."""
+    listings = warehouse.hold(listings, "listings")
+    upsert(warehouse, COURIER_LISTINGS, listings, replaces="new.known_from < stored.known_from")
+    return listings
+
+
 def _update_held(warehouse: Warehouse, sightings: DataFrame, listings: DataFrame) -> None:
     """Decide anew on the pairs that the batch sights or whose courier it lists."""
     held = warehouse.read(HELD_DELIVERIES)
@@ -81,10 +96,10 @@ def _update_held(warehouse: Warehouse, sightings: DataFrame, listings: DataFrame
         "payload",
         "_received",
     )
-    with cached(decided):
-        released = decided.withColumn(DELETE, F.col("status") != "released")
-        concurrently(
-            warehouse.spark,
-            lambda: upsert(warehouse, HELD_DELIVERIES, decided, replaces=_ANYTHING_NEW),
-            lambda: upsert(warehouse, RELEASED_DELIVERIES, released, replaces=_ANYTHING_NEW),
-        )
+    decided = warehouse.hold(decided, "decided")
+    released = decided.withColumn(DELETE, F.col("status") != "released")
+    concurrently(
+        warehouse.spark,
+        lambda: upsert(warehouse, HELD_DELIVERIES, decided, replaces=_ANYTHING_NEW),
+        lambda: upsert(warehouse, RELEASED_DELIVERIES, released, replaces=_ANYTHING_NEW),
+    )

@@ -65,6 +65,8 @@ RESTAURANT_DAY = ("restaurant_id", "settlement_date")
 
 # A document's place in received order: its run, its feed row or page, its index in the page.
 RECEIVED = "_received struct<run_ts: timestamp_ntz, arrival: bigint, position: int>"
+# An optional boolean column of the rows given to an upsert: remove the stored row with this key.
+DELETE = "_delete"
 
 _MONTH_COLUMNS = ("settlement_year int", "settlement_month int")
 _BY_SETTLEMENT_MONTH = {"year": "settlement_year", "month": "settlement_month"}
@@ -83,7 +85,7 @@ _DELIVERY_COLUMNS = (
 
 def _by(period: str, moment: str) -> dict[str, str]:
     """One folder per week or month, named after its first day."""
-    return {period: f"trunc(try_cast({moment} AS DATE), '{period}')"}
+    return {period: f"trunc(date({moment}), '{period}')"}
 
 
 # Feeds, as fetched from the source systems.
@@ -126,11 +128,18 @@ STAGED_COURIERS = Table(
 )
 STAGED_DELIVERIES = Table(
     "stg_deliveries",
-    ("id bigint", "delivery_id string", "payload string", RECEIVED),
-    key=("delivery_id",),
-    partition_by=_by(
-        "week", "left(try_variant_get(try_parse_json(payload), '$.delivery_ts', 'string'), 10)"
+    (
+        "id bigint",
+        "delivery_id string",
+        "payload string",
+        RECEIVED,
+        # Index columns: fields of the payload by which loads find rows without parsing them.
+        "_order_id string",
+        "_courier_ext_id string",
+        "_delivery_ts timestamp_ntz",
     ),
+    key=("delivery_id",),
+    partition_by=_by("week", "_delivery_ts"),
 )
 STAGED_RESTAURANTS = Table(
     "ordersystem_restaurants",
@@ -281,7 +290,7 @@ SETTLEMENT_REPORT = Table(
     key=RESTAURANT_DAY,
     partition_by=_by("month", "settlement_date"),
 )
-# The same table with a folder per date, for refreshes that must leave all other dates unwritten.
+# The same table with a folder per date. Jobs keep the layout with which a table was created.
 SETTLEMENT_REPORT_BY_DAY = replace(SETTLEMENT_REPORT, partition_by={"day": "settlement_date"})
 DAILY_SKETCHES = Table(
     "daily_order_sketches",
