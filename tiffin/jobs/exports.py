@@ -1,7 +1,7 @@
 """Files for other teams and systems, in folders by month.
 
-An export is a warehouse table, so a new one takes the place of the old in one step.
-``Warehouse.folders`` names the folders that are current.
+An export is a warehouse table, so a new one takes the place of the old in one step. Each function
+that exports returns the folders that are current afterwards.
 """
 
 from pyspark.sql import DataFrame
@@ -16,10 +16,11 @@ from tiffin.tables import (
     DELIVERIES,
     DELIVERY_EXPORT,
     RESTAURANT_STATEMENTS,
+    Table,
 )
 
 
-def export_deliveries(warehouse: Warehouse) -> None:
+def export_deliveries(warehouse: Warehouse) -> list[str]:
     """Write all facts as JSON lines in the form of the feed's documents."""
     fields = [
         F.expr(f"string({name})" if field.json_type == "string" else name).alias(field.json_name)
@@ -30,6 +31,7 @@ def export_deliveries(warehouse: Warehouse) -> None:
         facts = warehouse.read(DELIVERIES).join(external_ids, "courier_id")
         documents = facts.select(F.to_json(F.struct(*fields)).alias("payload"), "delivery_ts")
         warehouse.replace(DELIVERY_EXPORT, documents)
+    return _current_folders(warehouse, DELIVERY_EXPORT)
 
 
 def read_exported_deliveries(warehouse: Warehouse) -> DataFrame:
@@ -37,11 +39,12 @@ def read_exported_deliveries(warehouse: Warehouse) -> DataFrame:
     return payload_deliveries(warehouse.read(DELIVERY_EXPORT)).select(*ALL_FIELDS, "payload")
 
 
-def export_courier_statements(warehouse: Warehouse) -> None:
+def export_courier_statements(warehouse: Warehouse) -> list[str]:
     """Write all couriers' monthly pay statements as CSV files with headers."""
     with warehouse.transaction():
         statements = courier_pay.statements(warehouse.read(DELIVERIES), warehouse.read(COURIERS))
         warehouse.replace(COURIER_STATEMENTS, statements)
+    return _current_folders(warehouse, COURIER_STATEMENTS)
 
 
 def read_courier_statements(warehouse: Warehouse) -> DataFrame:
@@ -49,6 +52,12 @@ def read_courier_statements(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(COURIER_STATEMENTS).fillna({"courier_name": ""})
 
 
-def export_restaurant_statements(warehouse: Warehouse, report: DataFrame) -> None:
+def export_restaurant_statements(warehouse: Warehouse, report: DataFrame) -> list[str]:
     """Write the statements of the months in ``report``, which must hold those months whole."""
     warehouse.replace_partitions(RESTAURANT_STATEMENTS, settlement.monthly_statements(report))
+    return _current_folders(warehouse, RESTAURANT_STATEMENTS)
+
+
+def _current_folders(warehouse: Warehouse, table: Table) -> list[str]:
+    by_partition = warehouse.folders(table)
+    return [f"{warehouse.root}/{folder}" for each in by_partition.values() for folder in each]

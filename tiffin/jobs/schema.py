@@ -13,7 +13,8 @@ from tiffin.tables import Table
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_TABLES = (
+# The tables that every warehouse has. The others appear when a job first writes them.
+BASE_TABLES = (
     tables.STAGED_COURIERS,
     tables.STAGED_DELIVERIES,
     tables.STAGED_RESTAURANTS,
@@ -27,7 +28,7 @@ WAREHOUSE_TABLES = (
 
 
 def create_missing_tables(
-    warehouse: Warehouse, definitions: Iterable[Table] = WAREHOUSE_TABLES
+    warehouse: Warehouse, definitions: Iterable[Table] = BASE_TABLES
 ) -> list[str]:
     """Apply the definitions in name order and return the names of the tables that were made."""
     in_order = sorted(definitions, key=lambda table: table.name)
@@ -37,18 +38,29 @@ def create_missing_tables(
     return created
 
 
-def describe_tables(
-    warehouse: Warehouse, definitions: Iterable[Table] = WAREHOUSE_TABLES
-) -> DataFrame:
+def adopt_table(warehouse: Warehouse, table: Table, location: str) -> bool:
+    """Start a missing table from existing Parquet files, which must have its columns."""
+    present = warehouse.spark.read.parquet(location).columns
+    if absent := [name for name in table.public_names if name not in present]:
+        raise ValueError(f"{location} lacks these columns of {table.name}: {', '.join(absent)}")
+    return warehouse.adopt(table, location)
+
+
+def describe_tables(warehouse: Warehouse, definitions: Iterable[Table] = BASE_TABLES) -> DataFrame:
     """Each table's stored columns, without the bookkeeping, and its number of rows."""
 
     def describe(table: Table) -> DataFrame:
-        names = warehouse.as_created(table).names
-        shown = ",".join(name for name in names if not name.startswith("_"))
         return warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"),
-            F.lit(shown).alias("column_names"),
+            F.lit(",".join(warehouse.as_created(table).public_names)).alias("column_names"),
             F.count("*").alias("row_count"),
         )
 
     return reduce(DataFrame.union, map(describe, definitions))
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make the warehouse's tables, all in one state, known to Spark SQL under their names."""
+    with warehouse.transaction():
+        for table in filter(warehouse.exists, tables.by_name().values()):
+            warehouse.read(table).select(*table.public_names).createOrReplaceTempView(table.name)

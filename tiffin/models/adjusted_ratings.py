@@ -71,14 +71,15 @@ def _solve(
     state = materialize(couriers.selectExpr("*", "0D AS effect", "0D AS direction"), "solver")
     previous_size = float("inf")
     for _ in range(max_iterations):
-        worst, size = state.selectExpr("max(abs(residual))", "sum(residual * residual / weight)").first()
+        residuals = state.selectExpr("max(abs(residual))", "sum(residual * residual / weight)")
+        worst, size = residuals.first()
         if worst is None or worst <= max_residual:
             return state
         direction = F.expr("residual / weight") + size / previous_size * F.col("direction")
         state = state.withColumn("direction", direction)
         moved = pairs.join(state.select("courier_id", "direction"), "courier_id")
-        absorbed = _absorbed(pairs, moved.withColumn("value", F.expr("ratings * direction")), penalty)
-        state = materialize(state.join(absorbed, "courier_id"), "solver")
+        moved = moved.withColumn("value", F.expr("ratings * direction"))
+        state = materialize(state.join(_absorbed(pairs, moved, penalty), "courier_id"), "solver")
 
         response = F.expr("weight * direction - absorbed")
         (curvature,) = state.select(F.sum(F.col("direction") * response)).first()

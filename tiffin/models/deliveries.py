@@ -33,9 +33,11 @@ def _with_minutes(facts: DataFrame) -> DataFrame:
 
 def _duration_examples(facts: DataFrame) -> DataFrame:
     """Only what is known at order time enters. An address starts with its district."""
-    plausible = _with_minutes(facts).where(f"actual_minutes > 0 AND actual_minutes <= {LONGEST_MINUTES}")
-    return plausible.selectExpr(
-        "*", "lower(trim(substring_index(address, ',', 1))) AS district", "hour(order_ts) AS hour"
+    return (
+        _with_minutes(facts)
+        .where(f"actual_minutes > 0 AND actual_minutes <= {LONGEST_MINUTES}")
+        .withColumn("district", F.expr("lower(trim(substring_index(address, ',', 1)))"))
+        .withColumn("hour", F.hour("order_ts"))
     )
 
 
@@ -66,7 +68,7 @@ LOW_RATING = Task(
 def backtest(
     task: Task, facts: DataFrame, orders: DataFrame, cut_off: datetime, model_path: str
 ) -> DataFrame:
-    """Train on the orders before ``cut_off`` and save the model; predict the rest with the saved one.
+    """Train on the orders before ``cut_off``, save the model, reload it and predict the rest.
 
     Returns each later order with its true label and the prediction.
     """

@@ -31,7 +31,7 @@ def daily_orders(orders: DataFrame, restaurants: DataFrame, timestamps: DataFram
 
 
 def forecast_orders(daily: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Expected orders from ``first_day`` on, learnt from earlier days only, beside the true counts."""
+    """Expected and true orders from ``first_day`` on. Only earlier days are learnt from."""
     daily = materialize(daily, "daily-orders")
     history = daily.withColumn("age", F.datediff(F.lit(first_day), "day")).where("age > 0")
     weighted_orders = F.sum(F.col("orders") * F.pow(0.5, F.col("age") / SHARE_HALF_LIFE_DAYS))
@@ -42,7 +42,9 @@ def forecast_orders(daily: DataFrame, first_day: date, days: int = 14) -> DataFr
 
     # A share is measured from the restaurant's first order on, so a new one is not underrated.
     since = platform.select("age", weighted_orders.over(Window.orderBy("age")).alias("of_platform"))
-    own = history.groupBy("restaurant_id").agg(F.max("age").alias("age"), weighted_orders.alias("own"))
+    own = history.groupBy("restaurant_id").agg(
+        F.max("age").alias("age"), weighted_orders.alias("own")
+    )
     horizon = F.array(
         *(
             F.struct(

@@ -112,25 +112,24 @@ def statements(facts: DataFrame, couriers: DataFrame) -> DataFrame:
 def rollup(facts: DataFrame) -> DataFrame:
     """Courier-months totalled by courier and year, by month, by year and overall."""
     year, month = MONTH
-    grains = [["courier_id", year], [year, month], [year], []]
-    totals = (
-        courier_months(facts)
-        .groupingSets(grains, *COURIER_MONTH)
-        .agg(
-            F.count_distinct("courier_id").alias("couriers"),
-            F.sum("orders_count").alias("orders_count"),
-            pay.total("orders_total_sum").alias("orders_total_sum"),
-            pay.total("courier_tips_sum").alias("tips_sum"),
-            pay.total("order_processing_fee").alias("fee_sum"),
-            pay.total("courier_reward_sum").alias("reward_sum"),
-            pay.shown_mean_rate("sum(rate_sum)", "sum(orders_count)").alias("rate_avg"),
-        )
-    )
+    totals = [
+        F.count_distinct("courier_id").alias("couriers"),
+        F.expr("coalesce(sum(orders_count), 0) AS orders_count"),
+        pay.total("orders_total_sum").alias("orders_total_sum"),
+        pay.total("courier_tips_sum").alias("tips_sum"),
+        pay.total("order_processing_fee").alias("fee_sum"),
+        pay.total("courier_reward_sum").alias("reward_sum"),
+        pay.shown_mean_rate("sum(rate_sum)", "sum(orders_count)").alias("rate_avg"),
+    ]
+    months = courier_months(facts)
+    grains = months.groupingSets([["courier_id", year], [year, month], [year]], *COURIER_MONTH)
+    # Unlike an empty grouping set, a plain aggregate has its row even if there are no facts.
+    rows = grains.agg(*totals).unionByName(months.agg(*totals), allowMissingColumns=True)
     grain = f"""CASE WHEN courier_id IS NOT NULL THEN 'courier_year'
                      WHEN {month} IS NOT NULL THEN 'month'
                      WHEN {year} IS NOT NULL THEN 'year'
                      ELSE 'all' END AS grain"""
-    return totals.selectExpr(grain, "*")
+    return rows.selectExpr(grain, "*")
 
 
 def restatements(

@@ -78,7 +78,7 @@ def name_history(documents: DataFrame, stored_history: DataFrame) -> DataFrame:
 
 
 def roster_changes(documents: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run, how many couriers are listed, and how many joined, returned, left or were renamed."""
+    """Per run, how many couriers are listed, joined, returned, left or were renamed."""
     run_order = Window.orderBy("run_ts")
     runs = runs.withColumn("previous_run", F.lag("run_ts").over(run_order))
     own_runs = Window.partitionBy("courier_ext_id").orderBy("run_ts")

@@ -88,7 +88,7 @@ def retractions(pages: DataFrame) -> DataFrame:
 
 
 def arrival_lags(pages: DataFrame) -> DataFrame:
-    """How many days after delivery the feed first reports one, for deliveries since its first run."""
+    """How many days late the feed first reports the deliveries made since its first run."""
     runs = runs_of(pages)
     first = (
         _identified(pages, "delivery_ts")

@@ -91,8 +91,10 @@ def frequent_products(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.count("*").alias("line_count"),
         )
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(line_count) AS total_lines"
+    # Spark cannot combine no sketches at all. With a grouping key it is never asked to.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("line_count").alias("total_lines"),
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "total_lines")

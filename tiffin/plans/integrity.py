@@ -1,9 +1,7 @@
 """Checks that the warehouse tables agree with each other and that their keys hold."""
 
-from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,44 +16,6 @@ from tiffin.sources.documents import VALID_DELIVERY, page_documents, payload_del
 from tiffin.storage.scratch import materialize
 
 
-class ForeignKey(NamedTuple):
-    """A named link from a column of a child table to a column of a parent table."""
-
-    name: str
-    child: DataFrame
-    child_column: str
-    parent: DataFrame
-    parent_column: str
-
-
-def foreign_key_report(links: Iterable[ForeignKey]) -> DataFrame:
-    """One row per foreign key with its null and dangling children and its unused parents."""
-    return reduce(DataFrame.union, map(_foreign_key_counts, links))
-
-
-def _foreign_key_counts(link: ForeignKey) -> DataFrame:
-    """Both sides are counted per key value instead of joined, so repeats multiply nothing."""
-    children = link.child.selectExpr(f"{link.child_column} AS value", "true AS is_child")
-    parents = link.parent.selectExpr(f"{link.parent_column} AS value", "false AS is_child")
-    uses = (
-        children.union(parents)
-        .groupBy("value")
-        .agg(F.expr("count_if(is_child) AS children"), F.expr("count_if(NOT is_child) AS parents"))
-    )
-    dangling = "value IS NOT NULL AND parents = 0"
-    measures = {
-        "child_rows": "sum(children)",
-        "null_rows": "sum(children) FILTER (WHERE value IS NULL)",
-        "dangling_rows": f"sum(children) FILTER (WHERE {dangling})",
-        "dangling_keys": f"count_if({dangling})",
-        "unused_parents": "sum(parents) FILTER (WHERE value IS NULL OR children = 0)",
-    }
-    return uses.agg(
-        F.lit(link.name).alias("reference_name"),
-        *(F.expr(f"coalesce({measure}, 0) AS {name}") for name, measure in measures.items()),
-    )
-
-
 def stage_drift(
     staged: DataFrame, facts: DataFrame, couriers: DataFrame, stage_start: datetime
 ) -> DataFrame:
@@ -89,7 +49,7 @@ def stage_drift(
 
 def order_mismatches(facts: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Deliveries that the order system does not confirm, each with the first issue that applies."""
-    priced = orders.withColumnRenamed("id", "order_id").join(order_totals(lines), "order_id", "left")
+    priced = orders.join(order_totals(lines).withColumnRenamed("order_id", "id"), "id", "left")
     by_key = priced.groupBy(F.col("order_key").alias("order_id")).agg(
         F.count("*").alias("orders"),
         F.expr(f"count_if({IS_CLOSED}) AS closed"),
@@ -151,14 +111,14 @@ def key_clusters(links: DataFrame) -> DataFrame:
     )
     shared = lookup(links, owners.where("orders > 1"), ["delivery_id"], "inner")
     edges = materialize(shared.where("order_id <> owner").select("order_id", "owner"), "key-edges")
-    components = connected_components(edges, "order_id", "owner").withColumnRenamed("node", "order_id")
+    components = connected_components(edges, "order_id", "owner")
 
     # An order owns all its delivery ids but those for which it has an edge to another owner.
     claims = links.selectExpr("order_id", "1 AS claim").union(edges.selectExpr("order_id", "-1"))
     members = (
         claims.groupBy("order_id")
         .agg(F.sum("claim").alias("owned"))
-        .join(components, "order_id", "left")
+        .join(components.withColumnRenamed("node", "order_id"), "order_id", "left")
         .where("component IS NOT NULL OR owned > 1")
         .selectExpr("order_id", "coalesce(component, order_id) AS cluster_id", "owned")
     )

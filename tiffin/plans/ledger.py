@@ -127,6 +127,31 @@ def corrections(months_before: DataFrame, months_after: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation(stored: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per month, why the order total in a stored ledger differs from that of the facts.
+
+    ``booked_sum`` is ``facts_sum``, less ``omitted_sum`` in courier-months without a ledger row,
+    plus ``stale_sum``, by which rows that a later build left in place are out of date.
+    """
+    booked = stored.selectExpr(
+        *COURIER_MONTH, "orders_count AS booked_orders", "orders_total_sum AS booked"
+    )
+    is_stale = "NOT (booked_orders <=> orders_count AND booked <=> orders_total_sum)"
+    return (
+        courier_months(facts)
+        .join(booked, list(COURIER_MONTH), "full")
+        .groupBy(*MONTH)
+        .agg(
+            pay.total("orders_total_sum").alias("facts_sum"),
+            pay.total("booked").alias("booked_sum"),
+            F.expr("count_if(booked IS NULL) AS omitted_rows"),
+            pay.total("IF(booked IS NULL, orders_total_sum, 0)").alias("omitted_sum"),
+            F.expr(f"count_if(booked IS NOT NULL AND {is_stale}) AS stale_rows"),
+            pay.total("booked - coalesce(orders_total_sum, 0)").alias("stale_sum"),
+        )
+    )
+
+
 def constraint_violations(facts: DataFrame) -> DataFrame:
     """One row for each courier-month and ledger constraint that it breaks."""
     verdicts = ", ".join(

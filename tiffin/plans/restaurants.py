@@ -45,10 +45,9 @@ def latest_objects(screened: DataFrame) -> DataFrame:
 
 def mark_movements(screened: DataFrame) -> DataFrame:
     """Per run: the mark before and after it, and how many rows had each outcome."""
+    newest = "max(update_ts) FILTER (WHERE outcome = 'accepted')"
     return screened.groupBy("run_ts", "mark_before").agg(
-        F.expr(
-            "greatest(mark_before, max(update_ts) FILTER (WHERE outcome = 'accepted')) AS mark_after"
-        ),
+        F.expr(f"greatest(mark_before, {newest}) AS mark_after"),
         *(
             F.expr(f"count_if(outcome = '{outcome}') AS {outcome}")
             for outcome in ("accepted", "skipped_late", "rejected")
@@ -70,6 +69,7 @@ def current_names(feed: DataFrame) -> DataFrame:
 def dimension_rows(names: DataFrame, dimension: DataFrame) -> DataFrame:
     """Rows to upsert by id: every stored row that has an object, and new ids for other objects."""
     stored = dimension.select("restaurant_ext_id", "id")
-    unseen = names.join(stored.select("restaurant_ext_id").distinct(), "restaurant_ext_id", "left_anti")
+    stored_objects = stored.select("restaurant_ext_id").distinct()
+    unseen = names.join(stored_objects, "restaurant_ext_id", "left_anti")
     added = with_new_ids(unseen, ["restaurant_ext_id"], dimension)
     return stored.join(names, "restaurant_ext_id").unionByName(added)

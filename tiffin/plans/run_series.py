@@ -83,7 +83,7 @@ def ledger_states(stored_facts: DataFrame, histories: DataFrame) -> DataFrame:
 def courier_names_by_step(
     documents: DataFrame, stored: DataFrame, dimension: DataFrame, runs: Sequence[datetime]
 ) -> DataFrame:
-    """Each courier's ``names``: the one ``stored`` before the runs, then the one after each step."""
+    """Each courier's ``names``: the one ``stored`` before the runs, then one per step."""
     stepped = documents.withColumn("step", _first_step_from("run_ts", runs))
     listed = latest_names(stepped, "step").select("courier_ext_id", "step", "courier_name")
     names = listed.union(stored.selectExpr("courier_ext_id", "0 AS step", "courier_name"))

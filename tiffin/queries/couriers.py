@@ -27,9 +27,16 @@ def load_courier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, COURIERS)
     before = warehouse.read(COURIERS)
     jobs.load_dimension(warehouse, courier_documents(read_table(spark, data_dir, COURIER_FEED)))
-    return with_load_action(warehouse.read(COURIERS), before, "courier_name").select(
-        "courier_ext_id", "id", "stored_id", "courier_name", "action"
-    )
+    return _loaded_dimension(warehouse.read(COURIERS), before)
+
+
+def courier_dimension_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the feed, then load the dimension from the stage alone, as when the feed is gone."""
+    warehouse = scratch_warehouse(spark, data_dir, COURIERS)
+    before = warehouse.read(COURIERS)
+    jobs.stage_couriers(warehouse, courier_documents(read_table(spark, data_dir, COURIER_FEED)))
+    jobs.load_dimension(warehouse, jobs.staged_courier_documents(warehouse))
+    return _loaded_dimension(warehouse.read(COURIERS), before)
 
 
 def courier_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +66,9 @@ def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def courier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Working shifts, which a break of over two hours ends, with their takings."""
     return courier_work.shifts(read_table(spark, data_dir, DELIVERIES))
+
+
+def _loaded_dimension(after: DataFrame, before: DataFrame) -> DataFrame:
+    return with_load_action(after, before, "courier_name").select(
+        "courier_ext_id", "id", "stored_id", "courier_name", "action"
+    )

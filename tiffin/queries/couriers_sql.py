@@ -9,16 +9,25 @@ _ROSTERS = """
 STAGE_COURIERS = statement("""
     SELECT courier_ext_id, payload, courier_name, d.run_ts AS last_run_ts
     FROM courier_docs d JOIN courier_feed USING (feed_id) WHERE courier_ext_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY courier_ext_id ORDER BY d.run_ts DESC, feed_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY courier_ext_id ORDER BY d.run_ts DESC, feed_id DESC) = 1
 """)
 
-LOAD_COURIER_DIMENSION = statement("""
+_LOADED_DIMENSION = """
     SELECT courier_ext_id, c.id AS stored_id,
            coalesce(n.courier_name, c.courier_name) AS courier_name,
            CASE WHEN c.id IS NULL THEN 'inserted'
                 WHEN n.courier_name <> c.courier_name THEN 'updated' ELSE 'kept' END AS action
-    FROM dm_couriers c FULL JOIN last_names n USING (courier_ext_id)
-""")
+    FROM dm_couriers c FULL JOIN new_names n USING (courier_ext_id)"""
+
+LOAD_COURIER_DIMENSION = statement(_LOADED_DIMENSION, new_names="SELECT * FROM last_names")
+
+COURIER_DIMENSION_FROM_STAGE = statement(
+    _LOADED_DIMENSION,
+    new_names="""SELECT * FROM courier_docs WHERE courier_ext_id IS NOT NULL
+                 QUALIFY courier_name IS NOT NULL AND row_number() OVER (
+                     PARTITION BY courier_ext_id ORDER BY run_ts DESC, feed_id DESC) = 1""",
+)
 
 COURIER_NAME_HISTORY = statement(
     """SELECT courier_ext_id, (row_number() OVER own)::INT AS version, courier_name,
@@ -56,7 +65,8 @@ COURIER_LEADERBOARD = statement(
                courier_id, courier_name, orders_count,
                {rounded_mean("rate_sum", "orders_count")} AS rate_avg
         FROM rated QUALIFY place <= 10""",
-    rated="""SELECT year(order_ts)::INT AS settlement_year, month(order_ts)::INT AS settlement_month,
+    rated="""SELECT year(order_ts)::INT AS settlement_year,
+                    month(order_ts)::INT AS settlement_month,
                     courier_id, courier_name, count(*) AS orders_count, sum(rate) AS rate_sum
              FROM dm_deliveries d JOIN dm_couriers c ON c.id = d.courier_id
              WHERE rate BETWEEN 1 AND 5 GROUP BY ALL HAVING count(*) >= 5""",
@@ -80,7 +90,8 @@ DELIVERY_TIME_PERCENTILES = statement(
 )
 
 COURIER_SHIFTS = statement(
-    """SELECT courier_id, min(delivery_ts) AS first_delivery_ts, max(delivery_ts) AS last_delivery_ts,
+    """SELECT courier_id, min(delivery_ts) AS first_delivery_ts,
+              max(delivery_ts) AS last_delivery_ts,
               count(*) AS deliveries, sum(order_sum)::DECIMAL(18,2) AS orders_total_sum,
               sum(tip_sum)::DECIMAL(18,2) AS tips_sum
        FROM numbered GROUP BY courier_id, shift""",

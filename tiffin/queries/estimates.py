@@ -51,7 +51,7 @@ def low_rating_model(
 def delivery_time_model(
     spark: SparkSession, data_dir: str, cut_off: datetime = TRAINING_CUT_OFF
 ) -> DataFrame:
-    """The expected minutes to delivery for each order from ``cut_off`` on, learnt from earlier ones."""
+    """The expected delivery time of each order from ``cut_off`` on, learnt from earlier ones."""
     facts, orders = read_tables(spark, data_dir, DELIVERIES, ORDERS)
     model_path = scratch_path(spark, "model")
     return deliveries.backtest(deliveries.DELIVERY_TIME, facts, orders, cut_off, model_path)

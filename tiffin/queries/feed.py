@@ -22,7 +22,7 @@ def delivery_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_paged_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of each paging loop that reached its end, in the order in which it read them."""
+    """The documents of each paging loop that reached its end, in the order read."""
     pages = read_table(spark, data_dir, DELIVERY_PAGES)
     fields = ["delivery_id", "order_id", "delivery_ts"]
     return staging.read_whole_fetches(scratch_warehouse(spark, data_dir), pages, fields)

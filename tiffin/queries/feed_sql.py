@@ -7,11 +7,13 @@ DELIVERY_FILES_READ = statement(
 )
 
 DELIVERY_PAGED_FETCH = statement(
-    """SELECT fetch_id, row_number() OVER (PARTITION BY fetch_id ORDER BY page_offset, doc_index) AS seq,
+    """SELECT fetch_id,
+              row_number() OVER (PARTITION BY fetch_id ORDER BY page_offset, doc_index) AS seq,
               run_ts, delivery_id, order_id, delivery_ts
        FROM page_docs WHERE page_id IN (SELECT page_id FROM pages_read)""",
     answers="""SELECT * FROM parsed_pages WHERE page_offset >= 0 AND page_offset % 50 = 0
-               QUALIFY row_number() OVER (PARTITION BY fetch_id, page_offset ORDER BY page_id) = 1""",
+               QUALIFY row_number() OVER (
+                   PARTITION BY fetch_id, page_offset ORDER BY page_id) = 1""",
     short_pages="""SELECT fetch_id, min(page_offset) AS last_offset FROM answers
                    WHERE len(elements) < 50 GROUP BY fetch_id""",
     pages_read="""SELECT page_id FROM answers JOIN short_pages USING (fetch_id)
@@ -49,7 +51,8 @@ EXTRACTION_COVERAGE_GAPS = statement(
        FROM gaps LEFT JOIN closed ON ts > gap_from AND ts < gap_to GROUP BY gap_from, gap_to""",
     gaps="""SELECT window_to AS gap_from, lead(window_from) OVER (ORDER BY run_ts) AS gap_to
             FROM run_windows QUALIFY gap_to > gap_from""",
-    closed="""SELECT ts, restaurant_id FROM dm_orders o JOIN dm_timestamps t ON t.id = o.timestamp_id
+    closed="""SELECT ts, restaurant_id
+              FROM dm_orders o JOIN dm_timestamps t ON t.id = o.timestamp_id
               WHERE order_status = 'CLOSED'""",
 )
 
@@ -100,7 +103,8 @@ DELIVERY_CHANGE_LOG = statement(
     numbered=f"""
         SELECT *, dense_rank() OVER (PARTITION BY delivery_id ORDER BY run_ts) AS n
         FROM page_docs WHERE is_valid
-        QUALIFY row_number() OVER (PARTITION BY delivery_id, run_ts ORDER BY {LAST_RECEIVED}) = 1""",
+        QUALIFY row_number() OVER (
+            PARTITION BY delivery_id, run_ts ORDER BY {LAST_RECEIVED}) = 1""",
 )
 
 RETRACTED_DELIVERIES = statement(
@@ -110,16 +114,19 @@ RETRACTED_DELIVERIES = statement(
             ON r.run_ts > d.run_ts AND delivery_ts BETWEEN window_from AND window_to
        GROUP BY ALL""",
     last_docs=f"""SELECT * FROM page_docs WHERE delivery_id IS NOT NULL
-                  QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY {LAST_RECEIVED}) = 1""",
+                  QUALIFY row_number() OVER (
+                      PARTITION BY delivery_id ORDER BY {LAST_RECEIVED}) = 1""",
 )
 
 LATE_ARRIVAL_PROFILE = statement(
     """SELECT lag_days, count(*) AS deliveries, count(*) FILTER (missed) AS missed_earlier,
               max(share) AS cumulative_share
-       FROM (SELECT *, cume_dist() OVER (ORDER BY lag_days) AS share FROM lags) GROUP BY lag_days""",
+       FROM (SELECT *, cume_dist() OVER (ORDER BY lag_days) AS share
+       FROM lags) GROUP BY lag_days""",
     first_docs="""
         SELECT * FROM page_docs WHERE delivery_id IS NOT NULL AND delivery_ts IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY run_ts, page_id, doc_index) = 1""",
+        QUALIFY row_number() OVER (
+            PARTITION BY delivery_id ORDER BY run_ts, page_id, doc_index) = 1""",
     lags="""SELECT floor((epoch_us(run_ts) - epoch_us(delivery_ts)) / 86400000000)::INT AS lag_days,
                    EXISTS (SELECT 1 FROM run_windows r WHERE r.run_ts < d.run_ts
                            AND delivery_ts BETWEEN window_from AND window_to) AS missed

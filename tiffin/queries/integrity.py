@@ -1,36 +1,32 @@
 """Queries that check the warehouse tables against each other."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs import exports
-from tiffin.plans import integrity
+from tiffin.plans import constraints, integrity
 from tiffin.queries.dry_run import scratch_warehouse
 from tiffin.sources.inputs import read_table, read_tables
 from tiffin.tables import (
     COURIERS,
     DELIVERIES,
     DELIVERY_PAGES,
-    FOREIGN_KEYS,
     ORDERS,
     SALE_LINES,
     STAGED_DELIVERIES,
 )
 
 
+def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each stored table are incomplete, repeat a key or are out of range."""
+    return constraints.constraint_report(partial(read_table, spark, data_dir))
+
+
 def warehouse_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, dangling keys and unused parents of every foreign key."""
-    return integrity.foreign_key_report(
-        integrity.ForeignKey(
-            f"{child.name}.{child_column}",
-            read_table(spark, data_dir, child),
-            child_column,
-            read_table(spark, data_dir, parent),
-            parent_column,
-        )
-        for child, child_column, parent, parent_column in FOREIGN_KEYS
-    )
+    return constraints.foreign_key_report(partial(read_table, spark, data_dir))
 
 
 def stage_core_drift(

@@ -1,6 +1,6 @@
 """The integrity checks in DuckDB SQL. The export's payload is left out, as its form is free."""
 
-from tiffin.queries.shared_sql import TYPED_FIELDS, differing_fields, statement
+from tiffin.queries.shared_sql import FACT_FIELDS, TYPED_FIELDS, differing_fields, statement
 
 _LINKS = """
     SELECT * FROM (SELECT order_id, delivery_id FROM dm_deliveries
@@ -29,6 +29,50 @@ def _conflicts(key: str, partner: str) -> str:
         FROM links GROUP BY {key} HAVING count(*) > 1"""
 
 
+def _broken_rows(table: str, columns: str, unique: str, **rules: str) -> str:
+    rules |= {f"missing_{name}": f"{name} IS NULL" for name in columns.split()}
+    rules |= {
+        f"repeated_{name}": f"{name} IN (SELECT {name} FROM {table} GROUP BY 1 HAVING count(*) > 1)"
+        for name in unique.split()
+    }
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{name}' AS rule_name, count(*) AS broken_rows
+            FROM {table} WHERE {rule}"""
+        for name, rule in rules.items()
+    )
+
+
+WAREHOUSE_CONSTRAINT_CHECK = " UNION ALL ".join(
+    [
+        _broken_rows("stg_deliveries", "id delivery_id payload", unique="id delivery_id"),
+        _broken_rows("dm_couriers", "id courier_ext_id courier_name", unique="id courier_ext_id"),
+        _broken_rows(
+            "dm_deliveries",
+            f"id {FACT_FIELDS.replace(',', '')}",
+            unique="id order_id delivery_id",
+            negative_order_sum="order_sum < 0",
+            negative_tip_sum="tip_sum < 0",
+            rate_out_of_range="rate < 1 OR rate > 5",
+        ),
+        _broken_rows(
+            "dm_orders",
+            "id order_key restaurant_id timestamp_id order_user_id order_status",
+            unique="id order_key",
+        ),
+        _broken_rows(
+            "dm_restaurants", "id restaurant_ext_id restaurant_name", unique="id restaurant_ext_id"
+        ),
+        _broken_rows(
+            "dm_timestamps", "id ts ts_date", unique="id", other_date="ts::DATE <> ts_date"
+        ),
+        _broken_rows(
+            "fct_product_sales",
+            "order_id product_id quantity price total_sum bonus_payment bonus_grant",
+            unique="",
+        ),
+    ]
+)
+
 WAREHOUSE_REFERENCE_CHECK = " UNION ALL ".join(
     [
         _foreign_key("fct_product_sales", "order_id", "dm_orders", "id"),
@@ -41,7 +85,8 @@ WAREHOUSE_REFERENCE_CHECK = " UNION ALL ".join(
 
 STAGE_CORE_DRIFT = statement(f"""
     SELECT delivery_id, 'core_only' AS status, NULL::VARCHAR AS changed_fields FROM dm_deliveries
-    WHERE delivery_ts >= DATE '2024-01-20' AND delivery_id NOT IN (SELECT staged_id FROM staged_docs)
+    WHERE delivery_ts >= DATE '2024-01-20'
+      AND delivery_id NOT IN (SELECT staged_id FROM staged_docs)
     UNION ALL
     SELECT staged_id, 'stage_only', NULL FROM staged_docs
     WHERE is_valid AND staged_id NOT IN (SELECT delivery_id FROM dm_deliveries)

@@ -21,7 +21,8 @@ _AFTER_EACH_RUN = {
     "months_after_run": months_of("facts_after_run", "run_ts, courier_ext_id"),
     "names_after_run": """
         SELECT r.run_ts, courier_ext_id, courier_name
-        FROM good_runs r, (SELECT * FROM valid_couriers UNION ALL BY NAME SELECT * FROM dm_couriers) c
+        FROM good_runs r,
+             (SELECT * FROM valid_couriers UNION ALL BY NAME SELECT * FROM dm_couriers) c
         WHERE c.run_ts IS NULL OR c.run_ts <= r.run_ts
         QUALIFY row_number() OVER (PARTITION BY r.run_ts, courier_ext_id
                                    ORDER BY c.run_ts DESC NULLS LAST, feed_id DESC) = 1""",
@@ -30,6 +31,9 @@ _LEDGER_WRITES = f"""
     SELECT courier_ext_id, courier_name, settlement_year, settlement_month, {LEDGER_MEASURES}
     FROM months_after_run JOIN names_after_run USING (run_ts, courier_ext_id)
     WHERE {LEDGER_IS_SOUND}"""
+_LAST_WRITE = """
+    QUALIFY row_number() OVER (
+        PARTITION BY courier_ext_id, settlement_year, settlement_month ORDER BY run_ts DESC) = 1"""
 
 COURIER_LEDGER = statement(f"""
     SELECT courier_id, courier_name, settlement_year, settlement_month, {LEDGER_MEASURES}
@@ -40,12 +44,14 @@ COURIER_LEDGER_RUN = statement(
     f"{_LEDGER_WRITES} AND run_ts = (SELECT min(run_ts) FROM good_runs)", **_AFTER_EACH_RUN
 )
 
-COURIER_LEDGER_BACKFILL = statement(
-    f"""{_LEDGER_WRITES} QUALIFY row_number() OVER (
-            PARTITION BY courier_ext_id, settlement_year, settlement_month ORDER BY run_ts DESC) = 1""",
+COURIER_LEDGER_NEXT_RUN = statement(
+    f"""{_LEDGER_WRITES} AND run_ts IN (SELECT run_ts FROM good_runs ORDER BY run_ts LIMIT 2)
+        {_LAST_WRITE}""",
     **_AFTER_EACH_RUN,
 )
 
+COURIER_LEDGER_BACKFILL = statement(f"{_LEDGER_WRITES} {_LAST_WRITE}", **_AFTER_EACH_RUN)
+
 LEDGER_UPSERT = statement(f"""
     SELECT courier_id, courier_name, settlement_year, settlement_month, {LEDGER_MEASURES},
            CASE WHEN count(*) OVER (PARTITION BY {_KEY}) = 2 THEN 'updated'
@@ -77,6 +83,22 @@ LEDGER_REPLACE_CORRECTIONS = statement(f"""
     WHERE a.reward IS DISTINCT FROM b.reward OR a.tips IS DISTINCT FROM b.tips
 """)
 
+LEDGER_RECONCILIATION = statement(
+    f"""SELECT settlement_year, settlement_month,
+               sum(coalesce(f.total, 0))::DECIMAL(18,2) AS facts_sum,
+               sum(coalesce(b.total, 0))::DECIMAL(18,2) AS booked_sum,
+               count(*) - count(b.total) AS omitted_rows,
+               coalesce(sum(f.total) FILTER (b.total IS NULL), 0)::DECIMAL(18,2) AS omitted_sum,
+               count(*) FILTER (b.orders <> coalesce(f.orders, 0) OR b.total <> f.total)
+                   AS stale_rows,
+               (booked_sum - facts_sum + omitted_sum)::DECIMAL(18,2) AS stale_sum
+        FROM loaded_months f FULL JOIN booked b USING ({_KEY})
+        GROUP BY settlement_year, settlement_month""",
+    booked=f"""SELECT * FROM (SELECT *, 1 AS build FROM stored_months
+                              UNION ALL SELECT *, 2 FROM loaded_months)
+               WHERE {LEDGER_IS_SOUND} QUALIFY build = max(build) OVER (PARTITION BY {_KEY})""",
+)
+
 LEDGER_CONSTRAINT_VIOLATIONS = statement(f"""
     SELECT {_KEY}, rule_name, bad_value::DECIMAL(18,2) AS bad_value, orders AS orders_count
     FROM (SELECT *, 'year' AS rule_name, settlement_year AS bad_value FROM stored_months

@@ -32,7 +32,8 @@ STAGE_DELIVERIES = statement(f"{_STAGE} WHERE run_ts = (SELECT min(run_ts) FROM
 STAGE_DELIVERIES_REPLAY = statement(f"{_STAGE} WHERE run_ts = (SELECT max(run_ts) FROM good_runs)")
 
 STAGE_LOAD_STATS = statement(
-    """SELECT run_ts, fetched, skipped, deleted, written - updated AS inserted, updated, staged_after
+    """SELECT run_ts, fetched, skipped, deleted, written - updated AS inserted, updated,
+              staged_after
        FROM counted""",
     run_pairs="SELECT *, lag(run_ts) OVER (ORDER BY run_ts) AS previous FROM good_runs",
     stage_before_run="""
@@ -58,7 +59,8 @@ STAGE_LOAD_STATS = statement(
 )
 
 LOAD_DELIVERY_FACTS = statement("""
-    SELECT f.*, d.id AS stored_id, count(*) OVER (PARTITION BY f.delivery_id) > 1 AS delivery_id_shared
+    SELECT f.*, d.id AS stored_id,
+           count(*) OVER (PARTITION BY f.delivery_id) > 1 AS delivery_id_shared
     FROM loaded_facts f LEFT JOIN dm_deliveries d USING (order_id)
 """)
 

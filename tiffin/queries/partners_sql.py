@@ -21,7 +21,8 @@ _MARKS = {
 STAGE_RESTAURANTS_INCREMENTAL = statement(
     f"""SELECT object_id, object_value, update_ts, run_ts AS loaded_run_ts
         FROM restaurant_feed JOIN marks USING (run_ts) WHERE {_ACCEPTED}
-        QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, feed_id DESC) = 1""",
+        QUALIFY row_number() OVER (
+            PARTITION BY object_id ORDER BY update_ts DESC, feed_id DESC) = 1""",
     **_MARKS,
 )
 
@@ -46,7 +47,8 @@ RESTAURANT_DIMENSION_REFRESH = statement(
         SELECT object_id, {text_field("name")} AS new_name
         FROM (SELECT *, {parsed("object_value")} AS doc FROM restaurant_feed)
         WHERE {_COMPLETE} AND new_name IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, feed_id DESC) = 1""",
+        QUALIFY row_number() OVER (
+            PARTITION BY object_id ORDER BY update_ts DESC, feed_id DESC) = 1""",
 )
 
 STAGE_BONUS_RANKS = statement("""
@@ -60,19 +62,22 @@ STAGE_BONUS_RANKS = statement("""
 
 STAGE_BONUS_USERS = statement("""
     SELECT user_id, arg_max(order_user_id, feed_id) AS order_user_id, count(*) AS times_received
-    FROM bonus_user_feed f WHERE user_id IS NOT NULL AND f.order_user_id IS NOT NULL GROUP BY user_id
+    FROM bonus_user_feed f
+    WHERE user_id IS NOT NULL AND f.order_user_id IS NOT NULL GROUP BY user_id
 """)
 
 USER_BONUS_RANKS = statement(
     """SELECT user_id, order_user_id, spent, rank_id, rank_name, bonus_percent
        FROM spenders LEFT JOIN ranks ON min_payment_threshold <= spent
        QUALIFY row_number() OVER (
-           PARTITION BY user_id ORDER BY min_payment_threshold DESC, bonus_percent DESC, rank_id) = 1""",
+           PARTITION BY user_id
+           ORDER BY min_payment_threshold DESC, bonus_percent DESC, rank_id) = 1""",
     ranks=STAGE_BONUS_RANKS,
     accounts=STAGE_BONUS_USERS,
     spenders="""SELECT *, (SELECT coalesce(sum(total_sum), 0)::DECIMAL(18,2)
                            FROM dm_orders o JOIN fct_product_sales s ON s.order_id = o.id
-                           WHERE order_status = 'CLOSED' AND o.order_user_id = a.order_user_id) AS spent
+                           WHERE order_status = 'CLOSED'
+                             AND o.order_user_id = a.order_user_id) AS spent
                 FROM accounts a""",
 )
 

@@ -63,9 +63,11 @@ LEDGER_ROLLUP = statement(f"""
     SELECT CASE grouping(courier_id, {_MONTH}) WHEN 1 THEN 'courier_year' WHEN 4 THEN 'month'
                 WHEN 5 THEN 'year' ELSE 'all' END AS grain,
            courier_id, {_MONTH}, count(DISTINCT courier_id) AS couriers,
-           sum(orders)::BIGINT AS orders_count, sum(total)::DECIMAL(18,2) AS orders_total_sum,
-           sum(tips)::DECIMAL(18,2) AS tips_sum, sum(fee)::DECIMAL(18,2) AS fee_sum,
-           sum(reward)::DECIMAL(18,2) AS reward_sum,
+           coalesce(sum(orders), 0)::BIGINT AS orders_count,
+           coalesce(sum(total), 0)::DECIMAL(18,2) AS orders_total_sum,
+           coalesce(sum(tips), 0)::DECIMAL(18,2) AS tips_sum,
+           coalesce(sum(fee), 0)::DECIMAL(18,2) AS fee_sum,
+           coalesce(sum(reward), 0)::DECIMAL(18,2) AS reward_sum,
            {rounded_mean("sum(rate_sum)", "sum(orders)")} AS rate_avg
     FROM stored_months
     GROUP BY GROUPING SETS ((courier_id, settlement_year), ({_MONTH}), (settlement_year), ())
@@ -97,7 +99,8 @@ LEDGER_RESTATEMENTS = statement(
 MONTH_CUTOFF_ACCRUALS = statement("""
     SELECT date_trunc('month', order_ts)::DATE AS order_month,
            date_trunc('month', delivery_ts)::DATE AS delivery_month, count(*) AS orders_count,
-           count(DISTINCT courier_id) AS couriers, sum(order_sum)::DECIMAL(18,2) AS orders_total_sum,
+           count(DISTINCT courier_id) AS couriers,
+           sum(order_sum)::DECIMAL(18,2) AS orders_total_sum,
            sum(tip_sum)::DECIMAL(18,2) AS tips_sum,
            round(sum(order_sum) * 0.25, 2)::DECIMAL(18,2) AS order_processing_fee
     FROM dm_deliveries WHERE order_month <> delivery_month GROUP BY ALL

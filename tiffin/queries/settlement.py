@@ -44,7 +44,7 @@ def settlement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def settlement_incremental_refresh(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 3, 30, 17)
 ) -> DataFrame:
-    """Add the orders from ``since`` on to a report of the earlier ones; returns the touched rows."""
+    """Add the orders from ``since`` on to a report of the earlier ones; returns touched rows."""
     warehouse = scratch_warehouse(spark, data_dir)
     sales = read_sales(spark, data_dir)
     warehouse.create(SETTLEMENT_REPORT_BY_DAY)

@@ -7,14 +7,16 @@ SETTLEMENT_REPORT = statement("SELECT * FROM daily_report")
 SETTLEMENT_UPSERT = statement(
     """SELECT *, false AS stale FROM daily_report
        UNION ALL
-       SELECT *, true FROM first_report ANTI JOIN daily_report USING (restaurant_id, settlement_date)""",
+       SELECT *, true
+       FROM first_report ANTI JOIN daily_report USING (restaurant_id, settlement_date)""",
     first_lines="SELECT * FROM dated_lines WHERE order_status IN ('CLOSED', 'CANCELLED')",
     first_report=report_of("first_lines"),
 )
 
 SETTLEMENT_INCREMENTAL_REFRESH = statement(
     """SELECT r.*, CASE WHEN recent < everything THEN 'updated' ELSE 'inserted' END AS action
-       FROM daily_report r JOIN line_counts USING (restaurant_id, settlement_date) WHERE recent > 0""",
+       FROM daily_report r JOIN line_counts USING (restaurant_id, settlement_date)
+       WHERE recent > 0""",
     line_counts="""SELECT restaurant_id, ts_date AS settlement_date, count(*) AS everything,
                           count(*) FILTER (ts >= TIMESTAMP '2024-03-30 17:00:00') AS recent
                    FROM settled_lines GROUP BY ALL""",

@@ -7,7 +7,8 @@ where that is clearest. They share no code with the Spark plans and are not mean
 import re
 
 TYPED_FIELDS = (
-    "delivery_id, order_id, order_ts, courier_ext_id, address, delivery_ts, rate, order_sum, tip_sum"
+    "delivery_id, order_id, order_ts, courier_ext_id, address, delivery_ts, "
+    "rate, order_sum, tip_sum"
 )
 FACT_FIELDS = TYPED_FIELDS.replace("courier_ext_id", "courier_id")
 STAGE_FIELDS = "delivery_id, order_id, courier_ext_id, delivery_ts, rate, order_sum, tip_sum"
@@ -30,7 +31,8 @@ def rounded_mean(rate_sum: str, ratings: str) -> str:
 
 def tier_of(rate_sum: str, ratings: str) -> str:
     """The reward tier of a mean rating."""
-    return f"""(1 + (10 * {rate_sum} >= 40 * {ratings})::INT + (10 * {rate_sum} >= 45 * {ratings})::INT
+    return f"""(1 + (10 * {rate_sum} >= 40 * {ratings})::INT
+                  + (10 * {rate_sum} >= 45 * {ratings})::INT
                   + (10 * {rate_sum} >= 49 * {ratings})::INT)"""
 
 
@@ -116,17 +118,17 @@ def _number_field(name: str) -> str:
 
 def _typed(documents: str) -> str:
     names = "delivery_id order_id order_ts courier_id address delivery_ts rate sum tip_sum".split()
+    present = " + ".join(f"({_value(name)} IS NOT NULL)::INT" for name in names)
+    readable = " + ".join(f"({name} IS NOT NULL)::INT" for name in TYPED_FIELDS.split(", "))
     return f"""
         SELECT *, present < 9 AS missing_field, readable < present AS unreadable_field,
                coalesce(order_sum < 0 OR tip_sum < 0, false) AS negative_money,
                coalesce(rate < 1 OR rate > 5, false) AS rate_out_of_range,
                readable = 9 AND order_sum >= 0 AND tip_sum >= 0 AS is_valid
         FROM (
-            SELECT *, {" + ".join(f"({name} IS NOT NULL)::INT" for name in TYPED_FIELDS.split(", "))}
-                      AS readable
+            SELECT *, {readable} AS readable
             FROM (
-                SELECT *, {" + ".join(f"({_value(name)} IS NOT NULL)::INT" for name in names)}
-                          AS present,
+                SELECT *, {present} AS present,
                        {text_field("delivery_id")} AS delivery_id,
                        {text_field("order_id")} AS order_id,
                        {_time_field("order_ts")} AS order_ts,
@@ -221,7 +223,7 @@ _VIEWS = {
 
 
 def statement(query: str, **own_views: str) -> str:
-    """A complete statement: the query after its own named subqueries and the shared ones it uses."""
+    """A whole statement: the query after its own named subqueries and the shared ones it uses."""
     used, text = [], query
     for name, body in reversed({**_VIEWS, **own_views}.items()):
         if re.search(rf"\b{name}\b", text):

@@ -44,7 +44,8 @@ def stream_courier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stage_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery stage as kept current from the stream of pages."""
     warehouse = scratch_warehouse(spark, data_dir, STAGED_DELIVERIES)
-    job = partial(feeds.start_delivery_stage, warehouse, known=read_known_couriers(spark, data_dir))
+    known = read_known_couriers(spark, data_dir)
+    job = partial(feeds.start_delivery_stage, warehouse, known=lambda: known)
     replay(spark, data_dir, [DELIVERY_PAGES], job)
     return typed_stage(warehouse.read(STAGED_DELIVERIES))
 

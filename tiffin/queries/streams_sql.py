@@ -28,7 +28,8 @@ STREAM_STAGE_DELIVERIES = statement(f"""
 STREAM_COURIER_LEDGER = statement(
     f"""SELECT courier_id, settlement_year, settlement_month, {LEDGER_MEASURES}
         FROM final_months WHERE {LEDGER_IS_SOUND}""",
-    sent=f"""SELECT d.*, c.id AS courier_id FROM page_docs d JOIN dm_couriers c USING (courier_ext_id)
+    sent=f"""SELECT d.*, c.id AS courier_id
+             FROM page_docs d JOIN dm_couriers c USING (courier_ext_id)
              WHERE is_valid
              QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {LAST_RECEIVED}) = 1""",
     final_facts=f"""SELECT {FACT_FIELDS} FROM sent
@@ -41,20 +42,23 @@ STREAM_NEW_DELIVERIES = statement(f"SELECT DISTINCT {TYPED_FIELDS} FROM page_doc
 
 STREAM_RELEASE_ORPHANS = statement(
     """SELECT delivery_id, courier_ext_id, first_run_ts, released_run_ts,
-              CASE WHEN released_run_ts IS NULL THEN 'waiting' ELSE 'released' END AS status, order_sum
+              CASE WHEN released_run_ts IS NULL THEN 'waiting' ELSE 'released' END AS status,
+              order_sum
        FROM pairs LEFT JOIN listings USING (courier_ext_id) WHERE NOT known_at_first""",
     pairs=f"""SELECT delivery_id, courier_ext_id, min(run_ts) AS first_run_ts,
                      first(is_known ORDER BY run_ts) AS known_at_first,
                      first(order_sum ORDER BY {LAST_RECEIVED}) AS order_sum
               FROM screened_docs WHERE is_valid GROUP BY ALL""",
-    listings="SELECT courier_ext_id, min(run_ts) AS released_run_ts FROM valid_couriers GROUP BY ALL",
+    listings="""SELECT courier_ext_id, min(run_ts) AS released_run_ts
+                FROM valid_couriers GROUP BY ALL""",
 )
 
 STREAM_SETTLEMENT_REPORT = statement("SELECT * FROM daily_report")
 
 STREAM_HOURLY_DELIVERIES = statement("""
     SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS deliveries,
-           sum(order_sum)::DECIMAL(18,2) AS orders_total_sum, sum(tip_sum)::DECIMAL(18,2) AS tips_sum,
+           sum(order_sum)::DECIMAL(18,2) AS orders_total_sum,
+           sum(tip_sum)::DECIMAL(18,2) AS tips_sum,
            count(*) FILTER (rate IN (1, 2, 3)) AS low_ratings,
            count(*) FILTER (epoch_us(delivery_ts) - epoch_us(order_ts) > 3600000000) AS slow
     FROM (SELECT *, time_bucket(INTERVAL 30 MINUTE, delivery_ts) - to_minutes(back) AS window_start
@@ -63,7 +67,8 @@ STREAM_HOURLY_DELIVERIES = statement("""
 """)
 
 STREAM_ORDER_DELIVERY_MATCH = statement("""
-    SELECT o.id AS dm_order_id, delivery_id, restaurant_id, courier_id, ts AS ordered_ts, delivery_ts
+    SELECT o.id AS dm_order_id, delivery_id, restaurant_id, courier_id, ts AS ordered_ts,
+           delivery_ts
     FROM dm_orders o JOIN dm_timestamps t ON t.id = o.timestamp_id
          JOIN dm_deliveries d ON d.order_id = o.order_key
     WHERE order_status = 'CLOSED' AND delivery_ts BETWEEN ts AND ts + INTERVAL 3 HOUR

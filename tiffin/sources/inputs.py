@@ -1,11 +1,49 @@
 """Input tables, read with their declared schemas."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.session import prepare
+from tiffin.sources.landing import read_landed, stream_landed
 from tiffin.tables import Table
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """Where a job finds its input tables.
+
+    A table named in ``landed`` is a landing folder of JSON files. Any other is Parquet, at its
+    location in ``parquet`` or else in ``data_dir``.
+    """
+
+    spark: SparkSession
+    data_dir: str | None = None
+    parquet: Mapping[str, str] = field(default_factory=dict)
+    landed: Mapping[str, str] = field(default_factory=dict)
+
+    def location(self, table: Table) -> str:
+        """Where the table's Parquet files are."""
+        if table.name in self.parquet:
+            return self.parquet[table.name]
+        if self.data_dir is None:
+            raise FileNotFoundError(f"no location is given for {table.name}")
+        return table_location(self.data_dir, table)
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now."""
+        if table.name in self.landed:
+            return read_landed(self.spark, self.landed[table.name], table)
+        return read_parquet(self.spark, self.location(table), table)
+
+    def stream(self, table: Table) -> DataFrame:
+        """The table, which must be a folder, as a stream of its files."""
+        if table.name in self.landed:
+            return stream_landed(self.spark, self.landed[table.name], table)
+        return stream_landed(self.spark, self.location(table), table, "parquet")
+
+
 def table_location(data_dir: str, table: Table) -> str:
     """Where a folder of input tables keeps one of them."""
     return f"{data_dir}/{table.name}.parquet"

@@ -47,5 +47,5 @@ def stream_landed(
 
 
 def _landed_schema(table: Table) -> str:
-    """Spark puts a folder level last, and a stream that starts on an empty folder must expect it."""
+    """Spark puts a folder level last; a stream that starts on an empty folder must expect it."""
     return ", ".join(sorted(table.columns, key=lambda column: column.startswith("run_ts ")))

@@ -37,6 +37,11 @@ def runs_of(feed: DataFrame) -> DataFrame:
     return feed.select("run_ts").distinct()
 
 
+def newest_run(feed: DataFrame) -> datetime | None:
+    """The latest run of a feed, if it has any."""
+    return feed.agg(F.max("run_ts")).first()[0]
+
+
 def runs_frame(spark: SparkSession, runs: Sequence[datetime]) -> DataFrame:
     """A non-empty list of run times as a DataFrame."""
     return spark.range(0, 1, 1, 1).select(F.explode(F.array(*map(moment, runs))).alias("run_ts"))

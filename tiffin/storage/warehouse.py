@@ -95,7 +95,7 @@ class Warehouse:
             return created
 
     def folders(self, table: Table) -> dict[str, list[str]]:
-        """The table's current folders by partition. Those that it wrote are relative to the root."""
+        """The table's current folders by partition; relative to the root unless adopted."""
         prefix = f"{table.name}/"
         return {
             name.removeprefix(prefix): folders

@@ -29,8 +29,9 @@ from tiffin.tables import (
 
 _PAIR = list(HELD_DELIVERIES.key)
 _SIGHTING = (*_PAIR, "first_run_ts", "order_sum", "payload", "_received")
-_ANYTHING_NEW = """new.first_run_ts <> stored.first_run_ts OR new._received <> stored._received
-                   OR new.status <> stored.status OR new.released_run_ts <> stored.released_run_ts"""
+_ANYTHING_NEW = """
+    new.first_run_ts <> stored.first_run_ts OR new._received <> stored._received
+    OR new.status <> stored.status OR new.released_run_ts <> stored.released_run_ts"""
 
 
 def start_orphan_release(

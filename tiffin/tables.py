@@ -52,11 +52,15 @@ class Table:
         """Whether loads generate the ``id`` column instead of receiving it."""
         return "id" in self.names and "id" not in self.key
 
+    @property
+    def public_names(self) -> list[str]:
+        """The columns without the bookkeeping."""
+        return [name for name in self.names if not name.startswith("_")]
+
     @property
     def business_names(self) -> list[str]:
-        """The columns without the surrogate id and the bookkeeping."""
-        generated = {"id"} if self.has_surrogate_id else set()
-        return [name for name in self.names if name not in generated and not name.startswith("_")]
+        """The columns without the bookkeeping and the surrogate id."""
+        return [name for name in self.public_names if name != "id" or not self.has_surrogate_id]
 
 
 MONTH = ("settlement_year", "settlement_month")
@@ -232,15 +236,6 @@ ORDER_KEYS = Table(
     "order_keys", ("order_id string", "id bigint", "first_run_ts timestamp_ntz"), key=("order_id",)
 )
 
-# Each link from a table's column to the column of another table that it refers to.
-FOREIGN_KEYS = (
-    (SALE_LINES, "order_id", ORDERS, "id"),
-    (ORDERS, "restaurant_id", RESTAURANTS, "id"),
-    (ORDERS, "timestamp_id", TIMESTAMPS, "id"),
-    (DELIVERIES, "courier_id", COURIERS, "id"),
-    (DELIVERIES, "order_id", ORDERS, "order_key"),
-)
-
 # Marts.
 
 LEDGER = Table(
@@ -449,3 +444,12 @@ ORDER_MATCHES = Table(
     ),
     key=("dm_order_id", "delivery_id"),
 )
+
+
+def by_name() -> dict[str, Table]:
+    """All the tables above. Of two layouts of one table, the first stands for it."""
+    found: dict[str, Table] = {}
+    for value in globals().values():
+        if isinstance(value, Table):
+            found.setdefault(value.name, value)
+    return found
