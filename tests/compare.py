@@ -1,21 +1,27 @@
-"""Comparing DataFrames with each other and with DuckDB, ignoring row order."""
+"""Looking at results: rows without their order, plans, files, and DuckDB's answer."""
 
+import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from decimal import Decimal
+from contextlib import redirect_stdout
+from fractions import Fraction
 from pathlib import Path
 from typing import Any
+from urllib.parse import urlparse
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tiffin.storage.quarantine import quarantined
+from tiffin.storage.warehouse import Warehouse
+
 
 def json_value(text: str) -> str:
     """A form of a JSON text that is the same for equal values."""
 
     def number(digits: str) -> dict[str, str]:
-        return {"number": f"{Decimal(digits).normalize():f}"}
+        return {"number": str(Fraction(digits))}
 
     return json.dumps(json.loads(text, parse_int=number, parse_float=number), sort_keys=True)
 
@@ -36,6 +42,28 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()))
 
 
+def reasons_by_record(warehouse: Warehouse, step: str) -> dict[str, str]:
+    """What one step has quarantined."""
+    return dict(quarantined(warehouse, step).select("record_id", "reasons").collect())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after ``collect``, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def local_path(location: str) -> Path:
+    """A ``file:`` location as a path."""
+    return Path(urlparse(location).path)
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """All files below a folder with the time of their last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -46,12 +74,25 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The DataFrame has the statement's rows, in the columns that the statement returns."""
-    names, rows = run_sql(sql, data_dir)
-    expected, actual = bag(names, rows), bag(names, frame.select(*names).collect())
-    lacking, surplus = list((expected - actual).elements()), list((actual - expected).elements())
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """The DataFrame has the statement's rows, in the statement's columns. Returns their number.
+
+    Statements leave generated ids out. These must be distinct, positive and, where ``stored_id``
+    says so, as they were before; new ones must lie above all stored ones.
+    """
+    names, expected_rows = run_sql(sql, data_dir)
+    rows = frame.collect()
+    expected = bag(names, expected_rows)
+    actual = bag(names, ([row[name] for name in names] for row in rows))
+    lacking = sorted((expected - actual).elements(), key=repr)
+    surplus = sorted((actual - expected).elements(), key=repr)
     assert not lacking and not surplus, (
-        f"{names}: {len(lacking)} of {len(rows)} rows lacking, such as {sorted(lacking, key=repr)[:3]}; "
-        f"{len(surplus)} surplus, such as {sorted(surplus, key=repr)[:3]}"
+        f"{names}: {len(lacking)} of {len(expected_rows)} rows lacking, such as {lacking[:3]}; "
+        f"{len(surplus)} surplus, such as {surplus[:3]}"
     )
+    if "id" in frame.columns:
+        assert len({row.id for row in rows if row.id > 0}) == len(rows)
+    if "stored_id" in frame.columns:
+        greatest = max((row.stored_id or 0 for row in rows), default=0)
+        assert all(row.id == row.stored_id if row.stored_id else row.id > greatest for row in rows)
+    return len(rows)
