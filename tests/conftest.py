@@ -19,7 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with clock changes, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

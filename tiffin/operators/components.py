@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
     links = materialize(links, "links")
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = materialize(_small_star(_large_star(links)), "links")
     members = links.selectExpr("explode(array(high, low)) AS node", "low AS component")
     return members.distinct()
 

@@ -122,6 +122,7 @@ def key_clusters(links: DataFrame) -> DataFrame:
         .where("component IS NOT NULL OR owned > 1")
         .selectExpr("order_id", "coalesce(component, order_id) AS cluster_id", "owned")
     )
+    members = materialize(members, "cluster-members")
     sizes = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_orders"), F.sum("owned").alias("cluster_deliveries")
     )
