@@ -3,9 +3,12 @@ import json
 
 from tests import awkward
 from tests.compare import local_path, rows_of
+from tests.samples import fact
 from tiffin.jobs import exports
+from tiffin.jobs.facts import load_facts
 from tiffin.plans.settlement import SALES_TABLES, Sales, daily_report
-from tiffin.tables import RESTAURANT_STATEMENTS
+from tiffin.storage.upsert import UpsertCounts
+from tiffin.tables import COURIERS, DELIVERIES, RESTAURANT_STATEMENTS, STAGED_DELIVERIES
 
 
 def files_in(folders: list[str]):
@@ -26,6 +29,23 @@ def test_exporting_deliveries_again_replaces_plain_json_files_by_month(stocked_w
     assert any("🏠".encode() in line for _, line in lines)
 
 
+def test_a_stage_rebuilt_from_the_export_agrees_with_every_fact(stocked_warehouse):
+    warehouse = stocked_warehouse()
+    exports.export_deliveries(warehouse)
+    documents = exports.read_exported_deliveries(warehouse).select("delivery_id", "payload")
+    stage = warehouse.read(STAGED_DELIVERIES, []).unionByName(documents, allowMissingColumns=True)
+    assert load_facts(warehouse, stage) == UpsertCounts(unchanged=len(awkward.DELIVERIES))
+
+
+def test_names_that_upset_csv_readers_read_back_unchanged(warehouse, frame):
+    names = ["", " ", '""', "\r", "a\r\nb", "#", "\\", 'end\\"', "null", "\\N", "\t,", "\0"]
+    warehouse.write(COURIERS, frame(COURIERS, [(n, str(n), name) for n, name in enumerate(names)]))
+    warehouse.write(DELIVERIES, frame(DELIVERIES, [fact(n, n) for n in range(len(names))]))
+    exports.export_courier_statements(warehouse)
+    statements = exports.read_courier_statements(warehouse).orderBy("courier_id").collect()
+    assert [row.courier_name for row in statements] == names
+
+
 def test_another_csv_reader_gets_the_courier_names_unchanged(stocked_warehouse):
     names = {}
     for path in files_in(exports.export_courier_statements(stocked_warehouse())):

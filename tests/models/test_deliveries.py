@@ -8,7 +8,8 @@ from tests.compare import bag, run_sql
 from tests.samples import at, fact
 from tiffin.models.deliveries import DELIVERY_TIME, LOW_RATING, backtest
 from tiffin.models.effects import EffectModel
-from tiffin.queries.estimates import TRAINING_CUT_OFF, delivery_time_model, low_rating_model
+from tiffin.queries.estimates import delivery_time_model, low_rating_model
+from tiffin.queries.estimates_sql import MEDIAN_TRAINING_MINUTES
 from tiffin.tables import DELIVERIES, ORDERS
 
 CUT_OFF = at("2024-02-01")
@@ -102,11 +103,6 @@ def test_low_ratings_of_generated_deliveries_are_ranked_and_calibrated(spark, da
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_times_of_generated_deliveries_beat_the_median(spark, data_root, scale):
     data_dir = str(data_root / scale)
-    _, [(median,)] = run_sql(
-        f"""SELECT median(epoch(delivery_ts - order_ts)) / 60 FROM dm_deliveries
-            WHERE order_ts < '{TRAINING_CUT_OFF}'
-              AND delivery_ts > order_ts AND delivery_ts <= order_ts + INTERVAL 240 MINUTE""",
-        data_dir,
-    )
+    _, [(median,)] = run_sql(MEDIAN_TRAINING_MINUTES, data_dir)
     rows = delivery_time_model(spark, data_dir).collect()
     assert mean_error(rows) <= 0.7 * mean_error(rows, median)

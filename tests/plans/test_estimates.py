@@ -14,29 +14,15 @@ from tests.compare import assert_matches_sql, run_sql
 from tests.samples import fact, write_tables
 from tiffin.plans import estimates
 from tiffin.queries.estimates import approx_distinct_orders
+from tiffin.queries.estimates_sql import EXACT_DISTINCT_ORDERS
 from tiffin.queries.pay import payout_audit_sample
-from tiffin.queries.shared_sql import statement
+from tiffin.queries.pay_sql import PAYOUT_AUDIT_POPULATION
 from tiffin.tables import DELIVERIES, SALE_LINES
 
-EXACT_DISTINCT_COUNTS = statement("""
-    SELECT grain,
-           CASE grain WHEN 'day' THEN ts_date
-                      WHEN 'month' THEN date_trunc('month', ts_date)::DATE END AS period_start,
-           count(*) AS line_count, count(DISTINCT order_id) AS orders_estimate,
-           count(DISTINCT order_user_id) AS buyers_estimate
-    FROM settled_lines, (VALUES ('day'), ('month'), ('all')) grains(grain) GROUP BY ALL
-""")
-DELIVERIES_BY_STRATUM = statement("""
-    SELECT order_id, d.courier_id, settlement_year, settlement_month, tier, order_sum,
-           count(*) OVER (PARTITION BY settlement_year, settlement_month, tier) AS stratum_size
-    FROM dm_deliveries d JOIN stored_months m ON m.courier_id = d.courier_id
-         AND settlement_year = year(order_ts) AND settlement_month = month(order_ts)
-""")
-
 
 def test_few_distinct_orders_and_buyers_are_counted_exactly(spark, awkward_dir):
     counts = approx_distinct_orders(spark, awkward_dir)
-    assert_matches_sql(counts, EXACT_DISTINCT_COUNTS, awkward_dir)
+    assert_matches_sql(counts, EXACT_DISTINCT_ORDERS, awkward_dir)
 
 
 def test_many_orders_and_returning_buyers_are_estimated_closely(spark, tmp_path):
@@ -49,7 +35,7 @@ def test_many_orders_and_returning_buyers_are_estimated_closely(spark, tmp_path)
         "fct_product_sales": [(n // 2,) for n in range(80_000)],
     }
     data_dir = write_tables(tmp_path, rows)
-    exact = {row[:3]: row[3:] for row in run_sql(EXACT_DISTINCT_COUNTS, data_dir)[1]}
+    exact = {row[:3]: row[3:] for row in run_sql(EXACT_DISTINCT_ORDERS, data_dir)[1]}
     estimated = {row[:3]: row[3:] for row in approx_distinct_orders(spark, data_dir).collect()}
     assert estimated == {key: pytest.approx(counts, rel=0.03) for key, counts in exact.items()}
 
@@ -94,7 +80,7 @@ def test_frequent_products_are_found_among_far_more_than_the_sketch_tracks(frame
 def test_the_audit_sample_takes_one_in_fifty_of_every_month_and_tier(spark, tmp_path):
     more = [fact(number, courier=number % 4, rate=number % 4 + 2) for number in range(100, 900)]
     data_dir = write_tables(tmp_path, {"dm_deliveries": awkward.DELIVERIES + more})
-    _, population = run_sql(DELIVERIES_BY_STRATUM, data_dir)
+    _, population = run_sql(PAYOUT_AUDIT_POPULATION, data_dir)
     sizes = {row[2:5]: math.ceil(row[6] / 50) for row in population}
 
     sample = payout_audit_sample(spark, data_dir).collect()

@@ -6,12 +6,20 @@ import pytest
 
 from tests import samples
 from tests.compare import assert_matches_sql
+from tests.tangled import tangled_rows
 from tiffin.queries import estimates
 from tiffin.queries.catalog import all_queries
 
 QUERIES = all_queries()
 ESTIMATES = [name for name, query in QUERIES.items() if query.__module__ == estimates.__name__]
 EXACT = [name for name in QUERIES if name not in [*ESTIMATES, "payout_audit_sample"]]
+# The queries that work out many runs in one pass instead of applying them in turn.
+ONE_PASS = [
+    "courier_ledger_backfill",
+    "ledger_restatements",
+    "stage_deliveries_replay",
+    "stage_load_stats",
+]
 
 
 def statement_for(name: str) -> str:
@@ -36,6 +44,14 @@ def test_on_generated_tables(spark, data_root, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), statement_for(name), data_dir)
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize("name", ONE_PASS)
+def test_on_tangled_feeds(spark, tmp_path, name, seed):
+    data_dir = samples.write_tables(tmp_path, tangled_rows(seed))
+    assert assert_matches_sql(QUERIES[name](spark, data_dir), statement_for(name), data_dir) > 0
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):

@@ -52,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tiffin").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tiffin").getOrCreate()
-    inputs = Inputs(spark, options.data_dir, dict(options.table), dict(options.landed))
+    locations = map(dict, (options.table, options.landed, options.responses))
+    inputs = Inputs(spark, options.data_dir, *locations)
     try:
         options.command(inputs, options)
     except (JobFailedError, FileNotFoundError) as error:
@@ -102,10 +103,11 @@ def _settle(inputs: Inputs, options: Namespace) -> None:
 
 
 def _restaurants(inputs: Inputs, options: Namespace) -> None:
-    """Stage the restaurant feed's changes and refresh the restaurant dimension."""
+    """Stage the restaurant feed's changes and refresh the restaurant and product dimensions."""
     warehouse, feed = _warehouse(inputs, options), inputs.read(tables.RESTAURANT_FEED)
     restaurants.stage_restaurants(warehouse, feed)
     restaurants.refresh_dimension(warehouse, feed)
+    restaurants.refresh_products(warehouse, feed)
 
 
 def _loyalty(inputs: Inputs, options: Namespace) -> None:
@@ -235,7 +237,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         added.add_argument("--data-dir", help="a folder with input tables as NAME.parquet")
         added.add_argument("--table", **located, help="one input table's Parquet files")
-        added.add_argument("--landed", **located, help="one input table's landed JSON files")
+        added.add_argument("--landed", **located, help="one input table's landed JSON lines")
+        added.add_argument("--responses", **located, help="one feed's raw responses, a file each")
         return added
 
     command = add("init", _init)

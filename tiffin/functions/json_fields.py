@@ -45,6 +45,11 @@ def whole_number(name: str) -> str:
         IF({with_exponent} % 1 = 0, try_cast({with_exponent} AS INT), NULL))"""
 
 
+def elements(name: str) -> str:
+    """A JSON array, as an array of variants."""
+    return f"try_variant_get(document, '$.{name}', 'array<variant>')"
+
+
 def json_type(variant: str) -> str:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     return f"""coalesce(

@@ -4,11 +4,13 @@ An export is a warehouse table, so a new one takes the place of the old in one s
 that exports returns the folders that are current afterwards.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.plans import courier_pay, settlement
-from tiffin.sources.documents import ALL_FIELDS, DELIVERY_FIELDS, payload_deliveries
+from tiffin.sources.documents import DELIVERY_FIELDS
 from tiffin.storage.warehouse import Warehouse
 from tiffin.tables import (
     COURIER_STATEMENTS,
@@ -22,21 +24,20 @@ from tiffin.tables import (
 
 def export_deliveries(warehouse: Warehouse) -> list[str]:
     """Write all facts as JSON lines in the form of the feed's documents."""
-    fields = [
-        F.expr(f"string({name})" if field.json_type == "string" else name).alias(field.json_name)
-        for name, field in DELIVERY_FIELDS.items()
-    ]
+    fields = (f"{name} AS {field.json_name}" for name, field in DELIVERY_FIELDS.items())
     with warehouse.transaction():
         external_ids = warehouse.read(COURIERS).selectExpr("id AS courier_id", "courier_ext_id")
         facts = warehouse.read(DELIVERIES).join(external_ids, "courier_id")
-        documents = facts.select(F.to_json(F.struct(*fields)).alias("payload"), "delivery_ts")
-        warehouse.replace(DELIVERY_EXPORT, documents)
+        warehouse.replace(DELIVERY_EXPORT, facts.selectExpr(*fields))
     return _current_folders(warehouse, DELIVERY_EXPORT)
 
 
 def read_exported_deliveries(warehouse: Warehouse) -> DataFrame:
-    """The exported documents, typed by the same rules as the feed's."""
-    return payload_deliveries(warehouse.read(DELIVERY_EXPORT)).select(*ALL_FIELDS, "payload")
+    """Each exported document as its ``payload`` and as the typed values read from that."""
+    lines = warehouse.read(replace(DELIVERY_EXPORT, columns=("payload string",), format="text"))
+    document = F.from_json("payload", DELIVERY_EXPORT.schema, DELIVERY_EXPORT.options)
+    fields = (f"document.{field.json_name} AS {name}" for name, field in DELIVERY_FIELDS.items())
+    return lines.withColumn("document", document).selectExpr(*fields, "payload")
 
 
 def export_courier_statements(warehouse: Warehouse) -> list[str]:

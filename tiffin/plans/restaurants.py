@@ -1,4 +1,4 @@
-"""Restaurant objects from the order system: the high-water mark and the dimension's names."""
+"""Restaurant objects from the order system: the high-water mark, names and menus."""
 
 from datetime import datetime
 
@@ -10,7 +10,8 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.keys import with_new_ids
 from tiffin.operators.latest import latest
 from tiffin.operators.rules import check, required
-from tiffin.sources.documents import received, restaurant_documents
+from tiffin.sources.documents import MENU_ITEM_FIELDS, menu_items, received, restaurant_documents
+from tiffin.tables import PRODUCTS
 
 FEED_RULES = required(["object_id", "object_value", "update_ts"])
 
@@ -73,3 +74,28 @@ def dimension_rows(names: DataFrame, dimension: DataFrame) -> DataFrame:
     unseen = names.join(stored_objects, "restaurant_ext_id", "left_anti")
     added = with_new_ids(unseen, ["restaurant_ext_id"], dimension)
     return stored.join(names, "restaurant_ext_id").unionByName(added)
+
+
+def last_menu_items(feed: DataFrame) -> DataFrame:
+    """Each restaurant's products as last listed, with the ``version`` of the object that did so.
+
+    Empty menus and items without an id give a row with a null ``product_ext_id``.
+    """
+    dated = feed.where("object_id IS NOT NULL AND update_ts IS NOT NULL")
+    items = menu_items(dated).selectExpr(
+        "object_id AS restaurant_ext_id",
+        *MENU_ITEM_FIELDS,
+        "struct(update_ts, feed_id) AS version",
+        "item_index",
+    )
+    first_listed = F.min("version.update_ts").alias("first_listed_ts")
+    return latest(items, PRODUCTS.key, ["version", "item_index"], first_listed)
+
+
+def product_rows(items: DataFrame) -> DataFrame:
+    """``last_menu_items`` as dimension rows, ``on_menu`` if their restaurant has no newer menu."""
+    menus = items.groupBy("restaurant_ext_id").agg(F.max("version").alias("newest"))
+    products = lookup(items.where("product_ext_id IS NOT NULL"), menus, ["restaurant_ext_id"])
+    return products.selectExpr(
+        "*", "version.update_ts AS last_listed_ts", "version = newest AS on_menu"
+    ).select(*PRODUCTS.business_names)

@@ -12,6 +12,7 @@ from tiffin.tables import (
     BONUS_RANK_FEED,
     BONUS_USER_FEED,
     ORDERS,
+    PRODUCTS,
     RESTAURANT_FEED,
     RESTAURANTS,
     SALE_LINES,
@@ -47,6 +48,13 @@ def restaurant_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def product_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the product dimension from the restaurants' menus, keeping withdrawn products."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    restaurants.refresh_products(warehouse, read_table(spark, data_dir, RESTAURANT_FEED))
+    return warehouse.read(PRODUCTS)
+
+
 def stage_bonus_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the loyalty ranks with their defaults and checks; returns the stage."""
     warehouse = scratch_warehouse(spark, data_dir)

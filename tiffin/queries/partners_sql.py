@@ -3,7 +3,7 @@
 Newly generated ids and the text of the saved settings are left out, as their form is free.
 """
 
-from tiffin.queries.shared_sql import parsed, statement, text_field
+from tiffin.queries.shared_sql import number_field, parsed, statement, text_field
 
 _COMPLETE = "object_id IS NOT NULL AND object_value IS NOT NULL AND update_ts IS NOT NULL"
 _ACCEPTED = f"{_COMPLETE} AND (mark_before IS NULL OR update_ts > mark_before)"
@@ -51,6 +51,25 @@ RESTAURANT_DIMENSION_REFRESH = statement(
             PARTITION BY object_id ORDER BY update_ts DESC, feed_id DESC) = 1""",
 )
 
+PRODUCT_DIMENSION_REFRESH = statement(
+    f"""SELECT object_id AS restaurant_ext_id, product_ext_id,
+               {text_field("name")} AS product_name, {text_field("category")} AS category,
+               try_cast(round({number_field("price")}, 2) AS DECIMAL(14,2)) AS price,
+               min(update_ts) OVER (PARTITION BY object_id, product_ext_id) AS first_listed_ts,
+               update_ts AS last_listed_ts, age = 1 AS on_menu
+        FROM (SELECT *, {text_field("_id")} AS product_ext_id FROM items)
+        WHERE product_ext_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY object_id, product_ext_id ORDER BY age, place DESC) = 1""",
+    menus=f"""
+        SELECT object_id, update_ts, json_extract(object, '$.menu[*]') AS list,
+               rank() OVER (PARTITION BY object_id ORDER BY update_ts DESC, feed_id DESC) AS age
+        FROM (SELECT *, {parsed("object_value")} AS object FROM restaurant_feed)
+        WHERE object_id IS NOT NULL AND update_ts IS NOT NULL
+          AND json_type(object, '$.menu') = 'ARRAY'""",
+    items="SELECT *, unnest(list) AS doc, unnest(range(len(list))) AS place FROM menus",
+)
+
 STAGE_BONUS_RANKS = statement("""
     SELECT rank_id, rank_name, coalesce(f.bonus_percent, 0) AS bonus_percent,
            coalesce(f.min_payment_threshold, 0) AS min_payment_threshold

@@ -131,3 +131,11 @@ COURIER_COST_ALLOCATION = statement(
                FROM dm_deliveries""",
     first_orders="SELECT * FROM dm_orders QUALIFY id = min(id) OVER (PARTITION BY order_key)",
 )
+
+# All the deliveries from which the audit sample is drawn.
+PAYOUT_AUDIT_POPULATION = statement(f"""
+    SELECT order_id, d.courier_id, {_MONTH}, tier, order_sum,
+           count(*) OVER (PARTITION BY {_MONTH}, tier) AS stratum_size
+    FROM dm_deliveries d JOIN stored_months m ON m.courier_id = d.courier_id
+         AND settlement_year = year(order_ts) AND settlement_month = month(order_ts)
+""")

@@ -110,7 +110,8 @@ def _time_field(name: str) -> str:
     return f"try_cast(regexp_extract({_value(name)}, '{form}', 1) AS TIMESTAMP)"
 
 
-def _number_field(name: str) -> str:
+def number_field(name: str) -> str:
+    """A field of ``doc`` if it is a JSON number or a quoted plain decimal."""
     return rf"""CASE WHEN json_type(doc, '$.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                        OR regexp_full_match({text_field(name)}, '-?\d+(\.\d+)?')
                      THEN try_cast({_value(name)} AS DECIMAL(38,18)) END"""
@@ -135,10 +136,10 @@ def _typed(documents: str) -> str:
                        {text_field("courier_id")} AS courier_ext_id,
                        {text_field("address")} AS address,
                        {_time_field("delivery_ts")} AS delivery_ts,
-                       CASE WHEN {_number_field("rate")} = floor({_number_field("rate")})
-                            THEN try_cast({_number_field("rate")} AS INT) END AS rate,
-                       try_cast(round({_number_field("sum")}, 2) AS DECIMAL(14,2)) AS order_sum,
-                       try_cast(round({_number_field("tip_sum")}, 2) AS DECIMAL(14,2)) AS tip_sum
+                       CASE WHEN {number_field("rate")} = floor({number_field("rate")})
+                            THEN try_cast({number_field("rate")} AS INT) END AS rate,
+                       try_cast(round({number_field("sum")}, 2) AS DECIMAL(14,2)) AS order_sum,
+                       try_cast(round({number_field("tip_sum")}, 2) AS DECIMAL(14,2)) AS tip_sum
                 FROM ({documents})))"""
 
 

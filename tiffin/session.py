@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # A small result that is spread over many folders is still written by several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # A JSON object that repeats a field is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

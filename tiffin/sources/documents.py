@@ -40,6 +40,12 @@ COURIER_FIELDS = {
     "courier_name": Field("name", "string", json_fields.text),
 }
 RESTAURANT_FIELDS = {"restaurant_name": Field("name", "string", json_fields.text)}
+MENU_ITEM_FIELDS = {
+    "product_ext_id": Field("_id", "string", json_fields.text),
+    "product_name": Field("name", "string", json_fields.text),
+    "category": Field("category", "string", json_fields.text),
+    "price": Field("price", "number", json_fields.amount),
+}
 
 ALL_FIELDS = tuple(DELIVERY_FIELDS)
 
@@ -171,6 +177,17 @@ def restaurant_documents(feed: DataFrame) -> DataFrame:
     return _with_fields(parsed, RESTAURANT_FIELDS).drop("document")
 
 
+def menu_items(feed: DataFrame) -> DataFrame:
+    """One typed row per element of each restaurant's ``menu`` list, and one for an empty list."""
+    kept = [name for name in feed.columns if name != "object_value"]
+    parsed = _parse_whole(feed, "object_value", "variant", "document")
+    menus = _evaluated_once(parsed, {"menu": json_fields.elements("menu")})
+    items = menus.where("menu IS NOT NULL").selectExpr(
+        *kept, "posexplode_outer(menu) AS (item_index, document)"
+    )
+    return _with_fields(items, MENU_ITEM_FIELDS).drop("document")
+
+
 def _parse_whole(rows: DataFrame, text: str, kind: str, name: str) -> DataFrame:
     """Add the JSON value of a text as column ``name``; null unless all of the text is one value.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.session import prepare
 from tiffin.sources.landing import read_landed, stream_landed
+from tiffin.sources.responses import read_responses
 from tiffin.tables import Table
 
 
@@ -14,14 +15,15 @@ from tiffin.tables import Table
 class Inputs:
     """Where a job finds its input tables.
 
-    A table named in ``landed`` is a landing folder of JSON files. Any other is Parquet, at its
-    location in ``parquet`` or else in ``data_dir``.
+    A table named in ``landed`` is a landing folder of JSON lines, and one named in ``responses`` a
+    folder of raw responses. Any other is Parquet, at its place in ``parquet`` or in ``data_dir``.
     """
 
     spark: SparkSession
     data_dir: str | None = None
     parquet: Mapping[str, str] = field(default_factory=dict)
     landed: Mapping[str, str] = field(default_factory=dict)
+    responses: Mapping[str, str] = field(default_factory=dict)
 
     def location(self, table: Table) -> str:
         """Where the table's Parquet files are."""
@@ -35,10 +37,12 @@ class Inputs:
         """The table as it is now."""
         if table.name in self.landed:
             return read_landed(self.spark, self.landed[table.name], table)
+        if table.name in self.responses:
+            return read_responses(self.spark, self.responses[table.name], table)
         return read_parquet(self.spark, self.location(table), table)
 
     def stream(self, table: Table) -> DataFrame:
-        """The table, which must be a folder, as a stream of its files."""
+        """A landing folder or a folder of Parquet files as a stream."""
         if table.name in self.landed:
             return stream_landed(self.spark, self.landed[table.name], table)
         return stream_landed(self.spark, self.location(table), table, "parquet")

@@ -3,7 +3,8 @@
 A feed lands as JSON lines, one line per response or list element, with the raw text as a string
 next to its arrival number. Such files are splittable and hold many responses each, and a cut-off
 response cannot damage its neighbours. Each run has a subfolder ``run_ts=...``, so a job that loads
-one run opens no file of any other.
+one run opens no file of any other. The batch jobs take a run that they see for complete, so a
+fetcher should move its subfolder into place last.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.storage.files import Folder, unique_token
 
-_folder_by_application: dict[str, Folder] = {}
-_folder_lock = threading.Lock()
+# The scratch folder of each application in each shared folder.
+_own_folders: dict[tuple[str, str], Folder] = {}
+_own_folders_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,12 +50,12 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def _own_folder(spark: SparkSession) -> Folder:
-    application = spark.sparkContext.applicationId
-    with _folder_lock:
-        if application not in _folder_by_application:
-            location = Folder(spark, shared_folder(spark)).make_until_exit("tiffin")
-            _folder_by_application[application] = Folder(spark, location)
-        return _folder_by_application[application]
+    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
+    with _own_folders_lock:
+        if (application, shared) not in _own_folders:
+            location = Folder(spark, shared).make_until_exit("tiffin")
+            _own_folders[application, shared] = Folder(spark, location)
+        return _own_folders[application, shared]
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

@@ -220,6 +220,21 @@ RESTAURANTS = Table(
     ("id bigint", "restaurant_ext_id string", "restaurant_name string"),
     key=("id",),
 )
+PRODUCTS = Table(
+    "dm_products",
+    (
+        "id bigint",
+        "restaurant_ext_id string",
+        "product_ext_id string",
+        "product_name string",
+        "category string",
+        "price decimal(14,2)",
+        "first_listed_ts timestamp_ntz",
+        "last_listed_ts timestamp_ntz",
+        "on_menu boolean",
+    ),
+    key=("restaurant_ext_id", "product_ext_id"),
+)
 TIMESTAMPS = Table("dm_timestamps", ("id bigint", "ts timestamp_ntz", "ts_date date"), key=("id",))
 COURIER_NAMES = Table(
     "courier_name_history",
@@ -296,7 +311,22 @@ DAILY_SKETCHES = Table(
 # Files for other teams and systems.
 
 DELIVERY_EXPORT = Table(
-    "delivery_export", ("payload string",), partition_by=_by("month", "delivery_ts"), format="text"
+    "delivery_export",
+    (
+        "order_id string",
+        "order_ts timestamp_ntz",
+        "delivery_id string",
+        "courier_id string",
+        "address string",
+        "delivery_ts timestamp_ntz",
+        "rate int",
+        "sum decimal(14,2)",
+        "tip_sum decimal(14,2)",
+    ),
+    key=("order_id",),
+    partition_by=_by("month", "delivery_ts"),
+    format="json",
+    options={"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
 )
 COURIER_STATEMENTS = Table(
     "courier_statements",
