@@ -1,18 +1,21 @@
-"""Every query whose result SQL can state, compared with DuckDB."""
+"""Every query whose result SQL can state, compared with DuckDB on several sets of tables."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests import samples
 from tests.compare import assert_matches_sql
+from tests.samples import write_tables
 from tests.tangled import tangled_rows
 from tiffin.queries import estimates
 from tiffin.queries.catalog import all_queries
 
 QUERIES = all_queries()
 ESTIMATES = [name for name, query in QUERIES.items() if query.__module__ == estimates.__name__]
-EXACT = [name for name in QUERIES if name not in [*ESTIMATES, "payout_audit_sample"]]
+WITHOUT_SQL = [*ESTIMATES, "payout_audit_sample"]
+WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 # The queries that work out many runs in one pass instead of applying them in turn.
 ONE_PASS = [
     "courier_ledger_backfill",
@@ -20,6 +23,18 @@ ONE_PASS = [
     "stage_deliveries_replay",
     "stage_load_stats",
 ]
+QUERIES_BY_TABLES = {
+    "awkward": WITH_SQL,
+    "tangled-0": ONE_PASS,
+    "tangled-1": ONE_PASS,
+    "generated": WITH_SQL,
+    "empty": WITH_SQL,
+}
+CASES = [
+    pytest.param(tables, name, marks=[] if tables == "awkward" else [pytest.mark.slow])
+    for tables, names in QUERIES_BY_TABLES.items()
+    for name in names
+]
 
 
 def statement_for(name: str) -> str:
@@ -27,38 +42,40 @@ def statement_for(name: str) -> str:
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
+def folders(awkward_dir, data_root, tmp_path_factory) -> dict[str, str]:
+    made = {"tangled-0": tangled_rows(0), "tangled-1": tangled_rows(1), "empty": {}}
+    return {
+        "awkward": awkward_dir,
+        "generated": str(data_root / "sf0.01"),
+        **{name: write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in made.items()},
+    }
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert assert_matches_sql(result, statement_for(name), awkward_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected cases side by side, as one alone leaves most cores idle."""
 
+    def compare(tables: str, name: str) -> int:
+        result = QUERIES[name](spark.newSession(), folders[tables])
+        return assert_matches_sql(result, statement_for(name), folders[tables])
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", EXACT)
-def test_on_generated_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_for(name), data_dir)
+    selected = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("seed", range(2))
-@pytest.mark.parametrize("name", ONE_PASS)
-def test_on_tangled_feeds(spark, tmp_path, name, seed):
-    data_dir = samples.write_tables(tmp_path, tangled_rows(seed))
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), statement_for(name), data_dir) > 0
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_a_query_gives_the_rows_of_its_sql(comparisons, tables, name):
+    compared = comparisons[tables, name].result()
+    assert compared > 0 or tables == "empty"
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in EXACT:
-        assert_matches_sql(result, statement_for(name), empty_dir)
-    elif name == "approx_distinct_orders":
-        assert result.collect() == [("all", None, 0, 0, 0)]
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_an_estimate_makes_nothing_up_from_empty_tables(spark, folders, name):
+    expected = [("all", None, 0, 0, 0)] if name == "approx_distinct_orders" else []
+    assert QUERIES[name](spark, folders["empty"]).collect() == expected

@@ -15,7 +15,11 @@ from tiffin.sources.landing import land
 
 @pytest.fixture
 def run(warehouse, awkward_dir):
-    return lambda *words: main([*words, "--warehouse", warehouse.root, "--data-dir", awkward_dir])
+    def command(*words: str) -> int:
+        return main([*words, "--warehouse", warehouse.root, "--data-dir", awkward_dir])
+
+    assert command("init", "--adopt", "stg_deliveries", "dm_couriers", "dm_deliveries") == 0
+    return command
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +33,6 @@ def landed(inputs, tmp_path_factory) -> list[str]:
 
 
 def test_from_landed_feeds_to_exports(run, warehouse, landed, awkward_dir, capsys):
-    assert run("init", "--adopt", "stg_deliveries", "dm_couriers", "dm_deliveries") == 0
     assert run("courier-run", "--run-ts", str(awkward.RUN_0), *landed) == 1
     assert run("courier-run", "--run-ts", str(awkward.RUN_1), *landed) == 0
     assert run("courier-catch-up", "--until", str(awkward.RUN_5), *landed) == 0
@@ -68,7 +71,13 @@ def test_queries_are_listed_and_write_their_result(spark, awkward_dir, tmp_path,
     assert_matches_sql(spark.read.parquet(output), pay_sql.LEDGER_ROLLUP, awkward_dir)
 
 
+def test_only_init_starts_a_warehouse(warehouse, caplog):
+    assert main(["ledger", "--warehouse", warehouse.root]) == 1
+    assert "run init first" in caplog.text and not local_path(warehouse.root).exists()
+
+
 def test_a_missing_location_is_reported(warehouse, caplog):
+    assert main(["init", "--warehouse", warehouse.root]) == 0
     assert main(["settle", "--warehouse", warehouse.root]) == 1
     assert "no location is given for fct_product_sales" in caplog.text
     with pytest.raises(SystemExit):

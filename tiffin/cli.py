@@ -64,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _init(inputs: Inputs, options: Namespace) -> None:
     """Create the missing warehouse tables."""
-    warehouse = _warehouse(inputs, options)
+    warehouse = Warehouse(inputs.spark, options.warehouse)
     for name in options.adopt:
         table = tables.by_name()[name]
         schema.adopt_table(warehouse, table, inputs.location(table))
@@ -198,7 +198,11 @@ def _start_stream(
 
 
 def _warehouse(inputs: Inputs, options: Namespace) -> Warehouse:
-    return Warehouse(inputs.spark, options.warehouse)
+    """Only ``init`` may start a warehouse, so that a mistyped path cannot look like a success."""
+    warehouse = Warehouse(inputs.spark, options.warehouse)
+    if warehouse.manifest.version == 0:
+        raise JobFailedError(f"there is no warehouse at {warehouse.root}; run init first")
+    return warehouse
 
 
 def _feeds(inputs: Inputs) -> courier_job.Feeds:

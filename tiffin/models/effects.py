@@ -55,18 +55,12 @@ class EffectModel:
     effects: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(
-        cls, training: DataFrame, label: str, factors: Sequence[str], link: str, passes: int = 1
-    ) -> Self:
-        """Fit each factor in turn to what the others leave unexplained; list strong ones first.
-
-        More ``passes`` help if factors are correlated.
-        """
+    def fit(cls, training: DataFrame, label: str, factors: Sequence[str], link: str) -> Self:
+        """Fit each factor to what the earlier ones leave unexplained; list strong ones first."""
         rows = training.select(F.col(label).alias("label"), *factors)
         (intercept,) = rows.selectExpr(f"double({LINKS[link].intercept})").first()
         effects: dict[str, DataFrame] = {}
-        for factor in list(factors) * passes:
-            effects.pop(factor, None)
+        for factor in factors:
             fitted = (
                 cls(link, intercept, effects)
                 ._scored(rows.dropna(subset=factor))

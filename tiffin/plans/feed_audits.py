@@ -29,6 +29,7 @@ def window_audit(pages: DataFrame) -> DataFrame:
 
 def coverage_gaps(runs: DataFrame, orders: DataFrame, timestamps: DataFrame) -> DataFrame:
     """The periods between two windows that no run fetched, with the closed orders placed then."""
+    # One row per run.
     previous_end = F.lag("window_to").over(Window.orderBy("run_ts"))
     gaps = (
         with_window(runs)

@@ -27,6 +27,7 @@ def screen_changes(feed: DataFrame, saved_mark: datetime | None) -> DataFrame:
     newest = checked.groupBy("run_ts").agg(
         F.expr("max(update_ts) FILTER (WHERE reasons IS NULL) AS newest")
     )
+    # One row per run.
     earlier_runs = Window.orderBy("run_ts").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.greatest(F.max("newest").over(earlier_runs), moment(saved_mark))
     marks = newest.select("run_ts", mark.alias("mark_before"))

@@ -65,6 +65,8 @@ DELIVERY_RULES = {
 ELEMENT_ID = "concat_ws(':', page_id, doc_index)"
 
 _END_MARK = "end of the JSON text"
+# Eight digits on either side of a point. A number with fewer on both sides fits a double.
+_LONG_NUMBER = r"\.(?:\d{8}|(?<=\d{8}\.))"
 
 
 def received(arrival: str, position: str = "0") -> str:
@@ -85,34 +87,12 @@ def page_elements(pages: DataFrame, payload: bool = False) -> DataFrame:
     Adds ``broken``, ``doc_index``, ``_received``, ``is_document`` and the variant ``document``.
     ``payload``, if asked for, is the element's JSON text, or the body of a broken page.
     """
-    kept = [name for name in pages.columns if name != "body"]
-    parsed = parse_pages(pages)
+    parsed = parse_pages(pages).withColumn("broken", F.col("elements").isNull())
+    kept = [name for name in parsed.columns if name not in ("body", "elements")]
     if payload:
-        # Splitting as text is quick and keeps the order of fields, but takes fractions through a
-        # double. Pages with a number too long for that are printed from their exact variants.
-        texts = r"""IF(elements IS NULL OR body RLIKE r'[:,\[]\s*-?[\d.]{17}',
-                       array(), from_json(body, 'array<string>')) AS texts"""
-        exploded = (
-            parsed.selectExpr(*kept, "elements", texts, "IF(elements IS NULL, body, NULL) AS body")
-            .selectExpr(
-                *kept,
-                "body",
-                "elements IS NULL AS broken",
-                "arrays_zip(elements, texts) AS pairs",
-            )
-            .selectExpr(*kept, "body", "broken", "posexplode_outer(pairs) AS (doc_index, pair)")
-            .selectExpr(
-                *kept,
-                "broken",
-                "doc_index",
-                "pair.elements AS document",
-                "coalesce(pair.texts, to_json(pair.elements), body) AS payload",
-            )
-        )
+        exploded = _explode_with_texts(parsed, kept)
     else:
-        exploded = parsed.selectExpr(*kept, "elements IS NULL AS broken", "elements").selectExpr(
-            *kept, "broken", "posexplode_outer(elements) AS (doc_index, document)"
-        )
+        exploded = parsed.selectExpr(*kept, "posexplode_outer(elements) AS (doc_index, document)")
     return exploded.selectExpr(
         "*",
         received("page_id", "doc_index"),
@@ -188,6 +168,25 @@ def menu_items(feed: DataFrame) -> DataFrame:
     return _with_fields(items, MENU_ITEM_FIELDS).drop("document")
 
 
+def _explode_with_texts(parsed: DataFrame, kept: list[str]) -> DataFrame:
+    """Each element as ``document`` and as ``payload``.
+
+    Splitting a page as text is quick and keeps the order of fields, but it takes fractions through
+    a double. Pages with a number that may be too long for that are printed from their variants.
+    """
+    texts = f"IF(broken OR body RLIKE r'{_LONG_NUMBER}', array(), from_json(body, 'array<string>'))"
+    paired = parsed.selectExpr(
+        *kept, "IF(broken, body, NULL) AS body", "elements", f"{texts} AS texts"
+    ).selectExpr(*kept, "body", "arrays_zip(elements, texts) AS pairs")
+    exploded = paired.selectExpr(*kept, "body", "posexplode_outer(pairs) AS (doc_index, pair)")
+    return exploded.selectExpr(
+        *kept,
+        "doc_index",
+        "pair.elements AS document",
+        "coalesce(pair.texts, to_json(pair.elements), body) AS payload",
+    )
+
+
 def _parse_whole(rows: DataFrame, text: str, kind: str, name: str) -> DataFrame:
     """Add the JSON value of a text as column ``name``; null unless all of the text is one value.
 

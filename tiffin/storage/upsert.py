@@ -69,7 +69,7 @@ def plan_changes(
         updated; by default, that one of the columns differs.
     :param partitions: the only partitions in which the keys can be stored, from
         ``partitions_for`` or ``partitions_holding``; by default all.
-    :param remember: stored columns to return as ``stored_<name>``.
+    :param remember: stored columns to return as ``stored_<name>``, without a leading underscore.
     """
     if replaces is None:
         compared = (name for name in table.names if name in rows.columns and name != "_received")

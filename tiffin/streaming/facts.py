@@ -32,7 +32,8 @@ def start_settlement(
     """Upsert streaming ``sales.lines`` into the report, whose only writer the stream must be.
 
     Each batch is added to the report's partitions that it touches. ``COUNTED_ORDERS`` keeps an
-    order whose lines span batches from being counted twice.
+    order whose lines span batches from being counted twice. The other tables are taken as they are
+    at the start; a line whose order is closed only later is left to the batch job.
     """
 
     def add(target: Warehouse, lines: DataFrame) -> None:
