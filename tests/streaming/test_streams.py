@@ -143,6 +143,8 @@ def test_an_orphan_waits_across_restarts_until_its_courier_is_listed(warehouse,
     pages.add(page(1, RUN_2, [document(1, sum=7)]))
     assert state() == ([("waiting", None, Decimal(7))], 0)
     lists.add(listing(2, RUN_4, "ann", "Ann"))
+    # The dimension may well learn of the courier before this stream does.
+    feeds.start_courier_dimension(warehouse, lists.stream).awaitTermination()
     assert state() == ([("released", RUN_4, Decimal(7))], 1)
     lists.add(listing(1, RUN_1, "ann", "Ann"))
     assert state() == ([], 0)

@@ -41,7 +41,7 @@ def test_from_landed_feeds_to_exports(run, warehouse, landed, awkward_dir, capsy
     assert run("ledger", "--mode", "replace") == 0
 
     assert run("settle", "--since", "2024-03-30T17:00") == 0
-    assert run("settle") == 0
+    assert run("settle", "--replace") == run("settle") == 0
     report = warehouse.read(tables.SETTLEMENT_REPORT)
     assert_matches_sql(report, settlement_sql.SETTLEMENT_REPORT, awkward_dir)
 

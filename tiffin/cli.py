@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin import tables
 from tiffin.jobs import courier_job, exports, ledger, loyalty, maintenance, restaurants, schema
-from tiffin.jobs.settlement import settle, settle_recent
+from tiffin.jobs.settlement import replace_report, settle, settle_recent
 from tiffin.plans.couriers import known_couriers
-from tiffin.plans.settlement import SALES_TABLES, Sales
+from tiffin.plans.settlement import SALES_TABLES, Sales, daily_report
 from tiffin.queries.catalog import all_queries
 from tiffin.sources.documents import courier_documents
 from tiffin.sources.inputs import Inputs
@@ -96,10 +96,12 @@ def _ledger(inputs: Inputs, options: Namespace) -> None:
 def _settle(inputs: Inputs, options: Namespace) -> None:
     """Bring the restaurants' daily settlement report up to date."""
     warehouse, sales = _warehouse(inputs, options), Sales(*map(inputs.read, SALES_TABLES))
-    if options.since is None:
-        settle(warehouse, sales)
-    else:
+    if options.replace:
+        replace_report(warehouse, daily_report(sales))
+    elif options.since is not None:
         settle_recent(warehouse, sales, options.since)
+    else:
+        settle(warehouse, sales)
 
 
 def _restaurants(inputs: Inputs, options: Namespace) -> None:
@@ -269,7 +271,8 @@ def _parser() -> argparse.ArgumentParser:
     command = add("ledger", _ledger)
     command.add_argument("--mode", choices=LEDGER_MODES, default="upsert")
 
-    command = add("settle", _settle)
+    command = add("settle", _settle).add_mutually_exclusive_group()
+    command.add_argument("--replace", action="store_true", help="drop stale days, book corrections")
     command.add_argument("--since", type=_time, help="recompute only days with orders since then")
 
     add("restaurants", _restaurants)

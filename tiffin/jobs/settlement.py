@@ -4,13 +4,22 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.plans import estimates, settlement
-from tiffin.plans.settlement import Sales
+from tiffin.plans.settlement import BOOKED_AMOUNTS, Sales
+from tiffin.session import concurrently
 from tiffin.storage.scratch import materialize
-from tiffin.storage.upsert import UpsertCounts, apply_changes, partitions_for, plan_changes, upsert
+from tiffin.storage.upsert import (
+    UpsertCounts,
+    apply_changes,
+    partitions_for,
+    plan_changes,
+    upsert,
+    with_deletions,
+)
 from tiffin.storage.warehouse import Warehouse
-from tiffin.tables import DAILY_SKETCHES, SETTLEMENT_REPORT
+from tiffin.tables import DAILY_SKETCHES, SETTLEMENT_CORRECTIONS, SETTLEMENT_REPORT
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +40,26 @@ def merge_report(warehouse: Warehouse, report: DataFrame) -> UpsertCounts:
     return counts
 
 
+def replace_report(warehouse: Warehouse, report: DataFrame) -> UpsertCounts:
+    """Make the stored report equal ``report`` and book the differences in payout and fee.
+
+    Corrections are added to those of earlier loads; a load that changes nothing adds none.
+    """
+    with warehouse.transaction():
+        rows = with_deletions(SETTLEMENT_REPORT, report, warehouse.read(SETTLEMENT_REPORT))
+        planned = plan_changes(warehouse, SETTLEMENT_REPORT, rows, remember=BOOKED_AMOUNTS)
+        changes = warehouse.hold(planned, "report-changes")
+        corrections = settlement.corrections(changes).withColumn(
+            "_corrects_version", F.lit(warehouse.manifest.version)
+        )
+        counts, _ = concurrently(
+            warehouse.spark,
+            lambda: apply_changes(warehouse, SETTLEMENT_REPORT, changes),
+            lambda: warehouse.write(SETTLEMENT_CORRECTIONS, corrections),
+        )
+    return counts
+
+
 def settle_recent(warehouse: Warehouse, sales: Sales, since: datetime) -> DataFrame:
     """Recompute only the restaurant-days with orders from ``since`` on.
 

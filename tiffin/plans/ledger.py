@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tiffin.functions import pay
 from tiffin.functions.times import month_of
 from tiffin.operators.rules import check
-from tiffin.tables import COURIER_MONTH, DELETE, LEDGER, MONTH
+from tiffin.tables import COURIER_MONTH, LEDGER, MONTH
 
-# What a delivery adds to its courier-month. Facts are keyed by order, so rows count orders.
+# What a delivery adds to its courier-month. ``order_id`` is the key of the facts, so counting rows
+# counts distinct orders, without the shuffle of every order id that a distinct count would take.
 _CONTRIBUTIONS = {
     "orders_count": "1L",
     "rate_sum": "bigint(rate)",
@@ -23,8 +24,8 @@ _CONTRIBUTIONS = {
 # The fact columns on which the ledger depends.
 LEDGER_INPUTS = ("courier_id", "order_ts", "rate", "order_sum", "tip_sum")
 
-# The ledger table's constraints: each rule's column, least value and greatest value. The fee and
-# the reward need no rule, as they are in range whenever the order total is.
+# The ledger table's constraints: each rule's column, least value and greatest value. Month and
+# count are always in range, and the fee and the reward are whenever the order total is.
 LEDGER_LIMITS = {
     "year": ("settlement_year", "2000", None),
     "rate_avg": ("rate_avg", "0", "5"),
@@ -89,12 +90,6 @@ def touched_months(changes: DataFrame) -> DataFrame:
     return known_places.select("courier_id", *month_of("order_ts")).distinct()
 
 
-def with_vanished(rows: DataFrame, expected: DataFrame) -> DataFrame:
-    """Ledger rows to upsert, plus a deletion for each ``expected`` courier-month without one."""
-    both = rows.join(expected.select(*COURIER_MONTH), list(COURIER_MONTH), "full")
-    return both.withColumn(DELETE, F.col("orders_count").isNull())
-
-
 def corrections(months_before: DataFrame, months_after: DataFrame) -> DataFrame:
     """The courier-months whose reward or tips differ between two states of the facts."""
 

@@ -36,6 +36,8 @@ REPORT_SUMS = {
     "orders_bonus_payment_sum": "bonus_payment",
     "orders_bonus_granted_sum": "bonus_grant",
 }
+# The report's amounts that change hands, so that a later change to them has to be booked.
+BOOKED_AMOUNTS = ("restaurant_reward_sum", "order_processing_fee")
 
 
 class Sales(NamedTuple):
@@ -154,6 +156,26 @@ def report_with_added(
     return report_rows(day_totals(together, F.sum("orders_count")), restaurants)
 
 
+def corrections(changes: DataFrame) -> DataFrame:
+    """The differences to book for planned report changes that remember ``BOOKED_AMOUNTS``."""
+
+    def difference(amount: str) -> Column:
+        return pay.money(f"coalesce({amount}, 0) - coalesce(stored_{amount}, 0)")
+
+    differs = " OR ".join(f"NOT {amount} <=> stored_{amount}" for amount in BOOKED_AMOUNTS)
+    change_type = """CASE action WHEN 'inserted' THEN 'added'
+                                 WHEN 'deleted' THEN 'removed'
+                                 ELSE 'changed' END AS change_type"""
+    return changes.where(f"action IN ('inserted', 'deleted') OR {differs}").select(
+        *RESTAURANT_DAY,
+        F.expr(change_type),
+        F.col("stored_restaurant_reward_sum").alias("reward_before"),
+        F.col("restaurant_reward_sum").alias("reward_after"),
+        difference("restaurant_reward_sum").alias("reward_correction"),
+        difference("order_processing_fee").alias("fee_correction"),
+    )
+
+
 def monthly_statements(report: DataFrame) -> DataFrame:
     """Add up the rounded daily values, so that a statement matches the report to the cent."""
     return (

@@ -121,8 +121,8 @@ RETRACTED_DELIVERIES = statement(
 LATE_ARRIVAL_PROFILE = statement(
     """SELECT lag_days, count(*) AS deliveries, count(*) FILTER (missed) AS missed_earlier,
               max(share) AS cumulative_share
-       FROM (SELECT *, cume_dist() OVER (ORDER BY lag_days) AS share
-       FROM lags) GROUP BY lag_days""",
+       FROM (SELECT *, cume_dist() OVER (ORDER BY lag_days) AS share FROM lags)
+       GROUP BY lag_days""",
     first_docs="""
         SELECT * FROM page_docs WHERE delivery_id IS NOT NULL AND delivery_ts IS NOT NULL
         QUALIFY row_number() OVER (

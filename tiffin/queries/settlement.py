@@ -13,10 +13,14 @@ from tiffin.storage.scratch import materialize
 from tiffin.tables import (
     RESTAURANT_DAY,
     RESTAURANT_STATEMENTS,
+    SETTLEMENT_CORRECTIONS,
     SETTLEMENT_REPORT,
     SETTLEMENT_REPORT_BY_DAY,
 )
 
+# The statuses of the orders that a report held before some of them were cancelled.
+_BEFORE_CANCELLATIONS = (settlement.CLOSED, "CANCELLED")
+
 
 def settlement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the settlement job; returns each restaurant's daily totals, fee and payout."""
@@ -29,7 +33,7 @@ def settlement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge today's report into the one from before any order was cancelled; marks stale rows."""
     warehouse = scratch_warehouse(spark, data_dir)
     sales = read_sales(spark, data_dir)
-    before_cancellations = settlement.daily_report(sales, [settlement.CLOSED, "CANCELLED"])
+    before_cancellations = settlement.daily_report(sales, _BEFORE_CANCELLATIONS)
     _, current = concurrently(
         spark,
         lambda: jobs.merge_report(warehouse, before_cancellations),
@@ -41,6 +45,15 @@ def settlement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.fillna({"stale": True})
 
 
+def settlement_replace_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the report from before any order was cancelled; returns the differences to book."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    sales = read_sales(spark, data_dir)
+    jobs.merge_report(warehouse, settlement.daily_report(sales, _BEFORE_CANCELLATIONS))
+    jobs.replace_report(warehouse, settlement.daily_report(sales))
+    return warehouse.read(SETTLEMENT_CORRECTIONS).select(*SETTLEMENT_CORRECTIONS.business_names)
+
+
 def settlement_incremental_refresh(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 3, 30, 17)
 ) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from tiffin.queries.shared_sql import report_of, statement
 
+_BEFORE_CANCELLATIONS = {
+    "first_lines": "SELECT * FROM dated_lines WHERE order_status IN ('CLOSED', 'CANCELLED')",
+    "first_report": report_of("first_lines"),
+}
+
 SETTLEMENT_REPORT = statement("SELECT * FROM daily_report")
 
 SETTLEMENT_UPSERT = statement(
@@ -9,8 +14,22 @@ SETTLEMENT_UPSERT = statement(
        UNION ALL
        SELECT *, true
        FROM first_report ANTI JOIN daily_report USING (restaurant_id, settlement_date)""",
-    first_lines="SELECT * FROM dated_lines WHERE order_status IN ('CLOSED', 'CANCELLED')",
-    first_report=report_of("first_lines"),
+    **_BEFORE_CANCELLATIONS,
+)
+
+SETTLEMENT_REPLACE_CORRECTIONS = statement(
+    """SELECT restaurant_id, settlement_date,
+              CASE WHEN a.orders_count IS NULL THEN 'added'
+                   WHEN b.orders_count IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+              a.restaurant_reward_sum AS reward_before, b.restaurant_reward_sum AS reward_after,
+              (coalesce(reward_after, 0) - coalesce(reward_before, 0))::DECIMAL(18,2)
+                  AS reward_correction,
+              (coalesce(b.order_processing_fee, 0)
+               - coalesce(a.order_processing_fee, 0))::DECIMAL(18,2) AS fee_correction
+       FROM first_report a FULL JOIN daily_report b USING (restaurant_id, settlement_date)
+       WHERE change_type <> 'changed' OR reward_before IS DISTINCT FROM reward_after
+          OR a.order_processing_fee IS DISTINCT FROM b.order_processing_fee""",
+    **_BEFORE_CANCELLATIONS,
 )
 
 SETTLEMENT_INCREMENTAL_REFRESH = statement(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tiffin.operators.keys import with_new_ids
 from tiffin.storage.warehouse import Warehouse
@@ -52,6 +53,12 @@ def upsert(
         return apply_changes(warehouse, table, warehouse.hold(changes, "changes"))
 
 
+def with_deletions(table: Table, rows: DataFrame, expected: DataFrame) -> DataFrame:
+    """``rows`` to upsert, plus a deletion for each key of ``expected`` that is not among them."""
+    marked = rows.withColumn(DELETE, F.lit(False))
+    return marked.join(expected.select(*table.key), list(table.key), "full").fillna({DELETE: True})
+
+
 def plan_changes(
     warehouse: Warehouse,
     table: Table,

@@ -46,7 +46,6 @@ def start_orphan_release(
 
     def release(target: Warehouse, batch: DataFrame) -> None:
         lists = courier_documents(batch.where("feed_id IS NOT NULL").select(*COURIER_FEED.names))
-        listings = first_listings(lists).join(stored, "courier_ext_id", "left_anti")
         documents = page_documents(
             batch.where("page_id IS NOT NULL").select(*DELIVERY_PAGES.names), payload=True
         )
@@ -59,7 +58,7 @@ def start_orphan_release(
         held = concurrently(
             target.spark,
             lambda: target.hold(sightings, "sightings"),
-            lambda: _update_listings(target, listings),
+            lambda: _update_listings(target, first_listings(lists)),
         )
         _update_held(target, *held)
 

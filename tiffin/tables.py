@@ -302,6 +302,19 @@ SETTLEMENT_REPORT = Table(
 )
 # The same table with a folder per date. Jobs keep the layout with which a table was created.
 SETTLEMENT_REPORT_BY_DAY = replace(SETTLEMENT_REPORT, partition_by={"day": "settlement_date"})
+SETTLEMENT_CORRECTIONS = Table(
+    "settlement_corrections",
+    (
+        "restaurant_id bigint",
+        "settlement_date date",
+        "change_type string",
+        "reward_before decimal(18,2)",
+        "reward_after decimal(18,2)",
+        "reward_correction decimal(18,2)",
+        "fee_correction decimal(18,2)",
+        "_corrects_version bigint",
+    ),
+)
 DAILY_SKETCHES = Table(
     "daily_order_sketches",
     ("settlement_date date", "line_count bigint", "orders binary", "buyers binary"),
