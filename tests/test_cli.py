@@ -38,7 +38,8 @@ def test_from_landed_feeds_to_exports(run, warehouse, landed, awkward_dir, capsy
     assert run("courier-catch-up", "--until", str(awkward.RUN_5), *landed) == 0
     assert run("courier-run", *landed) == 0
     assert last_finished_run(warehouse, WORKFLOW) == awkward.RUN_6
-    assert run("ledger", "--mode", "replace") == 0
+    assert run("facts", "--strict") == 1
+    assert run("facts") == run("courier-names") == run("ledger", "--mode", "replace") == 0
 
     assert run("settle", "--since", "2024-03-30T17:00") == 0
     assert run("settle", "--replace") == run("settle") == 0

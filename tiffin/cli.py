@@ -1,4 +1,4 @@
-"""The command line. Every job is one command, which a scheduler can call and safely call again."""
+"""The command line. Each command is one job, which a scheduler can safely call again."""
 
 import argparse
 import logging
@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin import tables
 from tiffin.jobs import courier_job, exports, ledger, loyalty, maintenance, restaurants, schema
+from tiffin.jobs.couriers import extend_name_history
+from tiffin.jobs.facts import load_facts, load_facts_strictly
+from tiffin.jobs.orphans import recover_orphans
 from tiffin.jobs.settlement import replace_report, settle, settle_recent
 from tiffin.plans.couriers import known_couriers
 from tiffin.plans.settlement import SALES_TABLES, Sales, daily_report
@@ -88,6 +91,26 @@ def _courier_catch_up(inputs: Inputs, options: Namespace) -> None:
     courier_job.catch_up(_warehouse(inputs, options), _feeds(inputs), options.since, options.until)
 
 
+def _recover_orphans(inputs: Inputs, options: Namespace) -> None:
+    """Load the deliveries that were skipped because their courier was listed too late."""
+    recover_orphans(_warehouse(inputs, options), _feeds(inputs))
+
+
+def _courier_names(inputs: Inputs, options: Namespace) -> None:
+    """Extend the history of the couriers' names."""
+    documents = courier_documents(inputs.read(tables.COURIER_FEED))
+    extend_name_history(_warehouse(inputs, options), documents)
+
+
+def _facts(inputs: Inputs, options: Namespace) -> None:
+    """Load the whole stage into the delivery facts."""
+    warehouse = _warehouse(inputs, options)
+    if not options.strict:
+        load_facts(warehouse)
+    elif offending := load_facts_strictly(warehouse).offending:
+        raise JobFailedError(f"{offending} staged documents break a constraint")
+
+
 def _ledger(inputs: Inputs, options: Namespace) -> None:
     """Bring the ledger up to date. All modes but upsert first load the stage into the facts."""
     LEDGER_MODES[options.mode](_warehouse(inputs, options))
@@ -268,6 +291,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--since", type=_time, help="the earliest run to apply")
     command.add_argument("--until", type=_time, help="the latest run to apply")
 
+    add("recover-orphans", _recover_orphans)
+    add("courier-names", _courier_names)
+
+    command = add("facts", _facts)
+    command.add_argument("--strict", action="store_true", help="load nothing if a document is bad")
+
     command = add("ledger", _ledger)
     command.add_argument("--mode", choices=LEDGER_MODES, default="upsert")
 

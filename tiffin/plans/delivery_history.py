@@ -143,6 +143,7 @@ def orphans(pages: DataFrame, known: DataFrame) -> DataFrame:
             "times_skipped",
             status,
             "skipped.payload",
+            "skipped._received",
         )
     )
 

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs import staging
+from tiffin.jobs.orphans import quarantine_orphans, restage_orphans
 from tiffin.plans import delivery_history, feed_audits
+from tiffin.plans.staging import typed_stage
 from tiffin.queries.dry_run import read_known_couriers, scratch_warehouse, through_landing
 from tiffin.sources.documents import ALL_FIELDS, VALID_DELIVERY, page_documents
 from tiffin.sources.inputs import read_table, read_tables
 from tiffin.sources.paging import paging_audit
 from tiffin.sources.runs import runs_of
-from tiffin.tables import DELIVERY_PAGES, ORDERS, ORPHANS, TIMESTAMPS
+from tiffin.storage.warehouse import Warehouse
+from tiffin.tables import DELIVERY_PAGES, ORDERS, ORPHANS, STAGED_DELIVERIES, TIMESTAMPS
 
 
 def delivery_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +80,18 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the deliveries skipped for an unknown courier; returns what became of them."""
+    return _with_orphans(spark, data_dir).read(ORPHANS).drop("payload", "_received")
+
+
+def restage_orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the skipped deliveries whose courier was listed later; returns them as staged."""
+    warehouse = _with_orphans(spark, data_dir)
+    restage_orphans(warehouse)
+    return typed_stage(warehouse.read(STAGED_DELIVERIES))
+
+
+def _with_orphans(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = scratch_warehouse(spark, data_dir)
     pages = read_table(spark, data_dir, DELIVERY_PAGES)
-    staging.quarantine_orphans(warehouse, pages, read_known_couriers(spark, data_dir))
-    return warehouse.read(ORPHANS).drop("payload")
+    quarantine_orphans(warehouse, pages, read_known_couriers(spark, data_dir))
+    return warehouse

@@ -1,6 +1,12 @@
 """The queries on the delivery feed in DuckDB SQL."""
 
-from tiffin.queries.shared_sql import LAST_RECEIVED, TYPED_FIELDS, differing_fields, statement
+from tiffin.queries.shared_sql import (
+    LAST_RECEIVED,
+    STAGE_FIELDS,
+    TYPED_FIELDS,
+    differing_fields,
+    statement,
+)
 
 DELIVERY_FILES_READ = statement(
     f"SELECT page_id, doc_index, run_ts, {TYPED_FIELDS}, is_valid FROM page_docs"
@@ -146,3 +152,10 @@ ORPHAN_DELIVERIES = statement(
                count(*) FILTER (NOT is_known) OVER (PARTITION BY delivery_id) AS times_skipped
         FROM screened_docs WHERE delivery_id IS NOT NULL AND courier_ext_id IS NOT NULL""",
 )
+
+RESTAGE_ORPHAN_DELIVERIES = statement(f"""
+    SELECT {STAGE_FIELDS}, doc::VARCHAR AS payload, run_ts AS loaded_run_ts
+    FROM screened_docs WHERE delivery_id IS NOT NULL AND courier_ext_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY {LAST_RECEIVED}) = 1
+        AND NOT is_known AND courier_ext_id IN (SELECT courier_ext_id FROM valid_couriers)
+""")

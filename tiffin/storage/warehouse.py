@@ -126,7 +126,7 @@ class Warehouse:
         """Like ``read``, with a text column for each folder level. It is null in adopted rows."""
         folders = self.folders(table)
         if partitions is not None:
-            folders = {partition: folders[partition] for partition in partitions}
+            folders = {partition: folders.get(partition, []) for partition in partitions}
         levels = {level: "string" for level in ["write", *self.as_created(table).partition_by]}
         types = {**table.types, **levels}
 

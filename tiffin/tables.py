@@ -427,6 +427,7 @@ ORPHANS = Table(
         "times_skipped bigint",
         "status string",
         "payload string",
+        RECEIVED,
     ),
     key=("delivery_id",),
 )
