@@ -14,7 +14,7 @@ from tiffin.plans.settlement import SALES_TABLES, Sales
 from tiffin.queries import streams_sql
 from tiffin.sources.landing import land, stream_landed
 from tiffin.storage.manifest import Manifest
-from tiffin.streaming import facts, feeds, orphans, runner
+from tiffin.streaming import facts, feeds, matching, orphans, runner
 
 
 class Landing:
@@ -152,15 +152,13 @@ def test_an_orphan_waits_across_restarts_until_its_courier_is_listed(warehouse,
 
 def test_orders_and_deliveries_match_whichever_comes_first(warehouse, frame, landing):
     orders, deliveries = landing(tables.ORDERS), landing(tables.DELIVERIES)
-    ordered = "2024-03-01 23:00:00"
+    ordered = "2024-02-29 23:00:00"
     timestamps = frame(tables.TIMESTAMPS, [(1, at(ordered))])
 
     def matches():
-        query = facts.start_order_matching(
-            warehouse, orders.stream, deliveries.stream, timestamps, state_partitions=2
-        )
-        query.awaitTermination()
-        return sorted(facts.read_order_matches(warehouse).select("dm_order_id").collect())
+        streams = orders.stream, deliveries.stream
+        matching.start_order_matching(warehouse, *streams, timestamps).awaitTermination()
+        return sorted(warehouse.read(tables.ORDER_MATCHES).select("dm_order_id").collect())
 
     orders.add((1, "o1", 1, 1, "u", "CLOSED"), (3, "o3", 1, 1, "u", "CLOSED"))
     deliveries.add(fact(2, ordered=ordered, minutes=0))

@@ -22,7 +22,7 @@ from tiffin.sources.documents import courier_documents
 from tiffin.sources.inputs import Inputs
 from tiffin.sources.runs import newest_run
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming import facts, feeds, orphans
+from tiffin.streaming import facts, feeds, matching, orphans
 
 log = logging.getLogger(__name__)
 
@@ -219,7 +219,7 @@ def _start_stream(
             return facts.start_hourly_monitor(warehouse, stream(tables.DELIVERIES), every)
         case _:
             both = stream(tables.ORDERS), stream(tables.DELIVERIES)
-            return facts.start_order_matching(warehouse, *both, read(tables.TIMESTAMPS), every)
+            return matching.start_order_matching(warehouse, *both, read(tables.TIMESTAMPS), every)
 
 
 def _warehouse(inputs: Inputs, options: Namespace) -> Warehouse:

@@ -14,6 +14,7 @@ from tiffin.queries.dry_run import (
 )
 from tiffin.sources.inputs import read_table
 from tiffin.streaming import facts, feeds
+from tiffin.streaming.matching import start_order_matching
 from tiffin.streaming.orphans import read_orphans, start_orphan_release
 from tiffin.tables import (
     COURIER_FEED,
@@ -23,6 +24,7 @@ from tiffin.tables import (
     DELIVERY_VERSIONS,
     HOURLY_DELIVERIES,
     LEDGER,
+    ORDER_MATCHES,
     ORDERS,
     SALE_LINES,
     SETTLEMENT_REPORT,
@@ -96,6 +98,6 @@ def stream_order_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame
     """Closed orders matched with their deliveries, whichever of the two came first."""
     warehouse = scratch_warehouse(spark, data_dir)
     timestamps = read_table(spark, data_dir, TIMESTAMPS)
-    job = partial(facts.start_order_matching, warehouse, timestamps=timestamps)
+    job = partial(start_order_matching, warehouse, timestamps=timestamps)
     replay(spark, data_dir, [ORDERS, DELIVERIES], job)
-    return facts.read_order_matches(warehouse)
+    return warehouse.read(ORDER_MATCHES)

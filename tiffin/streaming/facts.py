@@ -1,4 +1,4 @@
-"""Streams of typed rows: sale lines, orders and delivery facts. No row is ever too late."""
+"""Streams of typed rows: sale lines and delivery facts. No row is ever too late."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,22 +8,12 @@ from tiffin.functions import pay
 from tiffin.plans import settlement
 from tiffin.plans.settlement import Sales
 from tiffin.session import concurrently, settings
-from tiffin.sources.inputs import read_parquet
 from tiffin.storage.upsert import partitions_for, upsert
 from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.runner import start, stream_writer
-from tiffin.tables import COUNTED_ORDERS, HOURLY_DELIVERIES, ORDER_MATCHES, SETTLEMENT_REPORT
+from tiffin.streaming.runner import start
+from tiffin.tables import COUNTED_ORDERS, HOURLY_DELIVERIES, SETTLEMENT_REPORT
 
 SLOW_AFTER = "INTERVAL 60 MINUTES"
-MATCH_WITHIN = "INTERVAL 3 HOURS"
-
-_ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def start_settlement(
@@ -78,53 +68,3 @@ def start_hourly_monitor(
             every,
             output_mode="update",
         )
-
-
-def start_order_matching(
-    warehouse: Warehouse,
-    orders: DataFrame,
-    facts: DataFrame,
-    timestamps: DataFrame,
-    every: str | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Append each closed order and its delivery to an output folder once both have arrived.
-
-    Both sides wait in on-disk state, in ``state_partitions`` parts (by default one per core, fixed
-    at the first start). The order's day is part of the join key, which spreads an order key that
-    is used again and again over the calendar and spares comparing rows that lie days apart.
-    """
-    closed = settlement.timed_orders(orders, timestamps.where("ts IS NOT NULL")).selectExpr(
-        "order_key",
-        "date(ts) AS order_day",
-        "order_id AS dm_order_id",
-        "restaurant_id",
-        "ts AS ordered_ts",
-    )
-    possible_days = f"array_distinct(array(date(delivery_ts - {MATCH_WITHIN}), date(delivery_ts)))"
-    delivered = facts.selectExpr(
-        "order_id AS order_key",
-        f"explode({possible_days}) AS order_day",
-        "delivery_id",
-        "courier_id",
-        "delivery_ts",
-    )
-    matches = (
-        closed.join(delivered, ["order_key", "order_day"])
-        .where(f"delivery_ts BETWEEN ordered_ts AND ordered_ts + {MATCH_WITHIN}")
-        .select(*ORDER_MATCHES.names)
-    )
-    partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
-    state = {**_ON_DISK_STATE, "spark.sql.shuffle.partitions": str(partitions)}
-    with settings(warehouse.spark, state):
-        writer = stream_writer(warehouse, "order_matches", matches, every)
-        return writer.format("parquet").start(_matches_folder(warehouse))
-
-
-def read_order_matches(warehouse: Warehouse) -> DataFrame:
-    """All matches that the stream has committed."""
-    return read_parquet(warehouse.spark, _matches_folder(warehouse), ORDER_MATCHES)
-
-
-def _matches_folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/{ORDER_MATCHES.name}"

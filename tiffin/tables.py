@@ -476,6 +476,22 @@ HELD_DELIVERIES = Table(
     key=("delivery_id", "courier_ext_id"),
 )
 RELEASED_DELIVERIES = replace(HELD_DELIVERIES, name="released_deliveries")
+MATCH_SIDES = Table(
+    "order_match_sides",
+    (
+        "order_key string",
+        "order_month date",
+        # Filled in the row of an order.
+        "dm_order_id bigint",
+        "restaurant_id bigint",
+        "ordered_ts timestamp_ntz",
+        # Filled in the row of a delivery.
+        "delivery_id string",
+        "courier_id bigint",
+        "delivery_ts timestamp_ntz",
+    ),
+    partition_by={"month": "order_month"},
+)
 ORDER_MATCHES = Table(
     "order_delivery_matches",
     (
