@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin import tables
 from tiffin.jobs import courier_job, exports, ledger, loyalty, maintenance, restaurants, schema
-from tiffin.jobs.couriers import extend_name_history
+from tiffin.jobs.couriers import extend_name_history, known_to
 from tiffin.jobs.facts import load_facts, load_facts_strictly
 from tiffin.jobs.orphans import recover_orphans
 from tiffin.jobs.settlement import replace_report, settle, settle_recent
-from tiffin.plans.couriers import known_couriers
 from tiffin.plans.settlement import SALES_TABLES, Sales, daily_report
 from tiffin.queries.catalog import all_queries
 from tiffin.sources.documents import courier_documents
@@ -196,13 +195,12 @@ def _start_stream(
         case "courier-dimension":
             return feeds.start_courier_dimension(warehouse, stream(tables.COURIER_FEED), every)
         case "delivery-stage":
-
-            def known() -> DataFrame:
-                listed = courier_documents(read(tables.COURIER_FEED))
-                return known_couriers(warehouse.read(tables.COURIERS), listed)
-
-            pages = stream(tables.DELIVERY_PAGES)
-            return feeds.start_delivery_stage(warehouse, pages, known, every)
+            return feeds.start_delivery_stage(
+                warehouse,
+                stream(tables.DELIVERY_PAGES),
+                lambda: known_to(warehouse, courier_documents(read(tables.COURIER_FEED))),
+                every,
+            )
         case "courier-ledger":
             return feeds.start_courier_ledger(warehouse, stream(tables.DELIVERY_PAGES), every)
         case "new-versions":

@@ -6,6 +6,7 @@ from tiffin.operators.rules import check
 from tiffin.plans import couriers
 from tiffin.session import concurrently
 from tiffin.sources.documents import payload_couriers
+from tiffin.sources.runs import between_runs, newest_run
 from tiffin.storage.quarantine import Filing, quarantine
 from tiffin.storage.upsert import RECEIVED_LATER, UpsertCounts, upsert
 from tiffin.storage.warehouse import Warehouse
@@ -48,11 +49,21 @@ def load_dimension(
     return counts
 
 
+def known_to(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
+    """Since when each courier is known. Only lists newer than the dimension are read."""
+    dimension = warehouse.read(COURIERS)
+    loaded = newest_run(dimension.select("_received.run_ts"))
+    return couriers.known_couriers(dimension, between_runs(documents, loaded, None))
+
+
 def extend_name_history(warehouse: Warehouse, documents: DataFrame) -> UpsertCounts:
-    """Add the renames in some runs to the name history.
+    """Add the renames in some whole runs to the name history.
 
-    Unlike the other loads it needs new runs oldest first. A run that is loaded again adds nothing.
+    Unlike the other loads it needs new runs oldest first, as it reads only those after the last
+    recorded change. So a run that is loaded again adds nothing.
     """
     with warehouse.transaction():
-        history = couriers.name_history(documents, warehouse.read(COURIER_NAMES))
+        stored = warehouse.read(COURIER_NAMES)
+        recorded = newest_run(stored.selectExpr("valid_from AS run_ts"))
+        history = couriers.name_history(between_runs(documents, recorded, None), stored)
         return upsert(warehouse, COURIER_NAMES, history)

@@ -28,10 +28,8 @@ def read_settings(warehouse: Warehouse, workflow: str) -> dict[str, Any]:
 
 def save_settings(warehouse: Warehouse, workflow: str, settings: dict[str, Any]) -> None:
     """Replace a workflow's settings, leaving those of other workflows alone. Times become text."""
-    row = warehouse.spark.range(0, 1, 1, 1).select(
-        F.lit(workflow).alias("workflow_key"),
-        F.lit(json.dumps(settings, default=datetime.isoformat)).alias("workflow_settings"),
-    )
+    values = [workflow, json.dumps(settings, default=datetime.isoformat)]
+    row = warehouse.spark.sql("VALUES (?, ?)", values).toDF(*WORKFLOW_SETTINGS.business_names)
     upsert(warehouse, WORKFLOW_SETTINGS, row)
 
 
