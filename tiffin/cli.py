@@ -81,7 +81,7 @@ def _courier_run(inputs: Inputs, options: Namespace) -> None:
     run_ts = options.run_ts or newest_run(both.pages)
     if run_ts is None:
         raise JobFailedError("the delivery feed holds no run")
-    if not courier_job.run_once(_warehouse(inputs, options), both, run_ts, options.full):
+    if not courier_job.run_once(_warehouse(inputs, options), both, run_ts):
         raise JobFailedError(f"run {run_ts} has no unbroken page")
 
 
@@ -283,7 +283,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("courier-run", _courier_run)
     command.add_argument("--run-ts", type=_time, help="the run to apply; by default the newest")
-    command.add_argument("--full", action="store_true", help="load the whole stage into the facts")
 
     command = add("courier-catch-up", _courier_catch_up)
     command.add_argument("--since", type=_time, help="the earliest run to apply")

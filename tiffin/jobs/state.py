@@ -3,7 +3,9 @@
 A job saves its state in the transaction that holds its data, so the two can never disagree.
 """
 
+import hashlib
 import json
+from collections.abc import Iterable
 from datetime import datetime
 from typing import Any
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffin.storage.upsert import upsert
 from tiffin.storage.warehouse import Warehouse
-from tiffin.tables import WORKFLOW_SETTINGS
+from tiffin.tables import WORKFLOW_SETTINGS, Table
 
 LAST_RUN = "last_run_ts"
 
@@ -46,3 +48,20 @@ def last_finished_run(warehouse: Warehouse, workflow: str) -> datetime | None:
 def record_finished_run(warehouse: Warehouse, workflow: str, run_ts: datetime) -> None:
     """Note the newest run of a workflow that keeps no other settings."""
     save_settings(warehouse, workflow, {LAST_RUN: run_ts})
+
+
+def record_tables(warehouse: Warehouse, workflow: str, tables: Iterable[Table]) -> None:
+    """Note, in the open transaction, the state in which a workflow leaves some tables."""
+    warehouse.manifest.update({f"_left_by/{workflow}": _fingerprint(warehouse, tables)})
+
+
+def tables_unchanged(warehouse: Warehouse, workflow: str, tables: Iterable[Table]) -> bool:
+    """Whether the tables are still as ``record_tables`` last found them."""
+    recorded = warehouse.manifest.entries().get(f"_left_by/{workflow}")
+    return recorded == _fingerprint(warehouse, tables)
+
+
+def _fingerprint(warehouse: Warehouse, tables: Iterable[Table]) -> str:
+    """Folders are never changed once written, so their names stand for their content."""
+    folders = json.dumps([warehouse.folders(table) for table in tables], sort_keys=True)
+    return hashlib.sha256(folders.encode()).hexdigest()
