@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import Iterates, materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,11 +17,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.where(f"{left} <> {right}").selectExpr(
         f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low"
     )
-    links = materialize(links, "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    members = links.selectExpr("explode(array(high, low)) AS node", "low AS component")
-    return members.distinct()
+    with Iterates() as passes:
+        links = passes.advance(links, "links")
+        while not _only_stars(links):
+            links = passes.advance(_small_star(_large_star(links)), "links")
+        members = links.selectExpr("explode(array(high, low)) AS node", "low AS component")
+        return materialize(members.distinct(), "components")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -43,14 +43,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear with its whole content. Returns false if the name is taken."""
-        draft = f"{name}.{unique_token()}.draft"
-        stream = self._fs.create(self._path(draft), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file whose name is not in use yet."""
+        stream = self._fs.create(self._path(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a new file appear with its whole content. Returns false if the name is taken."""
+        draft = f"{name}.{unique_token()}.draft"
+        self.write_bytes(draft, text.encode())
         try:
             self.move(draft, name)
         except FileExistsError:

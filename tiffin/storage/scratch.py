@@ -7,7 +7,7 @@ planner its true size, so that Spark broadcasts it only if it really is small.
 import tempfile
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +49,15 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written(rows, path)
 
 
+class Iterates(ExitStack):
+    """The successive results of a loop. Each one's files go as soon as the next is written."""
+
+    def advance(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Materialize ``rows``, which may read the previous result, and release that one."""
+        with self.pop_all():
+            return self.enter_context(materialized(rows, purpose))
+
+
 def _own_folder(spark: SparkSession) -> Folder:
     application, shared = spark.sparkContext.applicationId, shared_folder(spark)
     with _own_folders_lock:
