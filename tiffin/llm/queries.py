@@ -7,18 +7,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.corpus import save
+from tiffin.llm.corpus import in_fold, save
 from tiffin.llm.decontamination import find_contamination
 from tiffin.llm.encoding import tokenizer_file
+from tiffin.llm.language_id import identify_languages, learn_languages
+from tiffin.llm.lm_scoring import score_documents
 from tiffin.llm.mixing import plan_mix
+from tiffin.llm.neighbours import build_index
+from tiffin.llm.simhash import near_duplicate_groups
+from tiffin.llm.suffix_dedup import remove_repeats
 from tiffin.llm.tasks import Batches, map_batches
 from tiffin.llm.token_files import read_token_files, write_token_files
+from tiffin.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
 from tiffin.operators.ordering import running_total
 from tiffin.session import prepare
 from tiffin.storage.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+# Each model is kept from one fold of the documents, given as the number of folds and its own.
+TOXICITY_HELD_OUT = (5, 0)
+LM_HELD_OUT = (5, 1)
+LANGUAGE_HELD_OUT = (4, 2)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,6 +42,61 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier, trained on the labelled documents that are not held out."""
+    labels = read(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HELD_OUT))
+    return train_toxicity(read(spark, data_dir, "documents"), labels)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products, among all embeddings, of every twentieth one."""
+    vectors = read(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and the verdict."""
+    scored = read(spark, data_dir, "documents").select(
+        "doc_id",
+        in_fold(*TOXICITY_HELD_OUT).alias("held_out"),
+        toxicity_model(spark, data_dir).score_column(spark).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    return remove_repeats(read(spark, data_dir, "documents"), length=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "CAST(size(spans) AS long) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document under a trigram model of the corpus."""
+    scores = score_documents(read(spark, data_dir, "documents"), ~in_fold(*LM_HELD_OUT))
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.selectExpr("doc_id", "NOT learned AS held_out", *counts, "base_score", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document, its share, and the number of single-language spans."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(*LANGUAGE_HELD_OUT)
+    return identify_languages(docs, learn_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the group that links of up to four bits put it in."""
+    groups = near_duplicate_groups(read(spark, data_dir, "documents"), shingle=4, distance=4)
+    digits = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
+    return groups.selectExpr("doc_id", digits, "component_id")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes of each document."""
     docs = read(spark, data_dir, "documents")

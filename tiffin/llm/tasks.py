@@ -23,6 +23,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 # What a row counts for beside its text, so that a piece of empty texts is bounded too.
 _ROW_BYTES = 32
+_SLICE = 8192
 
 _shipped_to: set[str] = set()
 _shipping_lock = threading.Lock()
@@ -49,28 +50,39 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 
 def sum_vectors(
-    rows: DataFrame, vectors: Callable[[Batches], Iterable[np.ndarray]], size: int
+    rows: DataFrame,
+    vectors: Callable[[Batches], Iterable[np.ndarray]],
+    size: int,
+    kind: type = np.float64,
 ) -> np.ndarray:
     """The sum of the vectors, all of length ``size``, that tasks make from their batches.
 
-    Each task adds up its own, a shuffle adds up the tasks', and only the total is collected.
+    Each task adds up its own, a shuffle adds up the tasks' slice by slice, and only the total is
+    collected.
     """
 
+    def slices(total: np.ndarray) -> Batches:
+        for at in range(0, size, _SLICE):
+            if total[at : at + _SLICE].any():
+                yield pa.record_batch({"at": [at], "values": [total[at : at + _SLICE].tobytes()]})
+
+    def added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(size, kind)
+        for batch in batches:
+            for at, values in zip(batch["at"].to_pylist(), batch["values"]):
+                total[at : at + _SLICE] += np.frombuffer(values.as_py(), kind)
+        return total
+
     def task_total(batches: Batches) -> Batches:
-        total = np.zeros(size)
-        for vector in vectors(batches):
-            total += vector
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
+        return slices(sum(vectors(batches), np.zeros(size, kind)).astype(kind, copy=False))
 
-    partial = map_batches(rows, task_total, "cell long, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(size)
-    total[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return total
+    schema = "at long, values binary"
+    dealt = map_batches(rows, task_total, schema).repartition("at")
+    totals = map_batches(dealt, lambda batches: slices(added(batches)), schema)
+    return added(totals.toArrow().to_batches())
 
 
-def pieces(batches: Batches, size: int) -> Batches:
+def pieces(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
     """The same rows in batches that end with the row at which ``text`` reaches ``size`` bytes."""
     held, room = [], size
     for batch in batches:
