@@ -80,7 +80,7 @@ class BackoffAutomaton:
         """The log-probability of each token, by one pass from left to right that carries the state.
 
         The stream is folded into lanes that step together. A state depends only on the last few
-        tokens, so each lane starts that many early and has the right state when its own part begins.
+        tokens, so each lane starts that many early and is in the right state for its own part.
         """
         lead, n_lanes = self._order - 1, -(-len(tokens) // _LANE)
         padded = np.pad(tokens, (lead, n_lanes * _LANE - len(tokens)), mode="edge")

@@ -98,9 +98,9 @@ def identify_languages(
 ) -> DataFrame:
     """Per row ``doc_id``, ``lang_pred``, ``score`` and ``spans``, from the text alone.
 
-    ``spans`` lists the runs of words as ``first_word`` (from 0), ``n_words`` and ``lang``. ``score``
-    is the share of the letters that lie in spans of ``lang_pred``; ties go to the first language
-    by name. ``switch_penalty`` is in nats.
+    ``spans`` lists the runs of words as ``first_word`` (from 0), ``n_words`` and ``lang``.
+    ``score`` is the share of the letters that lie in spans of ``lang_pred``; ties go to the first
+    language by name. ``switch_penalty`` is in nats.
 
     A text that is null or has no letter, and any text if no language was learned, is
     ``UNDETERMINED`` with score 0 and no spans. Ids may be null or repeated.

@@ -146,7 +146,7 @@ def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ngram_cells(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each chunk and order: where the chunk starts, and the cell of the n-gram at each place."""
+    """For each chunk and order: where the chunk starts, and the cell of each of its n-grams."""
     for at in range(0, len(codes) - len(_MARGIN), _CHUNK):
         chunk = np.maximum(codes[at : at + _CHUNK + len(_MARGIN)], ord(" "))
         hashes = np.ones(len(chunk) - len(_MARGIN), np.uint32)
