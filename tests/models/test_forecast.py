@@ -35,6 +35,12 @@ def test_a_falling_trend_stops_at_zero_and_a_short_history_gives_its_mean():
     assert platform_forecast({}, 2) == [0, 0]
 
 
+def test_old_weeks_count_but_less_than_recent_ones():
+    steady = dict.fromkeys(range(1, 211), 100)
+    old, recent = (platform_forecast(steady | {age: 800}, 1)[0] - 100 for age in (203, 7))
+    assert 1e-6 < abs(old) < recent / 20
+
+
 def test_only_closed_dated_orders_of_known_restaurants_count(spark, awkward_dir):
     rows = restaurant_orders_forecast(spark, awkward_dir).collect()
     assert len(rows) == 28 and {row.restaurant_id for row in rows} == {1, 2}

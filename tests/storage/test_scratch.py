@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import local_path
-from tiffin.storage.scratch import materialize, shared_folder
+from tiffin.storage.scratch import Iterates, materialize, shared_folder
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -24,3 +24,13 @@ def test_materialized_rows_lie_in_the_shared_folder_and_never_change(spark):
     rows = materialize(spark.range(5).selectExpr("uuid() AS token"), "tokens")
     assert local_path(shared_folder(spark)) in local_path(rows.inputFiles()[0]).parents
     assert sorted(rows.collect()) == sorted(rows.select("*").collect())
+
+
+def test_a_loop_keeps_only_its_newest_result(spark):
+    with Iterates() as results:
+        first = results.advance(spark.range(3), "step")
+        first_file = local_path(first.inputFiles()[0])
+        second = results.advance(first.selectExpr("id + 1 AS id"), "step")
+        second_file = local_path(second.inputFiles()[0])
+        assert not first_file.exists() and sorted(second.collect()) == [(1,), (2,), (3,)]
+    assert not second_file.exists()

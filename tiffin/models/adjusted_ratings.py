@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.pay import RATE_IN_RANGE
 from tiffin.operators.joins import lookup
 from tiffin.plans.finance import with_restaurant
-from tiffin.storage.scratch import materialize
+from tiffin.storage.scratch import Iterates, materialize
 
 
 def adjusted_ratings(
@@ -43,7 +43,9 @@ def adjusted_ratings(
     )
     # Each equation's diagonal exceeds the rest of its row by at least the penalty, so no effect is
     # further from the solution than the largest residual divided by the penalty.
-    solved = _solve(pairs, couriers, penalty, tolerance * penalty, max_iterations)
+    with Iterates() as states:
+        solved = _solve(pairs, couriers, states, penalty, tolerance * penalty, max_iterations)
+        solved = materialize(solved, "rating-effects")
     return solved.select(
         "courier_id",
         "ratings",
@@ -65,10 +67,15 @@ def _absorbed(pairs: DataFrame, valued_pairs: DataFrame, penalty: float) -> Data
 
 
 def _solve(
-    pairs: DataFrame, couriers: DataFrame, penalty: float, max_residual: float, max_iterations: int
+    pairs: DataFrame,
+    couriers: DataFrame,
+    states: Iterates,
+    penalty: float,
+    max_residual: float,
+    max_iterations: int,
 ) -> DataFrame:
     """Conjugate gradients from zero effects, preconditioned by each courier's ``weight``."""
-    state = materialize(couriers.selectExpr("*", "0D AS effect", "0D AS direction"), "solver")
+    state = states.advance(couriers.selectExpr("*", "0D AS effect", "0D AS direction"), "solver")
     previous_size = float("inf")
     for _ in range(max_iterations):
         residuals = state.selectExpr("max(abs(residual))", "sum(residual * residual / weight)")
@@ -79,7 +86,7 @@ def _solve(
         state = state.withColumn("direction", direction)
         moved = pairs.join(state.select("courier_id", "direction"), "courier_id")
         moved = moved.withColumn("value", F.expr("ratings * direction"))
-        state = materialize(state.join(_absorbed(pairs, moved, penalty), "courier_id"), "solver")
+        state = states.advance(state.join(_absorbed(pairs, moved, penalty), "courier_id"), "solver")
 
         response = F.expr("weight * direction - absorbed")
         (curvature,) = state.select(F.sum(F.col("direction") * response)).first()

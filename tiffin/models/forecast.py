@@ -15,7 +15,7 @@ from tiffin.operators.joins import lookup
 from tiffin.plans.settlement import of_known_restaurants, timed_orders
 from tiffin.storage.scratch import materialize
 
-TREND_WEEKS = 12
+TREND_HALF_LIFE_WEEKS = 4
 SHARE_HALF_LIFE_DAYS = 56
 
 
@@ -38,7 +38,7 @@ def forecast_orders(daily: DataFrame, first_day: date, days: int = 14) -> DataFr
 
     # One row per calendar day.
     platform = history.groupBy("age").agg(F.sum("orders").alias("orders"))
-    totals = platform_forecast(dict(platform.where(f"age <= {7 * TREND_WEEKS}").collect()), days)
+    totals = platform_forecast(dict(platform.collect()), days)
 
     # A share is measured from the restaurant's first order on, so a new one is not underrated.
     since = platform.select("age", weighted_orders.over(Window.orderBy("age")).alias("of_platform"))
@@ -69,17 +69,19 @@ def forecast_orders(daily: DataFrame, first_day: date, days: int = 14) -> DataFr
 def platform_forecast(orders_by_age: Mapping[int, int], days: int) -> list[float]:
     """The next daily totals: a line through the weekly totals, spread by the weekdays' shares.
 
-    Age 1 is the day before the first forecast day. Only whole weeks are used if there are any.
+    Age 1 is the day before the first forecast day. All whole weeks count, the older ones less.
     """
     if not orders_by_age:
         return [0.0] * days
     oldest = max(orders_by_age)
     ages = range(oldest - oldest % 7, 0, -1)
     weeks = np.array([orders_by_age.get(age, 0) for age in ages], dtype=float).reshape(-1, 7)
-    if len(weeks) < 2 or not weeks.any():
+    weights = 0.5 ** (np.arange(len(weeks))[::-1] / TREND_HALF_LIFE_WEEKS)
+    by_weekday = weights @ weeks
+    if len(weeks) < 2 or not by_weekday.any():
         return [sum(orders_by_age.values()) / oldest] * days
-    trend = np.polynomial.Polynomial.fit(range(len(weeks)), weeks.sum(axis=1), deg=1)
-    shares = weeks.sum(axis=0) / weeks.sum()
+    trend = np.polynomial.Polynomial.fit(range(len(weeks)), weeks.sum(axis=1), 1, w=weights**0.5)
+    shares = by_weekday / by_weekday.sum()
     return [
         float(max(trend(len(weeks) + ahead // 7), 0) * shares[ahead % 7]) for ahead in range(days)
     ]

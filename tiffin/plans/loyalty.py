@@ -14,9 +14,6 @@ _RANK_NUMBERS = ("bonus_percent", "min_payment_threshold")
 RANK_RULES = {**required(["rank_id", "rank_name"]), **not_negative(_RANK_NUMBERS)}
 ACCOUNT_RULES = required(["user_id", "order_user_id"])
 
-# Ranks are a hand-kept list that every task gets a copy of. A longer one is an input error.
-MAX_RANKS = 10_000
-
 
 def current_ranks(feed: DataFrame) -> DataFrame:
     """The last acceptable row of each rank. Missing numbers default to 0."""
@@ -46,18 +43,19 @@ def account_ranks(
         .groupBy("order_user_id")
         .agg(F.sum("total_sum_cents").alias("cents"))
     )
-    # The leading fields rank the rungs: highest threshold, then highest percentage, then least id.
-    rung = "struct(min_payment_threshold, bonus_percent, ~rank_id AS seniority, rank_id, rank_name)"
-    ladder = ranks.selectExpr(
-        f"IF(count(*) > {MAX_RANKS}, raise_error('too many loyalty ranks'), collect_list({rung}))"
-    )
-    reached = "array_max(filter(ladder, rung -> rung.min_payment_threshold <= spent))"
-    return (
-        lookup(accounts, spending, ["order_user_id"])
-        .withColumns({"spent": pay.from_cents("coalesce(cents, 0)"), "ladder": ladder.scalar()})
-        .selectExpr("user_id", "order_user_id", "spent", f"inline_outer(array({reached}))")
-        .select("user_id", "order_user_id", "spent", "rank_id", "rank_name", "bonus_percent")
+    spent = lookup(accounts, spending, ["order_user_id"]).select(
+        "user_id", "order_user_id", pay.from_cents("coalesce(cents, 0)").alias("spent")
     )
+    # Ranks and accounts are sorted into one line, in which an account has reached the ranks before
+    # it. Of equal thresholds, that with the highest percentage and then the least id comes last.
+    rungs = ranks.selectExpr("*", "min_payment_threshold AS amount", "~rank_id AS seniority")
+    line = rungs.unionByName(spent.withColumn("amount", F.col("spent")), allowMissingColumns=True)
+    line = line.selectExpr("*", "rank_id IS NULL AS is_account", "int(rank_id IS NOT NULL) AS step")
+    order = ["amount", "is_account", "bonus_percent", "seniority", "user_id"]
+    placed = running_total(line, [], order, "step", "rung")
+    ladder = placed.where("NOT is_account").select("rung", "rank_id", "rank_name", "bonus_percent")
+    climbers = placed.where("is_account").select("rung", *spent.columns)
+    return lookup(climbers, ladder, ["rung"]).drop("rung")
 
 
 def bonus_balances(lines: DataFrame, orders: DataFrame, timestamps: DataFrame) -> DataFrame:
