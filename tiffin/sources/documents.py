@@ -64,7 +64,10 @@ DELIVERY_RULES = {
 # Names a page element as ``page_id:doc_index``, and a page without elements as ``page_id``.
 ELEMENT_ID = "concat_ws(':', page_id, doc_index)"
 
+_IS_DOCUMENT = f"{json_fields.is_object('document')} AS is_document"
 _END_MARK = "end of the JSON text"
+# A variant holds 128 MiB, and can be almost four times as large as its text.
+_SURE_TO_FIT_BYTES = 32 << 20
 # Eight digits on either side of a point. A number with fewer on both sides fits a double.
 _LONG_NUMBER = r"\.(?:\d{8}|(?<=\d{8}\.))"
 
@@ -82,22 +85,29 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_elements(pages: DataFrame, payload: bool = False) -> DataFrame:
-    """One row per array element, and one row for each page that has none.
+    """``array_elements`` of the delivery pages, each with its place in received order."""
+    return array_elements(pages, payload).selectExpr("*", received("page_id", "doc_index"))
 
-    Adds ``broken``, ``doc_index``, ``_received``, ``is_document`` and the variant ``document``.
-    ``payload``, if asked for, is the element's JSON text, or the body of a broken page.
+
+def array_elements(arrays: DataFrame, payload: bool = False) -> DataFrame:
+    """One row per element of the array in ``body``, and one row for each body that has none.
+
+    Adds ``broken``, ``doc_index``, ``is_document`` and the variant ``document``. ``payload``, if
+    asked for, is the element's JSON text, or the body if that is broken.
     """
-    parsed = parse_pages(pages).withColumn("broken", F.col("elements").isNull())
+    parsed = parse_pages(arrays).withColumn("broken", F.col("elements").isNull())
     kept = [name for name in parsed.columns if name not in ("body", "elements")]
     if payload:
         exploded = _explode_with_texts(parsed, kept)
     else:
         exploded = parsed.selectExpr(*kept, "posexplode_outer(elements) AS (doc_index, document)")
-    return exploded.selectExpr(
-        "*",
-        received("page_id", "doc_index"),
-        f"{json_fields.is_object('document')} AS is_document",
-    )
+    return exploded.selectExpr("*", _IS_DOCUMENT)
+
+
+def with_is_document(rows: DataFrame) -> DataFrame:
+    """Add ``is_document``: whether the whole ``payload`` is one JSON object."""
+    parsed = _parse_whole(rows, "payload", "variant", "document")
+    return parsed.selectExpr(*rows.columns, _IS_DOCUMENT)
 
 
 def page_documents(
@@ -192,8 +202,13 @@ def _parse_whole(rows: DataFrame, text: str, kind: str, name: str) -> DataFrame:
 
     Spark's parser stops after the first value and ignores the rest. Parsing the text as the first
     element of an array shows whether anything stands between it and the mark that comes second.
+    A text that may have failed for its size alone raises an error instead of passing for malformed.
     """
-    wrapped = F.expr(f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""")
+    too_large = f"octet_length({text}) > {_SURE_TO_FIT_BYTES}"
+    wrapped = F.expr(
+        f"""coalesce(try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')),
+                     IF({too_large}, raise_error('a JSON text is too large to judge'), NULL))"""
+    )
     value = f"""IF(try_variant_get(_wrapped, '$[1]', 'string') = '{_END_MARK}',
                    try_variant_get(_wrapped, '$[0]', '{kind}'), NULL) AS {name}"""
     return rows.withColumn("_wrapped", wrapped).selectExpr(*rows.columns, value)

@@ -3,49 +3,43 @@
     <couriers>/run_ts=2024-03-02 21%3A00%3A00/<arrival number>.json
     <pages>/run_ts=2024-03-02 21%3A00%3A00/<page_id>-<fetch_id>-<page_offset>.json
 
+A writer that cannot choose file names, such as Spark, may put each response alone into a folder
+``response=<name>`` instead. Spark does not see files of no bytes; they count as lost responses.
+
 This is the simplest form for a fetcher to write. Once there are millions of responses, pass them to
 ``landing.land``, whose files hold many responses each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tiffin.session import prepare
-from tiffin.sources.documents import page_elements
+from tiffin.sources.arrays import read_elements, read_texts
 from tiffin.tables import COURIER_FEED, DELIVERY_PAGES, Table
 
 # A courier's ``feed_id`` is its list's arrival number times this, plus its place in the list.
 _PLACES_PER_LIST = 2**31
+_NAME = r"regexp_extract(path, r'/run_ts=[^/]+/(?:response=)?([-\d]+)[^/]*(?:/[^/]+)?$', 1)"
+_NUMBERS = rf"regexp_extract_all(concat('-', {_NAME}), r'-(-?\d+)')"
 
 
 def read_responses(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A folder of responses as the rows of the courier feed or of the delivery pages."""
-    reader = prepare(spark).read.schema("body string, run_ts timestamp_ntz")
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json").selectExpr(
-        "run_ts", "body", "split(_metadata.file_name, '[-.]') AS name"
-    )
     if table == DELIVERY_PAGES:
-        return _pages(files)
+        return read_texts(spark, folder).selectExpr(
+            f"bigint({_NUMBERS}[0]) AS page_id",
+            f"bigint({_NUMBERS}[1]) AS fetch_id",
+            "run_ts",
+            f"int({_NUMBERS}[2]) AS page_offset",
+            "body",
+        )
     if table == COURIER_FEED:
-        return _couriers(files)
+        # A broken list is one row too, so that the loads quarantine it.
+        feed_id = f"response_id * {_PLACES_PER_LIST} + coalesce(doc_index, 0) AS feed_id"
+        return response_elements(spark, folder).selectExpr(feed_id, "run_ts", "payload")
     raise ValueError(f"{table.name} does not come as JSON responses")
 
 
-def _pages(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "bigint(name[0]) AS page_id",
-        "bigint(name[1]) AS fetch_id",
-        "run_ts",
-        "int(name[2]) AS page_offset",
-        "body",
-    )
-
-
-def _couriers(files: DataFrame) -> DataFrame:
-    """One row per list element. A broken list is one row too, so that the loads quarantine it."""
-    lists = files.selectExpr("bigint(name[0]) AS page_id", "run_ts", "body")
-    elements = page_elements(lists, payload=True).where("broken OR doc_index IS NOT NULL")
-    return elements.selectExpr(
-        f"page_id * {_PLACES_PER_LIST} + coalesce(doc_index, 0) AS feed_id",
-        "run_ts",
-        "IF(broken OR is_document, payload, to_json(document)) AS payload",
-    )
+def response_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """``arrays.read_elements`` with ``response_id``, the first number in a response's name."""
+    elements = read_elements(spark, folder)
+    return elements.withColumn("response_id", F.expr(f"bigint({_NUMBERS}[0])")).drop("path")
