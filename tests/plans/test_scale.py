@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import plan_of
-from tiffin.operators.joins import lookup
+from tiffin.operators import joins
+from tiffin.operators.joins import among, lookup, lookup_few, sieve
 from tiffin.operators.latest import latest
-from tiffin.plans import courier_work, ledger, settlement
+from tiffin.plans import courier_work, ledger, restaurants, settlement
 from tiffin.session import settings
 from tiffin.sources.documents import valid_page_documents
-from tiffin.tables import COURIERS, DELIVERIES, DELIVERY_PAGES
+from tiffin.sources.runs import runs_of, with_covering_runs
+from tiffin.tables import COURIERS, DELIVERIES, DELIVERY_PAGES, RESTAURANT_FEED
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -66,3 +68,24 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark):
         result = joined.agg(F.count("count"), F.max("count"), F.max("value"))
         assert result.collect()[0][:2] == (300_000, 100_040)
     assert "skew=true" in plan_of(result)
+
+
+def test_rows_are_not_shuffled_to_meet_their_run(inputs):
+    objects = restaurants.screen_changes(inputs.read(RESTAURANT_FEED), None)
+    deliveries = with_covering_runs(inputs.read(DELIVERIES), runs_of(inputs.read(DELIVERY_PAGES)))
+    assert shuffles(plan_of(objects)) == shuffles(plan_of(deliveries)) == 0
+
+
+def test_a_summary_that_turns_out_long_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_ROWS", 9)
+    joined = lookup_few(spark.range(20), spark.range(10).selectExpr("id", "id AS value"), ["id"])
+    assert "Broadcast" not in plan_of(joined)
+    assert tuple(joined.agg(F.count("*"), F.sum("value")).first()) == (20, 45)
+
+
+def test_a_sieve_holds_back_most_rows_without_shuffling_any(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 64)
+    rows, wanted = spark.range(50_000), spark.range(0, 50_000, 100)
+    sieved = sieve(rows, wanted, ["id"])
+    assert 500 < sieved.count() < 8000 and "hashpartitioning(id" not in plan_of(sieved)
+    assert sorted(among(rows, wanted, ["id"]).collect()) == wanted.collect()

@@ -3,8 +3,11 @@
 import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from configparser import ConfigParser
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql
 from tests.samples import write_tables
@@ -18,6 +21,7 @@ WITHOUT_SQL = [*ESTIMATES, "payout_audit_sample"]
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 # The queries that work out many runs in one pass instead of applying them in turn.
 ONE_PASS = [
+    "courier_job_quarantine",
     "courier_ledger_backfill",
     "ledger_restatements",
     "stage_deliveries_replay",
@@ -41,6 +45,13 @@ def statement_for(name: str) -> str:
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
+def assert_has_its_columns(name: str, result: DataFrame) -> None:
+    declared = ConfigParser()
+    declared.read(Path(__file__).with_name("columns.ini"))
+    returned = ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+    assert returned.split() == declared["columns"][name].split()
+
+
 @pytest.fixture(scope="module")
 def folders(awkward_dir, data_root, tmp_path_factory) -> dict[str, str]:
     made = {"tangled-0": tangled_rows(0), "tangled-1": tangled_rows(1), "empty": {}}
@@ -57,6 +68,7 @@ def comparisons(request, spark, folders) -> Iterator[dict[tuple[str, str], Futur
 
     def compare(tables: str, name: str) -> int:
         result = QUERIES[name](spark.newSession(), folders[tables])
+        assert_has_its_columns(name, result)
         return assert_matches_sql(result, statement_for(name), folders[tables])
 
     selected = [
@@ -78,4 +90,6 @@ def test_a_query_gives_the_rows_of_its_sql(comparisons, tables, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_an_estimate_makes_nothing_up_from_empty_tables(spark, folders, name):
     expected = [("all", None, 0, 0, 0)] if name == "approx_distinct_orders" else []
-    assert QUERIES[name](spark, folders["empty"]).collect() == expected
+    result = QUERIES[name](spark, folders["empty"])
+    assert_has_its_columns(name, result)
+    assert result.collect() == expected

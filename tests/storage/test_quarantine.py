@@ -1,24 +1,39 @@
 import json
 
-import pytest
-
 from tests.awkward import RUN_1, RUN_2
-from tiffin.storage.quarantine import Filing, quarantine, quarantined
+from tests.compare import rows_of
+from tiffin.storage import quarantine as storage
+from tiffin.storage.quarantine import CONTENT, quarantine, quarantined, report
+from tiffin.tables import QUARANTINE
 
 CHECKED = "number int, run_ts timestamp_ntz, reasons string"
+WITH_PAYLOAD = f"{CHECKED}, payload string"
 
 
-@pytest.mark.parametrize(
-    ("filing", "expected"),
-    [(Filing.LATEST, ["4"]), (Filing.BY_RUN, ["1", "4"]), (Filing.ADDED, ["1", "2", "4"])],
-)
-def test_the_filing_decides_which_earlier_records_stay(warehouse, frame, filing, expected):
+def test_records_stay_while_a_report_is_replaced(warehouse, frame):
     first = frame(CHECKED, [(1, RUN_1, "bad"), (2, RUN_2, "bad"), (3, RUN_2, None)])
-    quarantine(warehouse, "other", first, "number", filing)
-    quarantine(warehouse, "step", first, "number", filing)
-    quarantine(warehouse, "step", frame(CHECKED, [(4, RUN_2, "bad")]), "number", filing)
-    assert sorted(row.record_id for row in quarantined(warehouse, "step").collect()) == expected
-    assert quarantined(warehouse, "other").count() == 2
+    for checked in (first, first, frame(CHECKED, [(4, RUN_2, "bad")])):
+        quarantine(warehouse, "kept", checked, "number")
+        report(warehouse, "current", checked, "number")
+    assert sorted(row.record_id for row in quarantined(warehouse, "kept").collect()) == list("124")
+    assert rows_of(quarantined(warehouse, "current"), "record_id") == {("4",): 1}
+
+
+def test_a_document_sent_again_keeps_its_first_record(warehouse, frame):
+    sent = [(2, RUN_2, "bad", '{"a": 1, "b": 2}'), (1, RUN_1, "bad", '{"b":2,"a":1}')]
+    again = [(3, RUN_2, "bad", '{"a":1,\n"b":2}'), (4, RUN_2, "bad", '{"a": 1, "b": 2} x')]
+    for rows in (sent, again):
+        quarantine(warehouse, "step", frame(WITH_PAYLOAD, rows), "number", same=CONTENT)
+    records = rows_of(quarantined(warehouse, "step"), "record_id", "first_run_ts")
+    assert records == {("1", RUN_1): 1, ("4", RUN_2): 1}
+
+
+def test_many_loads_do_not_pile_up_folders(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
+    for number in range(4):
+        quarantine(warehouse, "step", frame(CHECKED, [(number, RUN_1, "bad")]), "number")
+    assert quarantined(warehouse, "step").count() == 4
+    assert sum(map(len, warehouse.folders(QUARANTINE).values())) == 2
 
 
 def test_a_row_without_a_payload_is_kept_as_json(warehouse, frame):

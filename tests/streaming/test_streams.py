@@ -14,6 +14,7 @@ from tiffin.plans.settlement import SALES_TABLES, Sales
 from tiffin.queries import streams_sql
 from tiffin.sources.landing import land, stream_landed
 from tiffin.storage.manifest import Manifest
+from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import facts, feeds, matching, orphans, runner
 
 
@@ -166,3 +167,49 @@ def test_orders_and_deliveries_match_whichever_comes_first(warehouse, frame, lan
     orders.add((2, "o2", 1, 1, "u", "CLOSED"), (4, "o2", None, 1, "u", "CLOSED"))
     deliveries.add(fact(1, ordered=ordered, minutes=180), fact(3, ordered=ordered, minutes=180.01))
     assert matches() == matches() == [(1,), (2,), (4,)]
+
+
+def test_an_unchanged_courier_list_decides_nothing_anew(warehouse, landing, monkeypatch):
+    pages, lists = landing(tables.DELIVERY_PAGES), landing(tables.COURIER_FEED)
+    decided, hold = [], Warehouse.hold
+
+    def hold_and_count(self, rows, purpose):
+        held = hold(self, rows, purpose)
+        if purpose == "decided":
+            decided.append(held.count())
+        return held
+
+    def orphans_now():
+        streams = pages.stream, lists.stream, warehouse.read(tables.COURIERS)
+        orphans.start_orphan_release(warehouse, *streams).awaitTermination()
+        return sorted(orphans.read_orphans(warehouse).select("delivery_id", "order_sum").collect())
+
+    monkeypatch.setattr(Warehouse, "hold", hold_and_count)
+    lists.add(listing(1, RUN_2, "ann", "Ann"))
+    pages.add(page(1, RUN_1, [document(1)]), page(3, RUN_2, [document(2, sum=7)]))
+    assert orphans_now() == [("d1", 1000)]
+    lists.add(listing(2, RUN_4, "ann", "Ann"))
+    assert orphans_now() == [("d1", 1000)]
+    # A late page shows that the delivery which seemed on time had come before its courier.
+    pages.add(page(2, RUN_1, [document(2, sum=6)]))
+    assert orphans_now() == [("d1", 1000), ("d2", 7)]
+    assert decided == [2, 0, 1]
+
+
+def test_one_day_of_sale_lines_rewrites_one_day(warehouse, frame, landing):
+    lines = landing(tables.SALE_LINES)
+    times = [(day, at(f"2024-03-0{day}"), at(f"2024-03-0{day}").date()) for day in (1, 2)]
+    sales = Sales(
+        lines.stream,
+        frame(tables.ORDERS, [(day, "key", 1, day, "u", "CLOSED") for day in (1, 2)]),
+        frame(tables.RESTAURANTS, [(1, "r1", "Wok")]),
+        frame(tables.TIMESTAMPS, times),
+    )
+
+    def folders_after(*orders):
+        lines.add(*((order, 1, 1, 10, 10, 0, 0) for order in orders))
+        facts.start_settlement(warehouse, sales).awaitTermination()
+        return warehouse.folders(tables.SETTLEMENT_REPORT)
+
+    before, after = folders_after(1, 2), folders_after(2)
+    assert [day for day in before if before[day] != after[day]] == ["day=2024-03-02"]

@@ -15,6 +15,7 @@ from tiffin.jobs.couriers import extend_name_history, known_to
 from tiffin.jobs.facts import load_facts, load_facts_strictly
 from tiffin.jobs.orphans import recover_orphans
 from tiffin.jobs.settlement import replace_report, settle, settle_recent
+from tiffin.plans.constraints import constraint_report
 from tiffin.plans.settlement import SALES_TABLES, Sales, daily_report
 from tiffin.queries.catalog import all_queries
 from tiffin.sources.documents import courier_documents
@@ -81,13 +82,15 @@ def _courier_run(inputs: Inputs, options: Namespace) -> None:
     run_ts = options.run_ts or newest_run(both.pages)
     if run_ts is None:
         raise JobFailedError("the delivery feed holds no run")
-    if not courier_job.run_once(_warehouse(inputs, options), both, run_ts):
-        raise JobFailedError(f"run {run_ts} has no unbroken page")
+    if not courier_job.run_once(_warehouse(inputs, options), both, run_ts, options.complete_only):
+        fault = "was not fetched completely" if options.complete_only else "has no unbroken page"
+        raise JobFailedError(f"run {run_ts} {fault}")
 
 
 def _courier_catch_up(inputs: Inputs, options: Namespace) -> None:
     """Apply all runs of both feeds that are not finished yet."""
-    courier_job.catch_up(_warehouse(inputs, options), _feeds(inputs), options.since, options.until)
+    warehouse, period = _warehouse(inputs, options), (options.since, options.until)
+    courier_job.catch_up(warehouse, _feeds(inputs), *period, complete_only=options.complete_only)
 
 
 def _recover_orphans(inputs: Inputs, options: Namespace) -> None:
@@ -178,6 +181,12 @@ def _sql(inputs: Inputs, options: Namespace) -> None:
     _deliver(inputs.spark.sql(options.statement), options.output)
 
 
+def _check(inputs: Inputs, options: Namespace) -> None:
+    """Count the stored rows that break a not-null, unique or range constraint."""
+    broken = constraint_report(_warehouse(inputs, options).read).where("broken_rows > 0")
+    _deliver(broken, options.output)
+
+
 def _maintain(inputs: Inputs, options: Namespace) -> None:
     """Compact scattered partitions and print the folders that are no longer in use."""
     warehouse = _warehouse(inputs, options)
@@ -255,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiffin", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     located = {"action": "append", "default": [], "type": _named_location, "metavar": "NAME=PATH"}
+    complete_help = "refuse a run in which a page was lost, or broken and not fetched again"
     output_help = "write the result to this new Parquet folder instead of showing its first rows"
 
     def add(name: str, command: Callable, warehouse: bool = True) -> argparse.ArgumentParser:
@@ -283,10 +293,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("courier-run", _courier_run)
     command.add_argument("--run-ts", type=_time, help="the run to apply; by default the newest")
+    command.add_argument("--complete-only", action="store_true", help=complete_help)
 
     command = add("courier-catch-up", _courier_catch_up)
     command.add_argument("--since", type=_time, help="the earliest run to apply")
     command.add_argument("--until", type=_time, help="the latest run to apply")
+    command.add_argument("--complete-only", action="store_true", help=complete_help)
 
     add("recover-orphans", _recover_orphans)
     add("courier-names", _courier_names)
@@ -319,6 +331,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("statement")
     command.add_argument("--output", help=output_help)
 
+    command = add("check", _check)
+    command.add_argument("--output", help=output_help)
+
     command = add("maintain", _maintain)
     command.add_argument(
         "--keep-versions", type=int, default=200, help="how many past states must stay readable"

@@ -7,7 +7,7 @@ from tiffin.plans import couriers
 from tiffin.session import concurrently
 from tiffin.sources.documents import payload_couriers
 from tiffin.sources.runs import between_runs, newest_run
-from tiffin.storage.quarantine import Filing, quarantine
+from tiffin.storage.quarantine import CONTENT, quarantine
 from tiffin.storage.upsert import RECEIVED_LATER, UpsertCounts, upsert
 from tiffin.storage.warehouse import Warehouse
 from tiffin.tables import COURIER_NAMES, COURIERS, STAGED_COURIERS
@@ -21,7 +21,7 @@ def stage_couriers(warehouse: Warehouse, documents: DataFrame) -> UpsertCounts:
         counts, _ = concurrently(
             warehouse.spark,
             lambda: upsert(warehouse, STAGED_COURIERS, rows, replaces=RECEIVED_LATER),
-            lambda: quarantine(warehouse, "stage_couriers", checked, "feed_id", Filing.BY_RUN),
+            lambda: quarantine(warehouse, "stage_couriers", checked, "feed_id", same=CONTENT),
         )
     return counts
 
@@ -34,9 +34,7 @@ def staged_courier_documents(warehouse: Warehouse) -> DataFrame:
     return payload_couriers(staged)
 
 
-def load_dimension(
-    warehouse: Warehouse, documents: DataFrame, filing: Filing = Filing.BY_RUN
-) -> UpsertCounts:
+def load_dimension(warehouse: Warehouse, documents: DataFrame) -> UpsertCounts:
     """Overwrite names and add new couriers, keeping ids; quarantine invalid documents."""
     rows = couriers.latest_names(documents)
     checked = check(documents, couriers.DIMENSION_RULES)
@@ -44,7 +42,7 @@ def load_dimension(
         counts, _ = concurrently(
             warehouse.spark,
             lambda: upsert(warehouse, COURIERS, rows, replaces=RECEIVED_LATER),
-            lambda: quarantine(warehouse, "courier_dimension", checked, "feed_id", filing),
+            lambda: quarantine(warehouse, "courier_dimension", checked, "feed_id", same=CONTENT),
         )
     return counts
 

@@ -1,8 +1,14 @@
-"""Joins in which one key may hold much of the left side."""
+"""Joins of a large table that split its hot keys, or that spare it the shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most rows of a summary that ``lookup_few`` broadcasts.
+FEW_ROWS = 100_000
+# The most rows, of 64 bits each, in the bitmap that ``sieve`` broadcasts.
+SIEVE_WORDS = 1 << 20
 
 
 def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -14,3 +20,34 @@ def lookup(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "
     size calls for. Joins to plain tables get this treatment without help.
     """
     return rows.join(summary.hint("rebalance"), list(key), how)
+
+
+def lookup_few(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` in a summary with a row per run or day, which leaves the rows in place.
+
+    ``lookup`` learns that a summary is small only after it has shuffled the rows. This measures
+    the summary first, and falls back on ``lookup`` if it is too long to broadcast.
+    """
+    measured = summary.limit(FEW_ROWS + 1).toArrow()
+    if len(measured) > FEW_ROWS:
+        return lookup(rows, summary, key)
+    few = rows.sparkSession.createDataFrame(measured, summary.schema)
+    return rows.join(F.broadcast(few), list(key), "left")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``wanted`` and a few others, found without shuffling ``rows``.
+
+    Each wanted key sets one bit of a bitmap of bounded size. With ten million keys, a seventh of
+    the other rows get through. The key's columns must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word, bit = f"({hashed} >> 6) & {SIEVE_WORDS - 1}", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"_word = ({word}) AND (_bits & {bit}) <> 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def among(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key is in ``wanted``. Only what passes the ``sieve`` is shuffled."""
+    return lookup(sieve(rows, wanted, key), wanted.select(*key).distinct(), key, "left_semi")

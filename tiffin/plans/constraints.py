@@ -7,29 +7,28 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin import tables
 from tiffin.functions.pay import RATE_IN_RANGE
 from tiffin.operators.rules import Rules, not_negative, repeated_keys, required
-from tiffin.tables import (
-    COURIERS,
-    DELIVERIES,
-    ORDERS,
-    RESTAURANTS,
-    SALE_LINES,
-    STAGED_DELIVERIES,
-    TIMESTAMPS,
-    Table,
-)
+from tiffin.tables import COURIERS, DELIVERIES, ORDERS, RESTAURANTS, SALE_LINES, TIMESTAMPS, Table
 
 # Gives a table's rows, such as ``Warehouse.read`` or ``Inputs.read``.
 Reader = Callable[[Table], DataFrame]
 
 
 class TableConstraints(NamedTuple):
-    """A table's unique columns and its rules for single rows. No column may be null."""
+    """A table's rules for single rows, and what holds beside its ``id`` and key being unique."""
 
     table: Table
-    unique: tuple[str, ...]
-    rules: Rules
+    rules: Rules = {}
+    also_unique: tuple[str, ...] = ()
+    nullable: tuple[str, ...] = ()
+
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The columns, or sets of them, that no two rows may share."""
+        singles = [*(["id"] if self.table.has_surrogate_id else []), *self.also_unique]
+        return [key for key in (self.table.key, *zip(singles)) if key]
 
 
 class ForeignKey(NamedTuple):
@@ -41,21 +40,53 @@ class ForeignKey(NamedTuple):
     parent_column: str
 
 
+_LEDGER_AMOUNTS = (
+    "orders_count",
+    "orders_total_sum",
+    "order_processing_fee",
+    "courier_order_sum",
+    "courier_tips_sum",
+    "courier_reward_sum",
+)
+# Refunds make these negative, and lines without amounts leave them null.
+_REPORT_AMOUNTS = (
+    "orders_total_sum",
+    "orders_bonus_payment_sum",
+    "orders_bonus_granted_sum",
+    "order_processing_fee",
+    "restaurant_reward_sum",
+)
 TABLE_CONSTRAINTS = (
-    TableConstraints(STAGED_DELIVERIES, unique=("id", "delivery_id"), rules={}),
-    TableConstraints(COURIERS, unique=("id", "courier_ext_id"), rules={}),
+    TableConstraints(tables.STAGED_COURIERS),
+    TableConstraints(tables.STAGED_DELIVERIES),
+    TableConstraints(tables.STAGED_RESTAURANTS),
+    TableConstraints(tables.STAGED_RANKS, not_negative(["bonus_percent", "min_payment_threshold"])),
+    TableConstraints(tables.STAGED_ACCOUNTS),
+    TableConstraints(tables.WORKFLOW_SETTINGS),
+    TableConstraints(COURIERS),
     TableConstraints(
         DELIVERIES,
-        unique=("id", "order_id", "delivery_id"),
-        rules={
-            **not_negative(["order_sum", "tip_sum"]),
-            "rate_out_of_range": f"NOT {RATE_IN_RANGE}",
+        {**not_negative(["order_sum", "tip_sum"]), "rate_out_of_range": f"NOT {RATE_IN_RANGE}"},
+        also_unique=("delivery_id",),
+    ),
+    TableConstraints(ORDERS, also_unique=("order_key",)),
+    TableConstraints(RESTAURANTS, also_unique=("restaurant_ext_id",)),
+    TableConstraints(TIMESTAMPS, {"other_date": "ts_date <> date(ts)"}),
+    TableConstraints(SALE_LINES),
+    TableConstraints(
+        tables.LEDGER,
+        {
+            **not_negative(_LEDGER_AMOUNTS),
+            "year_out_of_range": "settlement_year < 2000",
+            "month_out_of_range": "settlement_month NOT BETWEEN 1 AND 12",
+            "rate_out_of_range": "rate_avg NOT BETWEEN 0 AND 5",
         },
     ),
-    TableConstraints(ORDERS, unique=("id", "order_key"), rules={}),
-    TableConstraints(RESTAURANTS, unique=("id", "restaurant_ext_id"), rules={}),
-    TableConstraints(TIMESTAMPS, unique=("id",), rules={"other_date": "ts_date <> date(ts)"}),
-    TableConstraints(SALE_LINES, unique=(), rules={}),
+    TableConstraints(
+        tables.SETTLEMENT_REPORT,
+        not_negative(["orders_count"]),
+        nullable=("restaurant_name", *_REPORT_AMOUNTS),
+    ),
 )
 FOREIGN_KEYS = (
     ForeignKey(SALE_LINES, "order_id", ORDERS, "id"),
@@ -82,11 +113,13 @@ def _broken_rows(read: Reader, constraints: TableConstraints) -> DataFrame:
     """All rules for single rows share one scan. Every row with a repeated value counts."""
     table = constraints.table
     rows = read(table)
-    rules = {**required(table.public_names), **constraints.rules}
+    filled = (name for name in table.public_names if name not in constraints.nullable)
+    rules = {**required(filled), **constraints.rules}
     counts = rows.selectExpr(*(f"count_if({rule}) AS {name}" for name, rule in rules.items()))
     reports = [counts.unpivot([], list(rules), "rule_name", "broken_rows")]
-    for name in constraints.unique:
-        repeated = repeated_keys(rows.dropna(subset=name), [name])
+    for key in constraints.unique_keys:
+        name = key[0] if len(key) == 1 else "key"
+        repeated = repeated_keys(rows.dropna(subset=key), key)
         reports.append(repeated.selectExpr(f"'repeated_{name}'", "coalesce(sum(row_count), 0)"))
     return reduce(DataFrame.union, reports).select(F.lit(table.name).alias("table_name"), "*")
 

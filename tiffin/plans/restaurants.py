@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import moment
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, lookup_few
 from tiffin.operators.keys import with_new_ids
 from tiffin.operators.latest import latest
 from tiffin.operators.rules import check, required
@@ -34,7 +34,7 @@ def screen_changes(feed: DataFrame, saved_mark: datetime | None) -> DataFrame:
     outcome = """CASE WHEN reasons IS NOT NULL THEN 'rejected'
                       WHEN update_ts <= mark_before THEN 'skipped_late'
                       ELSE 'accepted' END AS outcome"""
-    return lookup(checked, marks, ["run_ts"]).selectExpr("*", outcome)
+    return lookup_few(checked, marks, ["run_ts"]).selectExpr("*", outcome)
 
 
 def latest_objects(screened: DataFrame) -> DataFrame:

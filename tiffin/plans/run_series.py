@@ -12,17 +12,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup
+from tiffin.functions.times import moment, month_of
+from tiffin.operators.joins import among, lookup
 from tiffin.operators.latest import latest
 from tiffin.operators.rules import check, passing
 from tiffin.plans.couriers import latest_names
-from tiffin.plans.facts import PRECEDENCE
-from tiffin.plans.ledger import (
-    LEDGER_INPUTS,
-    LEDGER_RULES,
-    checked_ledger,
-    courier_months_over_time,
-)
+from tiffin.plans.facts import PRECEDENCE, check_stage
+from tiffin.plans.ledger import LEDGER_INPUTS, LEDGER_RULES, courier_months_over_time
+from tiffin.plans.staging import faulty_versions, first_staged
 from tiffin.sources.documents import VALID_DELIVERY
 from tiffin.tables import COURIER_MONTH, LEDGER
 
@@ -104,9 +101,31 @@ def final_ledger(states: DataFrame, names: DataFrame) -> DataFrame:
     return named.select(*LEDGER.business_names)
 
 
-def last_checked_ledger(states: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The ledger that the last run built, with the constraints that its rows break."""
-    return checked_ledger(states.where("until IS NULL"), dimension)
+def touched_months(stored_facts: DataFrame, histories: DataFrame) -> DataFrame:
+    """The courier-months that hold one of the orders before the runs or after any of them."""
+    place = ["courier_id", "order_ts"]
+    before = among(stored_facts, histories, ["order_id"]).select(*place)
+    places = before.union(histories.select(F.inline("history.fact")).select(*place))
+    return places.select("courier_id", *month_of("order_ts")).distinct()
+
+
+def with_first_run(states: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """Add ``run_ts``, the run that brought each state about."""
+    return states.withColumn("run_ts", F.element_at(F.array(*map(moment, runs)), F.col("since")))
+
+
+def checked_versions(
+    staged: DataFrame, screened: DataFrame, known: DataFrame, dimension: DataFrame, first: datetime
+) -> DataFrame:
+    """What the runs' fact loads would object to, each version as checked by its first ``run_ts``.
+
+    A version's first check is its strictest, because couriers only ever become known.
+    """
+    listed = known.where(F.col("known_from") <= moment(first))
+    couriers_then = dimension.join(listed, "courier_ext_id", "left_semi")
+    stored = first_staged(staged, screened, first).drop("id").withColumn("run_ts", moment(first))
+    written = check_stage(faulty_versions(screened), dimension)
+    return check_stage(stored, couriers_then).unionByName(written)
 
 
 def _first_step_from(timestamp: str, runs: Sequence[datetime]) -> Column:

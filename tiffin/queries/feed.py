@@ -12,7 +12,7 @@ from tiffin.sources.inputs import read_table, read_tables
 from tiffin.sources.paging import paging_audit
 from tiffin.sources.runs import runs_of
 from tiffin.storage.warehouse import Warehouse
-from tiffin.tables import DELIVERY_PAGES, ORDERS, ORPHANS, STAGED_DELIVERIES, TIMESTAMPS
+from tiffin.tables import DELIVERY_PAGES, ORDERS, ORPHANS, STAGED_DELIVERIES, TIMESTAMPS, Table
 
 
 def delivery_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +84,14 @@ def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restage_orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the skipped deliveries whose courier was listed later; returns them as staged."""
-    warehouse = _with_orphans(spark, data_dir)
-    restage_orphans(warehouse)
+    """Merge skipped deliveries whose courier was listed later, unless withdrawn, into the stage."""
+    warehouse = _with_orphans(spark, data_dir, STAGED_DELIVERIES)
+    restage_orphans(warehouse, read_table(spark, data_dir, DELIVERY_PAGES))
     return typed_stage(warehouse.read(STAGED_DELIVERIES))
 
 
-def _with_orphans(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = scratch_warehouse(spark, data_dir)
+def _with_orphans(spark: SparkSession, data_dir: str, *stored: Table) -> Warehouse:
+    warehouse = scratch_warehouse(spark, data_dir, *stored)
     pages = read_table(spark, data_dir, DELIVERY_PAGES)
     quarantine_orphans(warehouse, pages, read_known_couriers(spark, data_dir))
     return warehouse

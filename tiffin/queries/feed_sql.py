@@ -153,9 +153,14 @@ ORPHAN_DELIVERIES = statement(
         FROM screened_docs WHERE delivery_id IS NOT NULL AND courier_ext_id IS NOT NULL""",
 )
 
-RESTAGE_ORPHAN_DELIVERIES = statement(f"""
-    SELECT {STAGE_FIELDS}, doc::VARCHAR AS payload, run_ts AS loaded_run_ts
-    FROM screened_docs WHERE delivery_id IS NOT NULL AND courier_ext_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY {LAST_RECEIVED}) = 1
-        AND NOT is_known AND courier_ext_id IN (SELECT courier_ext_id FROM valid_couriers)
-""")
+RESTAGE_ORPHAN_DELIVERIES = statement(
+    f"""SELECT {STAGE_FIELDS}, doc::VARCHAR AS payload, run_ts AS loaded_run_ts FROM restaged
+        UNION ALL SELECT {STAGE_FIELDS}, doc::VARCHAR, NULL FROM staged_docs
+                  WHERE staged_id NOT IN (SELECT delivery_id FROM restaged)""",
+    replayable=f"""
+        SELECT * FROM screened_docs WHERE delivery_id IS NOT NULL AND courier_ext_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY {LAST_RECEIVED}) = 1
+            AND NOT is_known AND courier_ext_id IN (SELECT courier_ext_id FROM valid_couriers)""",
+    restaged=f"""SELECT * FROM replayable
+                 WHERE delivery_id NOT IN (SELECT delivery_id FROM ({RETRACTED_DELIVERIES}))""",
+)

@@ -5,9 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.jobs import exports
+from tiffin import tables
+from tiffin.jobs import couriers, exports, ledger, loyalty, restaurants, settlement
 from tiffin.plans import constraints, integrity
-from tiffin.queries.dry_run import scratch_warehouse
+from tiffin.plans.settlement import SALES_TABLES
+from tiffin.queries.dry_run import read_sales, scratch_warehouse
+from tiffin.session import concurrently
+from tiffin.sources.documents import courier_documents
 from tiffin.sources.inputs import read_table, read_tables
 from tiffin.tables import (
     COURIERS,
@@ -20,8 +24,22 @@ from tiffin.tables import (
 
 
 def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each stored table are incomplete, repeat a key or are out of range."""
-    return constraints.constraint_report(partial(read_table, spark, data_dir))
+    """Load the missing tables; returns how many rows of each table break each constraint."""
+    stored = (STAGED_DELIVERIES, COURIERS, DELIVERIES, *SALES_TABLES)
+    warehouse = scratch_warehouse(spark, data_dir, *stored)
+    read = partial(read_table, spark, data_dir)
+    listed = courier_documents(read(tables.COURIER_FEED))
+    with warehouse.transaction():
+        concurrently(
+            spark,
+            lambda: couriers.stage_couriers(warehouse, listed),
+            lambda: restaurants.stage_restaurants(warehouse, read(tables.RESTAURANT_FEED)),
+            lambda: loyalty.stage_ranks(warehouse, read(tables.BONUS_RANK_FEED)),
+            lambda: loyalty.stage_accounts(warehouse, read(tables.BONUS_USER_FEED)),
+            lambda: ledger.upsert_ledger(warehouse),
+            lambda: settlement.settle(warehouse, read_sales(spark, data_dir)),
+        )
+    return constraints.constraint_report(warehouse.read)
 
 
 def warehouse_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:

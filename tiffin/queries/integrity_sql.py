@@ -42,6 +42,16 @@ def _broken_rows(table: str, columns: str, unique: str, **rules: str) -> str:
     )
 
 
+def _unbroken(table: str, missing: str, repeated: str, negative: str = "", other: str = "") -> str:
+    """The rules of a table that the loads write, and so must leave without a broken row."""
+    kinds = {"missing_": missing, "repeated_": repeated, "negative_": negative, "": other}
+    rules = [kind + name for kind, names in kinds.items() for name in names.split()]
+    return f"SELECT '{table}', unnest({rules}), 0"
+
+
+_LEDGER_AMOUNTS = """orders_count orders_total_sum order_processing_fee courier_order_sum
+                     courier_tips_sum courier_reward_sum"""
+
 WAREHOUSE_CONSTRAINT_CHECK = " UNION ALL ".join(
     [
         _broken_rows("stg_deliveries", "id delivery_id payload", unique="id delivery_id"),
@@ -70,6 +80,30 @@ WAREHOUSE_CONSTRAINT_CHECK = " UNION ALL ".join(
             "order_id product_id quantity price total_sum bonus_payment bonus_grant",
             unique="",
         ),
+        _unbroken("stg_couriers", "id courier_ext_id payload", "id courier_ext_id"),
+        _unbroken("ordersystem_restaurants", "id object_id object_value update_ts", "id object_id"),
+        _unbroken(
+            "bonussystem_ranks",
+            "id name bonus_percent min_payment_threshold",
+            "id",
+            negative="bonus_percent min_payment_threshold",
+        ),
+        _unbroken("bonussystem_users", "id order_user_id", "id"),
+        _unbroken("srv_wf_settings", "id workflow_key workflow_settings", "id workflow_key"),
+        _unbroken(
+            "dm_courier_ledger",
+            f"""id courier_id courier_name settlement_year settlement_month rate_avg
+                {_LEDGER_AMOUNTS}""",
+            "id key",
+            negative=_LEDGER_AMOUNTS,
+            other="year_out_of_range month_out_of_range rate_out_of_range",
+        ),
+        _unbroken(
+            "dm_settlement_report",
+            "restaurant_id settlement_date orders_count",
+            "key",
+            negative="orders_count",
+        ),
     ]
 )
 

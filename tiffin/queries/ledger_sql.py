@@ -44,14 +44,29 @@ COURIER_LEDGER_RUN = statement(
     f"{_LEDGER_WRITES} AND run_ts = (SELECT min(run_ts) FROM good_runs)", **_AFTER_EACH_RUN
 )
 
-COURIER_LEDGER_NEXT_RUN = statement(
-    f"""{_LEDGER_WRITES} AND run_ts IN (SELECT run_ts FROM good_runs ORDER BY run_ts LIMIT 2)
-        {_LAST_WRITE}""",
+COURIER_LEDGER_BACKFILL = statement(f"{_LEDGER_WRITES} {_LAST_WRITE}", **_AFTER_EACH_RUN)
+
+COURIER_LEDGER_NEXT_RUN = COURIER_LEDGER_BACKFILL
+
+COURIER_JOB_QUARANTINE = statement(
+    """SELECT step, delivery_id, order_id, courier_ext_id, settlement_year, settlement_month,
+              min(run_ts) AS first_run_ts
+       FROM refusals GROUP BY ALL""",
     **_AFTER_EACH_RUN,
+    refusals=f"""
+        SELECT 'stage' AS step, run_ts, delivery_id, order_id, courier_ext_id
+        FROM screened_docs WHERE delivery_id IS NULL OR NOT is_known
+        UNION ALL BY NAME
+        SELECT 'facts' AS step, run_ts, delivery_id, order_id, courier_ext_id
+        FROM stage_after_run s
+        WHERE NOT is_valid OR NOT EXISTS (
+            SELECT 1 FROM known_at k
+            WHERE k.run_ts = s.run_ts AND k.courier_ext_id = s.courier_ext_id)
+        UNION ALL BY NAME
+        SELECT 'ledger' AS step, run_ts, courier_ext_id, settlement_year, settlement_month
+        FROM months_after_run WHERE NOT ({LEDGER_IS_SOUND})""",
 )
 
-COURIER_LEDGER_BACKFILL = statement(f"{_LEDGER_WRITES} {_LAST_WRITE}", **_AFTER_EACH_RUN)
-
 LEDGER_UPSERT = statement(f"""
     SELECT courier_id, courier_name, settlement_year, settlement_month, {LEDGER_MEASURES},
            CASE WHEN count(*) OVER (PARTITION BY {_KEY}) = 2 THEN 'updated'

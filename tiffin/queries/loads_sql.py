@@ -3,7 +3,7 @@
 Newly generated ids are left out, as any values will do, and payloads are equal only as JSON values.
 """
 
-from tiffin.queries.shared_sql import FACT_FIELDS, STAGE_FIELDS, statement
+from tiffin.queries.shared_sql import FACT_FIELDS, LAST_RECEIVED, STAGE_FIELDS, statement
 
 _STAGE = f"SELECT {STAGE_FIELDS}, doc::VARCHAR AS payload, loaded_run_ts FROM stage_after_run"
 
@@ -31,6 +31,36 @@ STAGE_DELIVERIES = statement(f"{_STAGE} WHERE run_ts = (SELECT min(run_ts) FROM
 
 STAGE_DELIVERIES_REPLAY = statement(f"{_STAGE} WHERE run_ts = (SELECT max(run_ts) FROM good_runs)")
 
+STAGE_DELIVERIES_COMPLETE_RUNS = statement(
+    """SELECT * FROM last_writes w WHERE NOT EXISTS (
+           SELECT 1 FROM complete_runs r
+           WHERE (w.loaded_run_ts IS NULL OR r.run_ts > w.loaded_run_ts)
+             AND w.delivery_ts BETWEEN window_from AND window_to)""",
+    asked="""
+        SELECT f.*, p.page_id, len(p.elements) AS size
+        FROM (SELECT run_ts, fetch_id, min(page_id) AS first_page,
+                     unnest(range(0, 50 * count(*) + 1, 50)) AS page_offset
+              FROM delivery_pages GROUP BY run_ts, fetch_id) f
+             LEFT JOIN parsed_pages p USING (run_ts, fetch_id, page_offset)
+        QUALIFY row_number() OVER (PARTITION BY first_page, f.page_offset ORDER BY page_id) = 1""",
+    stops="""
+        SELECT * FROM asked WHERE size IS NULL OR size < 50
+        QUALIFY row_number() OVER (PARTITION BY first_page ORDER BY page_offset) = 1""",
+    complete_runs="""
+        SELECT * FROM run_windows WHERE run_ts NOT IN (
+            SELECT run_ts FROM stops QUALIFY size IS NULL AND (page_id IS NULL
+                OR lead(size) OVER (PARTITION BY run_ts ORDER BY first_page) IS NULL))""",
+    last_writes=f"""
+        SELECT {STAGE_FIELDS}, run_ts AS loaded_run_ts
+        FROM (SELECT * FROM screened_docs
+              WHERE is_known AND delivery_id IS NOT NULL
+                AND run_ts IN (SELECT run_ts FROM complete_runs)
+                AND page_id IN (SELECT a.page_id FROM asked a JOIN stops s USING (first_page)
+                                WHERE s.size IS NOT NULL AND a.page_offset <= s.page_offset)
+              UNION ALL BY NAME SELECT * FROM staged_docs)
+        QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY {LAST_RECEIVED}) = 1""",
+)
+
 STAGE_LOAD_STATS = statement(
     """SELECT run_ts, fetched, skipped, deleted, written - updated AS inserted, updated,
               staged_after

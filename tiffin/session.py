@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # A small result that is spread over many folders is still written by several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # Listing a few hundred folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # A JSON object that repeats a field is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import moment
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup_few
 from tiffin.sources.documents import parse_pages
 
 WINDOW_DAYS = 7
@@ -97,6 +97,6 @@ def with_covering_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     calendar = days.groupBy("_day").agg(F.expr("sort_array(collect_list(run)) AS _runs"))
     dated = rows.withColumn("_day", F.expr("unix_date(date(delivery_ts))"))
     covering = "filter(_runs, run -> delivery_ts BETWEEN run.window_from AND run.window_to).run_ts"
-    return lookup(dated, calendar, ["_day"]).selectExpr(
+    return lookup_few(dated, calendar, ["_day"]).selectExpr(
         *rows.columns, f"coalesce({covering}, array()) AS covering_runs"
     )

@@ -30,11 +30,6 @@ class Folder:
         """The paths that match a glob pattern, sorted."""
         return [self._name(status) for status in self._fs.globStatus(self._path(pattern)) or ()]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The last of ``matching``, without fetching the others from the JVM."""
-        statuses = self._fs.globStatus(self._path(pattern))
-        return self._name(statuses[-1]) if statuses else None
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(name))

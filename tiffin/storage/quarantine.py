@@ -1,66 +1,81 @@
-"""The quarantine table: input that a load refused or flagged, with the reasons and raw record."""
+"""The quarantine table: input that a load refused or flagged, with the reasons and raw record.
 
-from enum import Enum
+Both ways of recording take checked rows and keep those whose ``reasons`` is not null. ``record_id``
+is the SQL expression that names a row. A row's ``payload`` is kept if it has one, else the whole
+row as JSON. ``rejected`` is true unless given, and ``run_ts``, if given, becomes ``first_run_ts``.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import moment
+from tiffin.operators.joins import sieve
 from tiffin.storage.warehouse import Warehouse
 from tiffin.tables import QUARANTINE
 
-
-class Filing(Enum):
-    """What becomes of the records that a step has quarantined before."""
-
-    # The step has checked everything anew, so the new records replace them.
-    LATEST = "latest"
-    # Records are filed under their ``run_ts`` and replace only those of the same run.
-    BY_RUN = "by_run"
-    # The step has checked only what is new since its last commit, so they stay.
-    ADDED = "added"
+# A payload apart from its spacing and the order of its fields.
+CONTENT = "coalesce(to_json(try_parse_json(concat('[', payload, ']'))), payload, '')"
+_ID_AND_CONTENT = f"to_json(array(record_id, {CONTENT}))"
+# A month of a step that has been added to this often is written anew as one folder.
+MAX_FOLDERS = 32
 
 
 def quarantine(
-    warehouse: Warehouse,
-    step: str,
-    checked: DataFrame,
-    record_id: str,
-    filing: Filing = Filing.LATEST,
+    warehouse: Warehouse, step: str, checked: DataFrame, record_id: str, same: str = _ID_AND_CONTENT
 ) -> None:
-    """Record the rows of ``checked`` whose ``reasons`` is not null.
+    """Add to a step's records those that it has not got yet. None is ever changed or erased.
 
-    ``record_id`` is the SQL expression that identifies a row. A row's ``payload`` is kept if it has
-    one, else the whole row as JSON; ``rejected`` is true unless given.
+    Rows are the same record if they agree in the SQL text ``same``, by default in id and content.
+    So it makes no difference how often a row is checked, or with which others.
     """
-    columns = checked.columns
-    if "payload" in columns:
-        payload = F.col("payload")
-    else:
-        record = F.struct(*(name for name in columns if name != "reasons"))
-        payload = F.to_json(record, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    if filing is Filing.BY_RUN:
-        load_name = F.expr("translate(string(run_ts), ' :-', 'T')")
-    else:
-        load_name = F.lit(filing.value)
-    records = checked.where("reasons IS NOT NULL").select(
-        F.lit(step).alias("step_name"),
-        load_name.alias("load_name"),
-        F.expr(f"{record_id} AS record_id"),
-        "reasons",
-        "rejected" if "rejected" in columns else F.lit(True).alias("rejected"),
-        payload.alias("payload"),
+    details = F.struct("first_run_ts", "record_id", "reasons", "rejected", "payload")
+    records = (
+        _records(step, checked, record_id, same)
+        .groupBy("step_name", "_digest")
+        .agg(F.min(details).alias("first"))
+        .select("step_name", "_digest", "first.*")
     )
     with warehouse.transaction():
-        match filing:
-            case Filing.LATEST:
-                earlier = warehouse.partitions(QUARANTINE, step=[step])
-                warehouse.write(QUARANTINE, records, replacing=earlier)
-            case Filing.BY_RUN:
-                warehouse.replace_partitions(QUARANTINE, records)
-            case Filing.ADDED:
-                warehouse.write(QUARANTINE, records)
+        own, folders = warehouse.partitions(QUARANTINE, step=[step]), warehouse.folders(QUARANTINE)
+        if own:
+            recorded = sieve(warehouse.read(QUARANTINE, own), records, ["_digest"])
+            records = records.join(recorded, "_digest", "left_anti")
+        if scattered := [month for month in own if len(folders[month]) >= MAX_FOLDERS]:
+            records = records.unionByName(warehouse.read(QUARANTINE, scattered))
+        warehouse.write(QUARANTINE, records, replacing=scattered)
+
+
+def report(warehouse: Warehouse, step: str, checked: DataFrame, record_id: str) -> None:
+    """Replace the records of a step that lists what is wrong now, not what has ever been."""
+    records = _records(step, checked, record_id, _ID_AND_CONTENT)
+    with warehouse.transaction():
+        warehouse.write(QUARANTINE, records, warehouse.partitions(QUARANTINE, step=[step]))
 
 
 def quarantined(warehouse: Warehouse, step: str) -> DataFrame:
     """All that one step has recorded."""
     return warehouse.read(QUARANTINE, warehouse.partitions(QUARANTINE, step=[step]))
+
+
+def digest_of(same: str) -> Column:
+    """The ``_digest`` under which rows are recorded that are told apart by that SQL text."""
+    return F.sha2(F.expr(same), 256)
+
+
+def _records(step: str, checked: DataFrame, record_id: str, same: str) -> DataFrame:
+    columns = checked.columns
+    whole_row = F.struct(*(name for name in columns if name != "reasons"))
+    defaults = {
+        "payload": F.to_json(whole_row, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}),
+        "rejected": F.lit(True),
+        "run_ts": moment(None),
+    }
+    absent = {name: value for name, value in defaults.items() if name not in columns}
+    return (
+        checked.where("reasons IS NOT NULL")
+        .withColumns({**absent, "record_id": F.expr(f"string({record_id})")})
+        .withColumns(
+            {"step_name": F.lit(step), "first_run_ts": F.col("run_ts"), "_digest": digest_of(same)}
+        )
+        .select(*QUARANTINE.names)
+    )

@@ -2,13 +2,14 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import among
 from tiffin.operators.keys import with_new_ids
 from tiffin.storage.warehouse import Warehouse
 from tiffin.tables import DELETE, Table
@@ -143,18 +144,21 @@ def partitions_for(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[
     return _partitions_at(warehouse, table, places.distinct().collect())
 
 
-def partitions_holding(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[str]:
+def partitions_holding(
+    warehouse: Warehouse, table: Table, rows: DataFrame, taken: Collection[str] = ()
+) -> list[str]:
     """The partitions that hold a key of ``rows``, in a table whose rows can move between them.
 
-    Only the table's key is scanned, and it is not shuffled if Spark can broadcast the batch's keys.
+    Those in ``taken`` count as holding one. Of the others the key is scanned, but not shuffled.
     """
     stored = warehouse.partitions(table)
     layout = warehouse.as_created(table).partition_by
-    if len(stored) <= 1 or not layout:
+    others = [partition for partition in stored if partition not in taken]
+    if len(stored) <= 1 or not layout or not others:
         return stored
-    keys = rows.select(*table.key).distinct()
-    matched = warehouse.read_with_levels(table).join(keys, list(table.key), "left_semi")
-    return _partitions_at(warehouse, table, matched.select(*layout).distinct().collect())
+    matched = among(warehouse.read_with_levels(table, others), rows, table.key)
+    found = _partitions_at(warehouse, table, matched.select(*layout).distinct().collect())
+    return sorted({*taken, *found})
 
 
 def _partitions_at(warehouse: Warehouse, table: Table, places: list[Row]) -> list[str]:

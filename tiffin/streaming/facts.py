@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions import pay
+from tiffin.operators.joins import sieve
 from tiffin.plans import settlement
 from tiffin.plans.settlement import Sales
 from tiffin.session import concurrently, settings
 from tiffin.storage.upsert import partitions_for, upsert
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import start
-from tiffin.tables import COUNTED_ORDERS, HOURLY_DELIVERIES, SETTLEMENT_REPORT
+from tiffin.tables import (
+    COUNTED_ORDERS,
+    HOURLY_DELIVERIES,
+    SETTLEMENT_REPORT,
+    SETTLEMENT_REPORT_BY_DAY,
+)
 
 SLOW_AFTER = "INTERVAL 60 MINUTES"
 
@@ -21,13 +27,18 @@ def start_settlement(
 ) -> StreamingQuery:
     """Upsert streaming ``sales.lines`` into the report, whose only writer the stream must be.
 
-    Each batch is added to the report's partitions that it touches. ``COUNTED_ORDERS`` keeps an
-    order whose lines span batches from being counted twice. The other tables are taken as they are
-    at the start; a line whose order is closed only later is left to the batch job.
+    A report that the stream creates has a folder per day, and a batch rewrites only the days that
+    it touches. ``COUNTED_ORDERS`` keeps an order whose lines span batches from being counted twice.
+    The other tables are taken as they are at the start; a line whose order is closed only later is
+    left to the batch job.
     """
 
     def add(target: Warehouse, lines: DataFrame) -> None:
-        orders = target.hold(settlement.orders_with_totals(sales._replace(lines=lines)), "orders")
+        target.create(SETTLEMENT_REPORT_BY_DAY)
+        ordered = sieve(sales.orders, lines.selectExpr("order_id AS id"), ["id"])
+        times = sieve(sales.timestamps, ordered.selectExpr("timestamp_id AS id"), ["id"])
+        of_batch = sales._replace(lines=lines, orders=ordered, timestamps=times)
+        orders = target.hold(settlement.orders_with_totals(of_batch), "orders")
         counted = target.read(COUNTED_ORDERS, partitions_for(target, COUNTED_ORDERS, orders))
         touched = partitions_for(target, SETTLEMENT_REPORT, orders)
         rows = settlement.report_with_added(

@@ -2,12 +2,13 @@
 
 No row is ever too late, so neither side can be forgotten. A stream-stream join would keep all of
 history on the executors and could not split a hot key. Here both sides wait in a table instead, in
-folders by month, and each batch is joined with the months that it touches.
+folders by day, and each batch is joined with the days that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.operators.joins import sieve
 from tiffin.plans.settlement import timed_orders
 from tiffin.session import concurrently
 from tiffin.storage.upsert import partitions_for
@@ -18,7 +19,7 @@ from tiffin.tables import MATCH_SIDES, ORDER_MATCHES
 # A delivery matches an order from the order's time until this much later, both ends included.
 MATCH_WITHIN = "INTERVAL 3 HOURS"
 
-_JOIN_KEY = ["order_key", "order_month"]
+_JOIN_KEY = ["order_key", "order_day"]
 
 
 def start_order_matching(
@@ -49,18 +50,19 @@ def start_order_matching(
 
 
 def _sides(batch: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """Closed orders under their month, and deliveries under each month their order can be in."""
-    closed = timed_orders(batch, timestamps.where("ts IS NOT NULL")).selectExpr(
+    """Closed orders under their day, and deliveries under each day that their order can be of."""
+    times = sieve(timestamps, batch.selectExpr("timestamp_id AS id"), ["id"])
+    closed = timed_orders(batch, times.where("ts IS NOT NULL")).selectExpr(
         "order_key",
-        f"{_month('ts')} AS order_month",
+        "date(ts) AS order_day",
         "order_id AS dm_order_id",
         "restaurant_id",
         "ts AS ordered_ts",
     )
-    earliest, latest = _month(f"delivery_ts - {MATCH_WITHIN}"), _month("delivery_ts")
+    days = f"array_distinct(array(date(delivery_ts - {MATCH_WITHIN}), date(delivery_ts)))"
     delivered = batch.where("delivery_id IS NOT NULL").selectExpr(
         "order_key",
-        f"explode(array_distinct(array({earliest}, {latest}))) AS order_month",
+        f"explode({days}) AS order_day",
         "delivery_id",
         "courier_id",
         "delivery_ts",
@@ -76,7 +78,3 @@ def _matches(orders_in: DataFrame, deliveries_in: DataFrame) -> DataFrame:
         .join(deliveries.where("delivery_id IS NOT NULL"), _JOIN_KEY)
         .where(f"delivery_ts BETWEEN ordered_ts AND ordered_ts + {MATCH_WITHIN}")
     )
-
-
-def _month(moment: str) -> str:
-    return f"trunc(date({moment}), 'month')"

@@ -1,21 +1,23 @@
 """Hold deliveries back until their courier is listed, instead of losing them.
 
-``HELD_DELIVERIES`` tracks each delivery and courier that the dimension lacks, with a status:
-``waiting`` for the courier, ``released`` by a later courier list, or ``on_time`` if the courier had
-been listed before. Rows on time are kept too, since a late batch may yet bring an earlier run.
-``RELEASED_DELIVERIES`` holds the released ones with their documents, ready to be loaded.
+``HELD_DELIVERIES`` tracks each delivery that came before its courier was listed, as ``waiting`` or
+``released``. ``RELEASED_DELIVERIES`` holds the latter with their documents, ready to be loaded.
+Other sightings of couriers that the dimension lacks are only appended to ``TIMELY_SIGHTINGS``,
+which is read if a late batch shows that such a delivery had come earlier after all.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import among, lookup
 from tiffin.operators.latest import latest
 from tiffin.plans.couriers import first_listings
 from tiffin.session import concurrently
 from tiffin.sources.documents import VALID_DELIVERY, courier_documents, page_documents
-from tiffin.storage.upsert import upsert
+from tiffin.storage.upsert import apply_changes, partitions_holding, plan_changes, upsert
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import start
 from tiffin.tables import (
@@ -25,6 +27,8 @@ from tiffin.tables import (
     DELIVERY_PAGES,
     HELD_DELIVERIES,
     RELEASED_DELIVERIES,
+    TIMELY_SIGHTINGS,
+    Table,
 )
 
 _PAIR = list(HELD_DELIVERIES.key)
@@ -68,24 +72,44 @@ def start_orphan_release(
 
 def read_orphans(warehouse: Warehouse) -> DataFrame:
     """The deliveries that came before their courier was listed: released, or still waiting."""
-    return warehouse.read(HELD_DELIVERIES).where("status <> 'on_time'").drop("payload", "_received")
+    return warehouse.read(HELD_DELIVERIES).drop("payload", "_received")
 
 
 def _update_listings(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
-    """Keep each courier's earliest listing. Returns the batch's listings, held."""
-    listings = warehouse.hold(listings, "listings")
-    upsert(warehouse, COURIER_LISTINGS, listings, replaces="new.known_from < stored.known_from")
-    return listings
-
-
-def _update_held(warehouse: Warehouse, sightings: DataFrame, listings: DataFrame) -> None:
-    """Decide anew on the pairs that the batch sights or whose courier it lists."""
-    held = warehouse.read(HELD_DELIVERIES)
-    sighted = held.join(sightings.select(*_PAIR).distinct(), _PAIR, "left_semi")
-    listed = lookup(held, listings, ["courier_ext_id"], "left_semi")
-    evidence = sightings.union(sighted.select(*_SIGHTING)).union(listed.select(*_SIGHTING))
+    """Keep each courier's earliest listing. Returns the couriers for whom that has changed."""
+    earlier = "new.known_from < stored.known_from"
+    planned = plan_changes(warehouse, COURIER_LISTINGS, listings, replaces=earlier)
+    changes = warehouse.hold(planned, "listings")
+    apply_changes(warehouse, COURIER_LISTINGS, changes)
+    return changes.where("action <> 'unchanged'")
+
+
+def _update_held(warehouse: Warehouse, sightings: DataFrame, relisted: DataFrame) -> None:
+    """Decide on the pairs that the batch sights, and on held ones whose courier is ``relisted``."""
+    held, listings = warehouse.read(HELD_DELIVERIES), warehouse.read(COURIER_LISTINGS)
+    earlier = [among(held, sightings, _PAIR), among(held, relisted, ["courier_ext_id"])]
+    late = lookup(sightings, listings, ["courier_ext_id"]).where("known_from > first_run_ts")
+    if warehouse.partitions(TIMELY_SIGHTINGS) and not late.isEmpty():
+        earlier.append(among(warehouse.read(TIMELY_SIGHTINGS), late, _PAIR))
+    evidence = reduce(DataFrame.union, (rows.select(*_SIGHTING) for rows in earlier), sightings)
+    decided = warehouse.hold(_decide(evidence, listings), "decided")
+
+    def keep(table: Table, condition: str) -> None:
+        rows = decided.withColumn(DELETE, ~F.expr(condition))
+        weeks = partitions_holding(warehouse, table, decided)
+        upsert(warehouse, table, rows, replaces=_ANYTHING_NEW, partitions=weeks)
+
+    concurrently(
+        warehouse.spark,
+        lambda: keep(HELD_DELIVERIES, "status <> 'on_time'"),
+        lambda: keep(RELEASED_DELIVERIES, "status = 'released'"),
+        lambda: warehouse.write(TIMELY_SIGHTINGS, decided.where("status = 'on_time'")),
+    )
+
+
+def _decide(evidence: DataFrame, listings: DataFrame) -> DataFrame:
     pairs = latest(evidence, _PAIR, ["_received"], F.min("first_run_ts").alias("earliest"))
-    decided = pairs.join(warehouse.read(COURIER_LISTINGS), "courier_ext_id", "left").selectExpr(
+    return pairs.join(listings, "courier_ext_id", "left").selectExpr(
         *_PAIR,
         "earliest AS first_run_ts",
         "IF(known_from > earliest, known_from, NULL) AS released_run_ts",
@@ -96,10 +120,3 @@ def _update_held(warehouse: Warehouse, sightings: DataFrame, listings: DataFrame
         "payload",
         "_received",
     )
-    decided = warehouse.hold(decided, "decided")
-    released = decided.withColumn(DELETE, F.col("status") != "released")
-    concurrently(
-        warehouse.spark,
-        lambda: upsert(warehouse, HELD_DELIVERIES, decided, replaces=_ANYTHING_NEW),
-        lambda: upsert(warehouse, RELEASED_DELIVERIES, released, replaces=_ANYTHING_NEW),
-    )

@@ -189,7 +189,8 @@ DELIVERIES = Table(
         RECEIVED,
     ),
     key=("order_id",),
-    partition_by=_by("month", "order_ts"),
+    # The ledger reads whole months; a change rewrites only its week.
+    partition_by=_by("month", "order_ts") | _by("week", "order_ts"),
 )
 SALE_LINES = Table(
     "fct_product_sales",
@@ -409,13 +410,15 @@ QUARANTINE = Table(
     "quarantine",
     (
         "step_name string",
-        "load_name string",
         "record_id string",
+        "first_run_ts timestamp_ntz",
         "reasons string",
         "rejected boolean",
         "payload string",
+        # Equal for records that are the same, however often they were refused.
+        "_digest string",
     ),
-    partition_by={"step": "step_name", "load": "load_name"},
+    partition_by={"step": "step_name"} | _by("month", "first_run_ts"),
 )
 ORPHANS = Table(
     "quarantined_orphans",
@@ -454,7 +457,7 @@ COUNTED_ORDERS = Table(
     "counted_orders",
     ("order_id bigint", "settlement_date date"),
     key=("order_id",),
-    partition_by=_by("month", "settlement_date"),
+    partition_by={"day": "settlement_date"},
 )
 COURIER_LISTINGS = Table(
     "courier_first_listings",
@@ -474,13 +477,15 @@ HELD_DELIVERIES = Table(
         RECEIVED,
     ),
     key=("delivery_id", "courier_ext_id"),
+    partition_by=_by("week", "first_run_ts"),
 )
 RELEASED_DELIVERIES = replace(HELD_DELIVERIES, name="released_deliveries")
+TIMELY_SIGHTINGS = replace(HELD_DELIVERIES, name="timely_sightings", key=())
 MATCH_SIDES = Table(
     "order_match_sides",
     (
         "order_key string",
-        "order_month date",
+        "order_day date",
         # Filled in the row of an order.
         "dm_order_id bigint",
         "restaurant_id bigint",
@@ -490,7 +495,7 @@ MATCH_SIDES = Table(
         "courier_id bigint",
         "delivery_ts timestamp_ntz",
     ),
-    partition_by={"month": "order_month"},
+    partition_by={"day": "order_day"},
 )
 ORDER_MATCHES = Table(
     "order_delivery_matches",
