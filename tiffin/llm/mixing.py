@@ -166,11 +166,11 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     )
     everything = Window.partitionBy()
     drying = everything.orderBy(F.try_divide("most", "weight"), "origin")
-    dry = F.sum("most").over(drying.rowsBetween(Window.unboundedPreceding, -1))
-    rest = F.sum("weight").over(drying.rowsBetween(Window.unboundedPreceding, -1))
+    dry = drying.rowsBetween(Window.unboundedPreceding, -1)
+    dry_words, dry_weight = (F.coalesce(F.sum(of).over(dry), F.lit(0)) for of in ("most", "weight"))
     level = F.try_divide(
-        F.sum("source_size").over(everything) * float(share) - F.coalesce(dry, F.lit(0)),
-        F.sum("weight").over(everything) - F.coalesce(rest, F.lit(0)),
+        F.sum("source_size").over(everything) * float(share) - dry_words,
+        F.sum("weight").over(everything) - dry_weight,
     )
     target = F.least(F.col("most"), F.max("level").over(everything) * F.col("weight"))
     return sources.withColumn("level", level).select(

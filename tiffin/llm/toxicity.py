@@ -58,12 +58,12 @@ class Features:
         With the length the model can learn that a doubtful word means less in a long text.
         """
         (codes, bounds), width = _code_points(texts), len(self.cells) + 1
-        hits = [np.empty(0, np.int64)]
+        counts = np.zeros(len(texts) * width)
         for at, cells in _ngram_cells(codes):
             numbers = self._numbers.take(cells)
             places = np.flatnonzero(numbers > 0)
-            hits.append((bounds.searchsorted(at + places, "right") - 1) * width + numbers[places])
-        counts = np.bincount(np.concatenate(hits), minlength=len(texts) * width).astype(float)
+            rows = bounds.searchsorted(at + places, "right") - 1
+            np.add.at(counts, rows * width + numbers[places], 1.0)
         counts[::width] = np.diff(bounds) / 1000
         return np.log1p(counts).reshape(-1, width) * np.append(-3, self.ratios)
 
