@@ -6,9 +6,11 @@ end an element of the outer array. There the array is cut into short ones, which
 small files, and it is well formed exactly if all of them are.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import moment
 from tiffin.operators.joins import lookup
 from tiffin.operators.ordering import running_total, sum_before
 from tiffin.session import prepare
@@ -23,10 +25,23 @@ _COLUMNS = ("run_ts", "path", "broken", "bigint(doc_index) AS doc_index", "is_do
 _PAYLOAD = "IF(broken OR is_document, payload, to_json(document)) AS payload"
 
 
-def read_texts(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """``run_ts``, ``path``, ``size``, ``split`` and ``body`` of the files in a folder of runs."""
-    reader = prepare(spark).read.schema("body string, run_ts timestamp_ntz").options(**options)
-    return reader.text(folder, pathGlobFilter="*.{json,txt}", wholetext=not options).selectExpr(
+def read_texts(spark: SparkSession, folder: str, separator: str | None = None) -> DataFrame:
+    """Each file in a folder of runs as a ``body``, or as many as a ``separator`` cuts it into."""
+
+    def load(schema: str) -> DataFrame:
+        reader = prepare(spark).read.schema(schema).option("pathGlobFilter", "*.{json,txt}")
+        return reader.text(folder, wholetext=separator is None, lineSep=separator)
+
+    try:
+        texts = load("body string, run_ts timestamp_ntz")
+    except AnalysisException as error:
+        # Until a first file has landed, Spark cannot see that the run is a folder level.
+        if error.getCondition() != "UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE":
+            raise
+        texts = load("body string").withColumn("run_ts", moment(None))
+        if texts.inputFiles():
+            raise ValueError(f"the files in {folder} must lie in a subfolder per run") from error
+    return texts.selectExpr(
         "run_ts",
         "_metadata.file_path AS path",
         "_metadata.file_size AS size",
@@ -43,7 +58,7 @@ def read_elements(spark: SparkSession, folder: str) -> DataFrame:
     small = read_texts(spark, folder).where(f"size <= {WHOLE_FILE_BYTES}")
     elements = array_elements(small, payload=True).selectExpr(*_COLUMNS, _PAYLOAD)
     elements = elements.where("broken OR doc_index IS NOT NULL")
-    fragments = read_texts(spark, folder, lineSep="}").where(f"size > {WHOLE_FILE_BYTES}")
+    fragments = read_texts(spark, folder, separator="}").where(f"size > {WHOLE_FILE_BYTES}")
     return elements if fragments.isEmpty() else elements.union(_of_parts(_parts(fragments)))
 
 
