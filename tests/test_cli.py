@@ -58,6 +58,16 @@ def test_loaded_tables_can_be_queried_with_sql(run, capsys):
     assert "|Gold|" in capsys.readouterr().out
 
 
+def test_an_incomplete_run_is_refused_on_request(run, caplog):
+    assert run("courier-run", "--run-ts", str(awkward.RUN_4), "--complete-only") == 1
+    assert "was not fetched completely" in caplog.text
+
+
+def test_broken_constraints_are_shown(run, capsys):
+    assert run("check") == 0
+    assert "|dm_deliveries|rate_out_of_range|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_takes_the_landed_files_and_ends(run, warehouse, landed, name):
     assert run("stream", name, *landed) == 0
