@@ -23,6 +23,15 @@ from xxhash import xxh3_64_intdigest
 
 from tiffin.llm.backoff import BackoffAutomaton, Ngrams, Smoothing
 from tiffin.llm.corpus import save, saved, texts_of
+from tiffin.llm.packing import (
+    COUNTS,
+    pack_counts,
+    pack_numbers,
+    pack_slices,
+    unpack_counts,
+    unpack_numbers,
+    unpack_slices,
+)
 from tiffin.llm.tasks import Batches, list_array, map_batches, offsets_of, pieces, utf8
 from tiffin.llm.words import split_words
 
@@ -94,7 +103,7 @@ class _Bundle:
             yield cls(
                 rows["doc_ids"][at].values,
                 rows["learn"][at].values.to_numpy(zero_copy_only=False),
-                np.frombuffer(rows["tokens"][at].as_py(), np.int32),
+                unpack_numbers(rows["tokens"][at].as_py(), rows["size"][at].as_py()),
                 np.frombuffer(rows["hashes"][at].as_py(), np.uint64),
             )
 
@@ -122,7 +131,7 @@ def _pack(bundle_tokens: int, batches: Batches) -> Batches:
             {
                 "doc_ids": list_array(np.array([0, len(piece)]), piece["doc_id"]),
                 "learn": list_array(np.array([0, len(piece)]), piece["learn"]),
-                "tokens": [tokens.astype(np.int32).tobytes()],
+                "tokens": [pack_numbers(tokens)],
                 "hashes": [np.fromiter(map(xxh3_64_intdigest, names), np.uint64).tobytes()],
                 "size": [len(tokens)],
                 "learned": [int((np.diff(words.offsets) + 1)[learn].sum())],
@@ -131,7 +140,7 @@ def _pack(bundle_tokens: int, batches: Batches) -> Batches:
 
 
 def _totals(bundles: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """For each bundle and shard, the corpus's ``counts`` of the bundle's n-grams, by key."""
+    """For each bundle and shard, the corpus's counts of the bundle's n-grams, by key."""
 
     def ask(batches: Batches) -> Batches:
         for batch in batches:
@@ -147,26 +156,26 @@ def _totals(bundles: DataFrame, n: int, n_shards: int) -> DataFrame:
                     {
                         "bundle": np.full(len(bounds) - 1, name),
                         "shard": shards[bounds[:-1]],
-                        "keys": _packed(keys, bounds),
-                        "counts": _packed(counts.astype(np.int32), bounds),
+                        "keys": pack_slices(keys, bounds),
+                        **pack_counts(counts, bounds),
                     }
                 )
 
     def answer(asked: pa.Table) -> pa.Table:
-        _, numbers = np.unique(_unpacked(asked["keys"], np.uint64), return_inverse=True)
-        totals = np.bincount(numbers, _unpacked(asked["counts"], np.int32))
+        _, numbers = np.unique(unpack_slices(asked["keys"], np.uint64), return_inverse=True)
+        totals = np.bincount(numbers, unpack_counts(asked))
         bounds = offsets_of(pc.binary_length(asked["keys"]).to_numpy() // 8)
         return pa.table(
             {
                 "bundle": asked["bundle"],
                 "shard": asked["shard"],
-                "counts": _packed(totals.astype(_count_type(n))[numbers], bounds),
+                **pack_counts(totals[numbers], bounds),
                 "types": np.pad([np.count_nonzero(totals)], (0, len(asked) - 1)),
             }
         )
 
-    asked = map_batches(bundles, ask, "bundle long, shard long, keys binary, counts binary")
-    schema = "bundle long, shard long, counts binary, types long"
+    asked = map_batches(bundles, ask, f"bundle long, shard long, keys binary, {COUNTS}")
+    schema = f"bundle long, shard long, {COUNTS}, types long"
     return asked.groupBy("shard").applyInArrow(answer, schema).withColumn("n", F.lit(n))
 
 
@@ -175,9 +184,8 @@ def _score(
 ) -> pa.Table:
     def counted(n: int) -> Ngrams:
         positions, keys = bundle.ngrams(n)
-        counts = answers.filter(pc.equal(answers["n"], n)).sort_by("shard")["counts"]
-        _, numbers = np.unique(keys, return_inverse=True)
-        return Ngrams(positions, numbers, _unpacked(counts, _count_type(n)))
+        counts = unpack_counts(answers.filter(pc.equal(answers["n"], n)).sort_by("shard"))
+        return Ngrams(positions, np.unique(keys, return_inverse=True)[1], counts)
 
     words, seen = counted(1), np.zeros(len(bundle.hashes))
     seen[bundle.tokens] = words.counts[words.numbers]
@@ -201,24 +209,8 @@ def _score(
     )
 
 
-def _count_type(n: int) -> type:
-    """Counts of words stay exact; those of longer n-grams are rounded above sixteen million."""
-    return np.float64 if n == 1 else np.float32
-
-
 def _run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins, and where the last one ends."""
     begins = np.ones(len(values) + 1, bool)
     begins[1:-1] = values[1:] != values[:-1]
     return np.flatnonzero(begins)
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Slices of numbers as binary values, which Spark moves without looking at each number."""
-    offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
-    buffers = [None, offsets, pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _unpacked(slices: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(slices.to_pylist()), kind)
