@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import among
+from tiffin.operators.joins import sieve
 from tiffin.operators.keys import with_new_ids
 from tiffin.storage.warehouse import Warehouse
 from tiffin.tables import DELETE, Table
@@ -156,7 +156,8 @@ def partitions_holding(
     others = [partition for partition in stored if partition not in taken]
     if len(stored) <= 1 or not layout or not others:
         return stored
-    matched = among(warehouse.read_with_levels(table, others), rows, table.key)
+    likely = sieve(warehouse.read_with_levels(table, others), rows, table.key)
+    matched = likely.join(rows.select(*table.key).distinct(), list(table.key), "left_semi")
     found = _partitions_at(warehouse, table, matched.select(*layout).distinct().collect())
     return sorted({*taken, *found})
 
