@@ -53,10 +53,13 @@ def find_anchors(data: bytes, length: int) -> Anchors:
     return Anchors(start, last - index, start.take(last, mode="clip"), first, stop)
 
 
-def phrase_names(data: bytes, start: np.ndarray) -> np.ndarray:
-    """A 64-bit name for the bytes between each two anchors."""
+def prefix_names(data: bytes, start: np.ndarray) -> np.ndarray:
+    """A 64-bit name for the first two phrases of each anchor that has two. No core has fewer."""
     bounds = start.tolist()
-    names = [xxh3_64_intdigest(data[begin:end]) for begin, end in zip(bounds, bounds[1:])]
+    names = [
+        xxh3_64_intdigest(data[begin:end], middle - begin)
+        for begin, middle, end in zip(bounds, bounds[1:], bounds[2:])
+    ]
     return np.array(names, np.uint64).view(np.int64)
 
 

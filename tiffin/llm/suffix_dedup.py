@@ -1,7 +1,7 @@
 """Removing repeated passages by distributed prefix doubling on a sparse suffix array.
 
-1. The suffixes that start at anchors (see ``anchors``) are sorted and ranked by their first phrase.
-2. Each position's rank is paired with the rank 1, 2, 4, ... phrases on. Spark sorts the pairs and
+1. The suffixes that start at anchors (see ``anchors``) are sorted and ranked by two phrases.
+2. Each position's rank is paired with the rank 2, 4, 8, ... phrases on. Spark sorts the pairs and
    ranks them anew, until a position's rank is unique, which ends it, or covers its whole core.
 3. Positions that share a core and all their flanks share all their windows. Where flanks differ,
    at the ends of a repeat, one last sort ranks each window by core and flanks, exact to the byte.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.anchors import CORE_PHRASES, MIN_LENGTH, find_anchors, flank_names, phrase_names
+from tiffin.llm.anchors import CORE_PHRASES, MIN_LENGTH, find_anchors, flank_names, prefix_names
 from tiffin.llm.corpus import IDENTITY, identity, save, saved, texts_of
 from tiffin.llm.ranking import shared_ranks
 from tiffin.llm.tasks import Batches, list_array, map_batches, offsets_of, pieces, utf8
@@ -46,14 +46,16 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     if length < MIN_LENGTH:
         raise ValueError(f"length must be at least {MIN_LENGTH}")
     texts = docs.select(*identity(), "text").where(F.octet_length("text") >= length)
-    with ExitStack() as steps:
-        anchored = steps.enter_context(saved(_anchored(texts, length), "anchors"))
-        copies = repeated_keys(anchored, IDENTITY)
-        if not copies.isEmpty():
-            anchored = anchored.dropDuplicates(IDENTITY)
-        cores = _shared_cores(anchored, steps)
+    # Each step's files are given up as soon as the next step has saved what it needs of them.
+    with ExitStack() as comparing:
+        with ExitStack() as doubling:
+            with saved(_anchored(texts, length), "anchors") as anchored:
+                copies = comparing.enter_context(saved(repeated_keys(anchored, IDENTITY), "copies"))
+                distinct = anchored if copies.isEmpty() else anchored.dropDuplicates(IDENTITY)
+                ranked = _first_ranks(distinct, doubling)
+            cores = comparing.enter_context(saved(_shared_cores(ranked, doubling), "cores"))
         whole = copies.selectExpr(*IDENTITY, "0 AS start", f"{_BEYOND_ANY_TEXT} AS end")
-        covers = _repeated_windows(cores, texts, length, steps).unionByName(whole)
+        covers = _repeated_windows(cores, texts, length, comparing).unionByName(whole)
         covers = covers.groupBy(*IDENTITY).agg(F.expr("collect_list(struct(start, end)) AS covers"))
         covers = save(covers, "repeats")
     marked = texts_of(docs, *identity()).join(covers, IDENTITY, "left").drop(*IDENTITY)
@@ -61,13 +63,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def _anchored(texts: DataFrame, length: int) -> DataFrame:
-    """Each text's ``anchors``, but for the last one, with which no phrase begins."""
+    """Each text's ``anchors``, but for the last two, which begin no core."""
 
     def describe(data: bytes) -> np.ndarray:
         start, phrases, core_end, first, stop = find_anchors(data, length)
         flanks = flank_names(data, first, start, core_end, stop - 1 + length)
-        rest = (values[:-1] for values in (phrases, flanks, first, stop))
-        return np.stack([phrase_names(data, start), *rest])
+        rest = (values[:-2] for values in (phrases, flanks, first, stop))
+        return np.stack([prefix_names(data, start), *rest])
 
     def anchor(batches: Batches) -> Batches:
         for piece in pieces(batches, _PIECE_BYTES):
@@ -78,17 +80,21 @@ def _anchored(texts: DataFrame, length: int) -> DataFrame:
     return map_batches(texts, anchor, f"doc long, digest long, anchors array<struct<{fields}>>")
 
 
-def _shared_cores(anchored: DataFrame, steps: ExitStack) -> DataFrame:
+def _first_ranks(anchored: DataFrame, steps: ExitStack) -> DataFrame:
+    positions = anchored.select(*IDENTITY, F.posexplode("anchors").alias("index", "anchor"))
+    positions = positions.select(*_POSITION, "anchor.*")
+    return steps.enter_context(shared_ranks(positions, ["name"], _POSITION))
+
+
+def _shared_cores(ranked: DataFrame, steps: ExitStack) -> DataFrame:
     """Prefix doubling: the positions with windows whose ``core`` also stands at another one.
 
     Before each pass a rank stands for ``reach`` phrases. A position that needs less than twice as
     many pairs with a nearer one, so that the two overlap. A partner that is gone was unique.
     """
-    positions = anchored.select(*IDENTITY, F.posexplode("anchors").alias("index", "anchor"))
-    positions = positions.select(*_POSITION, "anchor.*")
-    ranked = steps.enter_context(shared_ranks(positions, ["name"], _POSITION))
-    finished, reach = [], 1
-    while reach < CORE_PHRASES:
+    reach = 2
+    finished = [ranked.where(f"phrases <= {reach}")]
+    while reach < CORE_PHRASES and not ranked.where(f"phrases > {reach}").isEmpty():
         partners = ranked.selectExpr(*IDENTITY, "index AS partner", "rank AS next_rank")
         pairs = (
             ranked.where(f"phrases > {reach}")
@@ -100,12 +106,11 @@ def _shared_cores(anchored: DataFrame, steps: ExitStack) -> DataFrame:
         pair = ["rank", "next_rank", "offset"]
         ranked = steps.enter_context(shared_ranks(pairs, pair, _POSITION))
         reach *= 2
-        finished.append(ranked.where(f"phrases <= {reach} AND first < stop"))
-        if ranked.where(f"phrases > {reach}").isEmpty():
-            break
+        finished.append(ranked.where(f"phrases <= {reach}"))
     # Ranks are comparable only within a pass, which the number of phrases tells.
     core = F.expr(f"rank * {CORE_PHRASES} + phrases")
-    return reduce(DataFrame.unionByName, finished).withColumn("core", core).drop("rank", "phrases")
+    cores = reduce(DataFrame.unionByName, finished).where("first < stop").withColumn("core", core)
+    return cores.drop("rank", "phrases")
 
 
 def _repeated_windows(
