@@ -1,8 +1,8 @@
 """Fingerprints and their groups, against comparing all pairs."""
 
 import random
-from collections import Counter
-from itertools import product
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -76,18 +76,43 @@ def test_a_text_of_more_shingles_than_are_counted_at_once():
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize(("distance", "n_partitions"), [(4, None), (3, 2), (6, 5)])
-def test_links_connect_crowded_codes_without_listing_pairs(table, distance, n_partitions):
+def components_of(table, codes: list[int], *options) -> set[frozenset]:
+    signed = np.array(codes, np.uint64).view(np.int64).tolist()
+    frame = table([(code,) for code in signed], "value long").selectExpr("value AS code")
+    groups = defaultdict(set)
+    for code, component in hamming.linked_codes(frame, *options).collect():
+        groups[component].add(code % 2**64)
+    return set(map(frozenset, groups.values()))
+
+
+@pytest.mark.parametrize(("distance", "n_partitions", "block"), [(4, 3, 2), (3, 2, 256), (6, 5, 9)])
+def test_crowded_buckets_lose_no_link(table, monkeypatch, distance, n_partitions, block):
+    monkeypatch.setattr(hamming, "BLOCK_CODES", block)
     draw = random.Random(distance)
     codes = [draw.getrandbits(64) for _ in range(50)] + [draw.getrandbits(11) for _ in range(500)]
     for _ in range(700):
         flips = sum(1 << bit for bit in draw.sample(range(64), distance + draw.randint(-1, 1)))
         codes.append(draw.choice(codes[:50] + codes[550:]) ^ flips)
-    codes = np.array(sorted(set(codes)), np.uint64).view(np.int64).tolist()
-    frame = table([(code,) for code in codes], "value long").selectExpr("value AS code")
-    links = hamming.spanning_links(frame, distance, n_partitions).collect()
-    assert groups_of(codes, links) == groups_of(codes, close_pairs(codes, distance))
-    assert len(links) < 4 * len(codes)
+    codes = sorted(set(codes))
+    found = components_of(table, codes, distance, n_partitions)
+    assert found == groups_of(codes, close_pairs(codes, distance))
+
+
+def test_the_pairs_of_a_crowd_are_not_all_compared(table, monkeypatch):
+    compared, links = [], hamming._links
+
+    def count_and_link(probes, entries, distance):
+        sizes = entries.groupBy("part", "key", "block").count()
+        met = probes.drop("count").join(sizes, ["part", "key", "block"])
+        compared.append(met.groupBy().sum("count").first()[0] or 0)
+        return links(probes, entries, distance)
+
+    monkeypatch.setattr(hamming, "BLOCK_CODES", 4)
+    monkeypatch.setattr(hamming, "_links", count_and_link)
+    flipped = (bits for size in range(3) for bits in combinations(range(64), size))
+    crowd = [sum(1 << bit for bit in bits) for bits in flipped]
+    assert components_of(table, crowd, 4) == {frozenset(crowd)}
+    assert sum(compared) < 0.1 * len(crowd) ** 2 and compared[1] == 0
 
 
 def test_thresholds_are_the_cheapest_valid_ones():

@@ -4,6 +4,10 @@ The method is from Qin et al., "GPH: Similarity Search in Hamming Space" (2018).
 into m partitions and give them thresholds, -1 allowed, that add up to the distance less m - 1. Two
 codes within the distance then meet the threshold in some partition. Any such thresholds find every
 link, so each code takes those that promise it the least work, and steers clear of crowded buckets.
+
+A crowd of near copies cannot be avoided by its own members, but its pairs need not be compared.
+First each probe meets just one block of a crowded bucket, which connects nearly all of the crowd.
+Then only those pairs are compared of which one lies outside the bucket's largest component.
 """
 
 from dataclasses import dataclass
@@ -16,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.llm.corpus import save
 from tiffin.llm.tasks import Batches, map_batches, sum_vectors
+from tiffin.operators.components import connected_components
 from tiffin.operators.joins import lookup
 
 BITS = 64
@@ -26,6 +32,7 @@ PROBE_COST = 20
 BLOCK_CODES = 256
 _HISTOGRAM_BITS = 11
 _PROBES_PER_BATCH = 1 << 18
+_BUCKET = ["part", "key"]
 
 Bits = tuple[int, ...]
 
@@ -53,12 +60,11 @@ class Partition:
         return np.pad(work, ((0, 0), (1, 0)))
 
 
-def spanning_links(codes: DataFrame, distance: int, n_partitions: int | None = None) -> DataFrame:
-    """Links ``high`` - ``low`` that connect just what all pairs within ``distance`` would connect.
+def linked_codes(codes: DataFrame, distance: int, n_partitions: int | None = None) -> DataFrame:
+    """Add ``component``, the least code that steps of at most ``distance`` bits can reach.
 
     ``codes`` has one distinct long ``code`` per row and is read several times. Fewer partitions
     mean more probes and fewer candidates; by default there is one for every two bits of distance.
-    Each task reduces the matches that it verifies to a forest, so pairs are never shuffled.
     """
     n_partitions = n_partitions or max(2, distance // 2 + 1)
     if not (0 <= distance < BITS and 1 <= n_partitions <= BITS):
@@ -70,13 +76,19 @@ def spanning_links(codes: DataFrame, distance: int, n_partitions: int | None = N
             yield from _probes(_unsigned(batch), partitions, distance)
 
     probes = map_batches(codes.select("code"), probe, "part long, key long, code long")
-    close = f"filter(block, other -> other < code AND bit_count(other ^ code) <= {distance})"
-    matches = (
-        lookup(probes, _blocks(codes, partitions), ["part", "key"], "inner")
-        .selectExpr("code", f"{close} AS close")
-        .where("size(close) > 0")
-    )
-    return map_batches(matches, _forest, "high long, low long")
+    keys = F.array(*(F.col("code").bitwiseAND(_mask(part.bits)) for part in partitions))
+    entries = codes.select("code", F.posexplode(keys).alias(*_BUCKET))
+    crowded = save(entries.groupBy(*_BUCKET).count().where(f"count > {BLOCK_CODES}"), "crowded")
+
+    own_block = F.expr(f"coalesce(pmod(xxhash64(code), count DIV {BLOCK_CODES} + 1), 0)")
+    sides = (rows.join(crowded, _BUCKET, "left") for rows in (probes, entries))
+    links = _links(*(rows.withColumn("block", own_block) for rows in sides), distance)
+    roots = connected_components(links, "node", "component")
+    if not crowded.isEmpty():
+        sides = (rows.join(crowded, _BUCKET, "left_semi") for rows in (probes, entries))
+        links = _links(*_still_apart(*(_with_component(rows, roots) for rows in sides)), distance)
+        roots = connected_components(links.unionByName(roots), "node", "component")
+    return _with_component(codes, roots)
 
 
 def group_bits(correlations: np.ndarray, n_partitions: int) -> list[Bits]:
@@ -166,14 +178,46 @@ def _probes(codes: np.ndarray, partitions: list[Partition], distance: int) -> Ba
                 yield pa.record_batch(columns, ["part", "key", "code"])
 
 
-def _blocks(codes: DataFrame, partitions: list[Partition]) -> DataFrame:
-    """The index: for each partition and ``key`` its codes, in as many a ``block`` as they fill."""
-    keys = F.array(*(F.col("code").bitwiseAND(_mask(part.bits)) for part in partitions))
-    entries = codes.select("code", F.posexplode(keys).alias("part", "key"))
-    crowded = entries.groupBy("part", "key").count().where(f"count > {BLOCK_CODES}")
-    salt = F.expr(f"pmod(xxhash64(code), count DIV {BLOCK_CODES} + 1) AS salt")
-    blocks = lookup(entries, crowded, ["part", "key"]).groupBy("part", "key", salt)
-    return blocks.agg(F.collect_list("code").alias("block")).drop("salt")
+def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots.withColumnRenamed("node", "code"), "code", "left")
+    return rooted.withColumn("component", F.coalesce("component", "code"))
+
+
+def _still_apart(probes: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal crowded buckets into blocks so that all pairs meet but those of the main component.
+
+    A bucket's outsiders fill its first blocks. Its main component fills the rest, and only probes
+    from outside that component are copied to these.
+    """
+    buckets = (
+        entries.groupBy(*_BUCKET, "component")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(
+            F.expr("max_by(component, count) AS main"),
+            F.expr(f"ceil((sum(count) - max(count)) / {BLOCK_CODES}) AS outer_blocks"),
+            F.expr(f"ceil(max(count) / {BLOCK_CODES}) AS main_blocks"),
+        )
+    )
+    buckets = save(buckets, "buckets")
+    block = """IF(component = main, outer_blocks + pmod(xxhash64(code), main_blocks),
+                                    pmod(xxhash64(code), outer_blocks))"""
+    spread = (
+        probes.join(buckets, _BUCKET)
+        .withColumn("to_meet", F.expr("outer_blocks + IF(component = main, 0, main_blocks)"))
+        .where("to_meet > 0")
+        .withColumn("block", F.expr("explode(sequence(0, to_meet - 1))"))
+    )
+    return spread, entries.join(buckets, _BUCKET).withColumn("block", F.expr(block))
+
+
+def _links(probes: DataFrame, entries: DataFrame, distance: int) -> DataFrame:
+    """Verify each probe against its ``block``. Matches are reduced before any of them is saved."""
+    place = [*_BUCKET, "block"]
+    blocks = entries.groupBy(*place).agg(F.collect_list("code").alias("others"))
+    close = f"filter(others, other -> other < code AND bit_count(other ^ code) <= {distance})"
+    matches = lookup(probes, blocks, place, "inner").selectExpr("code", f"{close} AS close")
+    return map_batches(matches.where("size(close) > 0"), _forest, "node long, component long")
 
 
 def _forest(batches: Batches) -> Batches:
@@ -190,7 +234,7 @@ def _forest(batches: Batches) -> Batches:
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
         linked = codes != codes[root]
-        yield pa.record_batch({"high": codes[linked], "low": codes[root[linked]]})
+        yield pa.record_batch({"node": codes[linked], "component": codes[root[linked]]})
 
 
 def _unsigned(batch: pa.RecordBatch) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002).
 
 Equal fingerprints are merged before any search, so a group of copies costs as much as one text.
-The distinct ones are linked by ``hamming.spanning_links``, and groups are the connected components.
+The distinct ones are linked by ``hamming.linked_codes``, and groups are the connected components.
 """
 
 from itertools import islice, repeat
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tiffin.llm.corpus import IDENTITY, identity, save, texts_of, without
-from tiffin.llm.hamming import BITS, spanning_links
+from tiffin.llm.hamming import BITS, linked_codes
 from tiffin.llm.tasks import Batches, map_batches, utf8
-from tiffin.operators.components import connected_components
 from tiffin.operators.joins import lookup
 from tiffin.operators.rules import repeated_keys
 
@@ -64,9 +63,7 @@ def near_duplicate_groups(
     standing = F.struct(F.isnull("doc_id").alias("nameless"), *IDENTITY)
     codes = save(coded.groupBy("code").agg(F.min(standing).alias("first")), "codes")
 
-    roots = connected_components(spanning_links(codes, distance, n_partitions), "high", "low")
-    rooted = codes.join(roots.withColumnRenamed("node", "code"), "code", "left")
-    rooted = rooted.withColumn("component", F.coalesce("component", "code"))
+    rooted = linked_codes(codes, distance, n_partitions)
     leaders = rooted.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(rooted, leaders, ["component"]).select("code", "leader")
     return coded.join(led, "code").select(
