@@ -77,7 +77,7 @@ def linked_codes(codes: DataFrame, distance: int, n_partitions: int | None = Non
 
     probes = map_batches(codes.select("code"), probe, "part long, key long, code long")
     keys = F.array(*(F.col("code").bitwiseAND(_mask(part.bits)) for part in partitions))
-    entries = codes.select("code", F.posexplode(keys).alias(*_BUCKET))
+    entries = save(codes.select("code", F.posexplode(keys).alias(*_BUCKET)), "entries")
     crowded = save(entries.groupBy(*_BUCKET).count().where(f"count > {BLOCK_CODES}"), "crowded")
 
     own_block = F.expr(f"coalesce(pmod(xxhash64(code), count DIV {BLOCK_CODES} + 1), 0)")
