@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import awkward, samples
-from tiffin.session import prepare, settings
+from tiffin.session import STARTUP_SETTINGS, prepare, settings
 from tiffin.sources.inputs import Inputs
 from tiffin.storage.warehouse import Warehouse
 from tiffin.tables import COURIERS, DELIVERIES, STAGED_DELIVERIES, Table
@@ -23,8 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

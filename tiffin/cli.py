@@ -18,6 +18,7 @@ from tiffin.jobs.settlement import replace_report, settle, settle_recent
 from tiffin.plans.constraints import constraint_report
 from tiffin.plans.settlement import SALES_TABLES, Sales, daily_report
 from tiffin.queries.catalog import all_queries
+from tiffin.session import STARTUP_SETTINGS
 from tiffin.sources.documents import courier_documents
 from tiffin.sources.inputs import Inputs
 from tiffin.sources.runs import newest_run
@@ -54,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tiffin").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("tiffin").getOrCreate()
+    spark = SparkSession.builder.appName("tiffin").config(map=STARTUP_SETTINGS).getOrCreate()
     locations = map(dict, (options.table, options.landed, options.responses))
     inputs = Inputs(spark, options.data_dir, *locations)
     try:

@@ -20,6 +20,12 @@ DEFAULT_SETTINGS = {
     # A JSON object that repeats a field is well formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Worth setting when a session is built, which is the only time that they can be. A job is many
+# short steps, and these lower what each one costs before it touches any data.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
