@@ -8,6 +8,8 @@ Run it as ``spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER``.
 """
 
 import argparse
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ from tiffin.llm.encoding import tokenizer_file
 from tiffin.llm.mixing import plan_mix
 from tiffin.llm.queries import END_ID, TOKENIZER, cycling_weights, read, toxicity_model
 from tiffin.llm.simhash import drop_near_duplicates
-from tiffin.llm.token_files import Layout, read_token_files, write_token_files
+from tiffin.llm.token_files import read_token_files, write_token_files
 from tiffin.llm.toxicity import drop_toxic
+from tiffin.session import STARTUP_SETTINGS
 from tiffin.storage.scratch import Iterates, scratch_path
 
 
@@ -52,8 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files; returns each row's ``doc_id``, language, source, length and ``ids``."""
     location = scratch_path(spark, "tokens")
-    metadata = [name for name in ("lang", "source") if name in docs.columns]
-    write_token_files(docs, location, tokenizer_file(TOKENIZER), END_ID, metadata)
+    _write_tokens(docs, location)
     return read_token_files(spark, location)
 
 
@@ -68,12 +70,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads what the one before has written."""
+    _, last_stage = STAGES[-1]
+    with _before_last_stage(spark, sf_dir) as docs:
+        return last_stage(spark, docs, sf_dir)
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, location: str) -> None:
+    """Like ``run``, but the token files go straight to a new folder that outlasts the session."""
+    with _before_last_stage(spark, sf_dir) as docs:
+        _write_tokens(docs, location)
+
+
+@contextmanager
+def _before_last_stage(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
     docs = read(spark, sf_dir, "documents")
-    *earlier, (_, last_stage) = STAGES
     with Iterates() as written:
-        for name, stage in earlier:
+        for name, stage in STAGES[:-1]:
             docs = written.advance(stage(spark, docs, sf_dir), name)
-        return last_stage(spark, docs, sf_dir)
+        yield docs
+
+
+def _write_tokens(docs: DataFrame, location: str) -> None:
+    metadata = [name for name in ("lang", "source") if name in docs.columns]
+    write_token_files(docs, location, tokenizer_file(TOKENIZER), END_ID, metadata)
 
 
 def main() -> None:
@@ -82,9 +101,8 @@ def main() -> None:
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the token files")
     arguments = parser.parse_args()
-    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    tokens = run(spark, arguments.tables).orderBy("doc_id")
-    tokens.write.options(**Layout().writer_options()).parquet(arguments.output)
+    builder = SparkSession.builder.config(map=STARTUP_SETTINGS).config("spark.ui.enabled", "false")
+    write_corpus(builder.getOrCreate(), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":
