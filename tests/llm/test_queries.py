@@ -6,12 +6,14 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import assert_matches_sql, rows_of
-from tests.llm.made_up import ODD_DOCUMENTS
+from tests.llm.made_up import ODD_DOCUMENTS, document, prose
 from tiffin.llm import queries
+from tiffin.llm.encoding import tokenizer_file
 from tiffin.llm.queries_sql import BENCHMARK_OVERLAP
 from tiffin.storage.scratch import materialize
 
@@ -94,8 +96,23 @@ def test_token_offsets_and_checksums(beside_documents, tokenizer_path):
     assert rows.start.equals(rows.n_tokens.cumsum() - rows.n_tokens)
 
 
-def test_nothing_that_a_stage_rejects_reaches_the_token_files(spark, folder, beside_documents):
-    tokens = corpus_pipeline.run(spark, folder).toPandas()
+def test_offsets_follow_the_files_when_one_id_fills_several(spark, table, tmp_path, many_tasks):
+    docs = table([document(7, prose(n, 1 + n)) for n in range(200)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    in_file_order = [row.text for row in docs.orderBy(F.xxhash64("text")).collect()]
+    encoded = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER)).encode_batch(in_file_order)
+    expected = [zlib.crc32(np.array([*encoding.ids, 1], "<u4")) for encoding in encoded]
+    found = queries.token_file_index(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.ids_crc32 for row in found] == expected
+
+
+@pytest.fixture(scope="module")
+def tokens(spark, folder) -> pd.DataFrame:
+    """What the pipeline returns."""
+    return corpus_pipeline.run(spark, folder).toPandas()
+
+
+def test_nothing_that_a_stage_rejects_reaches_the_token_files(tokens, beside_documents):
     survivors = sorted(set(tokens.doc_id))
     assert not beside_documents(queries.toxicity_scores).predicted[survivors].any()
     assert not beside_documents(queries.benchmark_overlap).contaminated[survivors].any()
@@ -104,6 +121,15 @@ def test_nothing_that_a_stage_rejects_reaches_the_token_files(spark, folder, bes
     assert all(ids[-1] == queries.END_ID for ids in tokens.ids)
 
 
+def test_a_written_corpus_holds_the_same_rows_in_order(spark, folder, tokens, tmp_path):
+    def contents(rows: pd.DataFrame) -> Counter:
+        return Counter(zip(rows.doc_id, rows.lang, rows.source, map(tuple, rows.ids)))
+
+    corpus_pipeline.write_corpus(spark, folder, str(tmp_path / "tokens"))
+    written = pd.concat(map(pd.read_parquet, sorted(tmp_path.glob("tokens/*.parquet"))))
+    assert contents(written) == contents(tokens) and written.doc_id.is_monotonic_increasing
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_stages_take_odd_rows_and_keep_their_columns(spark, table, folder, rows):
     docs, seen = table(rows), {}

@@ -17,7 +17,7 @@ from tiffin.llm.neighbours import build_index
 from tiffin.llm.simhash import near_duplicate_groups
 from tiffin.llm.suffix_dedup import remove_repeats
 from tiffin.llm.tasks import Batches, map_batches
-from tiffin.llm.token_files import read_token_files, write_token_files
+from tiffin.llm.token_files import read_token_files, write_token_files, written_order
 from tiffin.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
 from tiffin.operators.ordering import running_total
 from tiffin.session import prepare
@@ -122,10 +122,11 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_path(spark, "tokens")
     docs = read(spark, data_dir, "documents")
     write_token_files(docs, location, tokenizer_file(TOKENIZER), END_ID)
-    written = read_token_files(spark, location).select("doc_id", "_metadata.row_index", "ids")
-    schema = "doc_id long, row_index long, n_tokens long, ids_crc32 long"
+    place = written_order().alias("place")
+    written = read_token_files(spark, location).select("doc_id", place, "ids")
+    schema = "doc_id long, place long, n_tokens long, ids_crc32 long"
     sums = save(map_batches(written, _checksums, schema), "checksums")
-    return running_total(sums, [], ["doc_id", "row_index"], "n_tokens", "end").selectExpr(
+    return running_total(sums, [], ["place"], "n_tokens", "end").selectExpr(
         "doc_id", "end - n_tokens AS start", "n_tokens", "ids_crc32"
     )
 

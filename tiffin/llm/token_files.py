@@ -12,7 +12,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.corpus import texts_of
@@ -21,6 +21,7 @@ from tiffin.llm.tasks import Batches, list_array, map_batches, pieces
 
 _OWN_COLUMNS = {"doc_id", "text", "n_tokens", "ids"}
 _PIECE_BYTES = 3 << 20
+_BEYOND_ANY_FILE = 2**40
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,8 @@ class Layout:
             raise ValueError(f"unknown encoding {self.encoding!r}")
         return {
             "compression": "zstd",
+            # One file per task, whatever the session says, so that its number gives its place.
+            "maxRecordsPerFile": "0",
             # With this version, integer columns that have no dictionary are delta-encoded.
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary#doc_id": "false",
@@ -88,6 +91,12 @@ def read_token_files(
     return rows if id_range is None else rows.where(F.col("doc_id").between(*id_range))
 
 
+def written_order() -> Column:
+    """For the rows of ``read_token_files``, a long that ascends through each file and the next."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return part * _BEYOND_ANY_FILE + F.col("_metadata.row_index")
+
+
 def _with_end(ids: pa.ListArray, end_id: int) -> pa.ListArray:
     offsets = ids.offsets.to_numpy()
     values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
