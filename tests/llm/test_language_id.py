@@ -61,6 +61,20 @@ def test_only_texts_without_letters_are_undetermined(table, profiles):
     }
 
 
+def test_many_languages_share_a_model_of_bounded_size(table):
+    def text(n: int, seed: int) -> str:
+        return prose(seed, 80, [chr(ord("一") + 4 * n + letter) for letter in range(4)])
+
+    numbers, model_cells = range(600), 1 << 20
+    docs = table([document(n, text(n, 1), lang=f"l{n}") for n in numbers])
+    learned = learn_languages(docs, model_cells)
+    assert learned.log_probabilities[:-1].size <= model_cells
+    found = identify_languages(table([document(n, text(n, 2)) for n in numbers]), learned)
+    assert rows_of(found, "doc_id", "lang_pred") == {(n, f"l{n}"): 1 for n in numbers}
+    with pytest.raises(ValueError, match="model_cells"):
+        learn_languages(docs, model_cells=1 << 16)
+
+
 def test_empty_tables(table, profiles):
     unlearned = identify_languages(table(ODD_DOCUMENTS), learn_languages(table([])))
     assert {row.lang_pred for row in unlearned.collect()} == {UNDETERMINED}

@@ -22,12 +22,11 @@ from tiffin.llm.words import split_words
 UNDETERMINED = "und"
 # A language is a candidate for a script that holds at least this share of its letters.
 MIN_SCRIPT_SHARE = 0.02
-# With the fixed number of cells per language, this bounds the broadcast model at 64 MB.
-MAX_LANGUAGES = 512
+# The n-gram cells of all languages together, of four bytes each. This bounds the broadcast model.
+MODEL_CELLS = 1 << 24
 
 _ORDERS = 3
-_CELL_BITS = 15
-_CELLS = 1 << _CELL_BITS
+_FEWEST_CELL_BITS, _MOST_CELL_BITS = 8, 15
 _PRIOR = 0.1
 # Viterbi works on whole numbers, this many to one nat.
 _POINTS = 16
@@ -42,6 +41,8 @@ class LanguageProfiles:
     """What was learned about each language."""
 
     languages: list[str]
+    # N-grams are hashed to numbers of this many bits, their cells.
+    cell_bits: int
     # By [n-gram cell, language]. The last cell stands for no n-gram and is zero.
     log_probabilities: np.ndarray
     # By [script, language]. A script that no language is known to use rules none out.
@@ -49,7 +50,7 @@ class LanguageProfiles:
 
     def word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """How far each word puts each language behind its best, and each word's letter count."""
-        spelling = _spell(words)
+        spelling = _spell(words, self.cell_bits)
         by_place = sum(self.log_probabilities.take(cells, axis=0) for cells in spelling.cells)
         scores = np.add.reduceat(by_place, spelling.starts) * (_POINTS / _ORDERS)
         letters = spelling.letters_by_script()
@@ -58,36 +59,45 @@ class LanguageProfiles:
         return behind.round().astype(np.int32), letters.sum(axis=1)
 
 
-def learn_languages(docs: DataFrame) -> LanguageProfiles:
+def learn_languages(docs: DataFrame, model_cells: int = MODEL_CELLS) -> LanguageProfiles:
     """Count the scripts and character n-grams of every ``text`` that has a ``lang``.
 
+    The languages share ``model_cells`` equally, so with very many each is hashed more coarsely.
+    The default has room for 65,536, which is more than there are three-letter codes.
+
     Repeated rows count each time. A language whose texts hold no letter is not learned.
     """
     labelled = docs.selectExpr("text", "CAST(lang AS string)").dropna()
-    names = labelled.select("lang").distinct().head(MAX_LANGUAGES + 1)
-    if len(names) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it a language code?")
-    languages, width = sorted(row.lang for row in names), _CELLS + N_SCRIPTS
+    room = model_cells >> _FEWEST_CELL_BITS
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().head(room + 1))
+    if len(languages) > room:
+        raise ValueError(f"lang has over {room} values; if all are languages, raise model_cells")
+    share = model_cells // max(len(languages), 1)
+    cell_bits = min(share.bit_length() - 1, _MOST_CELL_BITS)
+    n_cells = 1 << cell_bits
+    width = n_cells + N_SCRIPTS
 
     def count(piece: pa.RecordBatch) -> np.ndarray:
         counts = np.zeros((len(languages), width))
         for language in piece["lang"].unique().to_pylist():
             words = split_words(piece["text"].filter(pc.equal(piece["lang"], language)))
-            times, spelling = np.bincount(words.ids).astype(float), _spell(words.vocabulary)
+            times = np.bincount(words.ids).astype(float)
+            spelling = _spell(words.vocabulary, cell_bits)
             weights = times[spelling.owners]
-            grams = sum(np.bincount(cells, weights, _CELLS + 1) for cells in spelling.cells)
+            grams = sum(np.bincount(cells, weights, n_cells + 1) for cells in spelling.cells)
             scripts = times @ spelling.letters_by_script()
-            counts[languages.index(language)] = np.append(grams[:_CELLS], scripts)
+            counts[languages.index(language)] = np.append(grams[:n_cells], scripts)
         return counts.ravel()
 
     counts = sum_vectors(
         labelled, lambda batches: map(count, pieces(batches, 4 << 20)), len(languages) * width
     ).reshape(len(languages), width)
     lettered = np.flatnonzero(counts.any(axis=1))
-    grams, scripts = counts[lettered, :_CELLS].T + _PRIOR, counts[lettered, _CELLS:].T
+    grams, scripts = counts[lettered, :n_cells].T + _PRIOR, counts[lettered, n_cells:].T
     usual = scripts >= MIN_SCRIPT_SHARE * scripts.sum(axis=0)
     return LanguageProfiles(
         [languages[number] for number in lettered],
+        cell_bits,
         np.pad(np.log(grams / grams.sum(axis=0)), ((0, 1), (0, 0))).astype(np.float32, order="C"),
         usual | ~usual.any(axis=1, keepdims=True),
     )
@@ -158,7 +168,7 @@ class _Spelling(NamedTuple):
         return counts.reshape(-1, N_SCRIPTS) * (np.arange(N_SCRIPTS) != NO_LETTER)
 
 
-def _spell(words: pa.Array) -> _Spelling:
+def _spell(words: pa.Array, cell_bits: int) -> _Spelling:
     """All that is no letter is one boundary sign, which an n-gram may begin or end with."""
     text = b" ".join([*utf8(words), b""]).decode(errors="replace").lower()
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -170,6 +180,6 @@ def _spell(words: pa.Array) -> _Spelling:
     for counted in (letter, letter | after_letter, after_letter):
         earlier = np.roll(hashes, 1)
         hashes = ((earlier ^ (earlier >> 15)) + signs) * _SCRAMBLE
-        cells.append(np.where(counted, hashes >> (32 - _CELL_BITS), _CELLS).astype(np.intp))
+        cells.append(np.where(counted, hashes >> (32 - cell_bits), 1 << cell_bits).astype(np.intp))
     owners = np.arange(len(lengths)).repeat(lengths)
     return _Spelling(offsets_of(lengths)[:-1], owners, scripts, cells)
