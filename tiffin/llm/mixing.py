@@ -62,6 +62,7 @@ class Mix:
         """The mix as rows of ``docs``: one for each epoch and unbroken run of words taken.
 
         A document taken whole keeps its text; otherwise ``text`` is the run, spaced as it was.
+        Rows that agree in id, text and source all get the other columns of one of them.
         """
         visit = [*IDENTITY, "origin", "start", "size", "epoch"]
         runs = (
