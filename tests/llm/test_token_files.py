@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.compare import plan_of
 from tests.llm.made_up import ODD_DOCUMENTS, document, prose
@@ -73,3 +73,13 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
     compare()
+
+
+@pytest.mark.parametrize("awkward", ["~", "a~b", "~~", "～"])
+def test_words_that_look_like_the_divider_keep_their_ids(tokenizer_path, awkward):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    # This turns the wide tilde into the divider, which then shows only in the ids.
+    tokenizer.normalizer = normalizers.NFKC()
+    texts = [f"{prose(1, 100)} {awkward} {prose(2, 100)}", prose(3, 100)]
+    encoded = TextEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert encoded.to_pylist() == [encoding.ids for encoding in tokenizer.encode_batch(texts)]

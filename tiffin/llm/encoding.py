@@ -16,6 +16,9 @@ from tiffin.llm.words import split_words
 _IDS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 24 << 20
 _TEXTS_PER_CALL = 256
+# The tokenizer spends more on a text than on a word in it, so new words are encoded in lines.
+_WORDS_PER_LINE = 32
+_DIVIDER = "~"
 # A tokenizer to which white space means anything encodes this differently word by word.
 _PROBE = " One  two's,\tthree\n\n4 56 . ́e\x0b\x0cnew york\r\n"
 
@@ -40,6 +43,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], _IDS)
+        self._divider_ids = self._whole(pa.array([_DIVIDER])).values.to_pylist()
         probe = pa.array([_PROBE])
         self._drops_space = self._by_word(probe).equals(self._whole(probe))
 
@@ -65,12 +69,27 @@ class TextEncoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known_words) + np.arange(len(new))
         new_words = words.take(new).cast(pa.string())
-        ids = pa.concat_arrays([self._known_ids, self._whole(new_words)])
+        ids = pa.concat_arrays([self._known_ids, self._of_new_words(new_words)])
         if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, new_words])
             self._known_ids = ids
         return ids.take(places)
 
+    def _of_new_words(self, words: pa.Array) -> pa.ListArray:
+        alone = pc.match_substring(words, _DIVIDER).to_numpy(zero_copy_only=False)
+        parts = [self._in_lines(words.filter(~alone)), self._whole(words.filter(alone))]
+        return pa.concat_arrays(parts).take(alone.argsort(kind="stable").argsort())
+
+    def _in_lines(self, words: pa.Array) -> pa.ListArray:
+        """Put a divider after each word and cut the ids there, unless that would be ambiguous."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        divided = pc.binary_join_element_wise(words, _DIVIDER, " ")
+        ids = self._whole(pc.binary_join(list_array(bounds, divided), " ")).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(self._divider_ids) != 1 or len(ends) != len(words):
+            return self._whole(words)
+        return list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:
