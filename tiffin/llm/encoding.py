@@ -65,7 +65,10 @@ class TextEncoder:
         return list_array(ids.offsets.to_numpy()[words.offsets], ids.values)
 
     def _of_words(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        # The second argument is hashed anew in every call, so it should be the smaller one.
+        asked = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known_words) + np.arange(len(new))
         new_words = words.take(new).cast(pa.string())
