@@ -54,6 +54,13 @@ def test_training_is_repeatable(training, model):
     assert again.bias == model.bias and np.array_equal(again.weights, model.weights)
 
 
+def test_labels_without_a_document_take_no_place_in_the_sample(table, training, model):
+    docs, labels = training
+    strays = table([(n, n % 2) for n in range(20_000, 30_000)], LABELS)
+    again = train_toxicity(docs, labels.union(strays), max_per_class=200)
+    assert again.bias == model.bias and np.array_equal(again.weights, model.weights)
+
+
 def test_clean_rows_stay_unchanged(table, model):
     toxic = [document(1, text_of(2000)), document(None, text_of(2005))]
     assert rows_of(drop_toxic(table(ODD_DOCUMENTS + toxic), model)) == rows_of(table(ODD_DOCUMENTS))

@@ -116,6 +116,7 @@ def train_toxicity(
         raise ValueError("n_features must lie between 1 and 65535")
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(docs.select("doc_id").distinct(), "doc_id")
     with saved(known, "labels") as known:
         classes = [known.where(F.col("toxic") == label) for label in (0, 1)]
         totals = np.array(known.agg(F.count_if(F.expr("toxic = 0")), F.sum("toxic")).first(), float)
