@@ -124,9 +124,9 @@ def train_toxicity(
         examples = (
             docs.select("doc_id", "text")
             .join(F.broadcast(clean.union(toxic)), "doc_id")
-            .repartition(2 * max_per_class // _EXAMPLES_PER_TASK + 1, "doc_id")
             .groupBy("doc_id", "toxic")
             .agg(F.max("text").alias("text"))
+            .coalesce(2 * max_per_class // _EXAMPLES_PER_TASK + 1)
         )
         with saved(examples, "examples") as examples:
             features = _choose_features(examples, n_features)
