@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.llm.made_up import ODD_DOCUMENTS, document, prose
-from tiffin.llm.toxicity import drop_toxic, train_toxicity
+from tiffin.llm.toxicity import ToxicityModel, drop_toxic, train_toxicity
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["grumblewort", "snarfbag", "blathercrab"]
@@ -22,6 +22,12 @@ def text_of(n: int) -> str:
     return " ".join(words)
 
 
+def trained_on(table, texts: list[tuple[str, int]]) -> ToxicityModel:
+    """The model of these texts and labels."""
+    docs = table([document(n, text) for n, (text, _) in enumerate(texts)])
+    return train_toxicity(docs, table([(n, toxic) for n, (_, toxic) in enumerate(texts)], LABELS))
+
+
 @pytest.fixture(scope="module")
 def training(table):
     docs = table([*(document(n, text_of(n)) for n in range(400)), *ODD_DOCUMENTS])
@@ -61,6 +67,24 @@ def test_labels_without_a_document_take_no_place_in_the_sample(table, training,
     assert again.bias == model.bias and np.array_equal(again.weights, model.weights)
 
 
+def test_copies_of_a_text_count_once(table):
+    texts = [(text_of(n), int(n % 5 == 0)) for n in range(200)]
+    copied = [(f"{prose(7000, 300)} {INSULTS[0]}", 1), (prose(7001, 300), 0)]
+    once, often = (trained_on(table, texts + copied * copies) for copies in (1, 200))
+    unseen = range(1000, 1300)
+    scores = often.scores(pa.array([text_of(n) for n in unseen]))
+    assert (scores >= 0.5).tolist() == [n % 5 == 0 for n in unseen]
+    assert often.bias == once.bias and np.array_equal(often.weights, once.weights)
+
+
+def test_every_one_of_many_insults_is_learned(table):
+    # Made-up words of one ideograph each, so that no two share an n-gram.
+    words = [chr(0x4E00 + n) for n in range(3000)]
+    texts = [(f"{word}{' ' * 8}{k}", n % 2) for n, word in enumerate(words) for k in range(3)]
+    scores = trained_on(table, texts).scores(pa.array(words))
+    assert (scores >= 0.5).tolist() == [n % 2 == 1 for n in range(len(words))]
+
+
 def test_clean_rows_stay_unchanged(table, model):
     toxic = [document(1, text_of(2000)), document(None, text_of(2005))]
     assert rows_of(drop_toxic(table(ODD_DOCUMENTS + toxic), model)) == rows_of(table(ODD_DOCUMENTS))

@@ -1,13 +1,15 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is from Wang and Manning, "Baselines and Bigrams" (2012). N-grams are hashed to cells.
-Each cell's ratio says how much likelier it is in a toxic text than in a clean one. The cells with
-the most evidence become the features of a logistic regression, each scaled by its ratio.
+Each cell's ratio says how much likelier it is in a toxic text than in a clean one. Every cell is a
+feature of a logistic regression, scaled by its ratio. Only the L1 penalty decides how many of them
+get a weight.
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.corpus import saved
 from tiffin.llm.tasks import (
     Batches,
+    list_array,
     map_batches,
     offsets_of,
     pieces,
@@ -35,54 +38,76 @@ _MARGIN = " " * (max(ORDERS) - 1)
 _CHUNK = 1 << 16
 _PIECE_BYTES = 128 << 10
 _EXAMPLES_PER_TASK = 4096
-_STEPS, _STEP_ROWS = 400, 512
-_WEIGHT_RATE, _BIAS_RATE = 0.3, 0.5
+_LENGTH_RATIO = -3
+# Gradients are summed as whole multiples of this, so that the order of the rows has no effect.
+_UNIT = 2.0**-30
+# A slope of the summed loss that is smaller than this counts as level.
+_LEVEL = 0.05
+# How many cells the fit takes up in its first pass. Each further pass may take twice as many.
+_FIRST_INTAKE = 4096
+# A descent ends when its last steps together lowered the loss by less than this share.
+_TOLERANCE, _LAST_STEPS = 1e-3, 10
 
 
 @dataclass(frozen=True)
 class Features:
-    """The chosen cells, and the log-count ratio of each."""
+    """The log count of each cell in each text, as a sparse matrix, and each text's log length."""
 
+    rows: np.ndarray
     cells: np.ndarray
-    ratios: np.ndarray
-
-    @cached_property
-    def _numbers(self) -> np.ndarray:
-        numbers = np.zeros(_CELLS, np.uint16)
-        numbers[self.cells] = np.arange(len(self.cells)) + 1
-        return numbers
-
-    def of(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its log length, negated, and each cell's log count times the cell's ratio.
-
-        With the length the model can learn that a doubtful word means less in a long text.
-        """
-        (codes, bounds), width = _code_points(texts), len(self.cells) + 1
-        counts = np.zeros(len(texts) * width)
+    values: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, wanted: np.ndarray | None = None) -> "Features":
+        """Of all cells, or of those for which ``wanted`` is true. Sorted by row, then by cell."""
+        (codes, bounds), kind = _code_points(texts), np.min_scalar_type(len(texts) * _CELLS)
+        sizes, keys = np.diff(bounds), []
+        starts = (np.arange(len(texts), dtype=kind) << _CELL_BITS).repeat(sizes)
         for at, cells in _ngram_cells(codes):
-            numbers = self._numbers.take(cells)
-            places = np.flatnonzero(numbers > 0)
-            rows = bounds.searchsorted(at + places, "right") - 1
-            np.add.at(counts, rows * width + numbers[places], 1.0)
-        counts[::width] = np.diff(bounds) / 1000
-        return np.log1p(counts).reshape(-1, width) * np.append(-3, self.ratios)
+            found = starts[at : at + len(cells)] + cells
+            keys.append(found if wanted is None else found[wanted.take(cells)])
+        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+        rows, cells = (keys >> _CELL_BITS).astype(int), (keys & (_CELLS - 1)).astype(int)
+        return cls(rows, cells, np.log1p(counts.astype(np.float32)), np.log1p(sizes / 1000))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model of a few kilobytes."""
+    """A linear model of all cells' log counts. It lists the cells whose weight is not zero.
 
-    features: Features
+    ``weights`` include the ratios. With ``length_weight``, which applies to a text's log length, a
+    doubtful word can mean less in a long text.
+    """
+
+    cells: np.ndarray
     weights: np.ndarray
+    length_weight: float
     bias: float
 
+    @cached_property
+    def _by_cell(self) -> np.ndarray:
+        weights = np.zeros(_CELLS, np.float32)
+        weights[self.cells] = self.weights
+        return weights
+
+    @cached_property
+    def _has_weight(self) -> np.ndarray:
+        return _marked(self.cells)
+
+    def margins(self, features: Features) -> np.ndarray:
+        """The log odds that each text is toxic."""
+        terms = features.values * self._by_cell.take(features.cells)
+        sums = np.bincount(features.rows, terms, len(features.lengths))
+        return sums + features.lengths * self.length_weight + self.bias
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each whole text is toxic. A null text is scored as an empty one."""
         margins = [
-            (self.features.of(piece["text"]) * self.weights).sum(axis=1)
+            self.margins(Features.of(piece["text"], self._has_weight))
             for piece in pieces([pa.record_batch({"text": texts})], _PIECE_BYTES)
         ]
-        return _sigmoid(np.concatenate([[], *margins]) + self.bias)
+        return _sigmoid(np.concatenate([[], *margins]))
 
     def score_column(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """``scores`` as a column expression."""
@@ -96,42 +121,39 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_per_class: int = 16_384,
-    n_features: int = 1024,
-    sparsity: float = 0.5,
+    docs: DataFrame, labels: DataFrame, max_per_class: int = 16_384, sparsity: float = 0.5
 ) -> ToxicityModel:
     """Fit a model to ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    It learns from at most ``max_per_class`` toxic and as many clean documents, drawn by a hash of
-    the id. That bounds the broadcast labels and, with ``n_features``, the matrix that is collected.
+    It learns from at most ``max_per_class`` toxic and as many clean distinct texts, drawn by a hash
+    of the text. That bounds the broadcast labels and the work of each pass of the fit.
     ``sparsity`` is the L1 penalty. Toxic texts, if rare, are weighted half way up to parity.
 
     Labels other than 0 and 1, null ids and ids without a document are ignored. An id labelled both
-    ways is toxic, and one with several texts contributes one. No labels give a model that finds
-    nothing toxic.
+    ways is toxic, and its label holds for each of its texts. Copies of a text count once, as toxic
+    if at least half of them are. No labels give a model that finds nothing toxic.
     """
-    if not 0 < n_features < 2**16:
-        raise ValueError("n_features must lie between 1 and 65535")
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = docs.select("doc_id", "text", digest.alias("digest"))
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id")
+    known = (
+        known.join(texts.select("doc_id", "digest").distinct(), "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.expr("int(avg(toxic) >= 0.5) AS toxic"))
+    )
     with saved(known, "labels") as known:
         classes = [known.where(F.col("toxic") == label) for label in (0, 1)]
-        totals = np.array(known.agg(F.count_if(F.expr("toxic = 0")), F.sum("toxic")).first(), float)
-        clean, toxic = (rows.orderBy(F.xxhash64("doc_id")).limit(max_per_class) for rows in classes)
+        totals = np.array(known.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
+        clean, toxic = (rows.orderBy("digest").limit(max_per_class) for rows in classes)
         examples = (
-            docs.select("doc_id", "text")
-            .join(F.broadcast(clean.union(toxic)), "doc_id")
-            .groupBy("doc_id", "toxic")
+            texts.join(F.broadcast(clean.union(toxic)), ["doc_id", "digest"])
+            .groupBy("digest", "toxic")
             .agg(F.max("text").alias("text"))
             .coalesce(2 * max_per_class // _EXAMPLES_PER_TASK + 1)
         )
         with saved(examples, "examples") as examples:
-            features = _choose_features(examples, n_features)
-            matrix, is_toxic = _collect_matrix(examples, features)
-    return ToxicityModel(features, *_fit(matrix, is_toxic, totals, sparsity))
+            return _fit(examples, totals, np.minimum(totals, max_per_class), sparsity)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -171,59 +193,163 @@ def _document_counts(batches: Batches) -> Iterator[np.ndarray]:
     yield counts
 
 
-def _choose_features(examples: DataFrame, n_features: int) -> Features:
-    """The cells whose counts in the two classes are least likely to differ by chance (G-test)."""
+def _ratios(examples: DataFrame) -> np.ndarray:
+    """The log-count ratio of every cell. It is zero for a cell that no example has."""
     counts = sum_vectors(examples, _document_counts, 2 * _CELLS, np.int32).reshape(2, _CELLS)
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    clean, toxic = np.log1p(np.divide(counts, shares, dtype=np.float32))
+    return toxic - clean
+
 
-    def evidence(seen: np.ndarray) -> np.ndarray:
-        expected = np.maximum(seen.sum(axis=0), 1) * shares
-        return (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0, dtype=np.float32)
+def _gradient(
+    model: ToxicityModel, importance: np.ndarray, batches: Batches
+) -> Iterator[np.ndarray]:
+    """The slope of the texts' logistic loss for every cell, in multiples of the unit."""
+    sums = np.zeros(_CELLS, np.int64)
+    for piece in pieces(batches, _PIECE_BYTES):
+        features, toxic = Features.of(piece["text"]), piece["toxic"].to_numpy()
+        errors = (_sigmoid(model.margins(features)) - toxic) * importance[toxic] / _UNIT
+        terms = errors.take(features.rows) * features.values
+        np.add.at(sums, features.cells, terms.astype(np.int64))
+    yield sums
 
-    strength = np.concatenate([evidence(some) for some in np.split(counts, 64, axis=1)])
-    strong = np.flatnonzero(strength >= max(np.partition(strength, -n_features)[-n_features], 1e-6))
-    cells = strong[np.argsort(-strength[strong], kind="stable")[:n_features]]
-    clean, toxic = np.log(counts[:, cells] / shares + 1)
-    return Features(cells, toxic - clean)
 
+def _collect_cells(examples: DataFrame, cells: np.ndarray) -> tuple[Features, np.ndarray]:
+    """The examples' features in these cells, and their labels, in the order of the digests."""
 
-def _collect_matrix(examples: DataFrame, features: Features) -> tuple[np.ndarray, np.ndarray]:
     def featurize(batches: Batches) -> Batches:
+        wanted = _marked(cells)
         for piece in pieces(batches, _PIECE_BYTES):
-            rows = [row.tobytes() for row in features.of(piece["text"]).astype(np.float16)]
-            yield piece.drop_columns("text").append_column("row", pa.array(rows))
-
-    schema = f"{examples.drop('text').schema.toDDL()}, row binary"
-    table = map_batches(examples, featurize, schema).toArrow()
-    places = table["doc_id"].to_numpy().argsort()
-    matrix = np.empty((len(table), len(features.cells) + 1), np.float16)
-    for row, place in zip(matrix, places):
-        row[:] = np.frombuffer(table["row"][place].as_py(), np.float16)
-    return matrix, table["toxic"].to_numpy()[places]
+            found = Features.of(piece["text"], wanted)
+            bounds = found.rows.searchsorted(np.arange(len(piece) + 1))
+            yield (
+                piece.select(["digest", "toxic"])
+                .append_column("cells", list_array(bounds, found.cells.astype(np.int32)))
+                .append_column("values", list_array(bounds, found.values))
+                .append_column("length", pa.array(found.lengths))
+            )
+
+    schema = "digest long, toxic int, cells array<int>, values array<float>, length double"
+    table = map_batches(examples, featurize, schema).toArrow().sort_by("digest")
+    places, values = (table[name].combine_chunks() for name in ("cells", "values"))
+    parts = places.value_parent_indices(), places.flatten(), values.flatten(), table["length"]
+    return Features(*(part.to_numpy() for part in parts)), table["toxic"].to_numpy()
 
 
 def _fit(
-    matrix: np.ndarray, toxic: np.ndarray, totals: np.ndarray, sparsity: float
-) -> tuple[np.ndarray, float]:
-    """Proximal AdaGrad. Weights stay positive: the model may discount a ratio, not reverse it."""
-    n_rows, weights = len(matrix), np.zeros(matrix.shape[1], np.float32)
-    bias = float(np.log((toxic.sum() + 1) / (n_rows - toxic.sum() + 2)))
-    if not n_rows:
-        return weights, bias
-    importance = np.sqrt(totals[toxic]) / np.bincount(toxic)[toxic]
-    importance /= importance.mean()
-    random, squares, bias_squares = np.random.default_rng(0), np.full_like(weights, 1e-8), 1e-8
-    for _ in range(_STEPS):
-        drawn = random.permutation(n_rows)[:_STEP_ROWS]
-        rows = matrix[drawn].astype(np.float32)
-        errors = (_sigmoid(rows @ weights + bias) - toxic[drawn]) * importance[drawn] / len(drawn)
-        gradient = errors.astype(np.float32) @ rows
-        squares += gradient**2
-        bias_squares += errors.sum() ** 2
-        step = _WEIGHT_RATE / np.sqrt(squares) * (gradient + sparsity / n_rows)
-        weights = np.maximum(weights - step, 0)
-        bias -= float(_BIAS_RATE * errors.sum() / np.sqrt(bias_squares))
-    return weights, bias
+    examples: DataFrame, totals: np.ndarray, drawn: np.ndarray, sparsity: float
+) -> ToxicityModel:
+    """Minimize the penalized loss over all cells, by the working-set method.
+
+    In each pass, tasks sum the gradient of every cell. Cells whose weight should leave zero join
+    the working set, steepest first, and the set is fitted again. This goes on until no such cell
+    is left, so the result is that of a fit of all cells, though only the set's counts are
+    collected. ``totals`` counts the clean and the toxic texts, ``drawn`` those among the examples.
+    """
+    cells, point = np.zeros(0, int), np.array([np.log((drawn[1] + 1) / (drawn[0] + 2)), 0])
+    model = ToxicityModel(cells, np.zeros(0), 0.0, float(point[0]))
+    if not drawn.all():
+        return model
+    importance = np.sqrt(totals) / np.sqrt(totals).sum() * drawn.sum() / drawn
+    ratios, blocks = _ratios(examples), []
+    while True:
+        slopes = sum_vectors(examples, partial(_gradient, model, importance), _CELLS, np.int64)
+        slopes = slopes.astype(np.float32) * ratios * _UNIT + sparsity
+        slopes[cells] = 0
+        waiting = np.flatnonzero(slopes < -_LEVEL)
+        if blocks and not len(waiting):
+            return model
+        steepest = slopes[waiting].argsort(kind="stable")[: _FIRST_INTAKE << len(blocks)]
+        new = np.sort(waiting[steepest])
+        found, toxic = _collect_cells(examples, new)
+        columns = (len(cells) + new.searchsorted(found.cells)).astype(np.int32)
+        blocks.append((found.rows, columns, found.values * ratios[found.cells]))
+        cells, point = np.append(cells, new), np.append(point, np.zeros(len(new)))
+        point = _refit(point, blocks, found.lengths, toxic, importance[toxic], sparsity)
+        weights = point[2:] * ratios[cells]
+        used = weights != 0
+        length_weight, bias = float(point[1] * _LENGTH_RATIO), float(point[0])
+        model = ToxicityModel(cells[used], weights[used], length_weight, bias)
+
+
+def _refit(
+    start: np.ndarray,
+    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]],
+    lengths: np.ndarray,
+    toxic: np.ndarray,
+    importance: np.ndarray,
+    sparsity: float,
+) -> np.ndarray:
+    """The best bias, length weight and cell weights, given blocks of rows, columns and values.
+
+    Weights stay positive: the model may discount a ratio, not reverse it.
+    """
+    lengths, width = lengths * _LENGTH_RATIO, len(start) - 2
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = point[0] + point[1] * lengths
+        for rows, columns, values in blocks:
+            margins += np.bincount(rows, point[2:].take(columns) * values, len(toxic))
+        errors = (_sigmoid(margins) - toxic) * importance
+        gradient = np.append([errors.sum(), _dot(errors, lengths)], np.zeros(width))
+        for rows, columns, values in blocks:
+            gradient[2:] += np.bincount(columns, errors.take(rows) * values, width)
+        gradient[1:] += sparsity
+        loss = _dot(np.logaddexp(0, margins) - toxic * margins, importance)
+        return loss + sparsity * point[1:].sum(), gradient
+
+    return _minimize(objective, start)
+
+
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+) -> np.ndarray:
+    """Projected L-BFGS, in which only the first parameter may be negative."""
+    loss, gradient = objective(point)
+    losses, history = [loss], deque(maxlen=_LAST_STEPS)
+    while len(losses) <= _LAST_STEPS or losses[-1 - _LAST_STEPS] - loss > _TOLERANCE * loss:
+        free = np.flatnonzero(np.append(True, (point[1:] > 0) | (gradient[1:] < 0)))
+        step = _descent(gradient[free], [(move[free], change[free]) for move, change in history])
+        while -_dot(gradient[free], step) > _UNIT:
+            trial = point.copy()
+            trial[free] += step
+            trial[1:] = np.maximum(trial[1:], 0)
+            trial_loss, trial_gradient = objective(trial)
+            if trial_loss < loss:
+                break
+            step /= 4
+        else:
+            return point
+        history.append((trial - point, trial_gradient - gradient))
+        point, loss, gradient = trial, trial_loss, trial_gradient
+        losses.append(loss)
+    return point
+
+
+def _descent(gradient: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The L-BFGS step, from earlier moves and the change of gradient that each one brought."""
+    pairs = [(*pair, curvature) for pair in history if (curvature := _dot(*pair)) > _UNIT]
+    step, shares = -gradient, []
+    if not pairs:
+        return step / max(_dot(step, step) ** 0.5, 1)
+    for move, change, curvature in reversed(pairs):
+        shares.append(_dot(move, step) / curvature)
+        step -= shares[-1] * change
+    _, change, curvature = pairs[-1]
+    step *= curvature / _dot(change, change)
+    for move, change, curvature in pairs:
+        step += (shares.pop() - _dot(change, step) / curvature) * move
+    return step
+
+
+def _marked(cells: np.ndarray) -> np.ndarray:
+    marks = np.zeros(_CELLS, bool)
+    marks[cells] = True
+    return marks
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    return float((left * right).sum())
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
