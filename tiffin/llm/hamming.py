@@ -216,7 +216,9 @@ def _links(probes: DataFrame, entries: DataFrame, distance: int) -> DataFrame:
     place = [*_BUCKET, "block"]
     blocks = entries.groupBy(*place).agg(F.collect_list("code").alias("others"))
     close = f"filter(others, other -> other < code AND bit_count(other ^ code) <= {distance})"
-    matches = lookup(probes, blocks, place, "inner").selectExpr("code", f"{close} AS close")
+    # Spark takes the probes to be as few as the codes, and would broadcast dozens for each code.
+    met = lookup(probes.hint("merge"), blocks, place, "inner")
+    matches = met.selectExpr("code", f"{close} AS close")
     return map_batches(matches.where("size(close) > 0"), _forest, "node long, component long")
 
 
