@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.made_up import ODD_DOCUMENTS, document, prose
 from tiffin.llm import hamming
 from tiffin.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
@@ -67,6 +67,13 @@ def test_one_unchanged_row_of_each_group_stays(table, expected):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(least for least, _ in expected)
 
 
+def test_no_table_with_a_row_per_document_is_broadcast(table):
+    groups = near_duplicate_groups(table([document(n, prose(n, 20)) for n in range(50)]))
+    found = sorted((row.doc_id, row.component_id) for row in groups.collect())
+    assert found == [(n, n) for n in range(50)]
+    assert "BroadcastHashJoin" not in plan_of(groups).partition("== Initial Plan ==")[0]
+
+
 def test_no_rows_give_no_rows(table):
     assert drop_near_duplicates(table([])).collect() == []
 

@@ -65,8 +65,9 @@ def near_duplicate_groups(
 
     rooted = linked_codes(codes, distance, n_partitions)
     leaders = rooted.groupBy("component").agg(F.min("first").alias("leader"))
-    led = lookup(rooted, leaders, ["component"]).select("code", "leader")
-    return coded.join(led, "code").select(
+    # Each side has about a row per document, so none is broadcast, however small its files are.
+    led = lookup(rooted.hint("merge"), leaders, ["component"]).select("code", "leader")
+    return coded.join(led.hint("merge"), "code").select(
         "doc_id",
         *IDENTITY,
         F.col("code").alias("fingerprint"),
