@@ -1,5 +1,6 @@
 """Streams that are stopped between batches, crash inside one, or get their input out of order."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.awkward import RUN_1, RUN_2, RUN_4
-from tests.compare import assert_matches_sql, reasons_by_record
+from tests.compare import assert_matches_sql, plan_of, reasons_by_record
 from tests.samples import at, document, fact, listing, page
 from tiffin import tables
 from tiffin.plans.settlement import SALES_TABLES, Sales
@@ -213,3 +214,29 @@ def test_one_day_of_sale_lines_rewrites_one_day(warehouse, frame, landing):
 
     before, after = folders_after(1, 2), folders_after(2)
     assert [day for day in before if before[day] != after[day]] == ["day=2024-03-02"]
+
+
+def test_the_settlement_stream_broadcasts_no_table_with_a_row_per_order(
+    warehouse, inputs, awkward_dir, landing, monkeypatch
+):
+    plans, hold, write = [], Warehouse.hold, Warehouse.write
+
+    def hold_and_keep_plan(self, rows, purpose):
+        plans.append(plan_of(rows))
+        return hold(self, rows, purpose)
+
+    def write_and_keep_plan(self, table, rows, **options):
+        plans.append(plan_of(rows))
+        write(self, table, rows, **options)
+
+    monkeypatch.setattr(Warehouse, "hold", hold_and_keep_plan)
+    monkeypatch.setattr(Warehouse, "write", write_and_keep_plan)
+    lines = landing(tables.SALE_LINES)
+    sales = Sales(*map(inputs.read, SALES_TABLES))._replace(lines=lines.stream)
+    for half in range(2):
+        lines.add(*awkward.SALE_LINES[half::2])
+        facts.start_settlement(warehouse, sales).awaitTermination()
+    keys = re.findall(r"BroadcastHashJoin.*\n.*\nRight keys \[1\]: \[(\w+)", "".join(plans))
+    assert set(keys) == {"_word", "restaurant_id"}
+    report = warehouse.read(tables.SETTLEMENT_REPORT)
+    assert_matches_sql(report, streams_sql.STREAM_SETTLEMENT_REPORT, awkward_dir)

@@ -37,9 +37,12 @@ def start_settlement(
         target.create(SETTLEMENT_REPORT_BY_DAY)
         ordered = sieve(sales.orders, lines.selectExpr("order_id AS id"), ["id"])
         times = sieve(sales.timestamps, ordered.selectExpr("timestamp_id AS id"), ["id"])
-        of_batch = sales._replace(lines=lines, orders=ordered, timestamps=times)
+        # Ids compress so well that Spark, which goes by file sizes, would broadcast millions of
+        # them. So the tables with a row per order are joined by sorting.
+        of_batch = Sales(lines, ordered.hint("merge"), sales.restaurants, times.hint("merge"))
         orders = target.hold(settlement.orders_with_totals(of_batch), "orders")
-        counted = target.read(COUNTED_ORDERS, partitions_for(target, COUNTED_ORDERS, orders))
+        days = partitions_for(target, COUNTED_ORDERS, orders)
+        counted = target.read(COUNTED_ORDERS, days).hint("merge")
         touched = partitions_for(target, SETTLEMENT_REPORT, orders)
         rows = settlement.report_with_added(
             target.read(SETTLEMENT_REPORT, touched), orders, counted, sales.restaurants
