@@ -1,6 +1,7 @@
 """Both feeds from plain files. All responses, sound or damaged, are made up for the tests."""
 
 import json
+from datetime import datetime
 from urllib.parse import quote
 
 import pytest
@@ -10,6 +11,8 @@ from tests.compare import reasons_by_record, rows_of
 from tests.samples import document
 from tiffin.jobs.courier_job import Feeds, run_once
 from tiffin.jobs.responses import QUALITY_STEP, read_feed_responses
+from tiffin.session import settings
+from tiffin.sources import arrays, responses
 from tiffin.sources.responses import read_responses
 from tiffin.tables import COURIER_FEED, DELIVERY_PAGES, LEDGER
 
@@ -48,3 +51,28 @@ def test_the_courier_job_loads_a_complete_run_from_the_files(spark, warehouse, f
     assert not run_once(warehouse, without_retry, RUN_1, complete_only=True)
     assert run_once(warehouse, feeds, RUN_1, complete_only=True)
     assert rows_of(warehouse.read(LEDGER), "courier_name", "orders_count") == {("Аня", 1): 1}
+
+
+def test_many_pages_are_listed_a_few_runs_at_a_time_and_share_tasks(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    pages = [(number, datetime(2024, 3, 1 + number % 3)) for number in range(120)]
+    (tmp_path / "couriers").mkdir()
+    for number, run_ts in pages:
+        run = tmp_path / "deliveries" / f"run_ts={quote(str(run_ts), safe=' ')}"
+        run.mkdir(parents=True, exist_ok=True)
+        (run / f"{number}-1-0.json").write_text(json.dumps([document(number)]))
+    scans, read_texts = [], arrays.read_texts
+
+    def read_and_measure(*arguments, **options):
+        texts = read_texts(*arguments, **options)
+        scans.append((len(texts.inputFiles()), texts.rdd.getNumPartitions()))
+        return texts
+
+    monkeypatch.setattr(arrays, "read_texts", read_and_measure)
+    monkeypatch.setattr(responses, "FILES_AT_ONCE", 80, raising=False)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        found = read_feed_responses(warehouse, str(tmp_path))
+    assert sorted(found.select("response_id", "run_ts").collect()) == pages
+    files, tasks = map(max, zip(*scans))
+    assert (files, tasks) == (80, 1)

@@ -6,6 +6,8 @@ end an element of the outer array. There the array is cut into short ones, which
 small files, and it is well formed exactly if all of them are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,12 +27,19 @@ _COLUMNS = ("run_ts", "path", "broken", "bigint(doc_index) AS doc_index", "is_do
 _PAYLOAD = "IF(broken OR is_document, payload, to_json(document)) AS payload"
 
 
-def read_texts(spark: SparkSession, folder: str, separator: str | None = None) -> DataFrame:
-    """Each file in a folder of runs as a ``body``, or as many as a ``separator`` cuts it into."""
+def read_texts(
+    spark: SparkSession, folder: str, separator: str | None = None, runs: Sequence[str] = ()
+) -> DataFrame:
+    """Each file in a folder of runs as a ``body``, or as many as a ``separator`` cuts it into.
+
+    If ``runs`` names some of the subfolders, the others are neither listed nor read.
+    """
+    paths = [f"{folder}/{run}" for run in runs] or [folder]
+    options = {"pathGlobFilter": "*.{json,txt}", **({"basePath": folder} if runs else {})}
 
     def load(schema: str) -> DataFrame:
-        reader = prepare(spark).read.schema(schema).option("pathGlobFilter", "*.{json,txt}")
-        return reader.text(folder, wholetext=separator is None, lineSep=separator)
+        reader = prepare(spark).read.schema(schema).options(**options)
+        return reader.text(paths, wholetext=separator is None, lineSep=separator)
 
     try:
         texts = load("body string, run_ts timestamp_ntz")
@@ -50,15 +59,15 @@ def read_texts(spark: SparkSession, folder: str, separator: str | None = None) -
     )
 
 
-def read_elements(spark: SparkSession, folder: str) -> DataFrame:
+def read_elements(spark: SparkSession, folder: str, runs: Sequence[str] = ()) -> DataFrame:
     """One row per element, with ``doc_index`` and its JSON as ``payload``, and per ``broken`` file.
 
     The payload of a broken file is its text or, if it is large, the first part that is malformed.
     """
-    small = read_texts(spark, folder).where(f"size <= {WHOLE_FILE_BYTES}")
+    small = read_texts(spark, folder, runs=runs).where(f"size <= {WHOLE_FILE_BYTES}")
     elements = array_elements(small, payload=True).selectExpr(*_COLUMNS, _PAYLOAD)
     elements = elements.where("broken OR doc_index IS NOT NULL")
-    fragments = read_texts(spark, folder, separator="}").where(f"size > {WHOLE_FILE_BYTES}")
+    fragments = read_texts(spark, folder, "}", runs).where(f"size > {WHOLE_FILE_BYTES}")
     return elements if fragments.isEmpty() else elements.union(_of_parts(_parts(fragments)))
 
 

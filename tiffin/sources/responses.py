@@ -10,12 +10,18 @@ This is the simplest form for a fetcher to write. Once there are millions of res
 ``landing.land``, whose files hold many responses each.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.sources.arrays import read_elements, read_texts
+from tiffin.storage.files import Folder
 from tiffin.tables import COURIER_FEED, DELIVERY_PAGES, Table
 
+# The most files in one of the ``run_groups``, unless a single run has more.
+FILES_AT_ONCE = 50_000
+
 # A courier's ``feed_id`` is its list's arrival number times this, plus its place in the list.
 _PLACES_PER_LIST = 2**31
 _NAME = r"regexp_extract(path, r'/run_ts=[^/]+/(?:response=)?([-\d]+)[^/]*(?:/[^/]+)?$', 1)"
@@ -39,7 +45,24 @@ def read_responses(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     raise ValueError(f"{table.name} does not come as JSON responses")
 
 
-def response_elements(spark: SparkSession, folder: str) -> DataFrame:
+def response_elements(spark: SparkSession, folder: str, runs: Sequence[str] = ()) -> DataFrame:
     """``arrays.read_elements`` with ``response_id``, the first number in a response's name."""
-    elements = read_elements(spark, folder)
+    elements = read_elements(spark, folder, runs)
     return elements.withColumn("response_id", F.expr(f"bigint({_NUMBERS}[0])")).drop("path")
+
+
+def run_groups(spark: SparkSession, folder: str) -> list[list[str]]:
+    """All subfolders of runs, in groups to read one after another; one empty group if none.
+
+    Spark keeps the status of every file of a scan in memory, so a long history needs several.
+    """
+    root = Folder(spark, folder)
+    groups, n_files = [[]], 0
+    for run in root.matching("run_ts=*"):
+        own = root.count_files(run)
+        if n_files and n_files + own > FILES_AT_ONCE:
+            groups.append([])
+            n_files = 0
+        groups[-1].append(run)
+        n_files += own
+    return groups
