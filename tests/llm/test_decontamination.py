@@ -4,8 +4,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.made_up import ODD_DOCUMENTS, document, prose
 from tiffin.llm import corpus, decontamination
 from tiffin.llm.decontamination import WORD, drop_contaminated, find_contamination
@@ -81,3 +82,51 @@ def test_clean_rows_stay_unchanged_when_nothing_may_be_broadcast(table, many_tas
 def test_an_empty_benchmark_hits_nothing(table):
     found = find_contamination(table(ROWS), table([], BENCHMARK))
     assert rows_of(found, "n_hit", "size(item_ids)") == {(0, 0): len(ROWS)}
+
+
+@pytest.fixture
+def saved_plans(monkeypatch) -> dict[str, str]:
+    """The plan of each step that the search saves, by its purpose."""
+    plans = {}
+
+    def save_and_keep_plan(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return corpus.save(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "save", save_and_keep_plan)
+    return plans
+
+
+def test_places_are_looked_up_before_their_text_is_put_together(table, saved_plans):
+    find_contamination(table(ROWS), table(ITEMS, BENCHMARK))
+    before, after = re.split(r"\(\d+\) BroadcastHashJoin", saved_plans["shingles"])
+    assert "concat_ws" not in before and "Left keys [1]: [xxhash64(" in after
+
+
+def test_a_long_benchmark_does_not_make_places_carry_their_document(
+    table, saved_plans, many_tasks, monkeypatch
+):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
+    find_contamination(table(ROWS), table(ITEMS, BENCHMARK))
+    shuffled = "".join(re.findall(r"\(\d+\) Exchange\n(Input.*)", saved_plans["shingles"]))
+    assert "here#" in shuffled and not re.search(r"\bwords#", shuffled)
+    assert "Broadcast" not in saved_plans["shingles"]
+
+
+def test_shingles_with_equal_hashes_are_told_apart(table, monkeypatch):
+    xxhash64 = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *of: xxhash64(*of) % 2 if of[1:] else xxhash64(*of))
+    found = find_contamination(table(ROWS), table(ITEMS, BENCHMARK))
+    assert Counter(
+        (row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found.collect()
+    ) == Counter((row[0], *by_brute_force(row[1], 1.0)) for row in ROWS)
+
+
+def test_only_ascii_that_is_no_letter_or_digit_parts_words(table):
+    codes = [*range(0x180), 0x2028, 0x3000, 0x1F600]
+    docs = table([document(code, f"a{chr(code)}b") for code in codes])
+    parting = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
+    found = find_contamination(docs, table(ITEMS, BENCHMARK))
+    assert rows_of(found, "doc_id", "n_words") == Counter(
+        (code, 2 if code in parting else 1) for code in codes
+    )

Benchmark overlap: do less work per word in the corpus scan

Symptom: benchmark_overlap took 194 CPU seconds per GB (JVM 190, Python 0, GC 4) on 0.51 GB of documents.
Evidence: The corpus scan took 82 of about 97 JVM seconds; it built and looked up a shingle's text at every word, and tested each character against four regex ranges.
Fix: Look places up by a hash of their words and build the text only on a hit, and list the separators singly so that Java finds them in a table; matches are still decided by text.
Effect: at 0.6 GB of input CPU 770 -> 360 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 52 -> 12 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 6005 -> 1536 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 6.38 GB, longest task 131 -> 31 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 385 -> 263 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -5,7 +5,8 @@ that holds enough of them must hold one of the rarest few, the window's prefix.
 are joined to the corpus, and a common phrase never meets all the windows that contain it. Bounds
 on length and position discard most places found; the rest are verified shingle by shingle.
 
-Texts are split once and never shuffled. Shingles are compared as text, not as hashes.
+Texts are split once and never shuffled. Hashes only rule places out; whether a shingle matches is
+decided by its text.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from tiffin.llm.corpus import IDENTITY, ascii_lower, identity, save, without
 from tiffin.operators.joins import lookup
 
-# After lower-casing: digits, ASCII letters and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, since Java looks single characters up in a table but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+# Digits, ASCII letters and all characters beyond ASCII.
+WORD = f"[^{_SEPARATORS}]+"
 # The benchmark's shingles are broadcast up to this size in memory, and shuffled beyond it.
 BROADCAST_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 64
@@ -108,28 +111,38 @@ def _members(windows: DataFrame, shingle: int, containment: float) -> DataFrame:
 
 
 def _scan(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Every ``position`` of a benchmark ``shingle``, and one row that ``opens`` each document."""
+    """Every ``position`` of a benchmark ``shingle``, and one row that ``opens`` each document.
+
+    A shingle that merely has the hash of one may be among them. It meets no window later on.
+    """
     vocabulary = members.select("shingle", "width").distinct()
     size = F.sum(F.octet_length("shingle") + _BYTES_PER_ENTRY)
     widths, n_bytes = vocabulary.agg(F.collect_set("width"), size).first()
-    if (n_bytes or 0) <= BROADCAST_BYTES:
-        vocabulary = F.broadcast(vocabulary)
-
-    def shingle_here(width: int) -> Column:
-        words = [F.get("words", F.col("position") + ahead) for ahead in range(width)]
-        return F.concat_ws(" ", *words)
-
     widths = sorted(widths) or [1]
-    places = docs.select("doc_id", *identity(), _words()).select(
-        "*", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("position", "word")
+
+    places = (
+        docs.select("doc_id", *identity(), _words())
+        .withColumn("n_words", F.size("words"))
+        .select("*", F.posexplode_outer("words").alias("position", "word"))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("opens", F.expr(f"coalesce(position, 0) = 0 AND width = {widths[0]}"))
     )
-    shingles = F.posexplode(F.array(*map(shingle_here, widths))).alias("variant", "here")
-    return (
-        places.select("doc_id", *IDENTITY, "n_words", "position", shingles)
-        .join(vocabulary, F.col("here") == F.col("shingle"), "left")
-        .withColumn("opens", F.expr("coalesce(position, 0) = 0 AND variant = 0"))
-        .where("opens OR shingle IS NOT NULL")
-        .select("doc_id", *IDENTITY, "n_words", "position", "shingle", "opens")
+    words_here = [
+        F.when(F.col("width") > ahead, F.get("words", F.col("position") + ahead))
+        for ahead in range(widths[-1])
+    ]
+    text_here, hash_here = F.concat_ws(" ", *words_here), F.xxhash64(*words_here)
+    if (n_bytes or 0) <= BROADCAST_BYTES:
+        # The words stay at hand, so a shingle's text is put together only where its hash is known.
+        shingles = members.selectExpr("split(shingle, ' ') AS words", "0 AS position", "width")
+        hashes = F.broadcast(shingles.select(hash_here.alias("hash")).distinct())
+        places = places.join(hashes, hash_here == F.col("hash"), "left")
+        places = places.withColumn("shingle", F.when(F.col("hash").isNotNull(), text_here))
+    else:
+        places = places.withColumn("here", text_here)
+        places = places.join(vocabulary, F.col("here") == F.col("shingle"), "left")
+    return places.where("opens OR shingle IS NOT NULL").select(
+        "doc_id", *IDENTITY, "n_words", "position", "shingle", "opens"
     )
 
 
