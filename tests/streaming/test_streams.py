@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.awkward import RUN_1, RUN_2, RUN_4
-from tests.compare import assert_matches_sql, plan_of, reasons_by_record
+from tests.compare import assert_matches_sql, plan_of, reasons_by_record, rows_of
 from tests.samples import at, document, fact, listing, page
 from tiffin import tables
 from tiffin.plans.settlement import SALES_TABLES, Sales
 from tiffin.queries import streams_sql
+from tiffin.session import settings
 from tiffin.sources.landing import land, stream_landed
 from tiffin.storage.manifest import Manifest
 from tiffin.storage.warehouse import Warehouse
@@ -170,6 +171,102 @@ def test_orders_and_deliveries_match_whichever_comes_first(warehouse, frame, lan
     assert matches() == matches() == [(1,), (2,), (4,)]
 
 
+def test_matching_reads_a_batch_and_the_waiting_rows_once(
+    warehouse, frame, landing, many_tasks, monkeypatch
+):
+    orders, deliveries = landing(tables.ORDERS), landing(tables.DELIVERIES)
+    ordered = "2024-03-01 12:00:00"
+    timestamps = frame(tables.TIMESTAMPS, [(1, at(ordered))])
+    plans, hold, write = {}, Warehouse.hold, Warehouse.write
+
+    def hold_and_keep_plan(self, rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return hold(self, rows, purpose)
+
+    def write_and_keep_plan(self, table, rows):
+        plans[table.name] = plan_of(rows)
+        write(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "hold", hold_and_keep_plan)
+    monkeypatch.setattr(Warehouse, "write", write_and_keep_plan)
+    five_partitions = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "5",
+    }
+    for order in (1, 2):
+        orders.add((order, f"o{order}", 1, 1, "u", "CLOSED"))
+        deliveries.add(fact(3 - order, ordered=ordered))
+        streams = orders.stream, deliveries.stream
+        with settings(warehouse.spark, five_partitions):
+            matching.start_order_matching(warehouse, *streams, timestamps).awaitTermination()
+
+    last_batch = "".join(plans.values())
+    assert len(re.findall(r"\(\d+\) Scan ExistingRDD.*\nOutput.*order_key", last_batch)) == 1
+    assert len(re.findall(r"\(\d+\) Scan parquet.*\nOutput.* day#", last_batch)) == 1
+    joined = plans[tables.ORDER_MATCHES.name]
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", joined) == ["10", "10"]
+    assert rows_of(warehouse.read(tables.ORDER_MATCHES), "dm_order_id") == {(1,): 1, (2,): 1}
+
+
+def test_matching_reads_only_the_days_of_a_batch_if_it_has_any(
+    warehouse, frame, landing, monkeypatch
+):
+    orders, deliveries = landing(tables.ORDERS), landing(tables.DELIVERIES)
+    timestamps = frame(tables.TIMESTAMPS, [(day, at(f"2024-03-0{day}")) for day in (1, 2)])
+    asked, read = [], Warehouse.read
+
+    def read_and_keep_partitions(self, table, partitions=None):
+        asked.append(partitions)
+        return read(self, table, partitions)
+
+    monkeypatch.setattr(Warehouse, "read", read_and_keep_partitions)
+    for status, days in [("CLOSED", [1, 2]), ("OPEN", [1]), ("CLOSED", [3]), ("CLOSED", [2])]:
+        orders.add(*((day, "key", 1, day, "u", status) for day in days))
+        streams = orders.stream, deliveries.stream
+        matching.start_order_matching(warehouse, *streams, timestamps).awaitTermination()
+    assert asked == [[], [], [], ["day=2024-03-02"]]
+
+
+@pytest.mark.parametrize("first", ["orders", "deliveries", "both"])
+def test_odd_and_repeated_rows_match_as_in_one_join(warehouse, frame, landing, first):
+    orders, deliveries = landing(tables.ORDERS), landing(tables.DELIVERIES)
+    ordered = "2024-02-29 23:00:00"
+    timestamps = frame(tables.TIMESTAMPS, [(1, at(ordered)), (2, None)])
+    odd_orders = [
+        (1, "o1", None, 1, "u", "CLOSED"),
+        (2, "o2", 7, 1, "u", "CLOSED"),
+        (None, "o1", 7, 1, "u", "CLOSED"),
+        (3, None, 7, 1, "u", "CLOSED"),
+        (4, "o1", 7, None, "u", "CLOSED"),
+        (5, "o1", 7, 2, "u", "CLOSED"),
+        (6, "o1", 7, 1, "u", "closed"),
+        (7, "o1", 7, 1, "u", None),
+    ]
+
+    def delivery(number, **changed):
+        row = dict(zip(tables.DELIVERIES.names, fact(number, ordered=ordered, minutes=90)))
+        return tuple({**row, "courier_id": 9, **changed}.values())
+
+    odd_deliveries = [
+        delivery(1),
+        delivery(2, courier_id=None),
+        *(delivery(1, **{name: None}) for name in ("order_id", "delivery_id", "delivery_ts")),
+    ]
+    # Every row is sent twice in all.
+    copies = {"orders": [(2, 0), (0, 2)], "deliveries": [(0, 2), (2, 0)], "both": [(1, 1)] * 2}
+    for of_orders, of_deliveries in copies[first]:
+        orders.add(*odd_orders * of_orders)
+        deliveries.add(*odd_deliveries * of_deliveries)
+        streams = orders.stream, deliveries.stream
+        matching.start_order_matching(warehouse, *streams, timestamps).awaitTermination()
+
+    times = at(ordered), at("2024-03-01 00:30:00")
+    assert rows_of(warehouse.read(tables.ORDER_MATCHES)) == {
+        (1, "d1", None, 9, *times): 4,
+        (2, "d2", 7, None, *times): 4,
+    }
+
+
 def test_an_unchanged_courier_list_decides_nothing_anew(warehouse, landing, monkeypatch):
     pages, lists = landing(tables.DELIVERY_PAGES), landing(tables.COURIER_FEED)
     decided, hold = [], Warehouse.hold

@@ -5,12 +5,16 @@ history on the executors and could not split a hot key. Here both sides wait in
 folders by day, and each batch is joined with the days that it touches.
 """
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.operators.joins import sieve
-from tiffin.plans.settlement import timed_orders
-from tiffin.session import concurrently
+from tiffin.plans.settlement import IS_CLOSED, timed_orders
+from tiffin.session import concurrently, settings
 from tiffin.storage.upsert import partitions_for
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.runner import start
@@ -32,15 +36,20 @@ def start_order_matching(
     """Append each closed order and its delivery to ``ORDER_MATCHES`` once both have arrived."""
 
     def match(target: Warehouse, batch: DataFrame) -> None:
-        arrived = target.hold(_sides(batch, timestamps), "arrived")
-        waiting = target.read(MATCH_SIDES, partitions_for(target, MATCH_SIDES, arrived))
-        of_new_orders = _matches(orders_in=arrived, deliveries_in=arrived.unionByName(waiting))
-        of_waiting_orders = _matches(orders_in=waiting, deliveries_in=arrived)
-        concurrently(
-            target.spark,
-            lambda: target.write(ORDER_MATCHES, of_new_orders.union(of_waiting_orders)),
-            lambda: target.write(MATCH_SIDES, arrived),
-        )
+        # Each use of the batch itself would read both of its sources again, whatever it selects.
+        batch = target.hold(batch.where(f"{IS_CLOSED} OR delivery_id IS NOT NULL"), "batch")
+        arrived, days = _hold_with_days(target, _sides(batch, timestamps))
+        touched = partitions_for(target, MATCH_SIDES, days)
+        waiting = target.read(MATCH_SIDES, touched)
+        # New orders look among new and waiting deliveries, new deliveries among waiting orders.
+        new = arrived if touched else arrived.where("dm_order_id IS NOT NULL")
+        partners = waiting.unionByName(arrived.where("delivery_id IS NOT NULL"))
+        with _doubled_partitions(new.sparkSession):
+            concurrently(
+                target.spark,
+                lambda: target.write(ORDER_MATCHES, _matches(new, partners)),
+                lambda: target.write(MATCH_SIDES, arrived),
+            )
 
     deliveries = facts.selectExpr(
         "order_id AS order_key", "delivery_id", "courier_id", "delivery_ts"
@@ -51,7 +60,7 @@ def start_order_matching(
 
 def _sides(batch: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Closed orders under their day, and deliveries under each day that their order can be of."""
-    times = sieve(timestamps, batch.selectExpr("timestamp_id AS id"), ["id"])
+    times = sieve(timestamps, batch.where(IS_CLOSED).selectExpr("timestamp_id AS id"), ["id"])
     closed = timed_orders(batch, times.where("ts IS NOT NULL")).selectExpr(
         "order_key",
         "date(ts) AS order_day",
@@ -70,11 +79,49 @@ def _sides(batch: DataFrame, timestamps: DataFrame) -> DataFrame:
     return closed.unionByName(delivered, allowMissingColumns=True)
 
 
-def _matches(orders_in: DataFrame, deliveries_in: DataFrame) -> DataFrame:
-    orders = orders_in.select(*_JOIN_KEY, "dm_order_id", "restaurant_id", "ordered_ts")
-    deliveries = deliveries_in.select(*_JOIN_KEY, "delivery_id", "courier_id", "delivery_ts")
+def _hold_with_days(target: Warehouse, sides: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The held rows and their distinct days, which are noted while the rows are written."""
+    noted = Observation()
+    sides = sides.observe(noted, F.collect_set(F.unix_date("order_day")).alias("days"))
+    held = target.hold(sides, "arrived")
+    days = pa.table({"order_day": pa.array(noted.get["days"], pa.date32())})
+    return held, target.spark.createDataFrame(days)
+
+
+def _matches(new: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pair each new order with its deliveries among ``partners``, and the other way round.
+
+    A row's side is part of the key, so one join serves both ways and reads each table once.
+    """
+    columns = [
+        *_JOIN_KEY,
+        "dm_order_id",
+        "delivery_id",
+        "coalesce(restaurant_id, courier_id) AS party_id",
+        "coalesce(ordered_ts, delivery_ts) AS ts",
+    ]
+    same_key = [F.expr(f"new.{name} = partner.{name}") for name in _JOIN_KEY]
+    is_order = "(new.delivery_id IS NULL)"
+    other_side = F.expr(f"{is_order} = (partner.delivery_id IS NOT NULL)")
     return (
-        orders.where("dm_order_id IS NOT NULL")
-        .join(deliveries.where("delivery_id IS NOT NULL"), _JOIN_KEY)
+        new.selectExpr(*columns)
+        .alias("new")
+        .join(partners.selectExpr(*columns).alias("partner"), [*same_key, other_side])
+        .selectExpr(
+            "coalesce(new.dm_order_id, partner.dm_order_id) AS dm_order_id",
+            "coalesce(new.delivery_id, partner.delivery_id) AS delivery_id",
+            f"IF({is_order}, new.party_id, partner.party_id) AS restaurant_id",
+            f"IF({is_order}, partner.party_id, new.party_id) AS courier_id",
+            f"IF({is_order}, new.ts, partner.ts) AS ordered_ts",
+            f"IF({is_order}, partner.ts, new.ts) AS delivery_ts",
+        )
+        .where("dm_order_id IS NOT NULL")
         .where(f"delivery_ts BETWEEN ordered_ts AND ordered_ts + {MATCH_WITHIN}")
     )
+
+
+def _doubled_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the tasks of a join that serves both ways as small as those of any other join."""
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    return settings(spark, {setting: str(2 * int(usual))})
