@@ -51,6 +51,13 @@ def test_rankings_are_cut_before_their_shuffle(inputs, sales):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(ranking))
 
 
+def test_top_products_shuffle_narrow_partial_sums_and_force_no_broadcast(sales):
+    plan = plan_of(settlement.top_products(sales))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[(\d+)\].*\nArguments: (.*)", plan)
+    assert [int(columns) for columns, key in shuffled if "month" in key] == [5, 6]
+    assert "partial_count" in plan and "Broadcast" not in plan
+
+
 def test_versions_of_a_key_are_merged_before_the_shuffle(spark):
     versions = spark.range(100).selectExpr("id % 3 AS key", "id")
     assert "partial_max_by" in plan_of(latest(versions, ["key"], ["id"]))

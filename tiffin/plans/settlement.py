@@ -240,28 +240,39 @@ def exclusions(sales: Sales) -> DataFrame:
 
 
 def top_products(sales: Sales, places: int = 3) -> DataFrame:
-    """Each restaurant's products with the most settled revenue per month, and the month's total."""
-    month = ["restaurant_id", *MONTH]
-    orders = dated_orders(sales).select("order_id", "restaurant_id", *month_of("settlement_date"))
+    """Each restaurant's products with the most settled revenue per month, and the month's total.
+
+    Each task meets most restaurants, so its sums are many and their rows are kept narrow.
+    """
+    month = ["month", "restaurant_id"]
+    orders = dated_orders(sales).withColumn("month", F.trunc("settlement_date", "month"))
     lines = sales.lines.where("product_id IS NOT NULL AND total_sum IS NOT NULL")
     ordered = (
-        lines.join(orders, "order_id")
+        lines.join(orders.select("order_id", *month), "order_id")
         .groupBy("order_id", "product_id", *month)
         .agg(F.sum(pay.cents("total_sum")).alias("cents"))
     )
-    totals = ordered.groupingSets([[*month, "product_id"], month], *month, "product_id").agg(
-        pay.from_cents("sum(cents)").alias("revenue"), F.count("*").alias("orders_count")
+    # The row without a product holds the month's total. Grouping sets would add a column for it.
+    totals = (
+        ordered.withColumn("product_id", F.expr("explode(array(product_id, NULL))"))
+        .groupBy(*month, "product_id")
+        .agg(F.sum("cents").alias("cents"), F.count("product_id").alias("orders_count"))
+        .withColumn("is_product", F.col("product_id").isNotNull())
     )
     # The month's total ranks first, so it survives the cut that each task makes before the shuffle.
-    ranking = Window.partitionBy(*month).orderBy(
-        F.col("product_id").isNotNull(), F.desc("revenue"), "product_id"
-    )
+    ranking = Window.partitionBy(*month).orderBy("is_product", F.desc("cents"), "product_id")
     leaders = (
         totals.withColumn("rank", F.row_number().over(ranking))
         .where(f"rank <= {places + 1}")
-        .withColumn("month_revenue", F.first("revenue").over(ranking))
-        .where("product_id IS NOT NULL")
+        .withColumn("month_cents", F.first("cents").over(ranking))
+        .where("is_product")
     )
-    return of_known_restaurants(leaders, sales.restaurants).selectExpr(
-        *month, "rank - 1 AS place", "product_id", "revenue", "orders_count", "month_revenue"
+    return of_known_restaurants(leaders, sales.restaurants).select(
+        "restaurant_id",
+        *month_of("month"),
+        F.expr("rank - 1 AS place"),
+        "product_id",
+        pay.from_cents("cents").alias("revenue"),
+        "orders_count",
+        pay.from_cents("month_cents").alias("month_revenue"),
     )
